@@ -1,0 +1,32 @@
+"""Size checks that choose between a plan for a few megabytes and a plan for any size."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+SMALL_INPUT_SETTING = "spark.wardflow.smallInputBytes"
+SMALL_INPUT_BYTES = 8 * 2**20
+BYTES_PER_BUSY_CORE = 16 * 2**20
+
+
+def input_bytes(rows: DataFrame) -> int:
+    """The stored size of everything ``rows`` reads. A source of unknown size counts as huge."""
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(sources.apply(i).stats().sizeInBytes()) for i in range(sources.size()))
+
+
+def is_small(rows: DataFrame) -> bool:
+    """True if ``rows`` derives from so little data that one task handles it with ease."""
+    limit = rows.sparkSession.conf.get(SMALL_INPUT_SETTING, str(SMALL_INPUT_BYTES))
+    return input_bytes(rows) < int(limit)
+
+
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Give every core a share of an input that has too few splits for costly per-row work.
+
+    A large input has enough splits already and is not shuffled.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if input_bytes(rows) >= cores * BYTES_PER_BUSY_CORE:
+        return rows
+    return rows.repartition(cores, *keys)

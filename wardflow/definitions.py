@@ -18,6 +18,10 @@ _READ_TIME = (
 )
 
 
+def defined_names() -> set[str]:
+    return {path.stem for path in Path(__file__).parent.glob("*/sql/*.sql")}
+
+
 def sql_definition(name: str) -> str:
     """One self-contained DuckDB statement that computes ``name`` from the raw tables."""
     bodies: dict[str, str] = {}

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import json
+from typing import Any
+
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,11 +27,21 @@ def parse_object(spark: SparkSession, column: str) -> Column:
     )
 
 
+def constant(value: Any, data_type: str) -> Column:
+    """A list or mapping as one literal, however many elements it has."""
+    return F.from_json(F.lit(json.dumps(value)), data_type)
+
+
 def member(variant: str, key: str) -> str:
     """SQL for an object's member as a variant; SQL null if the key is absent."""
     return f"try_variant_get({variant}, '$.{key}')"
 
 
+def keys(variant: str) -> str:
+    """SQL for the keys of an object."""
+    return f"map_keys(try_cast({variant} AS map<string, variant>))"
+
+
 def as_string(variant: str) -> str:
     """SQL for a variant's text if it is a JSON string, else null."""
     return f"""if(startswith(to_json({variant}), '"'), string({variant}), NULL)"""

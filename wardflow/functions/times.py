@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -14,9 +14,6 @@ _READABLE = rf"^ *({_DATE}(?:[ T]{_CLOCK}|(?= *\z)))(?:Z|({_OFFSET}))? *\z"
 _SHORTEST_WITH_OFFSET = len("2024-01-01T00:00:00+00:00")
 _EPOCH = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 
-HOUR_MICROS = 3_600_000_000
-DAY_MICROS = 24 * HOUR_MICROS
-
 
 def read_time(column: str) -> Column:
     """Parse ``YYYY-MM-DD[( |T)HH:MM:SS[.fraction][Z|±HH:MM]]``; anything else is null.
@@ -32,9 +29,9 @@ def read_time(column: str) -> Column:
     )
 
 
-def utc_date(column: str) -> Column:
+def utc_date(column: Column | str) -> Column:
     """The UTC calendar date of an instant."""
-    return F.expr(f"date_from_unix_date(int(floor(unix_seconds({column}) / 86400)))")
+    return F.date_from_unix_date(F.floor(F.unix_seconds(column) / 86400).cast("int"))
 
 
 def utc_hour(column: str) -> Column:
@@ -42,7 +39,7 @@ def utc_hour(column: str) -> Column:
     return F.expr(f"timestamp_seconds(floor(unix_seconds({column}) / 3600) * 3600)")
 
 
-def utc_month(column: str) -> Column:
+def utc_month(column: Column | str) -> Column:
     """The UTC month of an instant as ``YYYY-MM``."""
     return F.substring(utc_date(column).cast("string"), 1, 7)
 
@@ -52,9 +49,13 @@ def utc_text(column: str) -> Column:
     return F.expr(f"string(timestampadd(SECOND, unix_seconds({column}), {_EPOCH}))")
 
 
-def shifted(column: str, micros: int) -> Column:
+def micros(span: timedelta) -> int:
+    return span // timedelta(microseconds=1)
+
+
+def shifted(column: str, span: timedelta) -> Column:
     """An instant moved by elapsed time, which daylight saving does not stretch."""
-    return F.expr(f"timestamp_micros(unix_micros({column}) + {micros})")
+    return F.expr(f"timestamp_micros(unix_micros({column}) + {micros(span)})")
 
 
 def fixed_now() -> Column:

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardflow.functions.times import DAY_MICROS, shifted
+from wardflow.functions.times import micros, shifted
 from wardflow.operators.joins import lookup
 from wardflow.operators.sequence import in_sequence, running_max, running_sum
 
-HISTORY_DAYS = 30
+HISTORY = timedelta(days=30)
 
 
 def lab_trends(discharges: DataFrame, labs: DataFrame) -> DataFrame:
@@ -18,7 +20,7 @@ def lab_trends(discharges: DataFrame, labs: DataFrame) -> DataFrame:
     known = linked.where("known_at <= prediction_cutoff").withColumn(
         "result", F.expr("struct(unix_micros(charttime) AS micros, labevent_id, valuenum)")
     )
-    elapsed_days = f"(max(result).micros - min(result).micros) / {DAY_MICROS}"
+    elapsed_days = f"(max(result).micros - min(result).micros) / {micros(timedelta(days=1))}"
     return known.groupBy("hadm_id", "itemid").agg(
         F.expr("count(*) AS result_count"),
         F.expr("count_if(flag = 'abnormal') AS abnormal_count"),
@@ -53,7 +55,7 @@ def lab_history(discharges: DataFrame, labs: DataFrame) -> DataFrame:
         "subject_id",
         "hadm_id",
         "prediction_cutoff",
-        shifted("prediction_cutoff", -HISTORY_DAYS * DAY_MICROS).alias("period_start"),
+        shifted("prediction_cutoff", -HISTORY).alias("period_start"),
         F.expr("explode(array(-1, 1)) AS sign"),
     )
     readings = ends.selectExpr(

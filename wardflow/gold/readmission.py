@@ -10,6 +10,7 @@ from wardflow.operators.joins import lookup
 from wardflow.operators.sequence import following, in_sequence, position
 
 FEATURE_TABLE = "gold/readmission_features"
+LABEL = "readmitted_30d"
 READMISSION_DAYS = 30
 STAY_ORDER = ("admittime", "hadm_id")
 SUBGROUPS = ("gender", "admission_type", "insurance")
@@ -54,7 +55,7 @@ def build_features(patients: DataFrame, admissions: DataFrame) -> DataFrame:
         "bigint(anchor_age) + year(admit_day) - anchor_year AS age_at_admission",
         "datediff(discharge_day, admit_day) AS length_of_stay_days",
         "number - 1 AS prior_admissions",
-        f"if({gap} BETWEEN 0 AND {READMISSION_DAYS}, 1, 0) AS readmitted_30d",
+        f"if({gap} BETWEEN 0 AND {READMISSION_DAYS}, 1, 0) AS {LABEL}",
         f"{gap} AS days_to_next_admission",
     )
 

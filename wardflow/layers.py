@@ -14,10 +14,11 @@ from wardflow.silver.labs import clean_labs
 from wardflow.silver.patients import clean_patients
 from wardflow.silver.prescriptions import clean_prescriptions
 from wardflow.sources.tables import read_table
+from wardflow.storage.lake import materialize
 
 
 class Layers:
-    """The tables that jobs build on. Nothing is stored, so Spark reads only what a job uses."""
+    """The tables that jobs build on. They are lazy, so Spark reads only what a job uses."""
 
     def __init__(self, spark: SparkSession, data_dir: str) -> None:
         self.spark = spark
@@ -54,6 +55,11 @@ class Layers:
     def features(self) -> DataFrame:
         return build_features(self.patients, self.admissions)
 
+    @cached_property
+    def stored_features(self) -> DataFrame:
+        """The features computed once, for jobs that read them several times."""
+        return materialize(self.features)
+
     @cached_property
     def patient_360(self) -> DataFrame:
         return build_patient_360(self.patients, self.admissions)

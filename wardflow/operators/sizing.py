@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from wardflow.storage.lake import materialize
+
 SMALL_INPUT_SETTING = "spark.wardflow.smallInputBytes"
 SMALL_INPUT_BYTES = 8 * 2**20
 BYTES_PER_BUSY_CORE = 16 * 2**20
@@ -21,12 +23,25 @@ def is_small(rows: DataFrame) -> bool:
     return input_bytes(rows) < int(limit)
 
 
+def with_known_size(summary: DataFrame) -> DataFrame:
+    """Store a summary of a large input, so that a join can see how small the summary is."""
+    return summary if is_small(summary) else materialize(summary)
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Give every core a share of an input that has too few splits for costly per-row work.
 
-    A large input has enough splits already and is not shuffled.
+    A large input has enough splits already, and is shuffled only to partition it by ``keys``.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if input_bytes(rows) >= cores * BYTES_PER_BUSY_CORE:
-        return rows
-    return rows.repartition(cores, *keys)
+    if input_bytes(rows) < cores * BYTES_PER_BUSY_CORE:
+        return rows.repartition(cores, *keys)
+    return rows.repartition(*keys) if keys else rows
+
+
+def gather(rows: DataFrame, *keys: str) -> DataFrame:
+    """Bring equal keys together before a partitioned write, so that each folder gets few files.
+
+    A key with many rows is still divided among as many tasks as it needs.
+    """
+    return spread(rows, *keys) if is_small(rows) else rows.hint("rebalance", *keys)

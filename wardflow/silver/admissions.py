@@ -12,6 +12,7 @@ from wardflow.operators.rules import holds
 
 REQUIRED_TIMES = ("admittime", "dischtime")
 OPTIONAL_TIMES = ("deathtime", "edregtime", "edouttime")
+VERSION_ORDER = ("ingested_at", "src_seq")
 VALID = (
     "subject_id IS NOT NULL AND hadm_id IS NOT NULL"
     " AND dischtime >= admittime AND hospital_expire_flag IN (0, 1)"
@@ -26,7 +27,7 @@ def typed_admissions(raw: DataFrame) -> DataFrame:
 
 def clean_admissions(raw: DataFrame) -> DataFrame:
     """One row per stay. Invalid rows go first, so they never displace a valid one."""
-    return keep_latest(typed_admissions(raw).where(VALID), ["hadm_id"], ["ingested_at", "src_seq"])
+    return keep_latest(typed_admissions(raw).where(VALID), ["hadm_id"], VERSION_ORDER)
 
 
 def rejection_reason() -> Column:

@@ -65,16 +65,16 @@ def write_csv(lake: Lake, name: str, rows: DataFrame) -> None:
 
 
 def file_manifest(lake: Lake, name: str, whole_file_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
-    """One row per file of a source: ``_file_path``, ``file_name``, ``size_bytes``, ``sha256``."""
+    """One row per file of a source: ``_file_path``, ``_source_file`` and ``_source_sha256``."""
     files = lake.spark.read.format("binaryFile").load(lake.path(name))
     described = files.selectExpr(
         "_metadata.file_path AS _file_path",
-        "substring_index(path, '/', -1) AS file_name",
-        "length AS size_bytes",
-        "sha2(content, 256) AS sha256",
+        "substring_index(path, '/', -1) AS _source_file",
+        "sha2(content, 256) AS _source_sha256",
+        "length",
     )
     if lake.files.size(lake.path(name)) <= whole_file_bytes:
-        return described
+        return described.drop("length")
 
     def stream_digest(uri: str) -> str:
         store, path = pyarrow.fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
@@ -85,7 +85,7 @@ def file_manifest(lake: Lake, name: str, whole_file_bytes: int = WHOLE_FILE_BYTE
     def stream_digests(uris: pd.Series) -> pd.Series:
         return uris.map(stream_digest)
 
-    large = described.where(f"size_bytes > {whole_file_bytes}")
-    return described.where(f"size_bytes <= {whole_file_bytes}").unionByName(
-        large.withColumn("sha256", stream_digests("_file_path"))
-    )
+    small = described.where(f"length <= {whole_file_bytes}")
+    large = described.where(f"length > {whole_file_bytes}")
+    streamed = large.withColumn("_source_sha256", stream_digests("_file_path"))
+    return small.unionByName(streamed).drop("length")

@@ -32,7 +32,7 @@ def new_run_id() -> str:
 
 @dataclass
 class Run:
-    """One execution of a job. The job fills in the counts while it works."""
+    """One execution of a job. The job fills in the counts and details while it works."""
 
     run_id: str
     job: str
@@ -42,13 +42,15 @@ class Run:
     records_processed: int = 0
     records_failed: int = 0
     error: str | None = None
+    details: Mapping[str, Any] | None = None
 
 
 @contextmanager
-def logged_run(lake: Lake, job: str) -> Iterator[Run]:
+def logged_run(lake: Lake, job: str, report: str | None = None) -> Iterator[Run]:
     """Log a job as RUNNING, then as SUCCESS or FAILED; a failure is raised again.
 
-    Only the error's class is logged, since its message may quote patient data.
+    Only the error's class is logged, since its message may quote patient data. With a ``report``
+    name, the finished record also replaces that document.
     """
     run = Run(new_run_id(), job, datetime.now(UTC))
     record = f"{RUN_LOG}/{run.run_id}.json"
@@ -62,6 +64,8 @@ def logged_run(lake: Lake, job: str) -> Iterator[Run]:
     finally:
         run.completed_at = datetime.now(UTC)
         lake.write_json(record, asdict(run))
+        if report:
+            lake.write_json(report, asdict(run))
 
 
 def read_runs(lake: Lake) -> DataFrame:

@@ -117,12 +117,17 @@ class MergeTable(AppendTable):
         """Upsert the current batch, and return it reduced to one row per key."""
         return super().write(self.combine(rows))
 
-    def read_matching(self, wanted: DataFrame) -> DataFrame:
-        """The current rows that equal a row of ``wanted`` in its columns; no others are merged."""
+    def read_matching(self, wanted: DataFrame, pending: DataFrame | None = None) -> DataFrame:
+        """The current rows that equal a row of ``wanted`` in its columns; no others are merged.
+
+        With the ``pending`` rows that ``write`` returned, they are the rows as of the next commit.
+        """
+        versions = self._committed()
+        if pending is not None:
+            versions = versions.unionByName(pending)
         if set(wanted.columns) <= set(self.keys):
-            return self.combine(matching(self._committed(), wanted))
-        versions = versions_touching(self._committed(), self.keys, wanted)
-        return matching(self.combine(versions), wanted)
+            return self.combine(matching(versions, wanted))
+        return matching(self.combine(versions_touching(versions, self.keys, wanted)), wanted)
 
     def _combine(self, rows: DataFrame) -> DataFrame:
         return self.combine(rows)
@@ -156,6 +161,28 @@ class UpsertTable:
         return changes.where("_present").drop("_present", "_batch")
 
 
+class StateTable:
+    """A table that each batch replaces. Two folders take turns, so the committed one is safe."""
+
+    def __init__(self, progress: Progress, name: str) -> None:
+        self.progress = progress
+        self.name = name
+
+    def write(self, rows: DataFrame) -> None:
+        self.progress.schemas[self.name] = rows.schema.jsonValue()
+        self.progress.lake.replace(self._folder(self.progress.next_batch), rows)
+
+    def read(self) -> DataFrame | None:
+        """The rows of the last committed batch; None before the first."""
+        if self.progress.next_batch == 0:
+            return None
+        schema = StructType.fromJson(self.progress.schemas[self.name])
+        return self.progress.lake.read(self._folder(self.progress.next_batch - 1), schema)
+
+    def _folder(self, batch: int) -> str:
+        return f"{self.name}/{'odd' if batch % 2 else 'even'}"
+
+
 def _spans(batches: int) -> list[range]:
     """The fewest stored folders that cover the first ``batches`` batches, oldest first."""
     spans: list[range] = []

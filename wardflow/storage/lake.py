@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import io
 import json
 import tempfile
 import uuid
@@ -9,7 +10,9 @@ from collections.abc import Mapping, Sequence
 from functools import cached_property
 from typing import Any
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from wardflow.storage.filesystem import FileSystem
 
@@ -64,9 +67,10 @@ class Lake:
         if missing:
             raise FileNotFoundError(f"Missing from {self.root}: {', '.join(missing)}")
 
-    def read(self, name: str) -> DataFrame:
+    def read(self, name: str, schema: StructType | str | None = None) -> DataFrame:
+        """A stored table. Giving its schema spares a pass over the file footers."""
         self.require(name)
-        return self.spark.read.parquet(self.path(name))
+        return self.spark.read.load(self.path(name), "parquet", schema)
 
     def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Store ``rows`` as the whole table, and return the stored table."""
@@ -95,7 +99,16 @@ class Lake:
         self.require(name)
         return json.loads(self.files.read_bytes(self.path(name)))
 
+    def write_array(self, name: str, array: np.ndarray) -> None:
+        content = io.BytesIO()
+        np.save(content, array)
+        self.files.write_bytes(self.path(name), content.getvalue())
 
-def materialize(rows: DataFrame) -> DataFrame:
+    def read_array(self, name: str) -> np.ndarray:
+        self.require(name)
+        return np.load(io.BytesIO(self.files.read_bytes(self.path(name))))
+
+
+def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute ``rows`` once into shared storage, where the loss of an executor cannot undo it."""
-    return Lake.scratch(rows.sparkSession).replace("rows", rows)
+    return Lake.scratch(rows.sparkSession).replace("rows", rows, partition_by)

@@ -55,7 +55,7 @@ class AttemptLedger(AppendTable):
 
 def delivery_outcomes(checked: DataFrame, attempts: DataFrame) -> DataFrame:
     """Each message's outcome; one that was not attempted is a ``duplicate``."""
-    judged = attempts.select("message_id", "outcome", "attempt")
+    judged = attempts.selectExpr("message_id", "outcome", "if(valid, attempt, NULL) AS attempt")
     messages = checked.select("message_id", "event_id")
     return messages.join(judged, "message_id", "left").fillna({"outcome": "duplicate"})
 

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import io
 import json
 import math
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, datetime, timedelta
 from typing import Any
 
@@ -12,12 +14,46 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from wardflow.operators.sequence import SLICE_ROWS_SETTING
+from wardflow.operators.sizing import SMALL_INPUT_SETTING
+from wardflow.retrieval.nearest import GROUP_SETTING
 from wardflow.session import literal_frame
 from wardflow.sources.schemas import TABLE_SCHEMAS
 from wardflow.sources.tables import table_path
 
 JSON_COLUMNS = ("payload", "resource")
 Record = dict[str, Any]
+# No input counts as small, slices and groups are tiny, and the session is not in UTC.
+LARGE_INPUT_PLANS = {
+    SMALL_INPUT_SETTING: "0",
+    SLICE_ROWS_SETTING: "25",
+    GROUP_SETTING: "20",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.session.timeZone": "America/Los_Angeles",
+}
+
+
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    before = {key: spark.conf.get(key, None) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+def final_plan(rows: DataFrame) -> str:
+    """The physical plan as it was really executed."""
+    rows.collect()
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue()
 
 
 def at(hours: float = 0) -> datetime:

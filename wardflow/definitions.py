@@ -7,6 +7,7 @@ definitions that it reads as tables, and ``read_time(column)`` stands for the ti
 from __future__ import annotations
 
 import re
+from functools import cache
 from pathlib import Path
 
 _READ_TIME = (
@@ -19,26 +20,31 @@ _READ_TIME = (
 
 
 def defined_names() -> set[str]:
-    return {path.stem for path in Path(__file__).parent.glob("*/sql/*.sql")}
+    return set(_files())
 
 
 def sql_definition(name: str) -> str:
     """One self-contained DuckDB statement that computes ``name`` from the raw tables."""
+    return complete_sql(f"-- uses: {name}\nSELECT * FROM {name}\n")
+
+
+def complete_sql(body: str) -> str:
+    """A statement with the definitions that it uses and the time parser written out."""
     bodies: dict[str, str] = {}
-    _gather(name, bodies)
-    steps = ",\n".join(f"{step} AS (\n{body})" for step, body in bodies.items())
-    statement = f"WITH {steps}\nSELECT * FROM {name}"
+    _gather(body, bodies)
+    steps = ",\n".join(f"{step} AS (\n{text})" for step, text in (bodies | {"result": body}).items())
+    statement = f"WITH {steps}\nSELECT * FROM result"
     return re.sub(r"read_time\((\w+)\)", lambda call: _READ_TIME.format(text=call[1]), statement)
 
 
-def _gather(name: str, bodies: dict[str, str]) -> None:
-    if name in bodies:
-        return
-    path = next(Path(__file__).parent.glob(f"*/sql/{name}.sql"), None)
-    if path is None:
-        raise KeyError(f"No SQL definition is named {name!r}")
-    body = path.read_text(encoding="utf-8")
+def _gather(body: str, bodies: dict[str, str]) -> None:
     for line in re.findall(r"^-- uses: (.+)$", body, flags=re.MULTILINE):
-        for used in line.split(", "):
-            _gather(used, bodies)
-    bodies[name] = body
+        for name in line.split(", "):
+            text = _files()[name].read_text(encoding="utf-8")
+            _gather(text, bodies)
+            bodies[name] = text
+
+
+@cache
+def _files() -> dict[str, Path]:
+    return {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}

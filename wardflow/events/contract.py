@@ -5,14 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardflow.functions.json_values import (
-    as_string,
-    as_whole_number,
-    is_object,
-    keys,
-    member,
-    parse_object,
-)
+from wardflow.functions.json_values import as_string, as_whole_number, parse_object
 from wardflow.functions.times import read_time
 from wardflow.operators.columns import compute_once
 from wardflow.operators.rules import broken_rules
@@ -38,17 +31,19 @@ MAX_EPOCH_SECONDS = 20_000_000_000
 
 _PLAIN_UUID = r"^\p{XDigit}{32}\z"
 _HYPHENATED_UUID = r"^(?:urn:uuid:)?\p{XDigit}{8}(?:-\p{XDigit}{4}){3}-\p{XDigit}{12}\z"
-# A name with a leading underscore is the field as it was sent: null only if it is absent.
+_SCALARS = tuple(name for name in FIELDS if name != "payload")
+_MEMBERS = {**dict.fromkeys(_SCALARS, "variant"), "payload": "struct<>"}
+# ``sent`` holds each field as it came, and is null there only if the field is absent.
 _RULES = {
-    "event_id": "_event_id IS NULL OR event_id IS NOT NULL",
-    "correlation_id": "_correlation_id IS NULL OR correlation_id IS NOT NULL",
+    "event_id": "sent.event_id IS NULL OR event_id IS NOT NULL",
+    "correlation_id": "sent.correlation_id IS NULL OR correlation_id IS NOT NULL",
     "event_type": f"event_type IN {EVENT_TYPES}",
-    "occurred_at": "_occurred_at IS NULL OR occurred_at IS NOT NULL",
+    "occurred_at": "sent.occurred_at IS NULL OR occurred_at IS NOT NULL",
     "subject_id": "subject_id > 0",
-    "hadm_id": "_hadm_id IS NULL OR is_variant_null(_hadm_id) OR hadm_id > 0",
-    "schema_version": f"_schema_version IS NULL OR schema_version = '{SCHEMA_VERSION}'",
-    "payload": is_object("_payload"),
-    "unknown_field": f"size(array_except({keys('_document')}, array{FIELDS})) = 0",
+    "hadm_id": "sent.hadm_id IS NULL OR is_variant_null(sent.hadm_id) OR hadm_id > 0",
+    "schema_version": f"sent.schema_version IS NULL OR schema_version = '{SCHEMA_VERSION}'",
+    "payload": "sent.payload IS NOT NULL",
+    "unknown_field": f"forall(json_object_keys(body), key -> key IN {FIELDS})",
 }
 
 
@@ -58,20 +53,18 @@ def check_messages(messages: DataFrame) -> DataFrame:
     Defaults never depend on the clock or on chance, so a replay gives the same rows. An invalid
     message has no ``event_id``, and its other typed fields mean nothing.
     """
-    parsed = compute_once(spread(messages), _document=parse_object(messages.sparkSession, "body"))
-    sent = parsed.selectExpr("*", *(f"{member('_document', name)} AS _{name}" for name in FIELDS))
-    typed = sent.selectExpr("*", f"{as_string('_occurred_at')} AS _time_text").withColumns(
+    parsed = compute_once(spread(messages), sent=parse_object(messages.sparkSession, "body", _MEMBERS))
+    texts = parsed.selectExpr("*", *(f"{as_string(f'sent.{name}')} AS {name}" for name in _SCALARS))
+    typed = texts.withColumns(
         {
-            "event_id": _canonical_uuid("_event_id"),
-            "correlation_id": _canonical_uuid("_correlation_id"),
-            "event_type": F.expr(as_string("_event_type")),
-            "occurred_at": F.coalesce(read_time("_time_text"), _epoch_time("_occurred_at")),
-            "subject_id": _identifier("_subject_id"),
-            "hadm_id": _identifier("_hadm_id"),
-            "schema_version": F.expr(as_string("_schema_version")),
+            "event_id": _canonical_uuid("event_id"),
+            "correlation_id": _canonical_uuid("correlation_id"),
+            "occurred_at": F.coalesce(read_time("occurred_at"), _epoch_time("occurred_at")),
+            "subject_id": _identifier("subject_id"),
+            "hadm_id": _identifier("hadm_id"),
         }
     )
-    reasons = F.when(F.isnull("_document"), F.lit(["body"])).otherwise(broken_rules(_RULES))
+    reasons = F.when(F.isnull("sent"), F.lit(["body"])).otherwise(broken_rules(_RULES))
     return compute_once(typed, reasons=reasons).selectExpr(
         *messages.columns,
         "size(reasons) = 0 AS valid",
@@ -98,20 +91,19 @@ def invalid_messages(checked: DataFrame) -> DataFrame:
     return checked.where("NOT valid").select("message_id", "topic", "received_at", "body", "reasons")
 
 
-def _canonical_uuid(variant: str) -> Column:
-    text = as_string(variant)
+def _canonical_uuid(text: str) -> Column:
     return F.expr(
-        f"lower(CASE WHEN {text} RLIKE r'{_HYPHENATED_UUID}' THEN right(string({variant}), 36)"
-        f" WHEN {text} RLIKE r'{_PLAIN_UUID}' THEN regexp_replace(string({variant}),"
-        " '^(.{8})(.{4})(.{4})(.{4})', '$1-$2-$3-$4-') END)"
+        f"lower(CASE WHEN {text} RLIKE r'{_HYPHENATED_UUID}' THEN substring({text}, -36)"
+        f" WHEN {text} RLIKE r'{_PLAIN_UUID}'"
+        f" THEN regexp_replace({text}, '^(.{{8}})(.{{4}})(.{{4}})(.{{4}})', '$1-$2-$3-$4-') END)"
     )
 
 
-def _identifier(variant: str) -> Column:
-    digits = rf"regexp_extract({as_string(variant)}, r'^([0-9]+)(?:\.0+)?\z', 1)"
-    return F.expr(f"coalesce({as_whole_number(variant)}, try_cast({digits} AS bigint))")
+def _identifier(field: str) -> Column:
+    digits = rf"regexp_extract({field}, r'^([0-9]+)(?:\.0+)?\z', 1)"
+    return F.expr(f"coalesce({as_whole_number(f'sent.{field}')}, try_cast({digits} AS bigint))")
 
 
-def _epoch_time(variant: str) -> Column:
-    seconds = F.expr(as_whole_number(variant))
+def _epoch_time(field: str) -> Column:
+    seconds = F.expr(as_whole_number(f"sent.{field}"))
     return F.when(seconds.between(0, MAX_EPOCH_SECONDS), F.timestamp_seconds(seconds))

@@ -5,14 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardflow.functions.json_values import (
-    as_array,
-    as_string,
-    is_object,
-    is_optional_string,
-    member,
-    parse_object,
-)
+from wardflow.functions.json_values import as_string, is_optional_string, parse_object
 from wardflow.functions.urls import is_plain_https, origin
 from wardflow.operators.columns import compute_once
 from wardflow.operators.rules import first_broken_rule
@@ -26,6 +19,21 @@ IS_READ = "request_kind = 'read'"
 # Resources are taken from the text, because a variant would print the measurement 29.0 as 29.
 RESOURCE_TEXTS = "from_json(body, 'entry array<struct<resource: string>>').entry.resource"
 
+_MEMBERS = {
+    "resourceType": "variant",
+    "id": "variant",
+    "type": "variant",
+    "entry": "array<struct<resource: struct<resourceType: variant, id: variant>>>",
+    "link": "array<struct<relation: variant, url: variant>>",
+}
+_IS_BUNDLE = (
+    f"{as_string('sent.resourceType')} = 'Bundle' AND {is_optional_string('sent.type')}"
+    " AND coalesce(forall(sent.entry, entry -> entry.resource IS NOT NULL),"
+    " NOT array_contains(json_object_keys(body), 'entry'))"
+    " AND coalesce(forall(links, link -> link.relation IS NOT NULL AND link.url IS NOT NULL),"
+    " NOT array_contains(json_object_keys(body), 'link'))"
+)
+
 
 def check_responses(responses: DataFrame) -> DataFrame:
     """Every response with its first ``problem``, its ``next_url`` and its ``resources``.
@@ -33,21 +41,17 @@ def check_responses(responses: DataFrame) -> DataFrame:
     ``resources`` describes a bundle's entries or a read's body: what type and id each has, and
     whether it is ``accepted``.
     """
-    parsed = compute_once(spread(responses), _body=parse_object(responses.sparkSession, "body"))
-    entries = f"transform({_elements('entry')}, entry -> {member('entry', 'resource')})"
-    described = compute_once(
-        parsed,
-        resources=F.expr(
-            f"transform(if({IS_READ}, array(_body), {entries}), resource -> struct("
-            f"{is_object('resource')} AS is_object,"
-            f" {_text('resource', 'resourceType')} AS found_type,"
-            f" {_text('resource', 'id')} AS found_id,"
-            f" {is_optional_string(member('resource', 'id'))} AS has_text_id))"
-        ),
-        _links=F.expr(
-            f"transform({_elements('link')}, link ->"
-            f" struct({_text('link', 'relation')} AS relation, {_text('link', 'url')} AS url))"
-        ),
+    sent = parse_object(responses.sparkSession, "body", _MEMBERS)
+    held = f"if({IS_READ}, array((sent.resourceType, sent.id)), coalesce(sent.entry.resource, array()))"
+    found_type = as_string("one.resourceType")
+    described = compute_once(spread(responses), sent=sent).selectExpr(
+        "*",
+        f"transform({held}, one -> struct({found_type} AS found_type,"
+        f" {as_string('one.id')} AS found_id,"
+        f" {found_type} <=> resource_type AND {is_optional_string('one.id')} AS accepted))"
+        " AS resources",
+        f"transform(sent.link, link -> struct({as_string('link.relation')} AS relation,"
+        f" {as_string('link.url')} AS url)) AS links",
     )
     problem = first_broken_rule(
         {
@@ -55,21 +59,16 @@ def check_responses(responses: DataFrame) -> DataFrame:
             "TYPE_NOT_ALLOWED": f"resource_type IN {ALLOWED_TYPES}",
             "BAD_ID": f"NOT {IS_READ} OR resource_id RLIKE r'{RESOURCE_ID}'",
             "HTTP_ERROR": "status_code < 400",
-            "NOT_JSON": "contains(content_type, 'json') AND _body IS NOT NULL",
-            "BAD_BUNDLE": (
-                f"{IS_READ} OR {_text('_body', 'resourceType')} = 'Bundle'"
-                f" AND {is_optional_string(member('_body', 'type'))}"
-                " AND forall(resources, resource -> resource.is_object)"
-                " AND forall(_links, link -> link.relation IS NOT NULL AND link.url IS NOT NULL)"
-            ),
-            "BAD_RESOURCE": f"forall(resources, resource -> {_is_accepted('resource')})",
+            "NOT_JSON": "contains(content_type, 'json') AND sent IS NOT NULL",
+            "BAD_BUNDLE": f"{IS_READ} OR {_IS_BUNDLE}",
+            "BAD_RESOURCE": "NOT array_contains(resources.accepted, false)",
         }
     )
     return compute_once(described, problem=problem).selectExpr(
         *responses.columns,
         "problem",
         "resources",
-        "nullif(get(filter(_links, link -> link.relation = 'next'), 0).url, '') AS next_url",
+        "nullif(get(filter(links, link -> link.relation = 'next'), 0).url, '') AS next_url",
     )
 
 
@@ -97,7 +96,7 @@ def found_resources(checked: DataFrame) -> DataFrame:
         "call_id",
         "entry.resources.found_type",
         "entry.resources.found_id AS resource_id",
-        f"{_is_accepted('entry.resources')} AS accepted",
+        "entry.resources.accepted",
         f"coalesce(entry.resources.found_id RLIKE r'{RESOURCE_ID}', false) AS id_valid",
         "entry.texts AS resource",
         "struct(request_kind, base_url, resource_id, fetched_at) AS request",
@@ -124,16 +123,3 @@ def resource_reads(checked: DataFrame) -> DataFrame:
         "if(ok, found_id <=> resource_id, NULL) AS id_matches",
         "if(ok, body, NULL) AS resource",
     )
-
-
-def _text(variant: str, key: str) -> str:
-    return as_string(member(variant, key))
-
-
-def _elements(key: str) -> str:
-    """SQL for an array of the body: empty if the key is absent, null if it holds no array."""
-    return f"if({member('_body', key)} IS NULL, array(), {as_array(member('_body', key))})"
-
-
-def _is_accepted(resource: str) -> str:
-    return f"({resource}.found_type <=> resource_type AND {resource}.has_text_id)"

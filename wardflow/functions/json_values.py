@@ -3,27 +3,29 @@
 from __future__ import annotations
 
 import json
+from collections.abc import Mapping
 from typing import Any
 
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 
-def parse_object(spark: SparkSession, column: str) -> Column:
-    """Text as a variant if it is exactly one JSON object, else null.
+def parse_object(spark: SparkSession, column: str, members: Mapping[str, str]) -> Column:
+    """The typed ``members`` of a text that is exactly one JSON object, else null.
 
-    Of a repeated key the last counts, which Spark allows only through a session setting that
+    A member that is absent or of another type is null, and one of type ``variant`` is as it was
+    sent. Of a repeated key the last counts, which Spark allows only through a session setting that
     this function turns on. Spark's parser also ignores whatever follows the first value, so the
     text is parsed inside an array that ends with the text's own hash: the hash is the second
     element only if nothing followed the object.
     """
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     seal = f"xxhash64({column})"
+    shape = ", ".join(f"{name}: {data_type}" for name, data_type in members.items())
     return F.expr(
-        rf"if({column} RLIKE r'^[ \t\r\n]*\{{',"
-        f" transform(array(try_parse_json(concat('[', {column}, ',', {seal}, ']'))), sealed ->"
+        f"transform(array(try_parse_json(concat('[', {column}, ',', {seal}, ']'))), sealed ->"
         f" if(try_variant_get(sealed, '$[1]', 'bigint') = {seal},"
-        " variant_get(sealed, '$[0]'), NULL))[0], NULL)"
+        f" try_variant_get(sealed, '$[0]', 'struct<{shape}>'), NULL))[0]"
     )
 
 
@@ -32,46 +34,27 @@ def constant(value: Any, data_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(value)), data_type)
 
 
-def member(variant: str, key: str) -> str:
-    """SQL for an object's member as a variant; SQL null if the key is absent."""
-    return f"try_variant_get({variant}, '$.{key}')"
-
-
-def keys(variant: str) -> str:
-    """SQL for the keys of an object."""
-    return f"map_keys(try_cast({variant} AS map<string, variant>))"
-
-
 def as_string(variant: str) -> str:
     """SQL for a variant's text if it is a JSON string, else null."""
-    return f"""if(startswith(to_json({variant}), '"'), string({variant}), NULL)"""
+    return f"if(schema_of_variant({variant}) = 'STRING', string({variant}), NULL)"
 
 
 def as_number(variant: str) -> str:
     """SQL for a variant's value as a double if it is a JSON number, else null."""
-    return f"try_cast(to_json({variant}) AS double)"
+    is_number = f"schema_of_variant({variant}) RLIKE '^(BIGINT|DECIMAL|DOUBLE)'"
+    return f"if({is_number}, try_cast({variant} AS double), NULL)"
 
 
 def as_whole_number(variant: str) -> str:
     """SQL for a variant's value if it is a JSON number that is whole and fits 64 bits."""
-    text = f"to_json({variant})"
-    return (
-        rf"CASE WHEN {text} RLIKE r'^-?[0-9]+\z' THEN try_cast({text} AS bigint)"
-        f" WHEN schema_of_variant({variant}) = 'DOUBLE' AND double({variant}) % 1 = 0"
-        f" AND abs(double({variant})) <= {2**53} THEN bigint(double({variant})) END"
+    kind, value = f"schema_of_variant({variant})", f"try_cast({variant} AS double)"
+    is_whole = (
+        f"{kind} LIKE ANY ('BIGINT', 'DECIMAL(%,0)')"
+        f" OR {kind} = 'DOUBLE' AND {value} = rint({value}) AND abs({value}) <= {2**53}"
     )
-
-
-def as_array(variant: str) -> str:
-    """SQL for a variant's elements if it is a JSON array, else null."""
-    return f"try_cast({variant} AS array<variant>)"
-
-
-def is_object(variant: str) -> str:
-    """SQL that is true if a variant is a JSON object."""
-    return f"(try_cast({variant} AS map<string, variant>) IS NOT NULL)"
+    return f"if({is_whole}, try_cast({variant} AS bigint), NULL)"
 
 
 def is_optional_string(variant: str) -> str:
     """SQL that is true if a variant is absent, JSON null or a JSON string."""
-    return f"""coalesce(left(to_json({variant}), 1) IN ('"', 'n'), true)"""
+    return f"coalesce(schema_of_variant({variant}) IN ('STRING', 'VOID'), true)"

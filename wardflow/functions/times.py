@@ -11,9 +11,9 @@ _DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _CLOCK = r"[0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]+)?"
 _OFFSET = r"[+-](?:[01][0-9]|2[0-3]):[0-5][0-9]"
 _READABLE = rf"^ *({_DATE}(?:[ T]{_CLOCK}|(?= *\z)))(?:Z|({_OFFSET}))? *\z"
-# The form that nearly all values have, which is much quicker to recognise.
-_USUAL = r"^(?!0000)\d\d\d\d-\d\d-\d\d \d\d:\d\d:\d\d\z"
-_SHORTEST_WITH_OFFSET = len("2024-01-01T00:00:00+00:00")
+# Nearly all values have this form, which a session in UTC can simply cast.
+_USUAL = r"^(?!0000)\d\d\d\d-\d\d-\d\d[ T]\d\d:\d\d:\d\dZ?\z"
+_IN_UTC = "current_timezone() IN ('UTC', 'Etc/UTC', 'GMT')"
 _EPOCH = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 
 
@@ -23,11 +23,14 @@ def read_time(column: str) -> Column:
     Outer spaces are ignored, and the defaults are midnight and UTC. Spark's own cast is not
     enough: it also accepts texts such as ``2024`` or ``10:30`` and uses the session's zone.
     """
-    stripped = f"regexp_extract({column}, r'{_READABLE}', 1)"
-    local = f"try_cast(if({column} RLIKE r'{_USUAL}', {column}, {stripped}) AS timestamp_ntz)"
-    offset = f"try_cast(regexp_extract({column}, r'{_READABLE}', 2) AS interval hour to minute)"
-    minutes = f"if(length({column}) >= {_SHORTEST_WITH_OFFSET}, coalesce(int({offset}), 0), 0)"
-    return F.expr(f"timestamp_seconds(cast({local} - {_EPOCH} AS decimal(18, 6)) - {minutes} * 60)")
+    local = f"try_cast(regexp_extract({column}, r'{_READABLE}', 1) AS timestamp_ntz)"
+    offset = f"nullif(regexp_extract({column}, r'{_READABLE}', 2), '')"
+    minutes = f"int(cast(coalesce({offset}, '0:0') AS interval hour to minute))"
+    any_form = f"timestamp_seconds(cast({local} - {_EPOCH} AS decimal(18, 6)) - {minutes} * 60)"
+    return F.expr(
+        f"CASE WHEN {_IN_UTC} AND {column} RLIKE r'{_USUAL}' THEN try_cast({column} AS timestamp)"
+        f" WHEN {column} RLIKE r'{_READABLE}' THEN {any_form} END"
+    )
 
 
 def utc_date(column: Column | str) -> Column:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardflow.gold.patients import build_patient_360
 from wardflow.gold.readmission import build_features, live_discharges
+from wardflow.retrieval.documents import as_documents
 from wardflow.silver.admissions import clean_admissions
 from wardflow.silver.diagnoses import clean_diagnoses
 from wardflow.silver.labs import clean_labs
@@ -63,3 +64,12 @@ class Layers:
     @cached_property
     def patient_360(self) -> DataFrame:
         return build_patient_360(self.patients, self.admissions)
+
+    @cached_property
+    def documents(self) -> DataFrame:
+        return as_documents(self.admissions)
+
+    @cached_property
+    def stored_documents(self) -> DataFrame:
+        """The documents computed once, for jobs that read them several times."""
+        return materialize(self.documents)

@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardflow.functions.json_values import constant
 from wardflow.functions.numbers import ratio
 from wardflow.monitoring.thresholds import SQUARED_ERROR, best_thresholds
 from wardflow.operators.joins import lookup
@@ -65,10 +66,10 @@ def estimate_curve_areas(
     positives. Order is lost only within those, however the scores are spread.
     """
     scored = materialize(scored.select(*keys, "risk_probability", "positives", "negatives"))
-    shares = ", ".join(f"{step / points}D" for step in range(points + 1))
-    quantiles = f"percentile_approx(risk_probability, array({shares}), {SKETCH_ACCURACY})"
+    shares = constant([step / points for step in range(points + 1)], "array<double>")
+    quantiles = F.percentile_approx("risk_probability", shares, SKETCH_ACCURACY)
     positives = scored.selectExpr("*", "explode(array_repeat(1, int(positives)))")
-    edges = positives.groupBy(*keys).agg(F.expr(f"array_distinct({quantiles}) AS edges"))
+    edges = positives.groupBy(*keys).agg(F.array_distinct(quantiles).alias("edges"))
     with_edges = lookup(scored, with_known_size(edges), keys, "left")
     placed = count_at_most(with_edges, "edges", "risk_probability", points + 1, into="reached")
     bins = F.expr("2 * reached - int(get(edges, reached - 1) <=> risk_probability)")

@@ -7,31 +7,31 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardflow.operators.sizing import is_small
+from wardflow.operators.sizing import is_small, with_known_size
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Equi-join ``rows`` to a table with one row, or few rows, per key.
+    """Equi-join ``rows`` to a table with one row, or few rows, per key. Key types must be equal.
 
     A table checked to be small is broadcast. Otherwise adaptive execution splits hot partitions,
     which it can do only if both sides are freshly shuffled and no later step relies on the join's
-    partitioning. A table that was just deduplicated by its key would defeat that, so the keys are
-    compared as one struct, a partitioning that nothing before or after the join shares.
+    partitioning. A table that was just deduplicated by its key would defeat that, so the join also
+    compares a hash of the keys, which gives it a partitioning that no other step shares.
     """
     aliases = {key: f"_table_{key}" for key in keys}
     other = table.dropna(subset=list(keys)).withColumnsRenamed(aliases)
+    condition = " AND ".join(f"{key} = {alias}" for key, alias in aliases.items())
     if is_small(table):
         other = F.broadcast(other)
-        condition = " AND ".join(f"{key} = {alias}" for key, alias in aliases.items())
     else:
-        renamed = ", ".join(f"{alias} AS {key}" for key, alias in aliases.items())
-        condition = f"struct({', '.join(keys)}) = struct({renamed})"
+        hashes = (f"xxhash64({', '.join(names)})" for names in (keys, aliases.values()))
+        condition = f"{' = '.join(hashes)} AND {condition}"
     return rows.join(other, F.expr(condition), how).drop(*aliases.values())
 
 
 def matching(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     """The rows that equal some row of ``wanted`` in all of its columns."""
-    return lookup(rows, wanted.distinct(), wanted.columns, "left_semi")
+    return lookup(rows, with_known_size(wanted.distinct()), wanted.columns, "left_semi")
 
 
 def versions_touching(versions: DataFrame, keys: Sequence[str], wanted: DataFrame) -> DataFrame:

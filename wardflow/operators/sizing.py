@@ -8,7 +8,9 @@ from wardflow.storage.lake import materialize
 
 SMALL_INPUT_SETTING = "spark.wardflow.smallInputBytes"
 SMALL_INPUT_BYTES = 8 * 2**20
-BYTES_PER_BUSY_CORE = 16 * 2**20
+# A modest input is at most this many times a small one.
+MODEST_FACTOR = 8
+BYTES_PER_TASK = 96 * 2**10
 
 
 def input_bytes(rows: DataFrame) -> int:
@@ -19,8 +21,7 @@ def input_bytes(rows: DataFrame) -> int:
 
 def is_small(rows: DataFrame) -> bool:
     """True if ``rows`` derives from so little data that one task handles it with ease."""
-    limit = rows.sparkSession.conf.get(SMALL_INPUT_SETTING, str(SMALL_INPUT_BYTES))
-    return input_bytes(rows) < int(limit)
+    return input_bytes(rows) < _small_bytes(rows)
 
 
 def with_known_size(summary: DataFrame) -> DataFrame:
@@ -28,20 +29,44 @@ def with_known_size(summary: DataFrame) -> DataFrame:
     return summary if is_small(summary) else materialize(summary)
 
 
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Give every core a share of an input that has too few splits for costly per-row work.
+def spread(rows: DataFrame) -> DataFrame:
+    """Share a modest input among the cores, as it has too few splits for costly per-row work.
 
-    A large input has enough splits already, and is shuffled only to partition it by ``keys``.
+    A large input has enough splits already and is not shuffled.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if input_bytes(rows) < cores * BYTES_PER_BUSY_CORE:
-        return rows.repartition(cores, *keys)
-    return rows.repartition(*keys) if keys else rows
+    tasks = _modest_tasks(rows)
+    return rows.repartition(tasks) if tasks and tasks > 1 else rows
 
 
-def gather(rows: DataFrame, *keys: str) -> DataFrame:
-    """Bring equal keys together before a partitioned write, so that each folder gets few files.
+def spread_by(rows: DataFrame, *keys: str) -> DataFrame:
+    """Share a small input among the cores by the keys of a later grouping, sparing its shuffle.
+
+    Any other input is left as it is, so that a hot key is reduced before it is shuffled.
+    """
+    return rows.repartition(_modest_tasks(rows), *keys) if is_small(rows) else rows
+
+
+def partitioned_by(rows: DataFrame, key: str) -> DataFrame:
+    """Partition by a unique key at any size, for rows that are about to multiply."""
+    tasks = _modest_tasks(rows)
+    return rows.repartition(tasks, key) if tasks else rows.repartition(key)
+
+
+def gather(rows: DataFrame, key: str) -> DataFrame:
+    """Bring equal keys together before a write, so that each key lies in few files.
 
     A key with many rows is still divided among as many tasks as it needs.
     """
-    return spread(rows, *keys) if is_small(rows) else rows.hint("rebalance", *keys)
+    return spread_by(rows, key) if is_small(rows) else rows.hint("rebalance", key)
+
+
+def _modest_tasks(rows: DataFrame) -> int | None:
+    """How many cores an input can keep busy; None if it is large."""
+    size = input_bytes(rows)
+    if size >= MODEST_FACTOR * _small_bytes(rows):
+        return None
+    return min(rows.sparkSession.sparkContext.defaultParallelism, size // BYTES_PER_TASK + 1)
+
+
+def _small_bytes(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(SMALL_INPUT_SETTING, str(SMALL_INPUT_BYTES)))

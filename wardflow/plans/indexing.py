@@ -1,21 +1,25 @@
-"""The job that turns Silver admissions into a stored vector index and then evaluates it."""
+"""The jobs that turn Silver admissions into a stored search index and then evaluate it.
+
+Each returns one row with the size of the stored index and its mean retrieval measures.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from wardflow.retrieval import dense, semantic
+from wardflow.retrieval.dense import index_delivered_vectors
 from wardflow.retrieval.documents import as_documents
 from wardflow.retrieval.encoders import Encoder
 from wardflow.retrieval.evaluation import (
     REPORT_SCHEMA,
-    evaluation_report,
     judge_retrieval,
     report_evaluation,
     type_questions,
     with_asked_vectors,
 )
-from wardflow.retrieval.versions import index_report
+from wardflow.retrieval.lexical import LexicalIndex
+from wardflow.retrieval.semantic import SemanticIndex
+from wardflow.retrieval.versions import SearchIndex, index_report
 from wardflow.session import literal_frame
 from wardflow.storage.audit import Run, logged_run
 from wardflow.storage.lake import Lake
@@ -23,32 +27,32 @@ from wardflow.storage.lake import Lake
 INDEX_SCHEMA = "documents bigint, dimensions int"
 
 
-def index_with_vectors(
-    lake: Lake, admissions: DataFrame, vectors: DataFrame, requests: DataFrame
-) -> DataFrame:
-    """Index delivered ``vectors``; ``requests`` hold the same encoder's vectors of the questions.
-
-    Returns one row with the size of the stored index and its mean retrieval measures.
-    """
+def index_lexically(lake: Lake, admissions: DataFrame) -> DataFrame:
+    """Index the documents' words and word pairs."""
     with logged_run(lake, "index") as run:
-        index = dense.index_delivered_vectors(lake, as_documents(admissions), vectors)
-        questions = type_questions(index.vectors)
-        encoded = with_asked_vectors(questions, index.encode(requests))
-        return _evaluate(lake, run, dense.KIND, questions, encoded, index.vectors)
+        index = LexicalIndex.store(lake, as_documents(admissions))
+        return _evaluate(lake, run, index, type_questions(index.documents))
 
 
 def index_with_encoder(lake: Lake, admissions: DataFrame, encoder: Encoder) -> DataFrame:
-    """Like ``index_with_vectors``, but encodes the documents and the questions itself."""
+    """Index the embeddings that ``encoder`` gives the documents."""
     with logged_run(lake, "index") as run:
-        index = semantic.SemanticIndex.build(lake, as_documents(admissions), encoder)
-        questions = type_questions(index.vectors)
-        return _evaluate(lake, run, semantic.KIND, questions, index.encode(questions), index.vectors)
+        index = SemanticIndex.store(lake, as_documents(admissions), encoder)
+        return _evaluate(lake, run, index, type_questions(index.documents))
 
 
-def _evaluate(
-    lake: Lake, run: Run, kind: str, questions: DataFrame, encoded: DataFrame, vectors: DataFrame
+def index_with_vectors(
+    lake: Lake, admissions: DataFrame, vectors: DataFrame, requests: DataFrame
 ) -> DataFrame:
-    report_evaluation(lake, kind, judge_retrieval(questions, encoded, vectors, vectors))
-    summary = lake.read_json(index_report(kind)) | lake.read_json(evaluation_report(kind))
+    """Index delivered ``vectors``; ``requests`` hold the same encoder's vectors of questions."""
+    with logged_run(lake, "index") as run:
+        index = index_delivered_vectors(lake, as_documents(admissions), vectors)
+        questions = with_asked_vectors(type_questions(index.documents), index.encode(requests))
+        return _evaluate(lake, run, index, questions)
+
+
+def _evaluate(lake: Lake, run: Run, index: SearchIndex, questions: DataFrame) -> DataFrame:
+    measures = report_evaluation(lake, index.kind, judge_retrieval(index, questions))
+    summary = lake.read_json(index_report(index.kind)) | measures
     run.records_processed = summary["documents"]
     return literal_frame(lake.spark, [summary], f"{INDEX_SCHEMA}, {REPORT_SCHEMA}")

@@ -10,7 +10,7 @@ from wardflow.gold.readmission import FEATURE_TABLE
 from wardflow.model.store import MODEL_REPORT
 from wardflow.plans.indexing import INDEX_SCHEMA
 from wardflow.plans.medallion import BATCH_REPORT, BATCH_REPORT_SCHEMA
-from wardflow.retrieval import dense
+from wardflow.retrieval.dense import DenseIndex
 from wardflow.retrieval.evaluation import HITS, REPORT_SCHEMA, evaluation_report
 from wardflow.retrieval.versions import index_report
 from wardflow.session import literal_frame
@@ -22,7 +22,7 @@ _MODEL_SCHEMA = (
 )
 
 
-def check_ready(lake: Lake, index_kind: str = dense.KIND) -> None:
+def check_ready(lake: Lake, index_kind: str = DenseIndex.kind) -> None:
     """Fail, naming every missing report, or else the missing model, index or Gold tables."""
     lake.require(BATCH_REPORT, MODEL_REPORT, index_report(index_kind), evaluation_report(index_kind))
     lake.require(
@@ -33,7 +33,7 @@ def check_ready(lake: Lake, index_kind: str = dense.KIND) -> None:
     )
 
 
-def summarise_operations(lake: Lake, index_kind: str = dense.KIND) -> DataFrame:
+def summarise_operations(lake: Lake, index_kind: str = DenseIndex.kind) -> DataFrame:
     """One row from the latest stored reports alone. A gap in them is an error."""
     check_ready(lake, index_kind)
     reports = read_records(lake, BATCH_REPORT, BATCH_REPORT_SCHEMA).selectExpr(

@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wardflow.layers import Layers
+from wardflow.plans.answering import answer_questions, assist
 from wardflow.plans.indexing import index_with_vectors
+from wardflow.retrieval.lexical import LexicalIndex
 from wardflow.storage.lake import Lake
 
 
@@ -14,3 +17,19 @@ def retrieval_index_job(spark: SparkSession, data_dir: str) -> DataFrame:
     layers = Layers(spark, data_dir)
     vectors, requests = layers.raw("admission_vectors"), layers.raw("search_requests")
     return index_with_vectors(Lake.scratch(spark), layers.admissions, vectors, requests)
+
+
+def grounded_answers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An answer to each question that quotes and cites its evidence, or says that there is none."""
+    layers = Layers(spark, data_dir)
+    index = LexicalIndex.build(layers.stored_documents)
+    answers = answer_questions(Lake.scratch(spark), index, layers.raw("search_requests"))
+    details = ("score", "source", "admission_type")
+    return answers.withColumn("citations", F.transform("citations", lambda c: c.dropFields(*details)))
+
+
+def assistant_answers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A grounded answer to each question, with the summary of the patient that it asks about."""
+    layers = Layers(spark, data_dir)
+    index = LexicalIndex.build(layers.stored_documents)
+    return assist(Lake.scratch(spark), index, layers.raw("search_requests"), layers.patient_360)

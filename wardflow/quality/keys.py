@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from wardflow.functions.numbers import ratio
 from wardflow.functions.times import fixed_now
 from wardflow.operators.columns import stack
+from wardflow.operators.ranking import keep_latest
 from wardflow.storage.lake import Lake
 
 QUALITY_LOG = "audit/data_quality"
@@ -100,3 +101,9 @@ def rule_results(counts: DataFrame, severity: str, run_id: str) -> DataFrame:
 def log_results(lake: Lake, results: DataFrame, run_id: str) -> DataFrame:
     """Append a run's results to the data-quality log, in a folder that a retry rewrites."""
     return lake.replace(f"{QUALITY_LOG}/run={run_id}", results.repartition(1))
+
+
+def latest_results(lake: Lake) -> DataFrame:
+    """The most recent logged result of every rule."""
+    log = lake.read(QUALITY_LOG).drop("run")
+    return keep_latest(log, ["layer", "dataset", "rule"], ["execution_timestamp"])

@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardflow.operators.sizing import gather
 from wardflow.retrieval import kernel
 from wardflow.retrieval.kernel import DOCUMENT_IDS, as_matrix
 from wardflow.retrieval.nearest import search_shards
@@ -56,7 +57,7 @@ class CellIndex:
         )
         folder = new_index_folder(KIND)
         # Sorted files let a search skip the other cells, and a crowded cell may span many files.
-        by_cell = placed.hint("rebalance", "shard").sortWithinPartitions("shard")
+        by_cell = gather(placed, "shard").sortWithinPartitions("shard")
         stored = lake.replace(f"{folder}/vectors", by_cell)
         lake.write_array(f"{folder}/centroids.npy", centroids)
         lake.write_array(f"{folder}/held_out.npy", held_out)

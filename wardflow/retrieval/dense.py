@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from typing import ClassVar
 
 from pyspark.sql import DataFrame
 
@@ -13,7 +14,6 @@ from wardflow.retrieval.versions import index_report, new_index_folder, publish_
 from wardflow.session import run_together
 from wardflow.storage.lake import Lake
 
-KIND = "dense"
 DELIVERED = "delivered"
 DELIVERED_DIMENSIONS = 32
 
@@ -22,6 +22,7 @@ DELIVERED_DIMENSIONS = 32
 class DenseIndex:
     """Documents with their provenance and a unit ``vector``, and the encoder that made those."""
 
+    kind: ClassVar[str] = "dense"
     vectors: DataFrame
     dimensions: int
     encoder: str
@@ -40,18 +41,22 @@ class DenseIndex:
 
     @classmethod
     def load(cls, lake: Lake) -> DenseIndex:
-        report = lake.read_json(index_report(KIND))
+        report = lake.read_json(index_report(cls.kind))
         return cls(lake.read(report["folder"]), report["dimensions"], report["encoder"])
 
     def save(self, lake: Lake) -> DenseIndex:
         """Store this as the current vector index, and return the stored one."""
-        folder = new_index_folder(KIND)
+        folder = new_index_folder(self.kind)
         stored = lake.replace(folder, self.vectors)
         publish_index(
-            lake, KIND, folder, stored.count(), dimensions=self.dimensions, encoder=self.encoder
+            lake, self.kind, folder, stored.count(), dimensions=self.dimensions, encoder=self.encoder
         )
         return DenseIndex(stored, self.dimensions, self.encoder)
 
+    @property
+    def documents(self) -> DataFrame:
+        return self.vectors.drop("vector_id", "norm", "vector")
+
     def encode(self, questions: DataFrame) -> DataFrame:
         """The questions whose ``query_vector`` is usable, with it as a unit ``vector``."""
         usable = _with_norm(questions, "query_vector", self.dimensions)

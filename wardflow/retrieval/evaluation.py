@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardflow.operators.ranking import keep_first
+from wardflow.operators.sizing import with_known_size
 from wardflow.retrieval.nearest import search_all
+from wardflow.retrieval.versions import SearchIndex
 from wardflow.storage.audit import RETRIEVAL_EVALUATIONS, log_once, new_run_id
 from wardflow.storage.lake import Lake, materialize
 
@@ -28,31 +30,28 @@ def evaluation_report(kind: str) -> str:
 def type_questions(documents: DataFrame) -> DataFrame:
     """One question per admission type, which is its ``request_id``, with its ``relevant`` count."""
     types = documents.where("admission_type IS NOT NULL").groupBy("admission_type").count()
-    return materialize(
-        types.selectExpr(
-            "admission_type AS request_id",
-            "count AS relevant",
-            f"concat('{QUESTION}', admission_type) AS query_text",
-            f"{HITS} AS effective_limit",
-            "bigint(NULL) AS subject_id",
-        )
+    return types.selectExpr(
+        "admission_type AS request_id",
+        "count AS relevant",
+        f"concat('{QUESTION}', admission_type) AS query_text",
+        f"{HITS} AS effective_limit",
+        "bigint(NULL) AS subject_id",
     )
 
 
-def with_asked_vectors(questions: DataFrame, encoded_requests: DataFrame) -> DataFrame:
+def with_asked_vectors(questions: DataFrame, requests: DataFrame) -> DataFrame:
     """The questions that some request asks word for word, with the first such request's vector."""
-    first = keep_first(encoded_requests, ["query_text"], ["request_id"])
-    return questions.join(first.select("query_text", "vector"), "query_text")
+    first = keep_first(requests, ["query_text"], ["request_id"])
+    return questions.join(first.select("query_text", "query_vector"), "query_text")
 
 
-def judge_retrieval(
-    questions: DataFrame, encoded: DataFrame, vectors: DataFrame, documents: DataFrame
-) -> DataFrame:
-    """Precision, recall, reciprocal rank and nDCG of each type question that was ``encoded``."""
-    hits = materialize(search_all(encoded, vectors))
+def judge_retrieval(index: SearchIndex, questions: DataFrame) -> DataFrame:
+    """Precision, recall, reciprocal rank and nDCG of each of the ``type_questions``."""
+    questions = materialize(questions)
+    hits = with_known_size(search_all(index.encode(questions), index.vectors))
     found = "FILTER (WHERE admission_type = request_id)"
     judged = (
-        documents.select("hadm_id", "admission_type")
+        index.documents.select("hadm_id", "admission_type")
         .join(hits, "hadm_id")
         .groupBy("request_id")
         .agg(

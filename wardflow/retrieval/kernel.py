@@ -1,7 +1,7 @@
 """What one task does in a search: multiply its documents with its questions and keep the best.
 
 Questions and documents are Arrow tables with a ``vector`` column, which is either a list of
-numbers or a list of terms with weights. Memory is bounded by the tile and the Arrow batch.
+numbers or a list of terms with weights. Matrices are multiplied in tiles that fit the CPU cache.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ import pyarrow.compute as pc
 
 SCORE_DECIMALS = 9
 TILE_QUESTIONS = 256
+TILE_DOCUMENTS = 1024
 TILE_TERMS = 1024
 DOCUMENT_IDS = ("hadm_id", "subject_id")
 
@@ -54,8 +55,13 @@ class Tile:
         keep = self.wanted.max()
         scores = _products(self.questions["vector"], documents["vector"])
         ids = np.column_stack([documents[name].to_numpy() for name in DOCUMENT_IDS])
+        if self.scores.shape[1] == keep:
+            # Soon most documents beat no question's last place, and need no ranking.
+            last = np.take_along_axis(self.scores, self.wanted[:, None] - 1, 1)
+            contenders = (scores >= last - 10.0**-SCORE_DECIMALS).any(axis=0)
+            scores, ids = scores[:, contenders], ids[contenders]
         order = np.arange(len(ids)) - _level(scores) * len(ids)
-        top = np.argpartition(order, min(keep, len(ids)) - 1)[:, :keep]
+        top = np.argpartition(order, keep)[:, :keep] if len(ids) > keep else np.argsort(order)
         scores = np.hstack([self.scores, np.take_along_axis(scores, top, 1)])
         ids = np.hstack([self.ids, ids[top]])
         best = np.lexsort((ids[:, :, 0], -_level(scores)))[:, :keep]
@@ -78,7 +84,9 @@ def _level(scores: np.ndarray) -> np.ndarray:
 def _by_shard(batch: pa.RecordBatch) -> Iterator[tuple[int, pa.RecordBatch]]:
     ordered = batch.sort_by([("shard", "ascending"), ("hadm_id", "ascending")])
     runs = np.unique(ordered["shard"].to_numpy(), return_index=True, return_counts=True)
-    return ((shard, ordered.slice(start, count)) for shard, start, count in zip(*runs, strict=True))
+    for shard, start, count in zip(*runs, strict=True):
+        for offset in range(0, count, TILE_DOCUMENTS):
+            yield shard, ordered.slice(start, count).slice(offset, TILE_DOCUMENTS)
 
 
 def _products(questions: pa.ListArray, documents: pa.ListArray) -> np.ndarray:

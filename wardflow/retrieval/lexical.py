@@ -7,52 +7,54 @@ machine's memory, and its IDF gives a term that occurs everywhere no weight at a
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
+from typing import ClassVar
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardflow.functions.text import with_word_pairs, words
 from wardflow.operators.joins import lookup
-from wardflow.operators.sizing import spread
-from wardflow.retrieval.versions import index_report, new_index_folder, publish_index
-from wardflow.session import run_together
+from wardflow.operators.sizing import partitioned_by, spread
+from wardflow.retrieval.versions import (
+    index_report,
+    new_index_folder,
+    publish_index,
+    require_documents,
+)
 from wardflow.storage.lake import Lake, materialize
 
-KIND = "lexical"
-
 
 @dataclass(frozen=True)
 class LexicalIndex:
-    """Each document's ``vector`` of terms and weights, and the vocabulary that they rest on."""
+    """The documents, their vocabulary, and each document's ``vector`` of terms and weights."""
 
-    vectors: DataFrame
+    kind: ClassVar[str] = "lexical"
+    documents: DataFrame
     vocabulary: DataFrame
-    documents: int
+    vectors: DataFrame
 
     @classmethod
     def build(cls, documents: DataFrame) -> LexicalIndex:
-        """Index stored documents. The vectors are computed when they are read."""
-        count = documents.count()
-        vocabulary = materialize(count_terms(documents, count))
-        return cls(_weigh(documents, ["hadm_id", "subject_id"], "text", vocabulary), vocabulary, count)
+        """Index stored documents for one search, during which their vectors are computed."""
+        vocabulary = materialize(count_terms(documents, documents.count()))
+        return cls(documents, vocabulary, _weigh_documents(documents, vocabulary))
+
+    @classmethod
+    def store(cls, lake: Lake, documents: DataFrame) -> LexicalIndex:
+        """Index the documents, and store all of it as the current lexical index."""
+        folder = new_index_folder(cls.kind)
+        documents = lake.replace(f"{folder}/documents", documents)
+        count = require_documents(documents.count())
+        vocabulary = lake.replace(f"{folder}/vocabulary", count_terms(documents, count))
+        vectors = lake.replace(f"{folder}/vectors", _weigh_documents(documents, vocabulary))
+        publish_index(lake, cls.kind, folder, count, dimensions=vocabulary.count())
+        return cls(documents, vocabulary, vectors)
 
     @classmethod
     def load(cls, lake: Lake) -> LexicalIndex:
-        report = lake.read_json(index_report(KIND))
-        tables = (lake.read(f"{report['folder']}/{name}") for name in ("vectors", "vocabulary"))
-        return cls(*tables, report["documents"])
-
-    def save(self, lake: Lake) -> LexicalIndex:
-        """Store this as the current lexical index, and return the stored one."""
-        folder = new_index_folder(KIND)
-        tables = run_together(
-            lake.spark,
-            lambda: lake.replace(f"{folder}/vectors", self.vectors),
-            lambda: lake.replace(f"{folder}/vocabulary", self.vocabulary),
-        )
-        publish_index(lake, KIND, folder, self.documents)
-        return LexicalIndex(*tables, self.documents)
+        folder = lake.read_json(index_report(cls.kind))["folder"]
+        return cls(*(lake.read(f"{folder}/{table.name}") for table in fields(cls)))
 
     def encode(self, questions: DataFrame) -> DataFrame:
         """Weigh each question's text like a document, ignoring terms that no document has."""
@@ -80,6 +82,10 @@ def _with_terms(texts: DataFrame, text: str) -> DataFrame:
     return texts.withColumn("words", words(text)).withColumn("terms", with_word_pairs("words"))
 
 
+def _weigh_documents(documents: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    return _weigh(documents, ["hadm_id", "subject_id"], "text", vocabulary)
+
+
 def _weigh(texts: DataFrame, keys: Sequence[str], text: str, vocabulary: DataFrame) -> DataFrame:
     """Each text's unit ``vector``, empty if it has no known term.
 
@@ -87,7 +93,7 @@ def _weigh(texts: DataFrame, keys: Sequence[str], text: str, vocabulary: DataFra
     small enough to broadcast, the far more numerous terms are then never shuffled.
     """
     counts = (
-        _with_terms(spread(texts.select(*keys, text), keys[0]), text)
+        _with_terms(partitioned_by(texts.select(*keys, text), keys[0]), text)
         .selectExpr(*keys, "explode_outer(terms) AS term")
         .groupBy(*keys, "term")
         .agg(F.expr("int(count(*)) AS term_count"))

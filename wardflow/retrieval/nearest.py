@@ -45,7 +45,8 @@ def search_all(questions: DataFrame, documents: DataFrame) -> DataFrame:
         "array(0L) AS shards",
         "vector",
     )
-    candidates = nearest(asked, documents.selectExpr("*", "0L AS shard"))
+    # A plain constant would be folded into the joins on the shard, leaving them without a key.
+    candidates = nearest(asked, documents.selectExpr("*", "explode(array(0L)) AS shard"))
     kept = candidates.where("about IS NULL OR about = subject_id")
     hits = top_rows(kept, ["request_id"], ["rank"], MAX_LIMIT, rank="hit_rank")
     return _as_hits(hits.where("hit_rank <= effective_limit"))

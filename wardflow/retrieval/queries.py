@@ -7,16 +7,9 @@ from pyspark.sql import functions as F
 
 from wardflow.functions.vectors import usable_norm
 from wardflow.layers import Layers
-from wardflow.retrieval import lexical
-from wardflow.retrieval.answers import (
-    ANSWER_TABLE,
-    ASSISTANT_TABLE,
-    compose_answers,
-    with_patient_context,
-)
 from wardflow.retrieval.cells import CellIndex
 from wardflow.retrieval.dense import DenseIndex, index_delivered_vectors
-from wardflow.retrieval.documents import DOCUMENT_ID, DOCUMENT_TABLE, as_documents
+from wardflow.retrieval.documents import DOCUMENT_ID, DOCUMENT_TABLE
 from wardflow.retrieval.encoders import embed, session_encoder
 from wardflow.retrieval.evaluation import judge_retrieval, report_evaluation, type_questions
 from wardflow.retrieval.lexical import LexicalIndex, count_terms
@@ -24,45 +17,38 @@ from wardflow.retrieval.nearest import search_all, search_own_stays
 from wardflow.retrieval.questions import DEFAULT_LIMIT, accept_questions, check_questions
 from wardflow.retrieval.semantic import SemanticIndex
 from wardflow.session import run_together
-from wardflow.storage.audit import new_run_id
 from wardflow.storage.lake import Lake, materialize
 
 NEIGHBOURS = 10
 
 
-def _store_documents(lake: Lake, layers: Layers) -> DataFrame:
-    return lake.replace(DOCUMENT_TABLE, as_documents(layers.admissions))
-
-
-def _documents_and_questions(
-    lake: Lake, layers: Layers, accepted: str = "search_valid"
-) -> list[DataFrame]:
-    return run_together(
-        lake.spark,
-        lambda: _store_documents(lake, layers),
-        lambda: accept_questions(lake, layers.raw("search_requests"), accepted),
+def _encoded_lexically(layers: Layers) -> tuple[DataFrame, DataFrame]:
+    index, questions = run_together(
+        layers.spark,
+        lambda: LexicalIndex.build(layers.stored_documents),
+        lambda: accept_questions(Lake.scratch(layers.spark), layers.raw("search_requests")),
     )
+    return index.encode(questions), index.vectors
 
 
 def _dense_index(layers: Layers) -> DenseIndex:
-    return DenseIndex.build(as_documents(layers.admissions), layers.raw("admission_vectors"))
+    return DenseIndex.build(layers.documents, layers.raw("admission_vectors"))
 
 
 def admission_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each Silver admission as a text document with its provenance."""
-    return _store_documents(Lake.scratch(spark), Layers(spark, data_dir))
+    return Lake.scratch(spark).replace(DOCUMENT_TABLE, Layers(spark, data_dir).documents)
 
 
 def term_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every word and word pair of the documents, with its frequencies and inverse weight."""
-    documents = admission_documents(spark, data_dir)
+    documents = Layers(spark, data_dir).stored_documents
     return count_terms(documents, documents.count())
 
 
 def tfidf_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored lexical index: each document's terms with their counts and weights."""
-    lake = Lake.scratch(spark)
-    index = LexicalIndex.build(_store_documents(lake, Layers(spark, data_dir))).save(lake)
+    index = LexicalIndex.store(Lake.scratch(spark), Layers(spark, data_dir).documents)
     return index.vectors.selectExpr(DOCUMENT_ID, "inline(vector)")
 
 
@@ -75,58 +61,26 @@ def search_request_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lexical_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each question's best admissions by TF-IDF similarity."""
-    documents, questions = _documents_and_questions(Lake.scratch(spark), Layers(spark, data_dir))
-    index = LexicalIndex.build(documents)
-    return search_all(index.encode(questions), index.vectors)
+    return search_all(*_encoded_lexically(Layers(spark, data_dir)))
 
 
 def patient_scoped_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each question about a patient, that patient's best admissions by TF-IDF similarity."""
-    documents, questions = _documents_and_questions(Lake.scratch(spark), Layers(spark, data_dir))
-    index = LexicalIndex.build(documents)
-    return search_own_stays(index.encode(questions), index.vectors)
+    return search_own_stays(*_encoded_lexically(Layers(spark, data_dir)))
 
 
 def lexical_retrieval_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well lexical search finds the stays of each admission type."""
-    lake = Lake.scratch(spark)
-    documents = _store_documents(lake, Layers(spark, data_dir))
-    index, questions = run_together(
-        spark, lambda: LexicalIndex.build(documents), lambda: type_questions(documents)
-    )
-    judged = judge_retrieval(questions, index.encode(questions), index.vectors, documents)
-    stored = lake.replace(f"retrieval/{lexical.KIND}/judged_questions", judged)
-    report_evaluation(lake, lexical.KIND, stored)
+    lake, index = Lake.scratch(spark), LexicalIndex.build(Layers(spark, data_dir).stored_documents)
+    judged = judge_retrieval(index, type_questions(index.documents))
+    stored = lake.replace(f"retrieval/{index.kind}/judged_questions", judged)
+    report_evaluation(lake, index.kind, stored)
     return stored
 
 
-def grounded_answers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An answer to each question that quotes and cites its evidence, or says that there is none."""
-    lake = Lake.scratch(spark)
-    documents, questions = _documents_and_questions(lake, Layers(spark, data_dir))
-    index = LexicalIndex.build(documents)
-    hits = search_all(index.encode(questions), index.vectors)
-    answers = lake.replace(ANSWER_TABLE, compose_answers(questions, hits, documents))
-    cited = F.transform("citations", lambda one: one.dropFields("score", "source", "admission_type"))
-    return answers.withColumn("citations", cited)
-
-
-def assistant_answers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A grounded answer to each question with the summary of the patient that it asks about."""
-    lake, layers = Lake.scratch(spark), Layers(spark, data_dir)
-    documents, accepted = _documents_and_questions(lake, layers, "agent_valid")
-    questions = accepted.withColumn("effective_limit", F.lit(DEFAULT_LIMIT))
-    index = LexicalIndex.build(documents)
-    hits = search_all(index.encode(questions), index.vectors)
-    answers = compose_answers(questions, hits, documents)
-    return lake.replace(
-        ASSISTANT_TABLE, with_patient_context(answers, questions, layers.patient_360, new_run_id())
-    )
-
-
 def embed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's unit-length embedding under the encoder that the session names."""
-    documents, encoder = as_documents(Layers(spark, data_dir).admissions), session_encoder(spark)
+    documents, encoder = Layers(spark, data_dir).documents, session_encoder(spark)
     return embed(documents, "text", "embedding", encoder).select(
         "document_id", "hadm_id", "subject_id", F.lit(encoder.name).alias("encoder"), "embedding"
     )
@@ -137,7 +91,7 @@ def semantic_search(spark: SparkSession, data_dir: str) -> DataFrame:
     lake, layers = Lake.scratch(spark), Layers(spark, data_dir)
     index, questions = run_together(
         spark,
-        lambda: SemanticIndex.build(lake, as_documents(layers.admissions), session_encoder(spark)),
+        lambda: SemanticIndex.store(lake, layers.documents, session_encoder(spark)),
         lambda: accept_questions(lake, layers.raw("search_requests")),
     )
     return search_all(index.encode(questions), index.vectors)
@@ -146,9 +100,7 @@ def semantic_search(spark: SparkSession, data_dir: str) -> DataFrame:
 def dense_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored vector index: each document with its newest usable embedding at unit length."""
     layers = Layers(spark, data_dir)
-    index = index_delivered_vectors(
-        Lake.scratch(spark), as_documents(layers.admissions), layers.raw("admission_vectors")
-    )
+    index = index_delivered_vectors(Lake.scratch(spark), layers.documents, layers.raw("admission_vectors"))
     return index.vectors.selectExpr(
         "document_id",
         "hadm_id",

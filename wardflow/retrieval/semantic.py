@@ -3,44 +3,52 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from typing import ClassVar
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardflow.retrieval.encoders import Encoder, embed, encoder_named
-from wardflow.retrieval.versions import index_report, new_index_folder, publish_index
+from wardflow.retrieval.versions import (
+    index_report,
+    new_index_folder,
+    publish_index,
+    require_documents,
+)
 from wardflow.storage.lake import Lake
 
-KIND = "semantic"
-
 
 @dataclass(frozen=True)
 class SemanticIndex:
     """Documents with their provenance and the unit ``vector`` that ``encoder`` gave them."""
 
+    kind: ClassVar[str] = "semantic"
     vectors: DataFrame
     encoder: Encoder
 
     @classmethod
-    def build(cls, lake: Lake, documents: DataFrame, encoder: Encoder) -> SemanticIndex:
+    def store(cls, lake: Lake, documents: DataFrame, encoder: Encoder) -> SemanticIndex:
         """Encode the documents, and store them as the current semantic index."""
-        folder = new_index_folder(KIND)
+        folder = new_index_folder(cls.kind)
         stored = lake.replace(folder, embed(documents, "text", "vector", encoder))
-        sizes = [size for size, in stored.select(F.size("vector")).take(1)]
-        publish_index(
-            lake, KIND, folder, stored.count(), dimensions=sum(sizes), encoder=encoder.name
-        )
+        count = require_documents(stored.count())
+        dimensions = stored.select(F.size("vector")).first()[0]
+        publish_index(lake, cls.kind, folder, count, dimensions=dimensions, encoder=encoder.name)
         return cls(stored, encoder)
 
     @classmethod
     def load(cls, lake: Lake, encoder: Encoder | None = None) -> SemanticIndex:
         """The current index. A custom encoder must be given again, and must be the same one."""
-        report = lake.read_json(index_report(KIND))
+        report = lake.read_json(index_report(cls.kind))
         encoder = encoder or encoder_named(report["encoder"])
         if encoder.name != report["encoder"]:
             raise ValueError(f"The index was built with {report['encoder']}, not {encoder.name}")
         return cls(lake.read(report["folder"]), encoder)
 
+    @property
+    def documents(self) -> DataFrame:
+        return self.vectors.drop("vector")
+
     def encode(self, questions: DataFrame) -> DataFrame:
         """Add each question's ``vector``, in double precision so that scores are summed in it."""
         encoded = embed(questions, "query_text", "vector", self.encoder)

@@ -1,14 +1,26 @@
-"""Where indexes are stored. Each build has its own folder, and a report names the current one."""
+"""What all indexes share. Each build has its own folder, and a report names the current one."""
 
 from __future__ import annotations
 
 from datetime import UTC, datetime
-from typing import Any
+from typing import Any, ClassVar, Protocol
+
+from pyspark.sql import DataFrame
 
 from wardflow.storage.audit import new_run_id
 from wardflow.storage.lake import Lake
 
 
+class SearchIndex(Protocol):
+    """The indexed ``documents``, their unit ``vectors``, and a way to give questions one too."""
+
+    kind: ClassVar[str]
+    documents: DataFrame
+    vectors: DataFrame
+
+    def encode(self, questions: DataFrame) -> DataFrame: ...
+
+
 def index_report(kind: str) -> str:
     return f"retrieval/{kind}/metadata.json"
 

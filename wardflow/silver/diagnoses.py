@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from wardflow.operators.columns import compute_once
 from wardflow.operators.copies import collapse_copies
+from wardflow.operators.sizing import spread_by
 from wardflow.silver.quarantine import invalid_or_conflicting
 
 KEY = ("subject_id", "hadm_id", "seq_num")
@@ -29,7 +30,7 @@ def normalised_diagnoses(raw: DataFrame) -> DataFrame:
 
 def clean_diagnoses(raw: DataFrame) -> DataFrame:
     """One row per key whose valid rows agree, with the number of ``copies``."""
-    valid = normalised_diagnoses(raw).where(VALID)
+    valid = normalised_diagnoses(spread_by(raw, *KEY)).where(VALID)
     return collapse_copies(valid.select(*KEY, "icd_code", "icd_version"), KEY)
 
 

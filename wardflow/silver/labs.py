@@ -8,6 +8,7 @@ from wardflow.functions.numbers import finite_or_null
 from wardflow.functions.times import read_time
 from wardflow.operators.columns import compute_once
 from wardflow.operators.copies import collapse_copies
+from wardflow.operators.sizing import spread_by
 from wardflow.silver.quarantine import invalid_or_conflicting
 
 KEY = ("labevent_id",)
@@ -28,7 +29,8 @@ def typed_labs(raw: DataFrame) -> DataFrame:
 
 def clean_labs(raw: DataFrame) -> DataFrame:
     """One row per id whose valid rows agree. ``known_at`` is when it could first be used."""
-    results = collapse_copies(typed_labs(raw).where(VALID).select(*_SAMPLE, *_FINDING), KEY)
+    valid = typed_labs(spread_by(raw, *KEY)).where(VALID)
+    results = collapse_copies(valid.select(*_SAMPLE, *_FINDING), KEY)
     return results.selectExpr(
         *_SAMPLE, "greatest(charttime, storetime) AS known_at", *_FINDING, "copies"
     )

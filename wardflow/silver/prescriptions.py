@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from wardflow.functions.times import read_time
 from wardflow.operators.columns import compute_once
+from wardflow.operators.sizing import spread_by
 from wardflow.silver.quarantine import invalid_rows
 
 TIMES = ("starttime", "stoptime")
@@ -25,7 +26,7 @@ def typed_prescriptions(raw: DataFrame) -> DataFrame:
 
 def clean_prescriptions(raw: DataFrame) -> DataFrame:
     """One row per distinct valid order, with the number of ``copies``."""
-    valid = typed_prescriptions(raw).where(VALID)
+    valid = typed_prescriptions(spread_by(raw, "hadm_id")).where(VALID)
     return valid.groupBy(*_ORDER).agg(F.expr("count(*) AS copies"))
 
 

@@ -8,31 +8,36 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardflow.operators.joins import lookup
-from wardflow.operators.rules import holds
+from wardflow.operators.rules import Rules, first_broken_rule
+from wardflow.operators.sizing import with_known_size
 
 Typing = Callable[[DataFrame], DataFrame]
 
 
 def invalid_rows(raw: DataFrame, typed: Typing, valid: str, subject: str) -> DataFrame:
     """Raw rows that fail ``valid`` once typed, with reason ``INVALID_<subject>_DOMAIN``."""
-    invalid = _beside_delivered(raw, typed).where(~holds(valid))
-    return _as_delivered(invalid, f"INVALID_{subject}_DOMAIN")
+    return _rejected(_beside_delivered(raw, typed), {f"INVALID_{subject}_DOMAIN": valid})
 
 
 def invalid_or_conflicting(
     raw: DataFrame, typed: Typing, valid: str, clean: DataFrame, key: Sequence[str], subject: str
 ) -> DataFrame:
-    """The invalid rows, and as ``CONFLICTING_<subject>`` the valid ones whose key was not kept."""
-    candidates = _beside_delivered(raw, typed).where(valid)
-    conflicting = lookup(candidates, clean.select(*key), key, "left_anti")
-    return invalid_rows(raw, typed, valid, subject).unionByName(
-        _as_delivered(conflicting, f"CONFLICTING_{subject}")
-    )
+    """The invalid rows, and as ``CONFLICTING_<subject>`` the valid ones whose key was not kept.
+
+    Only a repeated key can conflict. Those that were not kept are found from the key columns
+    alone, and are usually few enough to be sent to the raw rows.
+    """
+    repeated = raw.groupBy(*key).count().where("count > 1")
+    lost = repeated.join(clean, list(key), "left_anti").selectExpr(*key, "true AS _lost")
+    rows = lookup(_beside_delivered(raw, typed), with_known_size(lost), key, "left")
+    rules = {f"INVALID_{subject}_DOMAIN": valid, f"CONFLICTING_{subject}": "_lost IS NULL"}
+    return _rejected(rows, rules)
 
 
 def _beside_delivered(raw: DataFrame, typed: Typing) -> DataFrame:
     return typed(raw.selectExpr("*", "struct(*) AS _delivered"))
 
 
-def _as_delivered(rows: DataFrame, reason: str) -> DataFrame:
-    return rows.select("_delivered.*", F.lit(reason).alias("rejection_reason"))
+def _rejected(rows: DataFrame, rules: Rules) -> DataFrame:
+    judged = rows.select("_delivered.*", first_broken_rule(rules).alias("rejection_reason"))
+    return judged.where("rejection_reason IS NOT NULL")

@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 from collections.abc import Mapping, Sequence
 from dataclasses import MISSING, dataclass, fields
-from pathlib import Path
+from pathlib import Path, PurePosixPath
 from typing import Any
 
 from wardflow.storage.lake import is_safe_relative_path
@@ -74,6 +74,8 @@ def _faults(settings: Any) -> list[str]:
             faults.append("format must be csv")
         elif key in _PATH_SETTINGS and not (isinstance(value, str) and is_safe_relative_path(value)):
             faults.append(f"{key} must be a relative path without '..'")
+        elif key == "bronze_path" and "bronze" not in PurePosixPath(value).parts[:-1]:
+            faults.append("bronze_path must lie in a bronze folder, as a load replaces what is there")
         elif key in _COLUMN_SETTINGS and not _is_name_list(value):
             faults.append(f"{key} must be a list of column names")
         elif known[key] and not value:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 
+from py4j.java_gateway import JavaClass
 from pyspark.sql import SparkSession
 
 
@@ -12,8 +13,7 @@ class FileSystem:
 
     def __init__(self, spark: SparkSession, location: str) -> None:
         self._gateway = spark.sparkContext._gateway
-        self._hadoop = self._gateway.jvm.org.apache.hadoop.fs
-        self._path = self._hadoop.Path
+        self._path = self._hadoop("Path")
         self._settings = spark._jsparkSession.sessionState().newHadoopConf()
         self._store = self._path(location).getFileSystem(self._settings)
 
@@ -24,13 +24,8 @@ class FileSystem:
         """The bytes in a file, or in all files below a folder."""
         return self._store.getContentSummary(self._path(path)).getLength()
 
-    def matching(self, pattern: str) -> list[str]:
-        """The paths that match a glob pattern, in name order."""
-        found = self._store.globStatus(self._path(pattern)) or []
-        return sorted(status.getPath().toString() for status in found)
-
-    def set_modified(self, path: str, epoch_millis: int) -> None:
-        self._store.setTimes(self._path(path), epoch_millis, -1)
+    def remove_on_exit(self, path: str) -> None:
+        self._store.deleteOnExit(self._path(path))
 
     def read_bytes(self, path: str) -> bytes:
         stream = self._store.open(self._path(path))
@@ -48,8 +43,11 @@ class FileSystem:
             stream.write(content)
         finally:
             stream.close()
-        rename = getattr(self._hadoop, "Options$Rename")
+        rename = self._hadoop("Options$Rename")
         options = self._gateway.new_array(rename, 1)
         options[0] = rename.OVERWRITE
-        context = self._hadoop.FileContext.getFileContext(self._store.getUri(), self._settings)
+        context = self._hadoop("FileContext").getFileContext(self._store.getUri(), self._settings)
         context.rename(draft, target, options)
+
+    def _hadoop(self, class_name: str) -> JavaClass:
+        return getattr(self._gateway.jvm, f"org.apache.hadoop.fs.{class_name}")

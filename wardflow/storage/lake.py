@@ -40,14 +40,7 @@ class Lake:
     @classmethod
     def scratch(cls, spark: SparkSession) -> Lake:
         """A new, empty data root in the shared folder named by ``spark.checkpoint.dir``."""
-        context = spark.sparkContext
-        shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-        if not shared:
-            if context.master.split("[")[0] != "local":
-                raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
-            context.setCheckpointDir(tempfile.mkdtemp(prefix="wardflow-"))
-            shared = context.getCheckpointDir()
-        return cls(spark, f"{shared.rstrip('/')}/wardflow-{uuid.uuid4().hex}")
+        return cls(spark, f"{_shared_folder(spark)}/wardflow-{uuid.uuid4().hex}")
 
     @cached_property
     def files(self) -> FileSystem:
@@ -110,5 +103,22 @@ class Lake:
 
 
 def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Compute ``rows`` once into shared storage, where the loss of an executor cannot undo it."""
-    return Lake.scratch(rows.sparkSession).replace("rows", rows, partition_by)
+    """Compute ``rows`` once into shared storage, where the loss of an executor cannot undo it.
+
+    The folder is made for this alone, and is removed when the application ends.
+    """
+    own = Lake.scratch(rows.sparkSession)
+    stored = own.replace("rows", rows, partition_by)
+    own.files.remove_on_exit(own.root)
+    return stored
+
+
+def _shared_folder(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not shared:
+        if not context.master.startswith("local"):
+            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="wardflow-"))
+        shared = context.getCheckpointDir()
+    return shared.rstrip("/")

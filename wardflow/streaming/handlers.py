@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardflow.events.contract import ADMISSION_CREATED, LAB_OBSERVED, PREDICTION_REQUESTED
-from wardflow.functions.json_values import as_number, as_string, member, parse_object
+from wardflow.functions.json_values import as_number, as_string, parse_object
 from wardflow.functions.times import utc_date
 from wardflow.model.logistic import ReadmissionModel
-from wardflow.model.preprocessing import CATEGORIES, NUMBERS
+from wardflow.model.preprocessing import CATEGORIES, FACTORS, NUMBERS
 from wardflow.model.requests import check_requests
 from wardflow.operators.columns import compute_once
 from wardflow.operators.joins import lookup
@@ -130,11 +130,11 @@ class RequestScores:
 
     def __call__(self, events: DataFrame) -> None:
         requests = events.where(F.col("event_type") == PREDICTION_REQUESTED)
-        parsed = compute_once(requests, factors=parse_object(events.sparkSession, "payload"))
-        factors = parsed.selectExpr(
+        sent = parse_object(events.sparkSession, "payload", dict.fromkeys(FACTORS, "variant"))
+        factors = compute_once(requests, sent=sent).selectExpr(
             "*",
-            *(f"{as_number(member('factors', name))} AS {name}" for name in NUMBERS),
-            *(f"{as_string(member('factors', name))} AS {name}" for name in CATEGORIES),
+            *(f"{as_number(f'sent.{name}')} AS {name}" for name in NUMBERS),
+            *(f"{as_string(f'sent.{name}')} AS {name}" for name in CATEGORIES),
         )
         self.table.write(
             self._model.score(check_requests(factors)).selectExpr(

@@ -22,6 +22,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.driver.memory": "2g",
+            "spark.driver.extraJavaOptions": "-Xms2g -XX:+UseParallelGC -XX:MetaspaceSize=512m",
             "spark.buffer.pageSize": "1m",
             "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.sql.ui.retainedExecutions": "5",

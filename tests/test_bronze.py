@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import csv
+import re
+
 import pytest
 
 from tests.rows import csv_file
@@ -10,11 +13,11 @@ from wardflow.bronze.deliveries import preflight
 from wardflow.bronze.extracts import ingest_dataset
 from wardflow.bronze.ingest import ingest_files
 from wardflow.bronze.monthly import load_months, month_inventory
-from wardflow.bronze.queries import bronze_admissions_load
+from wardflow.bronze.queries import bronze_admissions_load, bronze_patients_load, ingest_run_log
 from wardflow.bronze.typed import load_typed
-from wardflow.definitions import sql_definition
+from wardflow.definitions import complete_sql, sql_definition
 from wardflow.sources.registry import Registry
-from wardflow.sources.schemas import CSV_SCHEMAS
+from wardflow.sources.schemas import CSV_SCHEMAS, explicit_schema
 from wardflow.storage.audit import read_runs
 
 PATIENT_HEADER = "subject_id,gender,anchor_age,anchor_year"
@@ -60,8 +63,8 @@ def test_ingest_matches_fields_by_name_and_a_rerun_replaces_the_table(spark, lak
         2: ("M", None, None, None, None, "1.csv"),
         3: ("X,Y", 1.5, None, None, "hi", "2.csv"),
     }
-    runs = read_runs(lake).select("status", "records_processed", "records_failed").collect()
-    assert runs == [("SUCCESS", 3, 1)] * 2
+    runs = read_runs(lake).select("job", "status", "records_processed", "records_failed").collect()
+    assert sorted(runs) == [("ingest", "SUCCESS", 3, 1)] * 2 + [("ingest:patients", "SUCCESS", 3, 1)] * 2
 
 
 def test_an_unknown_dataset_lists_the_available_ones(spark, lake):
@@ -105,6 +108,33 @@ def test_typed_records_agree_with_sql(spark, small_dir, both_plans):
     assert None not in stamp
 
 
+def test_typed_patients_agree_with_the_csv_module(spark, small_dir):
+    names, integers = explicit_schema("patients").names, (0, 2, 3)
+    sound = "FROM source_files NATURAL JOIN source_preflight WHERE dataset = 'patients' AND problem IS NULL"
+    wanted = []
+    for file in run_sql(small_dir, complete_sql(f"-- uses: source_preflight\n{sound}\n")).to_pylist():
+        header, *rows = csv.reader(line for line in file["content"].splitlines() if line.strip(" "))
+        fits = all(len(row) == 6 and all(re.fullmatch(r"([+-]?\d+)?", row[i]) for i in integers) for row in rows)
+        if fits and [name.lower() for name in header] == names:
+            typed = ([(int(x) if i in integers else x) if x else None for i, x in enumerate(row)] for row in rows)
+            wanted += [(file["file_id"], number, *row) for number, row in enumerate(typed, 1)]
+    loaded = bronze_patients_load(spark, small_dir).select("file_id", "record_number", *names)
+    assert wanted
+    assert sorted(loaded.collect()) == sorted(wanted)
+
+
+def test_the_run_log_counts_each_datasets_records(spark, small_dir):
+    totals = """-- uses: registry_ingest
+        SELECT concat_ws(':', 'ingest', dataset) AS job, 'SUCCESS' AS status,
+            sum(records_processed)::BIGINT AS records_processed
+        FROM registry_ingest
+        WHERE failure IS DISTINCT FROM 'UNKNOWN_DATASET'
+        GROUP BY ROLLUP (dataset)
+    """
+    wanted = run_sql(small_dir, complete_sql(totals))
+    assert_same_rows(ingest_run_log(spark, small_dir).select(*wanted.column_names), wanted)
+
+
 def test_a_raw_file_is_ingested_into_its_declared_folders(lake):
     settings = {
         "source_module": "site",

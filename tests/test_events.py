@@ -12,7 +12,7 @@ from tests.support import at, by_key, table
 from wardflow.events import publish
 from wardflow.events.contract import check_messages, valid_events
 from wardflow.events.expiry import passing_deliveries
-from wardflow.events.lateness import ON_TIME_TABLE, route_by_lateness
+from wardflow.events.lateness import ARRIVAL_TABLE, route_by_lateness
 from wardflow.session import literal_frame
 
 BAD_VALUES = {
@@ -53,7 +53,7 @@ def test_spellings_of_one_value_give_equal_events(spark, lake):
     for event in events.values():
         assert (event["event_id"], event["subject_id"], event["occurred_at"]) == (uuid(1), big, at())
         assert json.dumps(json.loads(event["payload"])) == json.dumps(payload)
-    assert by_key(lake.read("quarantine/events"), "message_id", "body") == {4: "cut {"}
+    assert by_key(lake.read(f"{publish.EVENT_TABLE}/part=quarantine"), "message_id", "body") == {4: "cut {"}
 
 
 def deliveries(spark, faults_by_event):
@@ -95,7 +95,7 @@ def test_late_events_go_to_the_side_table_and_all_others_to_the_main_one(spark,
     )
     late = route_by_lateness(lake, valid_events(check_messages(table(spark, "clinical_events", rows))))
     assert by_key(late, "message_id", "seconds_late") == {3: 1800, 4: 7200}
-    assert set(by_key(lake.read(ON_TIME_TABLE), "message_id")) == {0, 1, 2}
+    assert set(by_key(lake.read(f"{ARRIVAL_TABLE}/part=main"), "message_id")) == {0, 1, 2}
 
 
 @pytest.mark.parametrize("width", [3, 200])

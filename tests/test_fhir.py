@@ -8,7 +8,7 @@ import pytest
 
 from tests.rows import SERVER, bundle, response
 from tests.support import at, by_key, table
-from wardflow.fhir.publish import ResourceStore, publish_checks, publish_entries
+from wardflow.fhir.publish import ENTRY_TABLE, VERDICT_TABLE, ResourceStore, publish_checks, publish_entries
 from wardflow.fhir.responses import check_responses, next_links
 from wardflow.fhir.searches import OUTCOME_TABLE, harvest_searches, walk_searches
 
@@ -52,7 +52,7 @@ def test_the_first_problem_is_named_and_faulty_responses_are_quarantined(spark,
     landed = responses(spark, (response(i, **row) for i, (_, row) in enumerate(wanted)))
     problems = {i: problem for i, (problem, _) in enumerate(wanted)}
     assert by_key(publish_checks(lake, landed), "response_id", "problem") == problems
-    quarantined = by_key(lake.read("quarantine/fhir_responses"), "response_id", "problem")
+    quarantined = by_key(lake.read(f"{VERDICT_TABLE}/part=quarantine"), "response_id", "problem")
     assert quarantined == {i: problem for i, problem in problems.items() if problem}
 
 
@@ -66,7 +66,7 @@ def test_entries_are_judged_one_by_one_and_keep_every_field(spark, lake):
     entries = publish_entries(lake, responses(spark, [page])).sort("entry_number").collect()
     assert [(row.accepted, row.id_valid) for row in entries] == [(True, False), (False, True), (True, False)]
     assert json.dumps([json.loads(row.resource) for row in entries]) == json.dumps(resources)
-    assert set(by_key(lake.read("quarantine/fhir_entries"), "entry_number")) == {2}
+    assert set(by_key(lake.read(f"{ENTRY_TABLE}/part=quarantine"), "entry_number")) == {2}
 
 
 def test_a_next_link_must_have_exactly_the_servers_origin(spark):

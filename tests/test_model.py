@@ -158,6 +158,15 @@ def test_training_stores_the_chosen_model_with_its_test_metrics(trained):
     assert not any("days_to_next" in term for term in run.model.coefficients)
 
 
+def test_a_second_training_run_reports_the_same_model(spark, small_dir, trained):
+    first = trained[1].report
+    (second,) = records(queries.model_training_report(spark, small_dir))
+    assert second["run_id"] != first["run_id"]
+    assert second["data_fingerprint"] == first["data_fingerprint"]
+    assert second["test_rows"] == first["splits"]["test"]["rows"]
+    assert {name: second[name] for name in first["test_metrics"]} == pytest.approx(first["test_metrics"])
+
+
 def test_training_copes_with_a_patient_who_has_a_third_of_the_stays(spark, skewed_dir):
     scores = queries.train_readmission_model(spark, skewed_dir).toPandas()
     rows = run_sql(skewed_dir, sql_definition("readmission_features")).to_pandas().merge(scores)

@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-import sys
 from collections import Counter
-from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -14,12 +12,13 @@ from tests.rows import stay
 from tests.support import assert_same_rows, by_key, final_plan, records, run_sql, table
 from wardflow.definitions import sql_definition
 from wardflow.plans.answering import answer_questions
-from wardflow.plans.queries import assistant_answers
+from wardflow.plans.queries import assistant_answers, semantic_index_job
 from wardflow.retrieval import kernel, queries
 from wardflow.retrieval.cells import CellIndex
 from wardflow.retrieval.dense import DenseIndex, index_delivered_vectors
 from wardflow.retrieval.documents import as_documents
-from wardflow.retrieval.encoders import HashingEncoder, encoder_named
+from wardflow.retrieval.encoders import DEFAULT_ENCODER, HashingEncoder, encoder_named
+from wardflow.retrieval.evaluation import QUESTION
 from wardflow.retrieval.lexical import LexicalIndex
 from wardflow.retrieval.nearest import search_all, search_own_stays
 from wardflow.retrieval.questions import REFUSED_TABLE, check_questions
@@ -153,6 +152,17 @@ def test_semantic_search_equals_brute_force_over_the_embeddings(spark, tiny_dir)
         assert list(found["score"]) == pytest.approx(sorted(scores, reverse=True)[: len(found)], abs=1e-6)
 
 
+def test_the_semantic_index_is_judged_like_brute_force_would(spark, tiny_dir):
+    corpus = run_sql(tiny_dir, sql_definition("admission_documents")).sort_by("hadm_id").to_pandas()
+    types = corpus["admission_type"].dropna().unique()
+    encode = encoder_named(DEFAULT_ENCODER).load()
+    scores = unit(encode(pa.array(QUESTION + types))) @ unit(encode(pa.array(corpus["text"]))).T
+    found = corpus["admission_type"].to_numpy()[np.argsort(-scores.round(6), kind="stable")[:, :5]]
+    report = semantic_index_job(spark, tiny_dir).first()
+    assert (report.documents, report.dimensions, report.queries) == (len(corpus), 256, len(types))
+    assert report.precision_at_5 == pytest.approx((found == types[:, None]).mean())
+
+
 def test_a_custom_encoder_is_used_for_documents_and_questions_alike(spark, lake):
     class Exclaims:
         name = "exclaims"
@@ -168,18 +178,6 @@ def test_a_custom_encoder_is_used_for_documents_and_questions_alike(spark, lake)
         SemanticIndex.load(lake, HashingEncoder(2))
 
 
-def test_encoders_are_chosen_by_name(monkeypatch):
-    # A made-up stand-in for the optional package, whose models cannot be fetched in a test.
-    def model(name):
-        return SimpleNamespace(encode=lambda texts: [[len(name), len(text)] for text in texts])
-
-    monkeypatch.setitem(sys.modules, "sentence_transformers", SimpleNamespace(SentenceTransformer=model))
-    assert encoder_named("sentence:tiny").load()(pa.array(["ab"])) == [[4, 2]]
-    assert not encoder_named("hashing:8").load()(pa.array(["", "?!"])).any()
-    with pytest.raises(ValueError, match="Unknown encoder"):
-        encoder_named("magic")
-
-
 def test_the_assistant_adds_the_patient_and_its_trail(spark, tiny_dir):
     answers = assistant_answers(spark, tiny_dir)
     shown = answers.selectExpr("request_id", "subject_id", "patient.admission_count", "citations.hadm_id AS cited")

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 from wardflow.bronze.lineage import with_lineage
 from wardflow.operators.joins import lookup
 from wardflow.operators.sequence import in_sequence, position
-from wardflow.operators.sizing import with_known_size
+from wardflow.operators.sizing import stored_if_large
 from wardflow.sources.csv_files import check_sources, file_manifest, read_csv
 from wardflow.sources.registry import HOSPITAL_REGISTRY, Dataset, Registry
 from wardflow.storage.audit import logged_run
@@ -32,7 +32,7 @@ def load_extract(
     if missing:
         raise ValueError(f"{dataset.source_path} lacks required columns: {', '.join(missing)}")
     manifest = file_manifest(lake, dataset.source_path)
-    files = with_known_size(in_sequence(manifest, [], ["_file_path"], _file_number=position()))
+    files = stored_if_large(in_sequence(manifest, [], ["_file_path"], _file_number=position()))
     counted = records.withColumn("_count", F.monotonically_increasing_id() % _ROWS_PER_TASK)
     placed = lookup(counted, files, ["_file_path"], "left").withColumn(
         "_source_order", F.col("_file_number") * _ROWS_PER_TASK + F.col("_count")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, Row
@@ -13,7 +13,7 @@ from wardflow.bronze.inference import infer_columns
 from wardflow.bronze.lineage import LINEAGE, with_lineage
 from wardflow.functions.times import read_time
 from wardflow.session import run_together
-from wardflow.sources.registry import HOSPITAL_REGISTRY, Registry
+from wardflow.sources.registry import HOSPITAL_REGISTRY, Dataset, Registry
 from wardflow.storage.audit import logged_run
 from wardflow.storage.lake import Lake, materialize
 
@@ -28,12 +28,30 @@ def ingest_files(
 ) -> DataFrame:
     """Replace the Bronze table of each of the ``datasets``, or of all, and report on every file.
 
-    A file that fails adds nothing and stops no other. The files are split into lines once and set
-    down by dataset, so that each table's load reads only its own.
+    A file that fails adds nothing and stops no other.
     """
     chosen = {name: registry[name] for name in datasets or registry}
     if datasets:
         files = files.where(F.col("dataset").isin(*chosen))
+    with logged_run(lake, "ingest") as run:
+        staged = _stage(files, registry)
+        columns, totals = run_together(
+            lake.spark, lambda: _inferred_columns(staged), lambda: _totals(staged, chosen)
+        )
+        loads = (partial(_load, lake, staged, *item, columns, totals) for item in chosen.items())
+        run_together(lake.spark, *loads)
+        run.records_processed, run.records_failed = map(sum, zip(*totals.values(), strict=True))
+    return staged.selectExpr(
+        "file_id",
+        "dataset",
+        "if(failure IS NULL, 'SUCCESS', 'FAILED') AS status",
+        "failure",
+        "records_processed",
+    )
+
+
+def _stage(files: DataFrame, registry: Registry) -> DataFrame:
+    """Split the files into lines once, stored by dataset so that each load reads only its own."""
     inspected = inspect_files(files, registry).selectExpr(
         "file_id",
         "dataset",
@@ -43,34 +61,33 @@ def ingest_files(
         "if(failure IS NULL, records, NULL) AS records",
         "failure",
         "records_processed",
+        "coalesce(array_size(records), 0) - records_processed AS records_failed",
         "if(failure IS NULL, dataset, NULL) AS target",
     )
-    staged = materialize(inspected, partition_by=["target"])
-    totals = (
-        staged.where(F.col("dataset").isin(*chosen))
-        .groupBy("dataset")
-        .agg(F.expr("struct(sum(records_processed), count(failure))"))
-    )
-    columns, counts = run_together(
-        lake.spark, partial(_inferred_columns, staged), lambda: dict(totals.collect())
-    )
+    return materialize(inspected, partition_by=["target"])
 
-    def load(name: str) -> None:
-        with logged_run(lake, f"ingest:{name}") as run:
-            records = named_records(staged.where(F.col("target") == name))
-            typed = _typed(records, [column for column in columns if column.dataset == name])
-            folders = [key for key in chosen[name].partition_columns if key in typed.columns]
-            lake.replace(chosen[name].bronze_path, with_lineage(typed, run.run_id), folders)
-            run.records_processed, run.records_failed = counts.get(name, (0, 0))
 
-    run_together(lake.spark, *(partial(load, name) for name in chosen))
-    return staged.selectExpr(
-        "file_id",
-        "dataset",
-        "if(failure IS NULL, 'SUCCESS', 'FAILED') AS status",
-        "failure",
-        "records_processed",
-    )
+def _totals(staged: DataFrame, names: Collection[str]) -> dict[str, tuple[int, int]]:
+    """Per dataset, the records of its loadable files and those of its failed ones."""
+    counts = staged.where(F.col("dataset").isin(*names)).groupBy("dataset")
+    sums = counts.agg(F.expr("struct(sum(records_processed), sum(records_failed))"))
+    return dict.fromkeys(names, (0, 0)) | dict(sums.collect())
+
+
+def _load(
+    lake: Lake,
+    staged: DataFrame,
+    name: str,
+    dataset: Dataset,
+    columns: Sequence[Row],
+    totals: Mapping[str, tuple[int, int]],
+) -> None:
+    with logged_run(lake, f"ingest:{name}") as run:
+        records = named_records(staged.where(F.col("target") == name))
+        typed = _typed(records, [column for column in columns if column.dataset == name])
+        folders = [key for key in dataset.partition_columns if key in typed.columns]
+        lake.replace(dataset.bronze_path, with_lineage(typed, run.run_id), folders)
+        run.records_processed, run.records_failed = totals[name]
 
 
 def _inferred_columns(inspected: DataFrame) -> list[Row]:

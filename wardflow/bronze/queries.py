@@ -9,6 +9,7 @@ from wardflow.bronze.inference import infer_columns
 from wardflow.bronze.ingest import ingest_files
 from wardflow.bronze.typed import load_typed
 from wardflow.sources.tables import read_table
+from wardflow.storage.audit import read_runs
 from wardflow.storage.lake import Lake
 
 
@@ -16,6 +17,11 @@ def _files(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "source_files")
 
 
+def _load_typed(spark: SparkSession, data_dir: str, dataset: str) -> DataFrame:
+    records = load_typed(Lake.scratch(spark), _files(spark, data_dir), dataset).records
+    return records.toDF(*(name.removeprefix("_") for name in records.columns))
+
+
 def source_preflight(spark: SparkSession, data_dir: str) -> DataFrame:
     """The manifest of all announced files: size, checksum and any problem that bars loading."""
     manifest = preflight(_files(spark, data_dir)).select(
@@ -46,7 +52,18 @@ def registry_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest_files(Lake.scratch(spark), _files(spark, data_dir))
 
 
+def ingest_run_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load all registered datasets into Bronze, and return the run log that this leaves."""
+    lake = Lake.scratch(spark)
+    ingest_files(lake, _files(spark, data_dir))
+    return read_runs(lake)
+
+
 def bronze_admissions_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of the well-formed admission files, typed and with their lineage."""
-    records = load_typed(Lake.scratch(spark), _files(spark, data_dir), "admissions").records
-    return records.toDF(*(name.removeprefix("_") for name in records.columns))
+    return _load_typed(spark, data_dir, "admissions")
+
+
+def bronze_patients_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records of the well-formed patient files, typed and with their lineage."""
+    return _load_typed(spark, data_dir, "patients")

@@ -12,7 +12,7 @@ from wardflow.fhir.searches import DEFAULT_PAGES, harvest_searches
 from wardflow.gold.readmission import FEATURE_TABLE
 from wardflow.model.scoring import answer_requests, score_discharges
 from wardflow.model.splits import SEED
-from wardflow.model.store import MODEL_REPORT
+from wardflow.model.store import read_model_report
 from wardflow.model.training import train_model
 from wardflow.plans.answering import INDEXES, answer_questions, assist
 from wardflow.plans.indexing import index_lexically, index_with_encoder, index_with_vectors
@@ -47,8 +47,7 @@ def _batch(lake: Lake, options: Namespace) -> DataFrame:
 def _train(lake: Lake, options: Namespace) -> DataFrame:
     """Train, test and save the readmission model on the Gold features."""
     train_model(lake, options.seed)
-    report = lake.spark.read.json(lake.path(MODEL_REPORT))
-    return report.select("run_id", "selected_c", "threshold", "test_metrics.*")
+    return read_model_report(lake)
 
 
 def _score(lake: Lake, options: Namespace) -> DataFrame:

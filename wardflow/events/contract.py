@@ -86,11 +86,6 @@ def valid_events(checked: DataFrame) -> DataFrame:
     return checked.where("valid").select("message_id", "topic", "received_at", *FIELDS)
 
 
-def invalid_messages(checked: DataFrame) -> DataFrame:
-    """The checked messages that break the contract, with their raw text and reasons."""
-    return checked.where("NOT valid").select("message_id", "topic", "received_at", "body", "reasons")
-
-
 def _canonical_uuid(text: str) -> Column:
     return F.expr(
         f"lower(CASE WHEN {text} RLIKE r'{_HYPHENATED_UUID}' THEN substring({text}, -36)"

@@ -10,11 +10,9 @@ from pyspark.sql import functions as F
 from wardflow.functions.times import shifted, utc_hour
 from wardflow.operators.joins import lookup
 from wardflow.operators.sequence import earlier_max, in_sequence
-from wardflow.session import run_together
 from wardflow.storage.lake import Lake, materialize
 
-ON_TIME_TABLE = "events/on_time"
-LATE_TABLE = "events/late"
+ARRIVAL_TABLE = "events/arrivals"
 ALLOWANCE = timedelta(hours=1)
 
 
@@ -36,11 +34,5 @@ def with_lateness(events: DataFrame, allowance: timedelta = ALLOWANCE) -> DataFr
 def route_by_lateness(lake: Lake, events: DataFrame, allowance: timedelta = ALLOWANCE) -> DataFrame:
     """Replace the main table and the side table of late events, and return the side table."""
     judged = with_lateness(materialize(events), allowance)
-    late, _ = run_together(
-        lake.spark,
-        lambda: lake.replace(LATE_TABLE, judged.where("seconds_late IS NOT NULL")),
-        lambda: lake.replace(
-            ON_TIME_TABLE, judged.where("seconds_late IS NULL").select(*events.columns)
-        ),
-    )
-    return late
+    is_late = "seconds_late IS NOT NULL"
+    return lake.replace_with_side_table(ARRIVAL_TABLE, judged, "late", is_late).where(is_late)

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from wardflow.events.contract import check_messages, invalid_messages, valid_events
+from wardflow.events.contract import check_messages, valid_events
 from wardflow.events.delivery import (
     ARRIVAL_ORDER,
     AttemptLedger,
@@ -13,20 +14,16 @@ from wardflow.events.delivery import (
     judge_attempts,
     retry_queue,
 )
-from wardflow.session import cached, run_together
 from wardflow.storage.incremental import AppendTable, Progress
 from wardflow.storage.lake import Lake, materialize
 
+EVENT_TABLE = "events/typed"
+
 
 def publish_events(lake: Lake, messages: DataFrame) -> DataFrame:
-    """Replace the typed events and the quarantine of invalid messages; return the events."""
-    with cached(check_messages(messages)) as checked:
-        events, _ = run_together(
-            lake.spark,
-            lambda: lake.replace("events/typed", valid_events(checked)),
-            lambda: lake.replace("quarantine/events", invalid_messages(checked)),
-        )
-    return events
+    """Replace the typed events, quarantining invalid messages with their text; return the events."""
+    checked = check_messages(messages).withColumn("body", F.expr("if(valid, NULL, body)"))
+    return valid_events(lake.replace_with_side_table(EVENT_TABLE, checked, "quarantine", "NOT valid"))
 
 
 def replay_deliveries(lake: Lake, messages: DataFrame) -> DataFrame:

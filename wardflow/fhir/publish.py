@@ -6,33 +6,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardflow.fhir.responses import IS_READ, bundle_entries, check_responses, found_resources
-from wardflow.session import cached, run_together
+from wardflow.session import run_together
 from wardflow.storage.incremental import AppendTable, MergeTable, Progress
 from wardflow.storage.lake import Lake
 
+VERDICT_TABLE = "fhir/response_checks"
+ENTRY_TABLE = "fhir/bundle_entries"
 RESOURCE_KEY = ("server", "resource_type", "resource_id")
 
 
 def publish_checks(lake: Lake, responses: DataFrame) -> DataFrame:
     """Store and return each response's verdict, and quarantine the faulty responses whole."""
-    verdicts = lake.replace(
-        "fhir/response_checks",
-        check_responses(responses).select("response_id", "request_kind", "problem"),
-    )
-    faults = verdicts.select("response_id", "problem").where("problem IS NOT NULL")
-    lake.replace("quarantine/fhir_responses", responses.join(faults, "response_id"))
-    return verdicts
+    checked = check_responses(responses).select(*responses.columns, "problem")
+    verdicts = checked.withColumn("body", F.expr("if(problem IS NULL, NULL, body)"))
+    stored = lake.replace_with_side_table(VERDICT_TABLE, verdicts, "quarantine", "problem IS NOT NULL")
+    return stored.select("response_id", "request_kind", "problem")
 
 
 def publish_entries(lake: Lake, responses: DataFrame) -> DataFrame:
     """Store the accepted bundle entries, quarantine the others, and return both."""
-    with cached(bundle_entries(check_responses(responses))) as entries:
-        accepted, rejected = run_together(
-            lake.spark,
-            lambda: lake.replace("fhir/bundle_entries", entries.where("accepted")),
-            lambda: lake.replace("quarantine/fhir_entries", entries.where("NOT accepted")),
-        )
-    return accepted.unionByName(rejected)
+    entries = bundle_entries(check_responses(responses))
+    return lake.replace_with_side_table(ENTRY_TABLE, entries, "quarantine", "NOT accepted")
 
 
 class ResourceStore:

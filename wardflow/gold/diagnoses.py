@@ -9,6 +9,7 @@ from wardflow.gold.readmission import STAY_ORDER
 from wardflow.operators.joins import lookup
 from wardflow.operators.ranking import keep_first
 from wardflow.operators.sequence import in_sequence, running_sum
+from wardflow.operators.sizing import stored_if_large
 
 _CODE = ("icd_version", "icd_code")
 
@@ -19,8 +20,8 @@ def diagnosis_history(patients: DataFrame, admissions: DataFrame, diagnoses: Dat
     A code is new in exactly one of a patient's stays, so the number of earlier codes is a running
     total of new codes and no stay is ever compared with another.
     """
-    stays = admissions.select("subject_id", *STAY_ORDER, "hospital_expire_flag")
-    codes = (
+    stays = stored_if_large(admissions.select("subject_id", *STAY_ORDER, "hospital_expire_flag"))
+    codes = stored_if_large(
         lookup(diagnoses, stays.drop("hospital_expire_flag"), ["hadm_id", "subject_id"])
         .groupBy("subject_id", *STAY_ORDER, *_CODE)
         .agg(F.expr("count(*) AS mentions"), F.expr("min(seq_num) AS seq_num"))

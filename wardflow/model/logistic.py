@@ -17,7 +17,8 @@ from wardflow.model.preprocessing import CATEGORIES, NUMBERS, Preprocessing, cla
 from wardflow.session import run_together
 
 MAX_ITERATIONS = 2000
-TOLERANCE = 1e-12
+# Leaves the objective within about 1e-11 of its minimum; below it the line search only stalls.
+TOLERANCE = 1e-7
 
 
 @dataclass(frozen=True)

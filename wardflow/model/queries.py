@@ -14,7 +14,7 @@ from wardflow.model.logistic import coefficient_table
 from wardflow.model.preprocessing import Preprocessing, count_patterns
 from wardflow.model.requests import RequestAudit, check_requests
 from wardflow.model.scoring import answer_requests, score_discharges
-from wardflow.model.store import load_model
+from wardflow.model.store import load_model, read_model_report
 from wardflow.model.training import C_VALUES, train_model, train_on_history, training_constants
 from wardflow.session import literal_frame
 from wardflow.sources.loads import in_loads
@@ -27,6 +27,12 @@ def _cohort_by_time(spark: SparkSession, data_dir: str) -> DataFrame:
     return splits.with_split(features, splits.split_by_time(features))
 
 
+def _lake_with_features(spark: SparkSession, data_dir: str) -> Lake:
+    lake = Lake.scratch(spark)
+    lake.replace(FEATURE_TABLE, Layers(spark, data_dir).features)
+    return lake
+
+
 def patient_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each patient's repeatable random split, stratified by whether they were ever readmitted."""
     assignment = splits.split_at_random(Layers(spark, data_dir).features)
@@ -102,9 +108,7 @@ def model_selection(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_readmission_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the training job on the stored Gold features, and score the cohort with its model."""
-    lake = Lake.scratch(spark)
-    lake.replace(FEATURE_TABLE, Layers(spark, data_dir).features)
-    run = train_model(lake)
+    run = train_model(_lake_with_features(spark, data_dir))
     return run.model.score(run.cohort).select(
         "hadm_id",
         "subject_id",
@@ -116,6 +120,13 @@ def train_readmission_model(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def model_training_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the training job, and return its stored report with the metrics on the test split."""
+    lake = _lake_with_features(spark, data_dir)
+    train_model(lake)
+    return read_model_report(lake)
+
+
 def scoring_request_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each scoring request is within the model's limits, and the factors that are not."""
     requests = read_table(spark, data_dir, "scoring_requests")

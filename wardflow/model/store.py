@@ -7,13 +7,24 @@ from dataclasses import asdict
 from datetime import UTC, datetime
 from typing import Any
 
+from pyspark.sql import DataFrame
+
 from wardflow.model.logistic import ReadmissionModel
 from wardflow.model.preprocessing import Constants, Preprocessing
-from wardflow.storage.audit import MODEL_RUNS, log_once
+from wardflow.model.splits import SPLITS
+from wardflow.storage.audit import MODEL_RUNS, log_once, read_records
 from wardflow.storage.lake import Lake
 
 MODEL_NAME = "readmission_logistic"
 MODEL_REPORT = f"models/{MODEL_NAME}/metadata.json"
+_SPLIT_SIZE = "struct<rows: bigint, patients: bigint, positives: bigint>"
+_REPORT_SCHEMA = (
+    "run_id string, trained_at timestamp, data_fingerprint string, selected_c double, threshold double,"
+    f" splits struct<train: {_SPLIT_SIZE}, validation: {_SPLIT_SIZE}, test: {_SPLIT_SIZE}>,"
+    " test_metrics struct<pr_auc: double, roc_auc: double, precision: double, recall: double,"
+    " specificity: double, f1: double, brier_score: double, true_negatives: bigint,"
+    " false_positives: bigint, false_negatives: bigint, true_positives: bigint>"
+)
 
 
 def model_path(run_id: str) -> str:
@@ -44,3 +55,10 @@ def load_model(lake: Lake, run_id: str | None = None) -> ReadmissionModel:
     learnt = saved.pop("preprocessing")["constants"]
     constants = {name: Constants(**values) for name, values in learnt.items()}
     return ReadmissionModel(preprocessing=Preprocessing(constants), **saved)
+
+
+def read_model_report(lake: Lake) -> DataFrame:
+    """The current model's report as one flat row; the metrics are those of the test split."""
+    report = read_records(lake, MODEL_REPORT, _REPORT_SCHEMA)
+    sizes = (f"splits.{split}.rows AS {split}_rows" for split in SPLITS)
+    return report.selectExpr("*", *sizes, "test_metrics.*").drop("splits", "test_metrics")

@@ -23,7 +23,7 @@ from wardflow.operators.sequence import (
     position,
     running_sum,
 )
-from wardflow.operators.sizing import with_known_size
+from wardflow.operators.sizing import stored_if_large
 from wardflow.storage.lake import materialize
 
 SKETCH_POINTS = 2_000
@@ -70,7 +70,7 @@ def estimate_curve_areas(
     quantiles = F.percentile_approx("risk_probability", shares, SKETCH_ACCURACY)
     positives = scored.selectExpr("*", "explode(array_repeat(1, int(positives)))")
     edges = positives.groupBy(*keys).agg(F.array_distinct(quantiles).alias("edges"))
-    with_edges = lookup(scored, with_known_size(edges), keys, "left")
+    with_edges = lookup(scored, stored_if_large(edges), keys, "left")
     placed = count_at_most(with_edges, "edges", "risk_probability", points + 1, into="reached")
     bins = F.expr("2 * reached - int(get(edges, reached - 1) <=> risk_probability)")
     return curve_areas(placed.withColumn("risk_probability", bins), keys)
@@ -86,7 +86,7 @@ def subgroup_performance(
     members = tallies.unpivot(
         [*keys, "risk_probability", "positives", "negatives"], list(dimensions), *subgroup[-2:]
     )
-    points = lookup(curve_points(members, subgroup), with_known_size(thresholds), keys)
+    points = lookup(curve_points(members, subgroup), stored_if_large(thresholds), keys)
     flagged = "FILTER (WHERE risk_probability >= threshold_percent / 100D)"
     found = f"sum(positives) {flagged}"
     return points.groupBy(*subgroup).agg(

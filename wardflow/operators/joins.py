@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardflow.operators.sizing import is_small, with_known_size
+from wardflow.operators.sizing import is_small, stored_if_large
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -31,7 +31,7 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
 
 def matching(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     """The rows that equal some row of ``wanted`` in all of its columns."""
-    return lookup(rows, with_known_size(wanted.distinct()), wanted.columns, "left_semi")
+    return lookup(rows, stored_if_large(wanted.distinct()), wanted.columns, "left_semi")
 
 
 def versions_touching(versions: DataFrame, keys: Sequence[str], wanted: DataFrame) -> DataFrame:

@@ -24,9 +24,9 @@ def is_small(rows: DataFrame) -> bool:
     return input_bytes(rows) < _small_bytes(rows)
 
 
-def with_known_size(summary: DataFrame) -> DataFrame:
-    """Store a summary of a large input, so that a join can see how small the summary is."""
-    return summary if is_small(summary) else materialize(summary)
+def stored_if_large(rows: DataFrame) -> DataFrame:
+    """Store what derives from a large input, so that it is computed once and its size is known."""
+    return rows if is_small(rows) else materialize(rows)
 
 
 def spread(rows: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wardflow.gold.patients import SUMMARY_TABLE
 from wardflow.gold.readmission import FEATURE_TABLE
-from wardflow.model.store import MODEL_REPORT
+from wardflow.model.store import MODEL_REPORT, read_model_report
 from wardflow.plans.indexing import INDEX_SCHEMA
 from wardflow.plans.medallion import BATCH_REPORT, BATCH_REPORT_SCHEMA
 from wardflow.retrieval.dense import DenseIndex
@@ -17,10 +17,6 @@ from wardflow.session import literal_frame
 from wardflow.storage.audit import read_records
 from wardflow.storage.lake import Lake
 
-_MODEL_SCHEMA = (
-    "run_id string, selected_c double, threshold double, test_metrics struct<pr_auc: double>"
-)
-
 
 def check_ready(lake: Lake, index_kind: str = DenseIndex.kind) -> None:
     """Fail, naming every missing report, or else the missing model, index or Gold tables."""
@@ -45,8 +41,8 @@ def summarise_operations(lake: Lake, index_kind: str = DenseIndex.kind) -> DataF
         "forall(details.quality, rule -> rule.status = 'PASS') AS quality_passed",
     )
     others = (
-        read_records(lake, MODEL_REPORT, _MODEL_SCHEMA).selectExpr(
-            "run_id AS model_run_id", "selected_c", "threshold", "test_metrics.pr_auc AS test_pr_auc"
+        read_model_report(lake).selectExpr(
+            "run_id AS model_run_id", "selected_c", "threshold", "pr_auc AS test_pr_auc"
         ),
         read_records(lake, index_report(index_kind), INDEX_SCHEMA).selectExpr(
             "documents AS indexed_documents"

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from wardflow.layers import Layers
 from wardflow.plans.answering import answer_questions, assist
-from wardflow.plans.indexing import index_with_vectors
+from wardflow.plans.indexing import index_with_encoder, index_with_vectors
+from wardflow.retrieval.encoders import session_encoder
 from wardflow.retrieval.lexical import LexicalIndex
 from wardflow.storage.lake import Lake
 
@@ -19,6 +20,12 @@ def retrieval_index_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return index_with_vectors(Lake.scratch(spark), layers.admissions, vectors, requests)
 
 
+def semantic_index_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encode and store the documents with the session's encoder, and measure retrieval by type."""
+    admissions = Layers(spark, data_dir).admissions
+    return index_with_encoder(Lake.scratch(spark), admissions, session_encoder(spark))
+
+
 def grounded_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     """An answer to each question that quotes and cites its evidence, or says that there is none."""
     layers = Layers(spark, data_dir)

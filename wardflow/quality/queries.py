@@ -71,6 +71,12 @@ def dq_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     return release_layers(lake, keys.log_results(lake, results, run_id), locations)
 
 
+def dataset_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exact size, width, null keys and repeated keys of every raw table."""
+    tables = _raw_tables(Layers(spark, data_dir), _CORE_TABLES + _CHILD_TABLES)
+    return keys.profile_tables(tables).drop("layer")
+
+
 def approx_dataset_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact sizes and estimated numbers of distinct keys and patients of the raw tables."""
     tables = _raw_tables(Layers(spark, data_dir), _CORE_TABLES + _CHILD_TABLES)

@@ -1,25 +1,10 @@
 -- The key rules of the raw tables, without the run's id and time.
-WITH counted (dataset, key, checked, gaps, keys) AS (
-    SELECT 'patients', 'subject_id', count(*), count(*) - count(subject_id), count(DISTINCT [subject_id])
-    FROM patients
-    UNION ALL
-    SELECT 'admissions', 'hadm_id', count(*), count(*) - count(hadm_id), count(DISTINCT [hadm_id])
-    FROM admissions
-    UNION ALL
-    SELECT 'diagnoses_icd', 'subject_id,hadm_id,seq_num', count(*),
-        count(*) - count(subject_id & hadm_id & seq_num), count(DISTINCT [subject_id, hadm_id, seq_num])
-    FROM diagnoses_icd
-    UNION ALL
-    SELECT 'labevents', 'labevent_id', count(*), count(*) - count(labevent_id), count(DISTINCT [labevent_id])
-    FROM labevents
-    UNION ALL
-    SELECT 'prescriptions', 'subject_id,hadm_id', count(*),
-        count(*) - count(subject_id & hadm_id), count(DISTINCT [subject_id, hadm_id])
-    FROM prescriptions
-), rules AS (
-    SELECT *, unnest(['NOT_NULL', 'UNIQUE']) AS kind, unnest([gaps, checked - keys]) AS failed FROM counted
+-- uses: dataset_profiles
+WITH rules AS (
+    SELECT *, unnest(['NOT_NULL', 'UNIQUE']) AS kind, unnest([null_key_rows, duplicate_rows]) AS failed
+    FROM dataset_profiles
 )
 SELECT dataset, kind || '(' || key || ')' AS rule, if(failed = 0, 'PASS', 'FAIL') AS status,
-    'CRITICAL' AS severity, checked AS records_checked, failed AS records_failed,
-    if(checked = 0, 0, 100 * failed / checked) AS failure_percentage
+    'CRITICAL' AS severity, row_count AS records_checked, failed AS records_failed,
+    if(row_count = 0, 0, 100 * failed / row_count) AS failure_percentage
 FROM rules

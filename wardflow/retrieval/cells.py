@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from wardflow.operators.sizing import gather
 from wardflow.retrieval import kernel
-from wardflow.retrieval.kernel import DOCUMENT_IDS, as_matrix
+from wardflow.retrieval.kernel import DOCUMENT_IDS, as_matrix, closest_rows
 from wardflow.retrieval.nearest import search_shards
 from wardflow.retrieval.versions import (
     index_report,
@@ -52,9 +52,7 @@ class CellIndex:
         cells = min(math.isqrt(count), MAX_CELLS)
         sample = _sample(vectors, "hadm_id", cells * SAMPLES_PER_CELL, count)
         centroids, held_out = _spherical_means(sample[::2], cells), sample[1::2]
-        placed = vectors.select(
-            *DOCUMENT_IDS, "vector", _nearest_cells(lake.spark, centroids, 1)[0].alias("shard")
-        )
+        placed = vectors.select(*DOCUMENT_IDS, "vector", _own_cell(lake.spark, centroids).alias("shard"))
         folder = new_index_folder(KIND)
         # Sorted files let a search skip the other cells, and a crowded cell may span many files.
         by_cell = gather(placed, "shard").sortWithinPartitions("shard")
@@ -74,7 +72,7 @@ class CellIndex:
         """About the share ``recall`` or more of each encoded question's nearest documents."""
         trial = _sample(questions, "request_id", TRIAL_QUESTIONS)
         probes = self.probes_needed(trial, limit, recall) if len(trial) else 1
-        shards = _nearest_cells(questions.sparkSession, self.centroids, probes, self._sizes, limit)
+        shards = self._probed_cells(questions.sparkSession, probes, limit)
         asked = questions.withColumns({"effective_limit": F.lit(limit), "shards": shards})
         return search_shards(asked, self.vectors)
 
@@ -87,13 +85,22 @@ class CellIndex:
             return len(self.centroids)
         neighbours = np.argpartition(-questions @ self.held_out.T, limit)[:, :limit]
         cell_ranks = np.argsort(np.argsort(-questions @ self.centroids.T, kind="stable"))
-        ranks = np.take_along_axis(cell_ranks, _assign(self.held_out, self.centroids)[neighbours], 1)
+        ranks = np.take_along_axis(cell_ranks, closest_rows(self.held_out, self.centroids)[neighbours], 1)
         return int(np.quantile(ranks, recall, method="higher")) + 1
 
-    @property
-    def _sizes(self) -> np.ndarray:
-        """How many documents each cell is known to hold at least."""
-        return np.bincount(_assign(self.held_out, self.centroids), minlength=len(self.centroids))
+    def _probed_cells(self, spark: SparkSession, probes: int, limit: int) -> Column:
+        """A question's ``probes`` nearest cells, and more until they surely hold ``limit`` documents."""
+        ship_with_tasks(kernel)
+        known_sizes = np.bincount(closest_rows(self.held_out, self.centroids), minlength=len(self.centroids))
+        shared = spark.sparkContext.broadcast(self.centroids)
+
+        @F.arrow_udf("array<bigint>")
+        def cells(vectors: pa.Array) -> pa.Array:
+            order = np.argsort(-as_matrix(vectors) @ shared.value.T, kind="stable")
+            counts = np.maximum(probes, (known_sizes[order].cumsum(axis=1) < limit).sum(axis=1) + 1)
+            return pa.array([nearest[:count] for nearest, count in zip(order, counts, strict=True)])
+
+        return cells("vector")
 
 
 def _sample(rows: DataFrame, key: str, size: int, count: int = 0) -> np.ndarray:
@@ -105,40 +112,23 @@ def _sample(rows: DataFrame, key: str, size: int, count: int = 0) -> np.ndarray:
     return as_matrix(vectors).astype(np.float32) if len(vectors) else np.empty((0, 0))
 
 
-def _assign(vectors: np.ndarray, centroids: np.ndarray) -> np.ndarray:
-    parts = np.array_split(vectors, len(vectors) // MAX_CELLS + 1)
-    return np.concatenate([np.argmax(part @ centroids.T, axis=1) for part in parts])
-
-
 def _spherical_means(sample: np.ndarray, cells: int) -> np.ndarray:
     distinct = np.sort(np.unique(sample, axis=0, return_index=True)[1])
     centroids = sample[distinct[:cells]]
     for _ in range(TRAINING_STEPS):
         sums = np.zeros_like(centroids)
-        np.add.at(sums, _assign(sample, centroids), sample)
+        np.add.at(sums, closest_rows(sample, centroids), sample)
         lengths = np.linalg.norm(sums, axis=1, keepdims=True)
         centroids = np.divide(sums, lengths, out=centroids, where=lengths > 0)
     return centroids
 
 
-def _nearest_cells(
-    spark: SparkSession,
-    centroids: np.ndarray,
-    probes: int,
-    sizes: np.ndarray | None = None,
-    documents: int = 0,
-) -> Column:
-    """A vector's ``probes`` nearest cells, and more while their ``sizes`` are below ``documents``."""
+def _own_cell(spark: SparkSession, centroids: np.ndarray) -> Column:
     ship_with_tasks(kernel)
     shared = spark.sparkContext.broadcast(centroids)
 
-    @F.arrow_udf("array<bigint>")
-    def cells(vectors: pa.Array) -> pa.Array:
-        closeness = as_matrix(vectors) @ shared.value.T
-        if sizes is None:
-            return pa.ListArray.from_arrays(np.arange(len(vectors) + 1), closeness.argmax(axis=1))
-        order = np.argsort(-closeness, kind="stable")
-        counts = np.maximum(probes, (sizes[order].cumsum(axis=1) < documents).sum(axis=1) + 1)
-        return pa.array([nearest[:count] for nearest, count in zip(order, counts, strict=True)])
+    @F.arrow_udf("bigint")
+    def cell(vectors: pa.Array) -> pa.Array:
+        return pa.array(closest_rows(as_matrix(vectors), shared.value))
 
-    return cells("vector")
+    return cell("vector")

@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import sys
+import textwrap
 import zlib
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
+from itertools import batched, chain
 from typing import Protocol
 
 import numpy as np
@@ -19,6 +22,9 @@ from wardflow.session import ship_with_tasks
 
 ENCODER_SETTING = "spark.wardflow.encoder"
 DEFAULT_ENCODER = "hashing:256"
+# Pretrained models read a few hundred tokens at a time, and a character is at most one token.
+PASSAGE_CHARACTERS = 250
+PASSAGES_PER_CALL = 64
 
 Encode = Callable[[pa.Array], np.ndarray]
 
@@ -47,7 +53,42 @@ class SentenceEncoder:
         import sentence_transformers
 
         model = sentence_transformers.SentenceTransformer(self.model)
-        return lambda texts: model.encode(texts.to_pylist())
+        return partial(_in_passages, model.encode)
+
+
+@dataclass(frozen=True)
+class OnnxEncoder:
+    """A pretrained transformer as ``model.onnx`` and ``tokenizer.json``, with mean pooling.
+
+    The folder must be on every executor, for example through ``spark.archives``.
+    """
+
+    folder: str
+
+    @property
+    def name(self) -> str:
+        return f"onnx:{self.folder}"
+
+    def load(self) -> Encode:
+        import onnxruntime
+        import tokenizers
+
+        tokenizer = tokenizers.Tokenizer.from_file(f"{self.folder}/tokenizer.json")
+        tokenizer.no_truncation()
+        tokenizer.enable_padding()
+        options = onnxruntime.SessionOptions()
+        options.intra_op_num_threads = 1
+        model = onnxruntime.InferenceSession(f"{self.folder}/model.onnx", options)
+
+        def encode(passages: list[str]) -> np.ndarray:
+            encodings = tokenizer.encode_batch(passages)
+            ids = np.array([one.ids for one in encodings], np.int64)
+            mask = np.array([one.attention_mask for one in encodings], np.int64)
+            given = {"input_ids": ids, "attention_mask": mask, "token_type_ids": np.zeros_like(ids)}
+            states = model.run(None, {one.name: given[one.name] for one in model.get_inputs()})[0]
+            return (states * mask[:, :, None]).sum(axis=1) / mask.sum(axis=1, keepdims=True).clip(1)
+
+        return partial(_in_passages, encode)
 
 
 @dataclass(frozen=True)
@@ -77,13 +118,15 @@ class HashingEncoder:
 
 
 def encoder_named(name: str) -> Encoder:
-    """The encoder for ``hashing:<dimensions>`` or ``sentence:<model>``."""
-    kind, _, detail = name.partition(":")
-    if kind == "hashing" and detail.isdigit() and int(detail) > 0:
-        return HashingEncoder(int(detail))
-    if kind == "sentence" and detail:
-        return SentenceEncoder(detail)
-    raise ValueError(f"Unknown encoder {name!r}; use hashing:<dimensions> or sentence:<model>")
+    """The encoder for ``hashing:<dimensions>``, ``onnx:<folder>`` or ``sentence:<model>``."""
+    match name.split(":", 1):
+        case ["hashing", dimensions] if dimensions.isdigit() and int(dimensions) > 0:
+            return HashingEncoder(int(dimensions))
+        case ["onnx", folder]:
+            return OnnxEncoder(folder)
+        case ["sentence", model]:
+            return SentenceEncoder(model)
+    raise ValueError(f"Unknown encoder {name!r}; it must start with hashing:, onnx: or sentence:")
 
 
 def session_encoder(spark: SparkSession) -> Encoder:
@@ -106,3 +149,12 @@ def embed(rows: DataFrame, text: str, into: str, encoder: Encoder) -> DataFrame:
             yield pa.ListArray.from_arrays(offsets, matrix.ravel())
 
     return spread(rows).withColumn(into, embeddings(text))
+
+
+def _in_passages(encode: Callable[[list[str]], np.ndarray], texts: pa.Array) -> np.ndarray:
+    """Encode whole texts with a model that reads only short ones, weighing passages by length."""
+    pieces = [textwrap.wrap(text, PASSAGE_CHARACTERS) or [""] for text in texts.to_pylist()]
+    passages = list(chain.from_iterable(pieces))
+    vectors = np.vstack([encode(list(some)) for some in batched(passages, PASSAGES_PER_CALL)])
+    weighted = vectors * np.array([len(passage) for passage in passages])[:, None]
+    return np.add.reduceat(weighted, np.cumsum([0, *map(len, pieces[:-1])]))

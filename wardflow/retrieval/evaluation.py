@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardflow.operators.ranking import keep_first
-from wardflow.operators.sizing import with_known_size
+from wardflow.operators.sizing import stored_if_large
 from wardflow.retrieval.nearest import search_all
 from wardflow.retrieval.versions import SearchIndex
 from wardflow.storage.audit import RETRIEVAL_EVALUATIONS, log_once, new_run_id
@@ -48,7 +48,7 @@ def with_asked_vectors(questions: DataFrame, requests: DataFrame) -> DataFrame:
 def judge_retrieval(index: SearchIndex, questions: DataFrame) -> DataFrame:
     """Precision, recall, reciprocal rank and nDCG of each of the ``type_questions``."""
     questions = materialize(questions)
-    hits = with_known_size(search_all(index.encode(questions), index.vectors))
+    hits = stored_if_large(search_all(index.encode(questions), index.vectors))
     found = "FILTER (WHERE admission_type = request_id)"
     judged = (
         index.documents.select("hadm_id", "admission_type")

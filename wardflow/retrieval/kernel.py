@@ -106,6 +106,12 @@ def as_matrix(vectors: pa.ListArray) -> np.ndarray:
     return vectors.flatten().to_numpy().reshape(len(vectors), -1)
 
 
+def closest_rows(vectors: np.ndarray, candidates: np.ndarray) -> np.ndarray:
+    """For each vector, the number of the candidate with the greatest inner product."""
+    tiles = np.array_split(vectors, len(vectors) // TILE_DOCUMENTS + 1)
+    return np.concatenate([np.argmax(tile @ candidates.T, axis=1) for tile in tiles])
+
+
 def _term_matrix(vectors: pa.ListArray, terms: pa.Array) -> np.ndarray:
     entries = vectors.flatten()
     columns = pc.index_in(entries.field("term"), terms).fill_null(-1).to_numpy()

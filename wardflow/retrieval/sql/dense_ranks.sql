@@ -1,4 +1,4 @@
--- Every indexed document's cosine and rank for every request with a usable vector.
+-- By brute force, every indexed document's cosine and rank for every request with a usable vector.
 -- uses: dense_index
 WITH scored AS (
     SELECT id AS request_id, document_id, found.hadm_id, subject_id, admission_type,

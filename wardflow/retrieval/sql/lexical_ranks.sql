@@ -1,4 +1,4 @@
--- Every document's lexical score and rank for every request and every question about a type.
+-- By brute force, every document's lexical score and rank for every request and every question about a type.
 -- uses: tfidf_index
 WITH questions (kind, id) AS (
     SELECT 'request', request_id::VARCHAR FROM search_requests

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from wardflow.operators.joins import lookup
 from wardflow.operators.rules import Rules, first_broken_rule
-from wardflow.operators.sizing import with_known_size
+from wardflow.operators.sizing import stored_if_large
 
 Typing = Callable[[DataFrame], DataFrame]
 
@@ -29,7 +29,7 @@ def invalid_or_conflicting(
     """
     repeated = raw.groupBy(*key).count().where("count > 1")
     lost = repeated.join(clean, list(key), "left_anti").selectExpr(*key, "true AS _lost")
-    rows = lookup(_beside_delivered(raw, typed), with_known_size(lost), key, "left")
+    rows = lookup(_beside_delivered(raw, typed), stored_if_large(lost), key, "left")
     rules = {f"INVALID_{subject}_DOMAIN": valid, f"CONFLICTING_{subject}": "_lost IS NULL"}
     return _rejected(rows, rules)
 

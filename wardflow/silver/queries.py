@@ -53,6 +53,6 @@ def silver_prescriptions(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_patients_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each patient delivery inserted, updated or left unchanged in the stored table."""
     deliveries = PatientDeliveries(Lake.scratch(spark))
-    for load in in_loads(read_table(spark, data_dir, "patients"), "unix_micros(ingested_at)"):
+    for load in in_loads(read_table(spark, data_dir, "patients"), "ingested_at"):
         deliveries.merge(load)
     return deliveries.report.read()

@@ -5,15 +5,21 @@ from __future__ import annotations
 from itertools import pairwise
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import TimestampType
 
 
-def in_loads(rows: DataFrame, place: str, loads: int = 2) -> list[DataFrame]:
-    """Cut ``rows`` into equal ranges of ``place``, a non-null integer SQL expression.
+def in_loads(rows: DataFrame, column: str, loads: int = 2) -> list[DataFrame]:
+    """Cut ``rows`` into equal ranges of a non-null integer or timestamp column.
 
-    Every row is in exactly one load, and rows with the same place are in the same one.
+    Every row is in exactly one load, and rows with the same value are in the same one.
     """
-    first, last = rows.selectExpr(f"min({place})", f"max({place})").first()
+    is_time = isinstance(rows.schema[column].dataType, TimestampType)
+    to_number, from_number = ("unix_micros", "timestamp_micros") if is_time else ("bigint", "bigint")
+    first, last = rows.selectExpr(f"{to_number}(min({column}))", f"{to_number}(max({column}))").first()
     if first is None:
         return [rows]
     bounds = sorted({first + (last + 1 - first) * load // loads for load in range(loads + 1)})
-    return [rows.where(f"{place} BETWEEN {start} AND {end - 1}") for start, end in pairwise(bounds)]
+    return [
+        rows.where(f"{column} BETWEEN {from_number}({start}) AND {from_number}({end - 1})")
+        for start, end in pairwise(bounds)
+    ]

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from py4j.java_gateway import JavaClass
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -43,11 +43,15 @@ class FileSystem:
             stream.write(content)
         finally:
             stream.close()
+        if self._store.exists(target) or not self._store.rename(draft, target):
+            self._rename_over(draft, target)
+
+    def _rename_over(self, source: JavaObject, target: JavaObject) -> None:
         rename = self._hadoop("Options$Rename")
         options = self._gateway.new_array(rename, 1)
         options[0] = rename.OVERWRITE
         context = self._hadoop("FileContext").getFileContext(self._store.getUri(), self._settings)
-        context.rename(draft, target, options)
+        context.rename(source, target, options)
 
     def _hadoop(self, class_name: str) -> JavaClass:
         return getattr(self._gateway.jvm, f"org.apache.hadoop.fs.{class_name}")

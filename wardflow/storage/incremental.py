@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 
 from wardflow.operators.joins import matching, versions_touching
 from wardflow.operators.ranking import keep_latest
+from wardflow.operators.sizing import stored_if_large
 from wardflow.storage.lake import Lake
 
 # Every FAN_IN folders are combined into one, so a table is read from O(log batches) folders.
@@ -71,7 +72,7 @@ class AppendTable:
         if self.is_new:
             return rows
         stored = matching(self._committed().select(*keys), rows.select(*keys))
-        return rows.join(stored, list(keys), "left_anti").select(*rows.columns)
+        return rows.join(stored_if_large(stored), list(keys), "left_anti").select(*rows.columns)
 
     def _combine(self, rows: DataFrame) -> DataFrame:
         return rows

@@ -75,6 +75,16 @@ class Lake:
         """Replace only the folders that ``rows`` has values for, and return the whole table."""
         return self._write(name, rows, partition_by, "dynamic")
 
+    def replace_with_side_table(
+        self, name: str, rows: DataFrame, side: str, set_aside: str
+    ) -> DataFrame:
+        """Store ``<name>/part=main`` and ``<name>/part=<side>`` in one pass; return all their rows.
+
+        Rows go to the side if they meet the SQL condition ``set_aside``.
+        """
+        parted = rows.selectExpr("*", f"if({set_aside}, '{side}', 'main') AS part")
+        return self.replace(name, parted, ["part"]).drop("part")
+
     def _write(
         self, name: str, rows: DataFrame, partition_by: Sequence[str], scope: str
     ) -> DataFrame:

@@ -52,14 +52,14 @@ class StreamJob(ABC):
             .start()
         )
 
-    def replay(self, rows: DataFrame, place: str, batches: int = REPLAY_BATCHES) -> Self:
-        """Backfill a new job by streaming a stored table in ascending ``place``.
+    def replay(self, rows: DataFrame, order: str, batches: int = REPLAY_BATCHES) -> Self:
+        """Backfill a new job by streaming a stored table by its ``order`` column.
 
         A file stream does not order the files of one write, so each load is landed only after the
         one before it is consumed. Calling this again after a stop continues the backfill.
         """
         inbox = f"inbox/{self.name}"
-        loads = in_loads(rows, place, batches)
+        loads = in_loads(rows, order, batches)
         for number in range(self.progress.next_batch, len(loads)):
             if not self.lake.exists(f"{inbox}/{number}/_SUCCESS"):
                 self.lake.replace(f"{inbox}/{number}", loads[number])

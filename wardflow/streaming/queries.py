@@ -18,12 +18,12 @@ from wardflow.streaming.risk import CurrentRiskStream
 from wardflow.streaming.versions import DatasetVersionStream
 
 
-def _replay(job: StreamJob, data_dir: str, table: str, place: str) -> DataFrame:
-    return job.replay(read_table(job.lake.spark, data_dir, table), place).read()
+def _replay(job: StreamJob, data_dir: str, table: str, order: str) -> DataFrame:
+    return job.replay(read_table(job.lake.spark, data_dir, table), order).read()
 
 
 def _replay_events(job: StreamJob, data_dir: str) -> DataFrame:
-    return _replay(job, data_dir, "clinical_events", "unix_micros(received_at)")
+    return _replay(job, data_dir, "clinical_events", "received_at")
 
 
 def silver_admissions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,7 +57,7 @@ def current_risk_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def dataset_version_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """One version per new file content of each dataset, with running record counts."""
     job = DatasetVersionStream(Lake.scratch(spark))
-    return _replay(job, data_dir, "source_files", "unix_micros(delivered_at)")
+    return _replay(job, data_dir, "source_files", "delivered_at")
 
 
 def event_consumer_stream(spark: SparkSession, data_dir: str) -> DataFrame:

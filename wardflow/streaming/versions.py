@@ -10,7 +10,7 @@ from wardflow.bronze.lineage import with_lineage
 from wardflow.operators.joins import lookup
 from wardflow.operators.ranking import keep_first
 from wardflow.operators.sequence import in_sequence, position, running_sum
-from wardflow.operators.sizing import with_known_size
+from wardflow.operators.sizing import stored_if_large
 from wardflow.sources.registry import HOSPITAL_REGISTRY, Registry
 from wardflow.storage.audit import new_run_id
 from wardflow.storage.incremental import AppendTable
@@ -66,7 +66,7 @@ class DatasetVersionStream(StreamJob):
             last = self.log.read().groupBy("dataset").agg(
                 F.expr("max(version) AS last_version"), F.expr("max(total_records) AS last_total")
             )
-            continued = lookup(numbered, with_known_size(last), ["dataset"], "left").fillna(0)
+            continued = lookup(numbered, stored_if_large(last), ["dataset"], "left").fillna(0)
         return continued.selectExpr(
             "file_id",
             "dataset",

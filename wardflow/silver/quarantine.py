@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from wardflow.operators.joins import lookup
 from wardflow.operators.rules import Rules, first_broken_rule

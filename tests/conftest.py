@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.support import LARGE_INPUT_PLANS, settings
-from tests.variants import write_empty, write_skewed
+from tests.variants import write_empty, write_extreme, write_skewed
 from wardflow.session import build_session
 from wardflow.storage.lake import Lake
 
@@ -52,6 +52,11 @@ def skewed_dir(tiny_dir, tmp_path_factory) -> str:
     return write_skewed(tiny_dir, tmp_path_factory.mktemp("skewed"))
 
 
+@pytest.fixture(scope="session")
+def extreme_dir(tiny_dir, tmp_path_factory) -> str:
+    return write_extreme(tiny_dir, tmp_path_factory.mktemp("extreme"))
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tiny_dir, tmp_path_factory) -> str:
     return write_empty(tiny_dir, tmp_path_factory.mktemp("empty"))

@@ -45,18 +45,18 @@ def test_tiles_and_pruning_never_lose_a_better_or_tied_document(monkeypatch, spa
     for name, size in {"TILE_QUESTIONS": 4, "TILE_DOCUMENTS": 7, "TILE_TERMS": 2}.items():
         monkeypatch.setattr(kernel, name, size)
     chance = np.random.default_rng(0)
-    asking, held = (chance.integers(-1, 2, (rows, 5)) / 4 for rows in (10, 300))
+    asking, held = (unit(chance.integers(-1, 2, (rows, 5))) for rows in (10, 300))
     ids, wanted = chance.permutation(300), chance.integers(1, 30, 10)
 
     def vectors(matrix):
-        weighted = [[{"term": f"t{i}", "weight": x} for i, x in enumerate(row) if x] for row in matrix]
+        weighted = [[{"term": f"t{i}", "weight": 3 * x} for i, x in enumerate(row) if x] for row in matrix]
         return weighted if sparse else matrix.tolist()
 
     questions = pa.table({"id": range(10), "wanted": wanted, "shards": [[0]] * 10, "vector": vectors(asking)})
     corpus = pa.table({"shard": ids % 2, "hadm_id": ids, "subject_id": ids, "vector": vectors(held)})
     found = pa.Table.from_batches(kernel.best_matches(questions, corpus.to_batches(50))).to_pandas()
     for question, scores in enumerate(asking @ held.T):
-        ranked = [hadm_id for _, hadm_id in sorted(zip(-scores, ids, strict=True)) if hadm_id % 2 == 0]
+        ranked = [hadm_id for _, hadm_id in sorted(zip(-scores.round(9), ids, strict=True)) if hadm_id % 2 == 0]
         assert list(found.loc[found["id"] == question, "hadm_id"]) == ranked[: wanted[question]]
 
 

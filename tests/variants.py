@@ -2,8 +2,14 @@
 
 from __future__ import annotations
 
+import math
+import random
+from datetime import UTC, datetime
 from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.parquet as pq
+
 from tests.support import connect
 from wardflow.sources.schemas import TABLE_SCHEMAS
 from wardflow.sources.tables import table_path
@@ -64,6 +70,45 @@ _SKEW = {
     ),
 }
 
+_TEXTS = ["", " ", "it's", 'say "x"', "back\\slash", "two\nlines", "%s {0} $1", "ß", "\uff5e", "🙂", "null", "a=b,c"]
+_TIMES = ["1001-01-01", "1582-10-10 00:00:00", "1969-12-31T23:59:59.9999999", " 2999-12-31 23:59:59-12:30 "]
+_EXTREMES = {
+    pa.int32(): [0, -1, 2**31 - 1, -(2**31)],
+    pa.int64(): [0, -1, 2**63 - 1, -(2**63)],
+    pa.float64(): [0.0, 1.0, 5e-324, 1e12, math.nan, math.inf, -math.inf],
+    pa.string(): _TEXTS,
+    pa.timestamp("us", "UTC"): [datetime(1969, 12, 31, 23, 59, 59, 5, UTC), datetime(2999, 1, 1, tzinfo=UTC)],
+    pa.list_(pa.field("element", pa.float32())): [[], [3e38] * 32, [1e-44] * 32, [math.inf] * 32, [-1.0] * 33],
+}
+# The columns that the tables promise to be unique, and those that they promise to fill.
+_UNIQUE = {"src_seq", "file_id", "message_id", "response_id", "request_id", "score_id", "vector_id"}
+_FILLED = {
+    "patients": {"ingested_at"},
+    "admissions": {"ingested_at"},
+    "source_files": {"dataset", "delivered_at", "file_path"},
+    "clinical_events": {"received_at", "topic"},
+    "fhir_responses": {"base_url", "call_id", "fetched_at", "request_kind", "resource_type", "status_code", "url"},
+    "scoring_requests": {"requested_at"},
+    "risk_scores": {"model_name", "model_version", "patient_id", "prediction_time", "risk_probability", "risk_type"},
+    "admission_vectors": {"hadm_id"},
+}
+
+
+def write_extreme(source: str, target: Path, seed: int = 0) -> str:
+    """A copy in which some values are extreme for their type, null, or taken from another row."""
+    chance = random.Random(seed)
+    for name in TABLE_SCHEMAS:
+        rows = pq.read_table(table_path(source, name))
+        columns = rows.to_pydict()
+        for field in (field for field in rows.schema if field.name not in _UNIQUE):
+            values = columns[field.name]
+            odd = _EXTREMES[field.type] + chance.choices(values, k=3)
+            odd += [] if field.name in _FILLED.get(name, ()) else [None]
+            odd += _TIMES * 3 if field.type == pa.string() and field.name.endswith("time") else []
+            columns[field.name] = [chance.choice(odd) if chance.random() < 0.1 else value for value in values]
+        pq.write_table(pa.table(columns, rows.schema), table_path(str(target), name))
+    return str(target)
+
 
 def write_skewed(source: str, target: Path) -> str:
     """A copy in which single keys hold about a third of their table, with more nulls as well."""

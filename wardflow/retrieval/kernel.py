@@ -1,7 +1,8 @@
 """What one task does in a search: multiply its documents with its questions and keep the best.
 
-Questions and documents are Arrow tables with a ``vector`` column, which is either a list of
-numbers or a list of terms with weights. Matrices are multiplied in tiles that fit the CPU cache.
+Questions and documents are Arrow tables with a ``vector`` column. That is either a list of numbers
+of unit length, or a list of terms with weights, which are scaled to unit length here. Matrices are
+multiplied in tiles that fit the CPU cache.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ TILE_QUESTIONS = 256
 TILE_DOCUMENTS = 1024
 TILE_TERMS = 1024
 DOCUMENT_IDS = ("hadm_id", "subject_id")
+_MATCH = np.dtype([("question", "i8"), ("hadm_id", "i8"), ("subject_id", "i8"), ("score", "f8"), ("level", "i8")])
 
 
 def best_matches(
@@ -47,38 +49,35 @@ class Tile:
     def __init__(self, questions: pa.RecordBatch) -> None:
         self.questions = questions
         self.wanted = questions["wanted"].to_numpy()
-        self.scores = np.empty((len(questions), 0))
-        self.ids = np.empty((len(questions), 0, len(DOCUMENT_IDS)), np.int64)
+        self.best = np.empty(0, _MATCH)
+        self.last_places = np.full(len(questions), -np.inf)
 
     def offer(self, documents: pa.RecordBatch) -> None:
-        """Consider documents that are sorted by ``hadm_id``, the lower of which wins a tie."""
-        keep = self.wanted.max()
-        scores = _products(self.questions["vector"], documents["vector"])
-        ids = np.column_stack([documents[name].to_numpy() for name in DOCUMENT_IDS])
-        if self.scores.shape[1] == keep:
-            # Soon most documents beat no question's last place, and need no ranking.
-            last = np.take_along_axis(self.scores, self.wanted[:, None] - 1, 1)
-            contenders = (scores >= last - 10.0**-SCORE_DECIMALS).any(axis=0)
-            scores, ids = scores[:, contenders], ids[contenders]
-        order = np.arange(len(ids)) - _level(scores) * len(ids)
-        top = np.argpartition(order, keep)[:, :keep] if len(ids) > keep else np.argsort(order)
-        scores = np.hstack([self.scores, np.take_along_axis(scores, top, 1)])
-        ids = np.hstack([self.ids, ids[top]])
-        best = np.lexsort((ids[:, :, 0], -_level(scores)))[:, :keep]
-        self.scores = np.take_along_axis(scores, best, 1)
-        self.ids = np.take_along_axis(ids, best[:, :, None], 1)
+        """Rank those of the documents that reach a question's last place, which soon few do."""
+        scores = _cosines(self.questions["vector"], documents["vector"])
+        bars, most = self.last_places, self.wanted.max()
+        if len(documents) > most and np.isinf(bars).any():
+            bars = np.partition(scores, -most)[:, -most]
+        rows, columns = np.nonzero(scores >= bars[:, None] - 10.0**-SCORE_DECIMALS)
+        found = np.empty(len(rows), _MATCH)
+        found["question"], found["score"] = rows, scores[rows, columns]
+        # Ranking by rounded scores keeps the order of additions from breaking a tie.
+        found["level"] = np.rint(found["score"] * 10**SCORE_DECIMALS)
+        for name in DOCUMENT_IDS:
+            found[name] = documents[name].to_numpy()[columns]
+        self._keep_best(np.concatenate([self.best, found]))
 
     def matches(self) -> pa.RecordBatch:
-        kept = np.nonzero(np.arange(self.scores.shape[1]) < self.wanted[:, None])
-        asked = self.questions.drop_columns("vector").take(kept[0])
-        found = [*self.ids[kept].T, self.scores[kept], _level(self.scores[kept])]
-        names = [*asked.schema.names, *DOCUMENT_IDS, "score", "level"]
-        return pa.record_batch([*asked.columns, *found], names)
+        asked = self.questions.drop_columns("vector").take(self.best["question"])
+        names = _MATCH.names[1:]
+        return pa.record_batch([*asked.columns, *(self.best[name] for name in names)], [*asked.schema.names, *names])
 
-
-def _level(scores: np.ndarray) -> np.ndarray:
-    """Scores rounded for ranking, so that the order of additions cannot break a tie."""
-    return np.rint(scores * 10**SCORE_DECIMALS).astype(np.int64)
+    def _keep_best(self, matches: np.ndarray) -> None:
+        ranked = matches.take(np.lexsort((matches["hadm_id"], -matches["level"], matches["question"])))
+        places = np.arange(len(ranked)) - np.searchsorted(ranked["question"], ranked["question"]) + 1
+        wanted = self.wanted[ranked["question"]]
+        self.best, last = ranked.compress(places <= wanted), ranked.compress(places == wanted)
+        self.last_places[last["question"]] = last["score"]
 
 
 def _by_shard(batch: pa.RecordBatch) -> Iterator[tuple[int, pa.RecordBatch]]:
@@ -89,16 +88,16 @@ def _by_shard(batch: pa.RecordBatch) -> Iterator[tuple[int, pa.RecordBatch]]:
             yield shard, ordered.slice(start, count).slice(offset, TILE_DOCUMENTS)
 
 
-def _products(questions: pa.ListArray, documents: pa.ListArray) -> np.ndarray:
+def _cosines(questions: pa.ListArray, documents: pa.ListArray) -> np.ndarray:
     if not pa.types.is_struct(questions.type.value_type):
         return as_matrix(questions) @ as_matrix(documents).T
     # Only the questions' terms matter, so both sides become dense over those, a tile at a time.
     terms = pc.unique(questions.flatten().field("term"))
-    products = np.zeros((len(questions), len(documents)))
+    cosines = np.zeros((len(questions), len(documents)))
     for start in range(0, len(terms), TILE_TERMS):
         tile = terms.slice(start, TILE_TERMS)
-        products += _term_matrix(questions, tile) @ _term_matrix(documents, tile).T
-    return products
+        cosines += _term_matrix(questions, tile) @ _term_matrix(documents, tile).T
+    return cosines
 
 
 def as_matrix(vectors: pa.ListArray) -> np.ndarray:
@@ -115,7 +114,8 @@ def closest_rows(vectors: np.ndarray, candidates: np.ndarray) -> np.ndarray:
 def _term_matrix(vectors: pa.ListArray, terms: pa.Array) -> np.ndarray:
     entries = vectors.flatten()
     columns = pc.index_in(entries.field("term"), terms).fill_null(-1).to_numpy()
-    rows, shared = pc.list_parent_indices(vectors).to_numpy(), columns >= 0
+    rows, weights = pc.list_parent_indices(vectors).to_numpy(), entries.field("weight").to_numpy()
+    scaled, shared = weights / np.sqrt(np.bincount(rows, weights**2))[rows], columns >= 0
     matrix = np.zeros((len(vectors), len(terms)))
-    matrix[rows[shared], columns[shared]] = entries.field("weight").to_numpy()[shared]
+    matrix[rows[shared], columns[shared]] = scaled[shared]
     return matrix

@@ -47,7 +47,7 @@ class LexicalIndex:
         documents = lake.replace(f"{folder}/documents", documents)
         count = require_documents(documents.count())
         vocabulary = lake.replace(f"{folder}/vocabulary", count_terms(documents, count))
-        vectors = lake.replace(f"{folder}/vectors", _weigh_documents(documents, vocabulary))
+        vectors = lake.replace(f"{folder}/vectors", _at_unit_length(_weigh_documents(documents, vocabulary)))
         publish_index(lake, cls.kind, folder, count, dimensions=vocabulary.count())
         return cls(documents, vocabulary, vectors)
 
@@ -87,7 +87,7 @@ def _weigh_documents(documents: DataFrame, vocabulary: DataFrame) -> DataFrame:
 
 
 def _weigh(texts: DataFrame, keys: Sequence[str], text: str, vocabulary: DataFrame) -> DataFrame:
-    """Each text's unit ``vector``, empty if it has no known term.
+    """Each text's ``vector`` of raw weights, empty if it has no known term, and its ``norm``.
 
     The texts are partitioned by key before they fall apart into terms. With a vocabulary that is
     small enough to broadcast, the far more numerous terms are then never shuffled.
@@ -98,16 +98,15 @@ def _weigh(texts: DataFrame, keys: Sequence[str], text: str, vocabulary: DataFra
         .groupBy(*keys, "term")
         .agg(F.expr("int(count(*)) AS term_count"))
     )
-    raw = (
-        lookup(counts, vocabulary.select("term", "idf"), ["term"], "left")
-        .groupBy(*keys)
-        .agg(
-            F.expr("collect_list((term, term_count, idf)) FILTER (WHERE idf > 0) AS entries"),
-            F.expr("sqrt(sum(pow(term_count * idf, 2))) AS norm"),
-        )
+    weighted = lookup(counts, vocabulary.select("term", "idf"), ["term"], "left").withColumn(
+        "weight", F.expr("term_count * idf")
     )
-    return raw.selectExpr(
-        *keys,
-        "transform(entries, entry -> named_struct('term', entry.term, 'term_count',"
-        " entry.term_count, 'weight', entry.term_count * entry.idf / norm)) AS vector",
+    return weighted.groupBy(*keys).agg(
+        F.expr("collect_list((term, term_count, weight)) FILTER (WHERE weight > 0) AS vector"),
+        F.expr("sqrt(sum(weight * weight)) AS norm"),
     )
+
+
+def _at_unit_length(vectors: DataFrame) -> DataFrame:
+    scaled = F.transform("vector", lambda entry: entry.withField("weight", entry["weight"] / F.col("norm")))
+    return vectors.withColumn("vector", scaled).drop("norm")

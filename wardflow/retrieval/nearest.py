@@ -1,4 +1,4 @@
-"""Exact top-k search by inner product, for batches of questions of any size.
+"""Exact top-k search by cosine, for batches of questions of any size.
 
 Pairs of a question and a document never become rows. Each task multiplies matrices and emits only
 its best few documents per question, and a rank limit merges those.
@@ -34,7 +34,7 @@ OVERFETCH = 10
 def search_all(questions: DataFrame, documents: DataFrame) -> DataFrame:
     """Each question's best documents overall, with its patient filter applied after an over-fetch.
 
-    Both sides have a unit ``vector``; questions also have ``request_id``, ``effective_limit`` and
+    Both sides have a ``vector``; questions also have ``request_id``, ``effective_limit`` and
     an optional ``subject_id``. A question about a patient may get fewer hits than its limit.
     """
     asked = questions.selectExpr(

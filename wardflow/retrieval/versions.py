@@ -12,7 +12,7 @@ from wardflow.storage.lake import Lake
 
 
 class SearchIndex(Protocol):
-    """The indexed ``documents``, their unit ``vectors``, and a way to give questions one too."""
+    """The indexed ``documents``, their ``vectors``, and a way to give questions one too."""
 
     kind: ClassVar[str]
     documents: DataFrame

@@ -12,12 +12,14 @@ from tests.rows import event_body
 from tests.support import assert_same_rows, by_key, run_sql
 from wardflow.cli import main
 from wardflow.definitions import sql_definition
+from wardflow.plans import clinical
 from wardflow.plans.medallion import BATCH_REPORT, DATASETS, run_medallion
 from wardflow.plans.operations import summarise_operations
 from wardflow.sources.csv_files import write_csv
 from wardflow.sources.registry import HOSPITAL_REGISTRY
 from wardflow.sources.schemas import explicit_schema
 from wardflow.sources.tables import read_table, table_path
+from wardflow.storage.lake import Lake
 from wardflow.streaming.consumer import EventConsumer
 
 STAY = "1,10,2024-01-01 08:00:00,2024-01-03 09:00:00,,URGENT,,,,{insurance},,,,,,0"
@@ -70,39 +72,97 @@ def test_missing_sources_and_reports_are_named(lake):
         summarise_operations(lake)
 
 
-def test_the_commands_lead_from_raw_files_to_scores_answers_and_a_summary(spark, lake, tiny_dir, capsys):
-    for name in DATASETS:
+@pytest.fixture(scope="module")
+def hospital(spark, tiny_dir) -> Lake:
+    """A data root on which the batch command has run."""
+    lake = Lake.scratch(spark)
+    for name in (*DATASETS, *clinical.DATASETS):
         write_csv(lake, HOSPITAL_REGISTRY[name].source_path, read_table(spark, tiny_dir, name).repartition(3))
-    questions = table_path(tiny_dir, "search_requests")
+    main(["batch", lake.root, "--sequenced"])
+    return lake
+
+
+def assert_stored(lake, data_dir, **tables):
+    for definition, name in tables.items():
+        wanted = run_sql(data_dir, sql_definition(definition))
+        assert_same_rows(lake.read(name).select(*wanted.column_names), wanted)
+
+
+def test_raw_files_become_the_gold_tables(hospital, tiny_dir, capsys):
+    main(["ingest", hospital.root, "labevents"])
+    main(["features", hospital.root])
+    assert_stored(
+        hospital,
+        tiny_dir,
+        readmission_features="gold/readmission_features",
+        patient_360="gold/patient_360",
+        diagnosis_features="gold/diagnosis_features",
+        lab_trend_features="gold/lab_features",
+        prior_lab_history="gold/lab_history",
+        medication_features="gold/medication_features",
+        referential_checks="audit/referential_checks",
+    )
+    main(["quality", hospital.root])
+    main(["runs", hospital.root])
+    printed = capsys.readouterr().out
+    assert all(text in printed for text in ("UNIQUE(hadm_id)", "KNOWN_STAY(hadm_id)", "ingest:labevents"))
+
+
+def test_a_patient_and_their_stays_are_shown(hospital, capsys):
+    subject, stay = map(str, hospital.read("gold/readmission_features").sort("subject_id").first()[:2])
+    for options in ([], ["--subject", subject]):
+        main(["patients", hospital.root, *options])
+        assert subject in capsys.readouterr().out
+    main(["timeline", hospital.root, subject])
+    assert stay in capsys.readouterr().out
+
+
+def test_issued_scores_and_landed_searches_are_processed(hospital, tiny_dir):
+    main(["monitor", hospital.root, table_path(tiny_dir, "risk_scores")])
+    main(["harvest", hospital.root, table_path(tiny_dir, "fhir_responses")])
+    assert_stored(
+        hospital,
+        tiny_dir,
+        ranking_metrics="monitoring/ranking",
+        confusion_metrics="monitoring/confusion",
+        calibration_bins="monitoring/calibration",
+        subgroup_metrics="monitoring/subgroups",
+        fhir_search_harvest="fhir/harvested_resources",
+    )
+
+
+def test_stored_indexes_serve_later_questions(hospital, tiny_dir):
+    questions, vectors = (table_path(tiny_dir, name) for name in ("search_requests", "admission_vectors"))
+    main(["index", hospital.root, "--index", "dense", "--vectors", vectors, "--questions", questions])
+    main(["search", hospital.root, questions, "--index", "dense"])
+    assert_stored(hospital, tiny_dir, dense_search="retrieval/hits")
+    main(["index", hospital.root])
+    main(["answer", hospital.root, questions])
+    answers = run_sql(tiny_dir, sql_definition("grounded_answers")).drop_columns("citations")
+    assert_same_rows(hospital.read("retrieval/answers").drop("citations"), answers)
+    main(["answer", hospital.root, questions, "--assistant"])
+    assert hospital.read("retrieval/assistant_answers").where("patient IS NOT NULL").count() > 0
+
+
+def test_the_summary_follows_the_latest_reports(hospital, tiny_dir):
     for command, *options in (
-        ["ingest", "patients"],
-        ["batch", "--sequenced"],
         ["train"],
+        ["score"],
         ["score", "--requests", table_path(tiny_dir, "scoring_requests")],
-        ["index"],
         ["index", "--index", "semantic", "--encoder", "hashing:64"],
-        ["answer", questions],
-        ["answer", questions, "--assistant", "--index", "semantic"],
-        ["harvest", table_path(tiny_dir, "fhir_responses")],
-        ["quality"],
-        ["runs"],
-        ["summary"],
+        ["summary", "--index", "semantic"],
     ):
-        main([command, lake.root, *options])
-    assert "UNIQUE(hadm_id)" in capsys.readouterr().out
-    features = run_sql(tiny_dir, sql_definition("readmission_features"))
-    assert_same_rows(lake.read("gold/readmission_features"), features)
-    answers = run_sql(tiny_dir, sql_definition("grounded_answers")).drop_columns("citations")
-    assert_same_rows(lake.read("retrieval/answers").drop("citations"), answers)
-    summary = summarise_operations(lake, "semantic").first()
-    assert (summary.eligible_admissions, summary.quality_rules, summary.quality_passed) == (len(features), 4, True)
+        main([command, hospital.root, *options])
+    summary = summarise_operations(hospital, "semantic").first()
+    assert summary.eligible_admissions == len(run_sql(tiny_dir, sql_definition("readmission_features")))
+    assert (summary.quality_rules, summary.quality_passed) == (4, True)
     assert summary.indexed_documents == summary.admissions
     assert summary.mrr > 0.5
 
     with pytest.raises(Exception, match="FAILED_READ_FILE"):
-        main(["batch", lake.root])
+        main(["batch", hospital.root])
     with pytest.raises(RuntimeError, match="is FAILED"):
-        summarise_operations(lake, "semantic")
+        summarise_operations(hospital, "semantic")
 
 
 def test_the_consume_command_picks_up_where_it_stopped(lake):

@@ -6,17 +6,21 @@ from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from wardflow.bronze.extracts import ingest_dataset
 from wardflow.fhir.searches import DEFAULT_PAGES, harvest_searches
+from wardflow.gold.patients import SUMMARY_TABLE, build_timelines, list_patients, read_patient
 from wardflow.gold.readmission import FEATURE_TABLE
 from wardflow.model.scoring import answer_requests, score_discharges
 from wardflow.model.splits import SEED
 from wardflow.model.store import read_model_report
 from wardflow.model.training import train_model
-from wardflow.plans.answering import INDEXES, answer_questions, assist
+from wardflow.plans.answering import INDEXES, answer_questions, assist, find_documents
+from wardflow.plans.clinical import run_clinical_features
 from wardflow.plans.indexing import index_lexically, index_with_encoder, index_with_vectors
 from wardflow.plans.medallion import run_medallion
+from wardflow.plans.monitoring import run_monitoring
 from wardflow.plans.operations import summarise_operations
 from wardflow.quality.keys import latest_results
 from wardflow.retrieval.encoders import DEFAULT_ENCODER, encoder_named
@@ -28,10 +32,28 @@ from wardflow.storage.audit import read_runs
 from wardflow.storage.lake import Lake
 from wardflow.streaming.consumer import EventConsumer
 
-
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = _parser().parse_args(arguments)
-    options.job(Lake(build_session(), options.root), options).show(options.rows, truncate=80)
+_ARGUMENTS = {
+    "root": {"help": "the data root, a folder that all executors can reach"},
+    "dataset": {"help": "the name of a registered dataset"},
+    "subject": {"type": int, "help": "a patient's id"},
+    "scores": {"help": "Parquet table of issued risk scores"},
+    "questions": {"help": "Parquet table of questions"},
+    "responses": {"help": "Parquet table of landed FHIR responses"},
+    "source": {"help": "a folder of JSON messages, or the Kafka servers"},
+    "--rows": {"type": int, "default": 20, "help": "how many result rows to show"},
+    "--registry": {"type": Registry.from_file, "default": HOSPITAL_REGISTRY, "help": "a YAML or JSON registry"},
+    "--sequenced": {"action": "store_true", "help": "the files also have src_seq and ingested_at"},
+    "--subject": {"type": int, "help": "show only this patient"},
+    "--seed": {"type": int, "default": SEED, "help": "the seed of the patient split"},
+    "--requests": {"help": "Parquet table of scoring requests"},
+    "--index": {"choices": INDEXES, "default": "lexical", "help": "the kind of index"},
+    "--encoder": {"type": encoder_named, "default": DEFAULT_ENCODER, "help": "for a semantic index"},
+    "--vectors": {"help": "for a dense index, the Parquet table of delivered embeddings"},
+    "--questions": {"help": "for a dense index, the Parquet table of questions with their embeddings"},
+    "--assistant": {"action": "store_true", "help": "add the summary of the patient who is asked about"},
+    "--topics": {"nargs": "+", "help": "the Kafka topics to read"},
+    "--pages": {"type": int, "default": DEFAULT_PAGES, "help": "the most pages to visit per search"},
+}
 
 
 def _ingest(lake: Lake, options: Namespace) -> DataFrame:
@@ -44,6 +66,24 @@ def _batch(lake: Lake, options: Namespace) -> DataFrame:
     return run_medallion(lake, options.registry, options.sequenced)
 
 
+def _features(lake: Lake, options: Namespace) -> DataFrame:
+    """Rebuild the diagnosis, lab and medication features from their raw files."""
+    return run_clinical_features(lake, options.registry)
+
+
+def _patients(lake: Lake, options: Namespace) -> DataFrame:
+    """Show the first page of patients, or one patient's summary."""
+    if options.subject is None:
+        return list_patients(lake.read(SUMMARY_TABLE), options.rows)
+    return read_patient(lake, options.subject)
+
+
+def _timeline(lake: Lake, options: Namespace) -> DataFrame:
+    """Show one patient's stays in time order."""
+    stays = lake.read("silver/admissions").where(F.col("subject_id") == options.subject)
+    return build_timelines(stays).sort("position")
+
+
 def _train(lake: Lake, options: Namespace) -> DataFrame:
     """Train, test and save the readmission model on the Gold features."""
     train_model(lake, options.seed)
@@ -57,6 +97,11 @@ def _score(lake: Lake, options: Namespace) -> DataFrame:
     return score_discharges(lake, lake.read(FEATURE_TABLE))
 
 
+def _monitor(lake: Lake, options: Namespace) -> DataFrame:
+    """Judge issued risk scores against what then happened."""
+    return run_monitoring(lake, _read(lake, "risk_scores", options.scores))
+
+
 def _index(lake: Lake, options: Namespace) -> DataFrame:
     """Build, store and evaluate a search index over the Silver admissions."""
     admissions = lake.read("silver/admissions")
@@ -70,6 +115,11 @@ def _index(lake: Lake, options: Namespace) -> DataFrame:
     return index_with_vectors(lake, admissions, vectors, _read(lake, "search_requests", options.questions))
 
 
+def _search(lake: Lake, options: Namespace) -> DataFrame:
+    """Find the best documents for a batch of questions in a stored index."""
+    return find_documents(lake, INDEXES[options.index].load(lake), _read(lake, "search_requests", options.questions))
+
+
 def _answer(lake: Lake, options: Namespace) -> DataFrame:
     """Answer a batch of questions from a stored index, with citations."""
     job = assist if options.assistant else answer_questions
@@ -84,6 +134,8 @@ def _consume(lake: Lake, options: Namespace) -> DataFrame:
         messages = file_messages(lake.spark, options.source)
     consumer = EventConsumer(lake)
     consumer.start(messages).awaitTermination()
+    if consumer.ledger.is_new:
+        raise SystemExit("No messages have arrived yet")
     return consumer.ledger.read().groupBy("outcome").count()
 
 
@@ -111,35 +163,33 @@ def _read(lake: Lake, table: str, path: str) -> DataFrame:
     return lake.spark.read.schema(TABLE_SCHEMAS[table]).parquet(path)
 
 
-def _parser() -> ArgumentParser:
+_COMMANDS: dict[str, tuple[Callable[[Lake, Namespace], DataFrame], list[str]]] = {
+    "ingest": (_ingest, ["dataset", "--registry"]),
+    "batch": (_batch, ["--registry", "--sequenced"]),
+    "features": (_features, ["--registry"]),
+    "patients": (_patients, ["--subject"]),
+    "timeline": (_timeline, ["subject"]),
+    "train": (_train, ["--seed"]),
+    "score": (_score, ["--requests"]),
+    "monitor": (_monitor, ["scores"]),
+    "index": (_index, ["--index", "--encoder", "--vectors", "--questions"]),
+    "search": (_search, ["questions", "--index"]),
+    "answer": (_answer, ["questions", "--index", "--assistant"]),
+    "consume": (_consume, ["source", "--topics"]),
+    "harvest": (_harvest, ["responses", "--pages"]),
+    "summary": (_summary, ["--index"]),
+    "quality": (_quality, []),
+    "runs": (_runs, []),
+}
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
     parser = ArgumentParser(prog="wardflow", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
-
-    def command(job: Callable[[Lake, Namespace], DataFrame]) -> ArgumentParser:
-        added = commands.add_parser(job.__name__.lstrip("_"), help=job.__doc__)
-        added.add_argument("root", help="the data root, a folder that all executors can reach")
-        added.add_argument("--rows", type=int, default=20, help="how many result rows to show")
-        added.set_defaults(job=job)
-        return added
-
-    ingest, batch, train, score = map(command, (_ingest, _batch, _train, _score))
-    index, answer, consume, harvest = map(command, (_index, _answer, _consume, _harvest))
-    summary, _, _ = map(command, (_summary, _quality, _runs))
-    for loading in (ingest, batch):
-        loading.add_argument("--registry", type=Registry.from_file, default=HOSPITAL_REGISTRY)
-    for searching in (index, answer, summary):
-        searching.add_argument("--index", choices=INDEXES, default="lexical")
-    ingest.add_argument("dataset")
-    batch.add_argument("--sequenced", action="store_true", help="files have src_seq, ingested_at")
-    train.add_argument("--seed", type=int, default=SEED)
-    score.add_argument("--requests", help="Parquet table of scoring requests")
-    index.add_argument("--encoder", type=encoder_named, default=DEFAULT_ENCODER)
-    index.add_argument("--vectors", help="Parquet table of delivered embeddings")
-    index.add_argument("--questions", help="Parquet table of questions with their embeddings")
-    answer.add_argument("questions", help="Parquet table of questions")
-    answer.add_argument("--assistant", action="store_true", help="add each patient's summary")
-    consume.add_argument("source", help="a folder of JSON messages, or the Kafka servers")
-    consume.add_argument("--topics", nargs="+", help="Kafka topics to read")
-    harvest.add_argument("responses", help="Parquet table of landed responses")
-    harvest.add_argument("--pages", type=int, default=DEFAULT_PAGES)
-    return parser
+    for name, (job, own_arguments) in _COMMANDS.items():
+        command = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
+        command.set_defaults(job=job)
+        for argument in ("root", *own_arguments, "--rows"):
+            command.add_argument(argument, **_ARGUMENTS[argument])
+    options = parser.parse_args(arguments)
+    options.job(Lake(build_session(), options.root), options).show(options.rows, truncate=80)

@@ -11,6 +11,7 @@ from wardflow.operators.ranking import keep_first
 from wardflow.operators.sequence import in_sequence, running_sum
 from wardflow.operators.sizing import stored_if_large
 
+DIAGNOSIS_TABLE = "gold/diagnosis_features"
 _CODE = ("icd_version", "icd_code")
 
 

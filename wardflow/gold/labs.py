@@ -11,6 +11,8 @@ from wardflow.functions.times import micros, shifted
 from wardflow.operators.joins import lookup
 from wardflow.operators.sequence import in_sequence, running_max, running_sum
 
+TREND_TABLE = "gold/lab_features"
+HISTORY_TABLE = "gold/lab_history"
 HISTORY = timedelta(days=30)
 
 

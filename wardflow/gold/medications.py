@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from wardflow.operators.joins import lookup
 
+MEDICATION_TABLE = "gold/medication_features"
+
 
 def medication_summary(discharges: DataFrame, prescriptions: DataFrame) -> DataFrame:
     """Each discharge's number of orders and drugs, and the drugs still running at its cutoff."""

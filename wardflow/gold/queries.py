@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardflow.gold.diagnoses import diagnosis_history
-from wardflow.gold.labs import lab_history, lab_trends
-from wardflow.gold.medications import medication_summary
+from wardflow.gold.diagnoses import DIAGNOSIS_TABLE, diagnosis_history
+from wardflow.gold.labs import TREND_TABLE, lab_history, lab_trends
+from wardflow.gold.medications import MEDICATION_TABLE, medication_summary
 from wardflow.gold.patients import SUMMARY_TABLE, list_patients, look_up_patients, store_timelines
 from wardflow.gold.readmission import FEATURE_TABLE, cohort_rates
 from wardflow.gold.refresh import FeatureRefresh
@@ -61,7 +61,7 @@ def lab_trend_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each lab test moved during each stay, as known at discharge."""
     layers = Layers(spark, data_dir)
     trends = lab_trends(layers.discharges, layers.labs)
-    return Lake.scratch(spark).replace("gold/lab_features", trends)
+    return Lake.scratch(spark).replace(TREND_TABLE, trends)
 
 
 def prior_lab_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,11 +74,11 @@ def diagnosis_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each discharge's diagnosis counts, main code and codes known from earlier stays."""
     layers = Layers(spark, data_dir)
     history = diagnosis_history(layers.patients, layers.admissions, layers.diagnoses)
-    return Lake.scratch(spark).replace("gold/diagnosis_features", history)
+    return Lake.scratch(spark).replace(DIAGNOSIS_TABLE, history)
 
 
 def medication_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each discharge's drug orders and the drugs still running at discharge."""
     layers = Layers(spark, data_dir)
     summary = medication_summary(layers.discharges, layers.prescriptions)
-    return Lake.scratch(spark).replace("gold/medication_features", summary)
+    return Lake.scratch(spark).replace(MEDICATION_TABLE, summary)

@@ -108,7 +108,8 @@ def in_sequence(
 ) -> DataFrame:
     """Add a column per measure, taking each group's rows in ascending ``order``.
 
-    The ``order`` columns must tell a group's rows apart. Without keys, all rows are one group.
+    The ``order`` columns must tell a group's rows apart. Without keys, all rows are one group. A
+    plain window is used only after checking that the input, or every group in it, is small.
     """
     cuts = None
     if not is_small(rows):

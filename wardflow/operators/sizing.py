@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame
 from wardflow.storage.lake import materialize
 
 SMALL_INPUT_SETTING = "spark.wardflow.smallInputBytes"
-SMALL_INPUT_BYTES = 8 * 2**20
+SMALL_INPUT_BYTES = 4 * 2**20
 # A modest input is at most this many times a small one.
-MODEST_FACTOR = 8
+MODEST_FACTOR = 16
 BYTES_PER_TASK = 96 * 2**10
 
 

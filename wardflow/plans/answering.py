@@ -1,4 +1,4 @@
-"""The jobs from a batch of questions to stored, cited answers, over any kind of index."""
+"""The jobs from a batch of questions to stored hits and cited answers, over any kind of index."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardflow.gold.patients import SUMMARY_TABLE
+from wardflow.operators.sizing import stored_if_large
 from wardflow.retrieval.answers import compose_answers, with_patient_context
 from wardflow.retrieval.dense import DenseIndex
 from wardflow.retrieval.lexical import LexicalIndex
@@ -16,11 +17,20 @@ from wardflow.retrieval.versions import SearchIndex
 from wardflow.storage.audit import new_run_id
 from wardflow.storage.lake import Lake
 
+HIT_TABLE = "retrieval/hits"
 ANSWER_TABLE = "retrieval/answers"
 ASSISTANT_TABLE = "retrieval/assistant_answers"
 INDEXES = {index.kind: index for index in (LexicalIndex, SemanticIndex, DenseIndex)}
 
 
+def find_documents(lake: Lake, index: SearchIndex, requests: DataFrame) -> DataFrame:
+    """Store and return each valid request's hits, with their texts and provenance."""
+    hits = stored_if_large(search_all(index.encode(accept_questions(lake, requests)), index.vectors))
+    details = ("text", "source", "admission_type")
+    found = hits.join(index.documents.select("hadm_id", *details), "hadm_id")
+    return lake.replace(HIT_TABLE, found.select(*hits.columns, *details))
+
+
 def answer_questions(lake: Lake, index: SearchIndex, requests: DataFrame) -> DataFrame:
     """Store and return an answer to each valid request; the others go to a side table."""
     return lake.replace(ANSWER_TABLE, _answers(index, accept_questions(lake, requests)))

@@ -14,7 +14,7 @@ from wardflow.session import literal_frame, run_together
 from wardflow.silver.publish import publish_silver
 from wardflow.sources.csv_files import check_sources
 from wardflow.sources.registry import HOSPITAL_REGISTRY, Dataset, Registry
-from wardflow.sources.schemas import explicit_schema
+from wardflow.sources.schemas import explicit_schema, table_schema
 from wardflow.storage.audit import RUN_SCHEMA, logged_run, read_records
 from wardflow.storage.lake import Lake
 
@@ -75,7 +75,7 @@ def _refine(lake: Lake, name: str, dataset: Dataset, run_id: str, sequenced: boo
     raw = bronze = load_extract(lake, dataset, run_id, explicit_schema(name, sequenced))
     if not sequenced:
         raw = bronze.withColumnsRenamed({"_source_order": "src_seq", "_loaded_at": "ingested_at"})
-    silver = publish_silver(lake, name, raw.select(*explicit_schema(name, sequenced=True).names))
+    silver = publish_silver(lake, name, raw.select(*table_schema(name).names))
     return _Refined(
         KeyedTable("bronze", name, bronze, dataset.primary_keys),
         KeyedTable("silver", name, silver.clean, dataset.primary_keys),

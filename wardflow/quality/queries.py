@@ -13,7 +13,7 @@ from wardflow.quality import keys
 from wardflow.quality.audits import attrition, audit_times, late_knowledge
 from wardflow.quality.gate import release_layers
 from wardflow.quality.keys import KeyedTable
-from wardflow.quality.relations import classify_links, link_rule_results, repeated_parent_keys
+from wardflow.quality.relations import check_links, repeated_parent_keys
 from wardflow.quality.versions import VERSION_SCHEMA, record_version
 from wardflow.session import literal_frame, run_together
 from wardflow.silver import admissions, labs, prescriptions
@@ -108,11 +108,7 @@ def referential_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Diagnoses, lab results and drug orders that point to no Silver patient or stay."""
     lake, layers, run_id = Lake.scratch(spark), Layers(spark, data_dir), new_run_id()
     children = {name: layers.raw(name) for name in _CHILD_TABLES}
-    classes = lake.replace(
-        "audit/referential_checks", classify_links(children, layers.patients, layers.admissions)
-    )
-    keys.log_results(lake, link_rule_results(classes, run_id), run_id)
-    return classes
+    return check_links(lake, children, layers.patients, layers.admissions, run_id)
 
 
 def feature_leakage_audit(spark: SparkSession, data_dir: str) -> DataFrame:

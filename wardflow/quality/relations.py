@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 from wardflow.operators.columns import stack
 from wardflow.operators.joins import lookup
 from wardflow.operators.rules import first_broken_rule
-from wardflow.quality.keys import rule_results
+from wardflow.quality.keys import log_results, rule_results
 from wardflow.session import literal_frame
+from wardflow.storage.lake import Lake
 
+LINK_TABLE = "audit/referential_checks"
 _LINK_RULES = {
     "null_subject": "subject_id IS NOT NULL",
     "unknown_patient": "is_patient",
@@ -81,7 +83,16 @@ def classify_links(
     )
 
 
-def link_rule_results(classes: DataFrame, run_id: str) -> DataFrame:
+def check_links(
+    lake: Lake, children: Mapping[str, DataFrame], patients: DataFrame, admissions: DataFrame, run_id: str
+) -> DataFrame:
+    """Store and return the link counts, and append them to the data-quality log."""
+    classes = lake.replace(LINK_TABLE, classify_links(children, patients, admissions))
+    log_results(lake, _link_rule_results(classes, run_id), run_id)
+    return classes
+
+
+def _link_rule_results(classes: DataFrame, run_id: str) -> DataFrame:
     """Link counts as data-quality warnings. Having no stay is normal and breaks no rule."""
     counts = classes.selectExpr(
         "'bronze' AS layer",

@@ -60,6 +60,10 @@ TABLE_SCHEMAS = {
 }
 
 
+def table_schema(name: str) -> StructType:
+    return StructType.fromDDL(TABLE_SCHEMAS[name])
+
+
 def explicit_schema(dataset: str, sequenced: bool = False) -> StructType:
     """The typed columns of a dataset's CSV files; a dataset without any is refused.
 
@@ -67,4 +71,4 @@ def explicit_schema(dataset: str, sequenced: bool = False) -> StructType:
     """
     if dataset not in CSV_SCHEMAS:
         raise ValueError(f"{dataset!r} has no explicit schema; {', '.join(CSV_SCHEMAS)} have one")
-    return StructType.fromDDL((TABLE_SCHEMAS if sequenced else CSV_SCHEMAS)[dataset])
+    return table_schema(dataset) if sequenced else StructType.fromDDL(CSV_SCHEMAS[dataset])

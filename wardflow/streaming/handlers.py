@@ -106,13 +106,16 @@ class RequestLinks:
             "subject_id AS admitted_subject",
         )
         partners = arrived = self._partners.write(admissions.where("correlation_id IS NOT NULL"))
+        candidates = requests.withColumn("stored", F.lit(None))
         if not self._partners.is_new:
             touched = requests.select("correlation_id").union(arrived.select("correlation_id"))
             partners = self._partners.read_matching(touched, pending=arrived)
             waiting = self.table.read_matching(arrived.select("correlation_id"))
-            requests = requests.unionByName(waiting.select(*requests.columns))
+            stored = waiting.selectExpr(*requests.columns, "struct(admission_message_id) AS stored")
+            candidates = candidates.unionByName(stored)
+        linked = lookup(candidates, partners, ["correlation_id"], "left")
         self.table.write(
-            lookup(requests, partners, ["correlation_id"], "left").selectExpr(
+            linked.where("stored IS DISTINCT FROM struct(admission_message_id)").selectExpr(
                 *requests.columns,
                 "admission_message_id",
                 "admitted_at",

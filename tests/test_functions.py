@@ -14,7 +14,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.support import records, settings
-from wardflow.functions import csv_text, json_values, text, times, urls, vectors
+from wardflow.functions import constants, csv_text, json_values, text, times, urls, vectors
 from wardflow.session import literal_frame
 
 
@@ -110,3 +110,9 @@ def test_a_vector_needs_a_direction(spark):
     given_vectors = [[3.0, 4.0], [0.0, 0.0], [1.0], [1.0, None], [1.0, math.nan], [1.0, math.inf], None]
     norms = evaluate(spark, given_vectors, vectors.usable_norm("x", 2), data_type="array<float>")
     assert norms == [5.0, *[None] * 6]
+
+
+@pytest.mark.parametrize("size", [0, 3, 500])
+def test_values_are_found_among_any_number_of_keys(spark, size):
+    values = {f"é'\"{number}": number / 7 for number in range(size)}
+    check(spark, values | {"other": None, None: None}, constants.value_for(F.col("x"), values, "double"))

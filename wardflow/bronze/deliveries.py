@@ -8,8 +8,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardflow.functions.constants import value_for
 from wardflow.functions.csv_text import fields, lines
-from wardflow.functions.json_values import constant
 from wardflow.operators.columns import compute_once
 from wardflow.operators.rules import first_broken_rule
 from wardflow.sources.registry import HOSPITAL_REGISTRY, Registry
@@ -41,16 +41,13 @@ def inspect_files(files: DataFrame, registry: Registry = HOSPITAL_REGISTRY) -> D
     ``failure`` says why a file cannot be ingested, and ``records_processed`` is then 0.
     """
     split = compute_once(preflight(files, registry), lines=lines("content"))
-    required = constant(
-        {name: dataset.required_columns for name, dataset in registry.items()},
-        "map<string, array<string>>",
-    )
-    missing = F.sort_array(F.array_except(required[F.col("dataset")], "header"))
+    required = {name: dataset.required_columns for name, dataset in registry.items()}
+    missing = F.sort_array(F.array_except(value_for(F.col("dataset"), required, "array<string>"), "header"))
     return (
         split.withColumn("header", F.coalesce(fields("get(lines, 0)"), F.array()))
         .withColumn("records", F.expr("slice(lines, 2, size(lines))"))
         .withColumn("missing_columns", missing)
-        .withColumn("failure", F.coalesce("problem", _missing_columns_failure()))
+        .withColumn("failure", F.coalesce("problem", F.when(F.size("missing_columns") > 0, "MISSING_COLUMNS")))
         .withColumn("records_processed", F.expr("if(failure IS NULL, size(records), 0L)"))
     )
 
@@ -74,7 +71,3 @@ def named_records(inspected: DataFrame) -> DataFrame:
         "map_from_entries(filter(arrays_zip(names, texts),"
         " field -> field.names IS NOT NULL AND field.texts != '')) AS record",
     )
-
-
-def _missing_columns_failure() -> Column:
-    return F.when(F.size("missing_columns") > 0, "MISSING_COLUMNS")

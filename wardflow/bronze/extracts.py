@@ -20,24 +20,20 @@ _ROWS_PER_TASK = 2**33
 
 
 def load_extract(
-    lake: Lake, dataset: Dataset, run_id: str, schema: StructType | None = None
+    lake: Lake, dataset: Dataset, run_id: str, schema: StructType | None = None, numbered: bool = False
 ) -> DataFrame:
     """Replace the dataset's Bronze table, under ``schema`` or else with inferred types.
 
-    Besides the lineage, each record gets a ``_source_order`` that rises with its file's name and
+    If ``numbered``, each record also gets a ``_source_order`` that rises with its file's name and
     its place in the file, so that "the last one wins" means the same on every run.
     """
     records = read_csv(lake, dataset.source_path, schema)
     missing = sorted(set(dataset.required_columns) - set(records.columns))
     if missing:
         raise ValueError(f"{dataset.source_path} lacks required columns: {', '.join(missing)}")
-    manifest = file_manifest(lake, dataset.source_path)
-    files = stored_if_large(in_sequence(manifest, [], ["_file_path"], _file_number=position()))
-    counted = records.withColumn("_count", F.monotonically_increasing_id() % _ROWS_PER_TASK)
-    placed = lookup(counted, files, ["_file_path"], "left").withColumn(
-        "_source_order", F.col("_file_number") * _ROWS_PER_TASK + F.col("_count")
-    )
-    stamped = with_lineage(placed.drop("_file_path", "_file_number", "_count"), run_id)
+    files = stored_if_large(file_manifest(lake, dataset.source_path))
+    traced = _in_file_order(records, files) if numbered else lookup(records, files, ["_file_path"], "left")
+    stamped = with_lineage(traced.drop("_file_path"), run_id)
     return lake.replace(dataset.bronze_path, stamped, dataset.partition_columns)
 
 
@@ -49,3 +45,11 @@ def ingest_dataset(lake: Lake, name: str, registry: Registry = HOSPITAL_REGISTRY
         bronze = load_extract(lake, dataset, run.run_id)
         run.records_processed = bronze.count()
     return bronze
+
+
+def _in_file_order(records: DataFrame, files: DataFrame) -> DataFrame:
+    counted = records.withColumn("_count", F.monotonically_increasing_id() % _ROWS_PER_TASK)
+    numbered_files = in_sequence(files, [], ["_file_path"], _file_number=position())
+    placed = lookup(counted, numbered_files, ["_file_path"], "left")
+    order = F.col("_file_number") * _ROWS_PER_TASK + F.col("_count")
+    return placed.withColumn("_source_order", order).drop("_file_number", "_count")

@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-import json
 from collections.abc import Mapping
-from typing import Any
 
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
@@ -29,11 +27,6 @@ def parse_object(spark: SparkSession, column: str, members: Mapping[str, str]) -
     )
 
 
-def constant(value: Any, data_type: str) -> Column:
-    """A list or mapping as one literal, however many elements it has."""
-    return F.from_json(F.lit(json.dumps(value)), data_type)
-
-
 def as_string(variant: str) -> str:
     """SQL for a variant's text if it is a JSON string, else null."""
     return f"if(schema_of_variant({variant}) = 'STRING', string({variant}), NULL)"

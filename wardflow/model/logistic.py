@@ -11,7 +11,7 @@ from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardflow.functions.json_values import constant
+from wardflow.functions.constants import value_for
 from wardflow.gold.readmission import LABEL
 from wardflow.model.preprocessing import CATEGORIES, NUMBERS, Preprocessing, class_weight
 from wardflow.session import run_together
@@ -38,12 +38,9 @@ class ReadmissionModel:
         for name in NUMBERS:
             terms[name] = self.preprocessing.scaled(name) * self.coefficients[name]
         for name in CATEGORIES:
-            values = self.preprocessing.constants[name].categories
-            effects = constant(
-                {value: self.coefficients[f"{name}={value}"] for value in values},
-                "map<string, double>",
-            )
-            terms[name] = F.coalesce(effects[self.preprocessing.filled(name)], F.lit(0.0))
+            indicators = self.preprocessing.constants[name].indicators
+            effects = {value: self.coefficients[term] for value, term in indicators.items()}
+            terms[name] = F.coalesce(value_for(self.preprocessing.filled(name), effects, "double"), F.lit(0.0))
         return terms
 
     def score(self, rows: DataFrame) -> DataFrame:
@@ -103,11 +100,11 @@ def fit_models(
 def coefficient_table(model: ReadmissionModel, train: DataFrame) -> DataFrame:
     """Each term's coefficient, and the number of training rows that it rests on."""
     terms = F.concat(F.lit(["intercept", *NUMBERS]), "indicators")
-    values = constant({"intercept": model.intercept, **model.coefficients}, "map<string, double>")
+    coefficient = value_for(F.col("term"), {"intercept": model.intercept, **model.coefficients}, "double")
     return (
         model.preprocessing.apply(train)
         .withColumn("term", F.explode(terms))
         .groupBy("term")
         .agg(F.expr("sum(positives + negatives) AS train_rows"))
-        .select("term", values[F.col("term")].alias("coefficient"), "train_rows")
+        .select("term", coefficient.alias("coefficient"), "train_rows")
     )

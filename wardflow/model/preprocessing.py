@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardflow.functions.json_values import constant
+from wardflow.functions.constants import value_for
 from wardflow.gold.readmission import LABEL
 from wardflow.operators.sequence import group_total, in_sequence, running_sum
 
@@ -53,6 +53,11 @@ class Constants:
     fill_text: str | None
     categories: list[str] | None
 
+    @property
+    def indicators(self) -> dict[str, str]:
+        """The name ``feature=value`` of each category's indicator."""
+        return {value: f"{self.feature}={value}" for value in self.categories or ()}
+
 
 @dataclass(frozen=True)
 class Preprocessing:
@@ -71,10 +76,7 @@ class Preprocessing:
 
     @property
     def indicators(self) -> list[str]:
-        """The name ``feature=value`` of every training category."""
-        return [
-            f"{name}={value}" for name in CATEGORIES for value in self.constants[name].categories
-        ]
+        return [term for name in CATEGORIES for term in self.constants[name].indicators.values()]
 
     def scaled(self, name: str) -> Column:
         learnt = self.constants[name]
@@ -85,14 +87,12 @@ class Preprocessing:
 
     def apply(self, rows: DataFrame) -> DataFrame:
         """Add the scaled numbers and the ``indicators`` that are set; a new category sets none."""
-        named = F.array(*(F.concat(F.lit(f"{name}="), self.filled(name)) for name in CATEGORIES))
-        known = constant(self.indicators, "array<string>")
-        return rows.withColumns(
-            {
-                **{scaled: self.scaled(name) for name, scaled in NUMBERS.items()},
-                "indicators": F.filter(named, lambda name: F.array_contains(known, name)),
-            }
-        )
+        numbers = {scaled: self.scaled(name) for name, scaled in NUMBERS.items()}
+        indicators = F.array_compact(F.array(*map(self._indicator, CATEGORIES)))
+        return rows.withColumns({**numbers, "indicators": indicators})
+
+    def _indicator(self, name: str) -> Column:
+        return value_for(self.filled(name), self.constants[name].indicators, "string")
 
 
 def class_weight(positives: int, negatives: int) -> Column:

@@ -1,8 +1,8 @@
 """How well scores rank outcomes: the precision-recall curve, average precision and ROC area.
 
 All functions take scored rows with a ``risk_probability`` and counts of ``positives`` and
-``negatives``. Tied scores enter together. MLlib's evaluator is not used because it bins scores
-and interpolates the curve, which gives another number than average precision.
+``negatives``, grouped by ``keys`` that are never null. Tied scores enter together. MLlib's evaluator
+is not used because it bins scores and interpolates the curve, which is not average precision.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardflow.functions.json_values import constant
+from wardflow.functions.constants import constant
 from wardflow.functions.numbers import ratio
 from wardflow.monitoring.thresholds import SQUARED_ERROR, best_thresholds
 from wardflow.operators.joins import lookup

@@ -72,7 +72,7 @@ def run_medallion(
 
 
 def _refine(lake: Lake, name: str, dataset: Dataset, run_id: str, sequenced: bool) -> _Refined:
-    raw = bronze = load_extract(lake, dataset, run_id, explicit_schema(name, sequenced))
+    raw = bronze = load_extract(lake, dataset, run_id, explicit_schema(name, sequenced), numbered=not sequenced)
     if not sequenced:
         raw = bronze.withColumnsRenamed({"_source_order": "src_seq", "_loaded_at": "ingested_at"})
     silver = publish_silver(lake, name, raw.select(*table_schema(name).names))

@@ -27,7 +27,7 @@ from wardflow.operators.sizing import stored_if_large
 from wardflow.storage.lake import materialize
 
 SKETCH_POINTS = 2_000
-SKETCH_ACCURACY = 20_000
+SKETCH_ACCURACY = 10_000
 
 
 def curve_points(scored: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -19,6 +19,7 @@ from wardflow.operators.sizing import gather
 from wardflow.retrieval import kernel
 from wardflow.retrieval.kernel import DOCUMENT_IDS, as_matrix, closest_rows
 from wardflow.retrieval.nearest import search_shards
+from wardflow.retrieval.questions import MAX_LIMIT
 from wardflow.retrieval.versions import (
     index_report,
     new_index_folder,
@@ -70,6 +71,8 @@ class CellIndex:
 
     def search(self, questions: DataFrame, limit: int, recall: float = TARGET_RECALL) -> DataFrame:
         """About the share ``recall`` or more of each encoded question's nearest documents."""
+        if not 1 <= limit <= MAX_LIMIT:
+            raise ValueError(f"limit must be 1 to {MAX_LIMIT}, not {limit}")
         trial = _sample(questions, "request_id", TRIAL_QUESTIONS)
         probes = self.probes_needed(trial, limit, recall) if len(trial) else 1
         shards = self._probed_cells(questions.sparkSession, probes, limit)

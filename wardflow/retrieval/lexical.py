@@ -63,23 +63,30 @@ class LexicalIndex:
 
 
 def count_terms(documents: DataFrame, count: int) -> DataFrame:
-    """Each term's ``document_frequency``, ``occurrences`` and smoothed ``idf``.
-
-    A document lists its distinct terms once and then all of them, so both counts are plain sums
-    that each task adds up before the shuffle.
-    """
-    listed = _with_terms(spread(documents), "text").selectExpr(
-        "size(terms) AS length", "posexplode(concat(terms, array_distinct(terms))) AS (place, term)"
-    )
-    counts = listed.groupBy("term").agg(
-        F.expr("count_if(place >= length) AS document_frequency"),
-        F.expr("count_if(place < length) AS occurrences"),
+    """Each term's ``document_frequency``, ``occurrences`` and smoothed ``idf``."""
+    counts = (
+        _distinct_terms(spread(documents), [], "text")
+        .groupBy("term")
+        .agg(F.expr("count(*) AS document_frequency"), F.expr("sum(term_count) AS occurrences"))
+        .where("occurrences > 0")
     )
     return counts.selectExpr("*", f"ln({1 + count} / (1 + document_frequency)) + 1 AS idf")
 
 
-def _with_terms(texts: DataFrame, text: str) -> DataFrame:
-    return texts.withColumn("words", words(text)).withColumn("terms", with_word_pairs("words"))
+def _distinct_terms(texts: DataFrame, keys: Sequence[str], text: str) -> DataFrame:
+    """One row per text and ``term`` with its ``term_count``; both are null for a text without terms.
+
+    The counts are the lengths of the runs in the text's sorted terms. Unlike a grouping, that
+    needs no table of all the terms that a task has seen.
+    """
+    places = "sequence(1, nullif(size(terms), 0))"
+    return (
+        texts.withColumn("words", words(text))
+        .withColumn("terms", F.sort_array(with_word_pairs("words")))
+        .selectExpr(*keys, "terms", f"filter({places}, n -> terms[n - 1] IS DISTINCT FROM get(terms, n)) AS ends")
+        .selectExpr("*", "posexplode_outer(ends) AS (run, end)")
+        .selectExpr(*keys, "terms[end - 1] AS term", "end - coalesce(get(ends, run - 1), 0) AS term_count")
+    )
 
 
 def _weigh_documents(documents: DataFrame, vocabulary: DataFrame) -> DataFrame:
@@ -92,12 +99,7 @@ def _weigh(texts: DataFrame, keys: Sequence[str], text: str, vocabulary: DataFra
     The texts are partitioned by key before they fall apart into terms. With a vocabulary that is
     small enough to broadcast, the far more numerous terms are then never shuffled.
     """
-    counts = (
-        _with_terms(partitioned_by(texts.select(*keys, text), keys[0]), text)
-        .selectExpr(*keys, "explode_outer(terms) AS term")
-        .groupBy(*keys, "term")
-        .agg(F.expr("int(count(*)) AS term_count"))
-    )
+    counts = _distinct_terms(partitioned_by(texts.select(*keys, text), keys[0]), keys, text)
     weighted = lookup(counts, vocabulary.select("term", "idf"), ["term"], "left").withColumn(
         "weight", F.expr("term_count * idf")
     )

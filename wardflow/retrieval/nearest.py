@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 
 from wardflow.operators.joins import lookup
 from wardflow.operators.ranking import top_rows
+from wardflow.operators.sizing import is_small
 from wardflow.retrieval import kernel
 from wardflow.retrieval.documents import DOCUMENT_ID
 from wardflow.retrieval.kernel import DOCUMENT_IDS, best_matches
@@ -27,6 +28,7 @@ from wardflow.storage.lake import materialize
 GROUP_SETTING = "spark.wardflow.questionsPerTask"
 GROUP_QUESTIONS = 5_000
 DOCUMENTS_PER_QUESTION = 10
+MERGE_TASKS = 64
 # A question about one patient looks for that patient among this many times its limit.
 OVERFETCH = 10
 
@@ -70,7 +72,7 @@ def search_shards(questions: DataFrame, documents: DataFrame) -> DataFrame:
 def nearest(questions: DataFrame, documents: DataFrame) -> DataFrame:
     """Each question's ``wanted`` best documents in its shards, with ``score`` and ``rank``.
 
-    Equal scores, to nine decimals, are ordered by the lower ``hadm_id``.
+    ``wanted`` is at most 200. Equal scores, to nine decimals, are ordered by the lower ``hadm_id``.
     """
     ship_with_tasks(kernel)
     documents = documents.select("shard", *DOCUMENT_IDS, "vector")
@@ -82,9 +84,11 @@ def nearest(questions: DataFrame, documents: DataFrame) -> DataFrame:
         matches = _scan(first, documents, schema)
     else:
         matches = _meet_in_blocks(materialize(questions), documents, schema, group)
-    order = ["level DESC", "hadm_id"]
-    ranked = top_rows(matches, ["request_id"], order, OVERFETCH * MAX_LIMIT, rank="rank")
-    return ranked.where("rank <= wanted")
+    order, most = ["level DESC", "hadm_id"], OVERFETCH * MAX_LIMIT
+    if not is_small(documents):
+        # Merging in two steps keeps the hits of a great many tasks from meeting in one.
+        matches = top_rows(matches, ["request_id", f"pmod(xxhash64(hadm_id), {MERGE_TASKS})"], order, most)
+    return top_rows(matches, ["request_id"], order, most, rank="rank").where("rank <= wanted")
 
 
 def _scan(questions: pa.Table, documents: DataFrame, schema: StructType) -> DataFrame:

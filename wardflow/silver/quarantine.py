@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from wardflow.operators.joins import lookup
 from wardflow.operators.rules import Rules, first_broken_rule
-from wardflow.operators.sizing import stored_if_large
+from wardflow.operators.sizing import spread, stored_if_large
 
 Typing = Callable[[DataFrame], DataFrame]
 
@@ -34,7 +34,7 @@ def invalid_or_conflicting(
 
 
 def _beside_delivered(raw: DataFrame, typed: Typing) -> DataFrame:
-    return typed(raw.selectExpr("*", "struct(*) AS _delivered"))
+    return typed(spread(raw).selectExpr("*", "struct(*) AS _delivered"))
 
 
 def _rejected(rows: DataFrame, rules: Rules) -> DataFrame:

@@ -13,7 +13,7 @@ from tests.support import assert_same_rows, by_key, final_plan, records, run_sql
 from wardflow.definitions import sql_definition
 from wardflow.plans.answering import answer_questions
 from wardflow.plans.queries import assistant_answers, semantic_index_job
-from wardflow.retrieval import kernel, queries
+from wardflow.retrieval import kernel, queries, terms
 from wardflow.retrieval.cells import CellIndex
 from wardflow.retrieval.dense import DenseIndex, index_delivered_vectors
 from wardflow.retrieval.documents import as_documents
@@ -60,6 +60,18 @@ def test_tiles_and_pruning_never_lose_a_better_or_tied_document(monkeypatch, spa
         assert list(found.loc[found["id"] == question, "hadm_id"]) == ranked[: wanted[question]]
 
 
+@pytest.mark.parametrize("bound", [("COMMON_TERMS", 1100), ("COMMON_TERM_LENGTH", 20)])
+def test_texts_with_rare_or_long_terms_get_the_same_weights(spark, tiny_dir, monkeypatch, large_plans, bound):
+    monkeypatch.setattr(terms, *bound)
+    for job in (queries.tfidf_index, queries.lexical_search):
+        assert_same_rows(job(spark, tiny_dir), run_sql(tiny_dir, sql_definition(job.__name__)))
+
+
+def test_texts_of_common_terms_are_weighed_without_a_shuffle(spark, tiny_dir, large_plans):
+    index = LexicalIndex.build(queries.admission_documents(spark, tiny_dir))
+    assert "Exchange" not in final_plan(index.vectors)
+
+
 def test_the_patient_filter_follows_the_overfetch_unless_search_is_scoped(spark, lake, both_plans):
     stays = [stay(i, 1, i, race="common") for i in range(10)] + [stay(10, 2, 10)]
     index = LexicalIndex.store(lake, documents(spark, stays))

@@ -10,7 +10,7 @@ from typing import Any
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_KEYS_PER_BUCKET = 32
+_KEYS_PER_BUCKET = 4
 
 
 def constant(value: Any, data_type: str) -> Column:

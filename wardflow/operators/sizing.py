@@ -46,12 +46,6 @@ def spread_by(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(_modest_tasks(rows), *keys) if is_small(rows) else rows
 
 
-def partitioned_by(rows: DataFrame, key: str) -> DataFrame:
-    """Partition by a unique key at any size, for rows that are about to multiply."""
-    tasks = _modest_tasks(rows)
-    return rows.repartition(tasks, key) if tasks else rows.repartition(key)
-
-
 def gather(rows: DataFrame, key: str) -> DataFrame:
     """Bring equal keys together before a write, so that each key lies in few files.
 

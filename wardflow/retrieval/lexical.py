@@ -1,114 +1,53 @@
-"""The lexical index: unit-length TF-IDF vectors over words and word pairs.
-
-MLlib's transformers are not used: hashing merges terms, a fitted vocabulary has to fit in one
-machine's memory, and its IDF gives a term that occurs everywhere no weight at all.
-"""
+"""The lexical index: each document's TF-IDF vector, with the vocabulary that they rest on."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass, fields
+from dataclasses import dataclass
 from typing import ClassVar
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from wardflow.functions.text import with_word_pairs, words
-from wardflow.operators.joins import lookup
-from wardflow.operators.sizing import partitioned_by, spread
-from wardflow.retrieval.versions import (
-    index_report,
-    new_index_folder,
-    publish_index,
-    require_documents,
-)
+from wardflow.retrieval.kernel import DOCUMENT_IDS
+from wardflow.retrieval.terms import TermWeights, at_unit_length, count_terms
+from wardflow.retrieval.versions import index_report, new_index_folder, publish_index, require_documents
 from wardflow.storage.lake import Lake, materialize
 
 
 @dataclass(frozen=True)
 class LexicalIndex:
-    """The documents, their vocabulary, and each document's ``vector`` of terms and weights."""
+    """The documents, their vectors, and the weights that made those."""
 
     kind: ClassVar[str] = "lexical"
     documents: DataFrame
-    vocabulary: DataFrame
     vectors: DataFrame
+    weights: TermWeights
 
     @classmethod
     def build(cls, documents: DataFrame) -> LexicalIndex:
         """Index stored documents for one search, during which their vectors are computed."""
-        vocabulary = materialize(count_terms(documents, documents.count()))
-        return cls(documents, vocabulary, _weigh_documents(documents, vocabulary))
+        weights = TermWeights(materialize(count_terms(documents, documents.count())))
+        return cls(documents, weights.weigh(documents, DOCUMENT_IDS, "text"), weights)
 
     @classmethod
     def store(cls, lake: Lake, documents: DataFrame) -> LexicalIndex:
-        """Index the documents, and store all of it as the current lexical index."""
+        """Index the documents at unit length, and store all of it as the current lexical index."""
         folder = new_index_folder(cls.kind)
         documents = lake.replace(f"{folder}/documents", documents)
         count = require_documents(documents.count())
         vocabulary = lake.replace(f"{folder}/vocabulary", count_terms(documents, count))
-        vectors = lake.replace(f"{folder}/vectors", _at_unit_length(_weigh_documents(documents, vocabulary)))
+        weights = TermWeights(vocabulary)
+        vectors = lake.replace(f"{folder}/vectors", at_unit_length(weights.weigh(documents, DOCUMENT_IDS, "text")))
         publish_index(lake, cls.kind, folder, count, dimensions=vocabulary.count())
-        return cls(documents, vocabulary, vectors)
+        return cls(documents, vectors, weights)
 
     @classmethod
     def load(cls, lake: Lake) -> LexicalIndex:
         folder = lake.read_json(index_report(cls.kind))["folder"]
-        return cls(*(lake.read(f"{folder}/{table.name}") for table in fields(cls)))
+        documents, vectors, vocabulary = (
+            lake.read(f"{folder}/{table}") for table in ("documents", "vectors", "vocabulary")
+        )
+        return cls(documents, vectors, TermWeights(vocabulary))
 
     def encode(self, questions: DataFrame) -> DataFrame:
         """Weigh each question's text like a document, ignoring terms that no document has."""
-        keys = ["request_id", "effective_limit", "subject_id"]
-        return _weigh(questions, keys, "query_text", self.vocabulary)
-
-
-def count_terms(documents: DataFrame, count: int) -> DataFrame:
-    """Each term's ``document_frequency``, ``occurrences`` and smoothed ``idf``."""
-    counts = (
-        _distinct_terms(spread(documents), [], "text")
-        .groupBy("term")
-        .agg(F.expr("count(*) AS document_frequency"), F.expr("sum(term_count) AS occurrences"))
-        .where("occurrences > 0")
-    )
-    return counts.selectExpr("*", f"ln({1 + count} / (1 + document_frequency)) + 1 AS idf")
-
-
-def _distinct_terms(texts: DataFrame, keys: Sequence[str], text: str) -> DataFrame:
-    """One row per text and ``term`` with its ``term_count``; both are null for a text without terms.
-
-    The counts are the lengths of the runs in the text's sorted terms. Unlike a grouping, that
-    needs no table of all the terms that a task has seen.
-    """
-    places = "sequence(1, nullif(size(terms), 0))"
-    return (
-        texts.withColumn("words", words(text))
-        .withColumn("terms", F.sort_array(with_word_pairs("words")))
-        .selectExpr(*keys, "terms", f"filter({places}, n -> terms[n - 1] IS DISTINCT FROM get(terms, n)) AS ends")
-        .selectExpr("*", "posexplode_outer(ends) AS (run, end)")
-        .selectExpr(*keys, "terms[end - 1] AS term", "end - coalesce(get(ends, run - 1), 0) AS term_count")
-    )
-
-
-def _weigh_documents(documents: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    return _weigh(documents, ["hadm_id", "subject_id"], "text", vocabulary)
-
-
-def _weigh(texts: DataFrame, keys: Sequence[str], text: str, vocabulary: DataFrame) -> DataFrame:
-    """Each text's ``vector`` of raw weights, empty if it has no known term, and its ``norm``.
-
-    The texts are partitioned by key before they fall apart into terms. With a vocabulary that is
-    small enough to broadcast, the far more numerous terms are then never shuffled.
-    """
-    counts = _distinct_terms(partitioned_by(texts.select(*keys, text), keys[0]), keys, text)
-    weighted = lookup(counts, vocabulary.select("term", "idf"), ["term"], "left").withColumn(
-        "weight", F.expr("term_count * idf")
-    )
-    return weighted.groupBy(*keys).agg(
-        F.expr("collect_list((term, term_count, weight)) FILTER (WHERE weight > 0) AS vector"),
-        F.expr("sqrt(sum(weight * weight)) AS norm"),
-    )
-
-
-def _at_unit_length(vectors: DataFrame) -> DataFrame:
-    scaled = F.transform("vector", lambda entry: entry.withField("weight", entry["weight"] / F.col("norm")))
-    return vectors.withColumn("vector", scaled).drop("norm")
+        return self.weights.weigh(questions, ["request_id", "effective_limit", "subject_id"], "query_text")

@@ -12,10 +12,11 @@ from wardflow.retrieval.dense import DenseIndex, index_delivered_vectors
 from wardflow.retrieval.documents import DOCUMENT_ID, DOCUMENT_TABLE
 from wardflow.retrieval.encoders import embed, session_encoder
 from wardflow.retrieval.evaluation import judge_retrieval, report_evaluation, type_questions
-from wardflow.retrieval.lexical import LexicalIndex, count_terms
+from wardflow.retrieval.lexical import LexicalIndex
 from wardflow.retrieval.nearest import search_all, search_own_stays
 from wardflow.retrieval.questions import accept_questions, check_questions
 from wardflow.retrieval.semantic import SemanticIndex
+from wardflow.retrieval.terms import count_terms
 from wardflow.session import run_together
 from wardflow.storage.lake import Lake, materialize
 

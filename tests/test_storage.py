@@ -10,6 +10,7 @@ from wardflow.session import literal_frame, run_together
 from wardflow.storage import incremental
 from wardflow.storage.audit import log_once, logged_run, read_records, read_runs
 from wardflow.storage.incremental import AppendTable, MergeTable, Progress, StateTable, UpsertTable
+from wardflow.storage.intermediates import materialize, short_lived
 from wardflow.storage.lake import Lake
 
 
@@ -27,6 +28,16 @@ def test_scratch_space_lies_in_the_shared_folder(spark):
     assert Lake.scratch(spark).root.startswith(spark.conf.get("spark.checkpoint.dir"))
 
 
+def test_a_block_removes_only_the_intermediate_tables_made_inside_it(spark, lake):
+    earlier = materialize(spark.range(1))
+    with short_lived():
+        inside = [materialize(spark.range(1)), *run_together(spark, lambda: materialize(spark.range(1)))]
+        published = lake.replace("kept", inside[0])
+    later = materialize(spark.range(1))
+    assert not any(lake.files.exists(path) for rows in inside for path in rows.inputFiles())
+    assert [rows.count() for rows in (earlier, published, later)] == [1, 1, 1]
+
+
 def test_every_missing_table_is_named(lake):
     with pytest.raises(FileNotFoundError, match="gold/a, gold/b"):
         lake.require("gold/a", "gold/b")

@@ -66,9 +66,12 @@ def test_a_stop_just_after_a_commit_repeats_nothing(spark, lake, monkeypatch):
     assert by_key(AdmissionStream(lake).replay(log, "src_seq").read(), "src_seq", "versions") == {2: 3}
 
 
-def test_a_checkpoint_from_another_history_is_refused(spark, lake):
+def test_a_foreign_or_lost_checkpoint_is_refused(spark, lake):
     with pytest.raises(RuntimeError, match="does not belong"):
         AdmissionStream(lake).apply(table(spark, "admissions", []), 4)
+    job = feed(lambda: AdmissionStream(lake), "admissions", [])
+    with pytest.raises(FileNotFoundError, match="checkpoints"):
+        job.start(spark.readStream.format("rate").load())
 
 
 def test_a_late_older_row_never_overwrites_a_newer_one(lake):

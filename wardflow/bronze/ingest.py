@@ -15,7 +15,8 @@ from wardflow.functions.times import read_time
 from wardflow.session import run_together
 from wardflow.sources.registry import HOSPITAL_REGISTRY, Dataset, Registry
 from wardflow.storage.audit import logged_run
-from wardflow.storage.lake import Lake, materialize
+from wardflow.storage.intermediates import materialize
+from wardflow.storage.lake import Lake
 
 MAX_COLUMNS = 20_000
 

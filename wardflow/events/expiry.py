@@ -18,7 +18,7 @@ from wardflow.functions.times import micros
 from wardflow.operators.columns import compute_once, stack
 from wardflow.operators.joins import lookup
 from wardflow.operators.ranking import top_rows
-from wardflow.storage.lake import materialize
+from wardflow.storage.intermediates import materialize
 
 MEMORY = timedelta(hours=24)
 # One step gathers this many deliveries for each of this many periods of an id.

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from wardflow.functions.times import shifted, utc_hour
 from wardflow.operators.joins import lookup
 from wardflow.operators.sequence import earlier_max, in_sequence
-from wardflow.storage.lake import Lake, materialize
+from wardflow.storage.intermediates import materialize
+from wardflow.storage.lake import Lake
 
 ARRIVAL_TABLE = "events/arrivals"
 ALLOWANCE = timedelta(hours=1)

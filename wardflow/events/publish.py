@@ -15,7 +15,8 @@ from wardflow.events.delivery import (
     retry_queue,
 )
 from wardflow.storage.incremental import AppendTable, Progress
-from wardflow.storage.lake import Lake, materialize
+from wardflow.storage.intermediates import materialize
+from wardflow.storage.lake import Lake
 
 EVENT_TABLE = "events/typed"
 

@@ -26,6 +26,7 @@ _MEMBERS = {
     "entry": "array<struct<resource: struct<resourceType: variant, id: variant>>>",
     "link": "array<struct<relation: variant, url: variant>>",
 }
+# ``entry`` and ``link`` parse to null if they are absent, which is fine, or no array, which is not.
 _IS_BUNDLE = (
     f"{as_string('sent.resourceType')} = 'Bundle' AND {is_optional_string('sent.type')}"
     " AND coalesce(forall(sent.entry, entry -> entry.resource IS NOT NULL),"

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from wardflow.fhir.responses import IS_READ, RESOURCE_TEXTS, check_responses, with_origin_check
 from wardflow.operators.chains import follow_links
 from wardflow.operators.joins import lookup
-from wardflow.storage.lake import Lake, materialize
+from wardflow.storage.intermediates import materialize
+from wardflow.storage.lake import Lake
 
 DEFAULT_PAGES = 5
 MAX_PAGES = 20

@@ -9,7 +9,8 @@ from wardflow.operators.joins import matching, versions_touching
 from wardflow.silver.admissions import clean_admissions
 from wardflow.silver.patients import clean_patients
 from wardflow.storage.incremental import Progress, UpsertTable
-from wardflow.storage.lake import Lake, materialize
+from wardflow.storage.intermediates import materialize
+from wardflow.storage.lake import Lake
 
 
 class FeatureRefresh:

@@ -15,7 +15,7 @@ from wardflow.silver.labs import clean_labs
 from wardflow.silver.patients import clean_patients
 from wardflow.silver.prescriptions import clean_prescriptions
 from wardflow.sources.tables import read_table
-from wardflow.storage.lake import materialize
+from wardflow.storage.intermediates import materialize
 
 
 class Layers:

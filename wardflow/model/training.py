@@ -27,7 +27,8 @@ from wardflow.operators.columns import stack
 from wardflow.quality.versions import record_version
 from wardflow.session import run_together
 from wardflow.storage.audit import logged_run, new_run_id
-from wardflow.storage.lake import Lake, materialize
+from wardflow.storage.intermediates import materialize
+from wardflow.storage.lake import Lake
 
 # The regularisation strengths that are compared, and the one used without a comparison.
 C_VALUES = (0.1, 1.0, 10.0)

@@ -24,7 +24,7 @@ from wardflow.operators.sequence import (
     running_sum,
 )
 from wardflow.operators.sizing import stored_if_large
-from wardflow.storage.lake import materialize
+from wardflow.storage.intermediates import materialize
 
 SKETCH_POINTS = 2_000
 SKETCH_ACCURACY = 10_000

@@ -7,7 +7,7 @@ import math
 from pyspark.sql import DataFrame
 
 from wardflow.operators.joins import lookup
-from wardflow.storage.lake import materialize
+from wardflow.storage.intermediates import materialize
 
 STRIDE = 5
 

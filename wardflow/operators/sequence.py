@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardflow.operators.sizing import is_small
-from wardflow.storage.lake import materialize
+from wardflow.storage.intermediates import materialize
 
 SLICE_ROWS_SETTING = "spark.wardflow.sliceRows"
 SLICE_ROWS = 25_000

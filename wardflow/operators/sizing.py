@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from wardflow.storage.lake import materialize
+from wardflow.storage.intermediates import materialize
 
 SMALL_INPUT_SETTING = "spark.wardflow.smallInputBytes"
 SMALL_INPUT_BYTES = 4 * 2**20

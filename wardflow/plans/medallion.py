@@ -8,35 +8,33 @@ from typing import Any, NamedTuple
 from pyspark.sql import DataFrame
 
 from wardflow.bronze.extracts import load_extract
-from wardflow.gold.publish import publish_gold
-from wardflow.quality.keys import KeyedTable, key_rule_results, log_results, profile_tables
+from wardflow.gold.publish import GoldTables, publish_gold
+from wardflow.quality.keys import PROFILE_SCHEMA, KeyedTable, key_rule_results, log_results, profile_tables
 from wardflow.session import literal_frame, run_together
 from wardflow.silver.publish import publish_silver
 from wardflow.sources.csv_files import check_sources
-from wardflow.sources.registry import HOSPITAL_REGISTRY, Dataset, Registry
+from wardflow.sources.registry import HOSPITAL_REGISTRY, Registry
 from wardflow.sources.schemas import explicit_schema, table_schema
-from wardflow.storage.audit import RUN_SCHEMA, logged_run, read_records
+from wardflow.storage.audit import RUN_SCHEMA, logged_run
 from wardflow.storage.lake import Lake
 
 DATASETS = ("patients", "admissions")
 BATCH_REPORT = "audit/reports/medallion.json"
-BATCH_REPORT_SCHEMA = (
-    f"{RUN_SCHEMA}, details struct<"
-    "tables: array<struct<layer: string, dataset: string, row_count: bigint, column_count: int,"
-    " duplicate_rows: bigint, quarantined_rows: bigint, source_bytes: bigint>>,"
-    " quality: array<struct<dataset: string, rule: string, status: string>>>"
+_TABLE_REPORT = (
+    "struct<layer: string, dataset: string, row_count: bigint, column_count: int,"
+    " duplicate_rows: bigint, quarantined_rows: bigint, source_bytes: bigint>"
 )
+_RULE_REPORT = "struct<dataset: string, rule: string, status: string>"
+BATCH_REPORT_SCHEMA = f"{RUN_SCHEMA}, details struct<tables: array<{_TABLE_REPORT}>, quality: array<{_RULE_REPORT}>>"
 
 
 class _Refined(NamedTuple):
     bronze: KeyedTable
     silver: KeyedTable
-    quarantined_rows: int
+    quarantine: DataFrame
 
 
-def run_medallion(
-    lake: Lake, registry: Registry = HOSPITAL_REGISTRY, sequenced: bool = False
-) -> DataFrame:
+def run_medallion(lake: Lake, registry: Registry = HOSPITAL_REGISTRY, sequenced: bool = False) -> DataFrame:
     """Rebuild every layer under the data root, and return a profile of each stored table.
 
     ``sequenced`` files carry ``src_seq`` and ``ingested_at``, which say which version of a row is
@@ -44,34 +42,18 @@ def run_medallion(
     """
     with logged_run(lake, "medallion", report=BATCH_REPORT) as run:
         source_bytes = check_sources(lake, registry, DATASETS)
-        patients, stays = refined = run_together(
-            lake.spark,
-            *(partial(_refine, lake, name, registry[name], run.run_id, sequenced) for name in DATASETS),
-        )
+        refine = partial(_refine, lake, registry, run.run_id, sequenced)
+        patients, stays = run_together(lake.spark, *(partial(refine, name) for name in DATASETS))
         gold = publish_gold(lake, patients.silver.rows, stays.silver.rows)
-        profiles = profile_tables(
-            [
-                *(dataset.bronze for dataset in refined),
-                *(dataset.silver for dataset in refined),
-                KeyedTable("gold", "readmission_features", gold.readmission_features, ["hadm_id"]),
-                KeyedTable("gold", "patient_360", gold.patient_360, ["subject_id"]),
-            ]
-        )
-        tables = {(row.layer, row.dataset): row.asDict() for row in profiles.collect()}
-        for name, dataset in zip(DATASETS, refined, strict=True):
-            tables["bronze", name]["source_bytes"] = source_bytes[name]
-            tables["silver", name]["quarantined_rows"] = dataset.quarantined_rows
-            run.records_processed += tables["bronze", name]["row_count"]
-            run.records_failed += dataset.quarantined_rows
-        silver = literal_frame(lake.spark, (tables["silver", n] for n in DATASETS), profiles.schema)
-        run.details = {
-            "tables": list(tables.values()),
-            "quality": _log_key_rules(lake, silver, run.run_id),
-        }
-    return read_records(lake, BATCH_REPORT, BATCH_REPORT_SCHEMA).selectExpr("inline(details.tables)")
-
-
-def _refine(lake: Lake, name: str, dataset: Dataset, run_id: str, sequenced: bool) -> _Refined:
+        tables = _describe([patients, stays], gold, source_bytes)
+        run.records_processed = sum(table["row_count"] for table in tables if table["layer"] == "bronze")
+        run.records_failed = sum(table.get("quarantined_rows", 0) for table in tables)
+        run.details = {"tables": tables, "quality": _log_silver_rules(lake, tables, run.run_id)}
+    return literal_frame(lake.spark, tables, _TABLE_REPORT)
+
+
+def _refine(lake: Lake, registry: Registry, run_id: str, sequenced: bool, name: str) -> _Refined:
+    dataset = registry[name]
     raw = bronze = load_extract(lake, dataset, run_id, explicit_schema(name, sequenced), numbered=not sequenced)
     if not sequenced:
         raw = bronze.withColumnsRenamed({"_source_order": "src_seq", "_loaded_at": "ingested_at"})
@@ -79,10 +61,30 @@ def _refine(lake: Lake, name: str, dataset: Dataset, run_id: str, sequenced: boo
     return _Refined(
         KeyedTable("bronze", name, bronze, dataset.primary_keys),
         KeyedTable("silver", name, silver.clean, dataset.primary_keys),
-        silver.quarantine.count(),
+        silver.quarantine,
+    )
+
+
+def _describe(refined: list[_Refined], gold: GoldTables, source_bytes: dict[str, int]) -> list[dict[str, Any]]:
+    """The profile of each stored table, with what was delivered for it or rejected on the way to it."""
+    profiles = profile_tables(
+        [
+            *(dataset.bronze for dataset in refined),
+            *(dataset.silver for dataset in refined),
+            KeyedTable("gold", "readmission_features", gold.readmission_features, ["hadm_id"]),
+            KeyedTable("gold", "patient_360", gold.patient_360, ["subject_id"]),
+        ]
     )
+    counts = (dataset.quarantine.count for dataset in refined)
+    rows, *rejected = run_together(profiles.sparkSession, profiles.collect, *counts)
+    tables = {(row.layer, row.dataset): row.asDict() for row in rows}
+    for name, quarantined_rows in zip(DATASETS, rejected, strict=True):
+        tables["bronze", name]["source_bytes"] = source_bytes[name]
+        tables["silver", name]["quarantined_rows"] = quarantined_rows
+    return list(tables.values())
 
 
-def _log_key_rules(lake: Lake, profiles: DataFrame, run_id: str) -> list[dict[str, Any]]:
-    results = log_results(lake, key_rule_results(profiles, run_id), run_id)
+def _log_silver_rules(lake: Lake, tables: list[dict[str, Any]], run_id: str) -> list[dict[str, Any]]:
+    silver = literal_frame(lake.spark, (table for table in tables if table["layer"] == "silver"), PROFILE_SCHEMA)
+    results = log_results(lake, key_rule_results(silver, run_id), run_id)
     return [row.asDict() for row in results.select("dataset", "rule", "status").collect()]

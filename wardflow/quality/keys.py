@@ -15,6 +15,10 @@ from wardflow.operators.ranking import keep_latest
 from wardflow.storage.lake import Lake
 
 QUALITY_LOG = "audit/data_quality"
+PROFILE_SCHEMA = (
+    "layer string, dataset string, key string, row_count bigint, column_count int,"
+    " null_key_rows bigint, duplicate_rows bigint"
+)
 # A sketch of 2**16 registers estimates distinct counts with a standard error of about 0.4%.
 SKETCH_BITS = 16
 

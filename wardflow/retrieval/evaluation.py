@@ -12,7 +12,8 @@ from wardflow.operators.sizing import stored_if_large
 from wardflow.retrieval.nearest import search_all
 from wardflow.retrieval.versions import SearchIndex
 from wardflow.storage.audit import RETRIEVAL_EVALUATIONS, log_once, new_run_id
-from wardflow.storage.lake import Lake, materialize
+from wardflow.storage.intermediates import materialize
+from wardflow.storage.lake import Lake
 
 # The wording of the question about a type, and the number of hits that are judged.
 QUESTION = "hospital admissions with admission type "

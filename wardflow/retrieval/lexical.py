@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame
 from wardflow.retrieval.kernel import DOCUMENT_IDS
 from wardflow.retrieval.terms import TermWeights, at_unit_length, count_terms
 from wardflow.retrieval.versions import index_report, new_index_folder, publish_index, require_documents
-from wardflow.storage.lake import Lake, materialize
+from wardflow.storage.intermediates import materialize
+from wardflow.storage.lake import Lake
 
 
 @dataclass(frozen=True)

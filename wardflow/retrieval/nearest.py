@@ -21,7 +21,7 @@ from wardflow.retrieval.documents import DOCUMENT_ID
 from wardflow.retrieval.kernel import DOCUMENT_IDS, best_matches
 from wardflow.retrieval.questions import MAX_LIMIT
 from wardflow.session import ship_with_tasks
-from wardflow.storage.lake import materialize
+from wardflow.storage.intermediates import materialize
 
 # Up to this many questions go to every task. More are divided into groups of about this size,
 # which each meet the documents in blocks of ``DOCUMENTS_PER_QUESTION`` times as many.

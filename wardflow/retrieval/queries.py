@@ -18,7 +18,8 @@ from wardflow.retrieval.questions import accept_questions, check_questions
 from wardflow.retrieval.semantic import SemanticIndex
 from wardflow.retrieval.terms import count_terms
 from wardflow.session import run_together
-from wardflow.storage.lake import Lake, materialize
+from wardflow.storage.intermediates import materialize
+from wardflow.storage.lake import Lake
 
 NEIGHBOURS = 10
 

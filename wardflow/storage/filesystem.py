@@ -24,6 +24,9 @@ class FileSystem:
         """The bytes in a file, or in all files below a folder."""
         return self._store.getContentSummary(self._path(path)).getLength()
 
+    def remove(self, path: str) -> None:
+        self._store.delete(self._path(path), True)
+
     def remove_on_exit(self, path: str) -> None:
         self._store.deleteOnExit(self._path(path))
 

@@ -112,17 +112,6 @@ class Lake:
         return np.load(io.BytesIO(self.files.read_bytes(self.path(name))))
 
 
-def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Compute ``rows`` once into shared storage, where the loss of an executor cannot undo it.
-
-    The folder is made for this alone, and is removed when the application ends.
-    """
-    own = Lake.scratch(rows.sparkSession)
-    stored = own.replace("rows", rows, partition_by)
-    own.files.remove_on_exit(own.root)
-    return stored
-
-
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()

@@ -11,7 +11,8 @@ from wardflow.operators.rules import holds
 from wardflow.session import run_together
 from wardflow.silver.admissions import VALID, VERSION_ORDER, rejection_reason, typed_admissions
 from wardflow.storage.incremental import AppendTable, MergeTable, UpsertTable
-from wardflow.storage.lake import Lake, materialize
+from wardflow.storage.intermediates import materialize
+from wardflow.storage.lake import Lake
 from wardflow.streaming.job import StreamJob
 
 

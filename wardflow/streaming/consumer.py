@@ -36,7 +36,8 @@ class EventConsumer(StreamJob):
 
         If it raises, no event of the batch is marked as processed and the batch comes again.
         Tables that it writes under this consumer's ``progress`` commit together with those marks,
-        so their effects happen exactly once; other effects happen at least once.
+        so their effects happen exactly once; other effects happen at least once. A handler with such
+        tables must be subscribed from the first batch on; give a later one a consumer of its own.
         """
         self._handlers.append(handler)
         return handler

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wardflow.sources.loads import in_loads
 from wardflow.storage.incremental import Progress
+from wardflow.storage.intermediates import short_lived
 from wardflow.storage.lake import Lake
 
 REPLAY_BATCHES = 3
@@ -35,7 +36,8 @@ class StreamJob(ABC):
         """Write and commit a micro-batch, unless it is the one that Spark repeats on a restart."""
         expected = self.progress.next_batch
         if batch_id == expected:
-            self.write(batch)
+            with short_lived():
+                self.write(batch)
             self.progress.commit()
         elif batch_id != expected - 1:
             raise RuntimeError(
@@ -45,9 +47,12 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, **trigger: Any) -> StreamingQuery:
         """Start or resume. Without a trigger, the query ends once it has caught up."""
+        checkpoint = f"checkpoints/{self.name}"
+        if self.progress.next_batch:
+            self.lake.require(checkpoint)
         return (
             stream.writeStream.foreachBatch(self.apply)
-            .option("checkpointLocation", self.lake.path(f"checkpoints/{self.name}"))
+            .option("checkpointLocation", self.lake.path(checkpoint))
             .trigger(**(trigger or {"availableNow": True}))
             .start()
         )

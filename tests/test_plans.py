@@ -70,6 +70,8 @@ def test_missing_sources_and_reports_are_named(lake):
     assert not lake.exists("bronze")
     with pytest.raises(FileNotFoundError, match="models/.*metadata.json.*retrieval/dense/evaluation.json"):
         summarise_operations(lake)
+    with pytest.raises(SystemExit, match="gold/readmission_features"):
+        main(["train", lake.root])
 
 
 @pytest.fixture(scope="module")

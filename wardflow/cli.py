@@ -192,4 +192,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
         for argument in ("root", *own_arguments, "--rows"):
             command.add_argument(argument, **_ARGUMENTS[argument])
     options = parser.parse_args(arguments)
-    options.job(Lake(build_session(), options.root), options).show(options.rows, truncate=80)
+    try:
+        result = options.job(Lake(build_session(), options.root), options)
+    except FileNotFoundError as missing:
+        raise SystemExit(str(missing)) from missing
+    result.show(options.rows, truncate=80)

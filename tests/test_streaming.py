@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import random
+
 import pytest
 
 from tests.rows import csv_file, event_body, message, stay, uuid
-from tests.support import at, by_key, records, table
+from tests.support import assert_same_rows, at, by_key, records, table
+from wardflow.gold.patients import summarise_stays
 from wardflow.model.logistic import ReadmissionModel
 from wardflow.model.preprocessing import CATEGORIES, FACTORS, NUMBERS, Constants, Preprocessing
+from wardflow.silver.admissions import clean_admissions
 from wardflow.storage.incremental import Progress
 from wardflow.streaming.admissions import AdmissionStream, AdmissionSummaryStream
 from wardflow.streaming.consumer import EventConsumer
@@ -90,6 +94,24 @@ def test_corrections_are_taken_back_out_of_the_summary(lake):
     assert summaries == {1: (1, at(5), at(6)), 3: (2, at(0), at(99))}
 
 
+def test_any_order_of_many_corrections_gives_the_batch_summary(spark, lake):
+    chance = random.Random(3)
+    rows = [
+        stay(
+            src_seq,
+            chance.choice([0, chance.randrange(40)]),
+            chance.randrange(200),
+            chance.randrange(100),
+            chance.randrange(90, 200),
+            hospital_expire_flag=chance.randrange(2),
+            ingested_at=at(chance.randrange(3)),
+        )
+        for src_seq in chance.sample(range(400), 400)
+    ]
+    job = feed(lambda: AdmissionSummaryStream(lake), "admissions", rows[:250], rows[250:380], [], rows[380:])
+    assert_same_rows(job.read(), summarise_stays(clean_admissions(table(spark, "admissions", rows))))
+
+
 def test_unusable_and_late_scores_displace_nothing(lake):
     def score(score_id, probability, hours):
         owner = {"patient_id": 1, "risk_type": "any"}

@@ -43,8 +43,8 @@ class AdmissionStream(StreamJob):
 class AdmissionSummaryStream(StreamJob):
     """Each patient's stay summary. Rows may arrive in any order.
 
-    A correction can take a stay from a patient, and a minimum cannot be taken back. So the job
-    keeps every stay's winning row and summarises anew the patients that a batch touches.
+    The job keeps every stay's winning row, and takes a replaced one back out of its patient's
+    totals. A first or last time cannot be taken back, so a patient who loses one is summarised anew.
     """
 
     def __init__(self, lake: Lake) -> None:
@@ -65,15 +65,44 @@ class AdmissionSummaryStream(StreamJob):
         if self.stays.is_new:
             self.summaries.write(summarise_stays(arrived))
             return
-        replaced = self.stays.read_matching(arrived.select("hadm_id"))
-        touched = materialize(arrived.unionByName(replaced).select("subject_id").distinct())
-        current = self.stays.read_matching(touched, pending=arrived)
-        self.summaries.write(summarise_stays(current), deleted=touched)
+        stored = self.stays.read_matching(arrived.select("hadm_id"))
+        changes = materialize(_changes(stored, arrived))
+        adjusted = materialize(_adjust(self.summaries.read_matching(changes.select("subject_id")), changes))
+        stale = adjusted.where("is_stale").select("subject_id")
+        anew = summarise_stays(self.stays.read_matching(stale, pending=arrived))
+        self.summaries.write(adjusted.where("NOT is_stale").drop("is_stale").unionByName(anew), deleted=stale)
 
     def read(self) -> DataFrame:
         return self.summaries.read()
 
 
+def _changes(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+    """The arrived rows that win with ``sign`` 1, and the stored rows that they replace with -1."""
+    rivals = stored.withColumn("sign", F.lit(-1)).unionByName(arrived.withColumn("sign", F.lit(1)))
+    winner = f"max_by(sign, struct({', '.join(VERSION_ORDER)})) OVER (PARTITION BY hadm_id) AS winner"
+    return rivals.selectExpr("*", winner).where("winner = 1")
+
+
+def _adjust(summaries: DataFrame, changes: DataFrame) -> DataFrame:
+    """The changed patients' summaries; one ``is_stale`` if its first or last time was withdrawn."""
+    deltas = changes.groupBy("subject_id").agg(
+        F.expr("sum(sign) AS stays"),
+        F.expr("sum(sign * hospital_expire_flag) AS deaths"),
+        F.expr("min(admittime) FILTER (WHERE sign = 1) AS first_added"),
+        F.expr("max(dischtime) FILTER (WHERE sign = 1) AS last_added"),
+        F.expr("min(admittime) FILTER (WHERE sign = -1) AS first_withdrawn"),
+        F.expr("max(dischtime) FILTER (WHERE sign = -1) AS last_withdrawn"),
+    )
+    return deltas.join(summaries, "subject_id", "left").selectExpr(
+        "subject_id",
+        "coalesce(admission_count, 0) + stays AS admission_count",
+        "least(first_admission_at, first_added) AS first_admission_at",
+        "greatest(latest_discharge_at, last_added) AS latest_discharge_at",
+        "coalesce(in_hospital_death_count, 0) + deaths AS in_hospital_death_count",
+        "(first_withdrawn = first_admission_at OR last_withdrawn = latest_discharge_at) IS TRUE AS is_stale",
+    )
+
+
 def _winners(versions: DataFrame) -> DataFrame:
     apart = ("hadm_id", "versions", "first_ingested_at")
     content = ", ".join(name for name in versions.columns if name not in apart)

@@ -80,6 +80,11 @@ def test_a_lookup_in_a_large_table_splits_a_hot_key(spark, large_plans):
     assert by_key(joined, "key", "max(newest)")[None] is None
 
 
+def test_a_lookup_matches_keys_of_different_widths(spark, both_plans):
+    narrow = spark.range(3).selectExpr("int(id) AS id", "id * 10 AS value")
+    assert by_key(lookup(spark.range(5), narrow, ["id"]), "id", "value") == {0: 0, 1: 10, 2: 20}
+
+
 def test_deduplication_drops_old_versions_before_the_shuffle(spark):
     assert "row_number(), 1, Partial" in final_plan(keep_latest(skewed(spark), ["key"], ["id"]))
 

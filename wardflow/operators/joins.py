@@ -11,7 +11,7 @@ from wardflow.operators.sizing import is_small, stored_if_large
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Equi-join ``rows`` to a table with one row, or few rows, per key. Key types must be equal.
+    """Equi-join ``rows`` to a table with one row, or few rows, per key.
 
     A table checked to be small is broadcast. Otherwise adaptive execution splits hot partitions,
     which it can do only if both sides are freshly shuffled and no later step relies on the join's
@@ -24,8 +24,10 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     if is_small(table):
         other = F.broadcast(other)
     else:
-        hashes = (f"xxhash64({', '.join(names)})" for names in (keys, aliases.values()))
-        condition = f"{' = '.join(hashes)} AND {condition}"
+        common_types = rows.select(*keys).union(table.select(*keys)).dtypes
+        own = ", ".join(f"cast({key} AS {data_type})" for key, data_type in common_types)
+        theirs = ", ".join(f"cast({aliases[key]} AS {data_type})" for key, data_type in common_types)
+        condition = f"xxhash64({own}) = xxhash64({theirs}) AND {condition}"
     return rows.join(other, F.expr(condition), how).drop(*aliases.values())
 
 

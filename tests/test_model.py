@@ -67,12 +67,11 @@ def test_random_splits_have_exact_sizes_and_depend_only_on_the_seed(spark, both_
 
 
 def test_the_split_summary_notices_shared_patients_and_empty_splits(spark):
-    rows = spark.range(4).selectExpr(
-        "id div 2 AS subject_id", "if(id < 3, 'train', 'test') AS split", "int(id % 2) AS readmitted_30d"
-    )
-    assert sorted(summarise_splits(rows).collect()) == [
+    features = spark.range(3).selectExpr("id div 2 AS subject_id", "int(id > 0) AS readmitted_30d")
+    assignment = spark.sql("VALUES (0, 'train'), (1, 'train'), (1, 'test') AS given (subject_id, split)")
+    assert sorted(summarise_splits(features, assignment).collect()) == [
         ("test", 1, 1, 1, 1, 1, False),
-        ("train", 2, 1, 1, 3, 1, True),
+        ("train", 2, 2, 1, 3, 2, True),
         ("validation", 0, 0, 0, 0, 0, False),
     ]
 

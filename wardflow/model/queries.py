@@ -42,7 +42,7 @@ def patient_split(spark: SparkSession, data_dir: str) -> DataFrame:
 def split_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the random split is complete and disjoint and has both classes everywhere."""
     features = Layers(spark, data_dir).stored_features
-    return splits.summarise_splits(splits.with_split(features, splits.split_at_random(features)))
+    return splits.summarise_splits(features, splits.split_at_random(features))
 
 
 def temporal_split(spark: SparkSession, data_dir: str) -> DataFrame:

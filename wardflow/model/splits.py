@@ -54,13 +54,14 @@ def with_split(features: DataFrame, assignment: DataFrame) -> DataFrame:
     return lookup(features, assignment.select("subject_id", "split"), ["subject_id"])
 
 
-def summarise_splits(cohort: DataFrame) -> DataFrame:
+def summarise_splits(features: DataFrame, assignment: DataFrame) -> DataFrame:
     """Per split, its size, the patients it shares with another, and whether both classes occur."""
-    memberships = cohort.groupBy("subject_id", "split").agg(
+    patients = features.groupBy("subject_id").agg(
         F.expr("count(*) AS stays"), F.expr(f"sum({LABEL}) AS readmissions")
     )
     counts = (
-        memberships.selectExpr("*", "count(*) OVER (PARTITION BY subject_id) AS splits")
+        patients.join(assignment.select("subject_id", "split"), "subject_id")
+        .selectExpr("*", "count(*) OVER (PARTITION BY subject_id) AS splits")
         .groupBy("split")
         .agg(
             F.expr("count(*) AS patients"),
@@ -70,7 +71,7 @@ def summarise_splits(cohort: DataFrame) -> DataFrame:
             F.expr("sum(readmissions) AS positives"),
         )
     )
-    names = literal_frame(cohort.sparkSession, ({"split": name} for name in SPLITS), "split string")
+    names = literal_frame(features.sparkSession, ({"split": name} for name in SPLITS), "split string")
     return (
         names.join(counts, "split", "left")
         .fillna(0)

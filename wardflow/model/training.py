@@ -116,10 +116,11 @@ def train_model(lake: Lake, seed: int = SEED) -> TrainingRun:
     """Train on the stored Gold features with a random patient split, test once, and save."""
     with logged_run(lake, "train") as run:
         features = lake.read(FEATURE_TABLE)
-        cohort = with_split(features, lake.replace(SPLIT_TABLE, split_at_random(features, seed)))
+        assignment = lake.replace(SPLIT_TABLE, split_at_random(features, seed))
+        cohort = with_split(features, assignment)
         splits, comparison, version = run_together(
             lake.spark,
-            lambda: _checked_splits(cohort),
+            lambda: _checked_splits(features, assignment),
             lambda: compare_strengths(cohort, C_VALUES, run.run_id),
             lambda: record_version(lake, "readmission_features", features),
         )
@@ -147,8 +148,8 @@ def evaluate(model: ReadmissionModel, patterns: DataFrame) -> dict[str, Any]:
     return areas.asDict() | confusion.asDict()
 
 
-def _checked_splits(cohort: DataFrame) -> dict[str, dict[str, int]]:
-    summary = summarise_splits(cohort).collect()
+def _checked_splits(features: DataFrame, assignment: DataFrame) -> dict[str, dict[str, int]]:
+    summary = summarise_splits(features, assignment).collect()
     lacking = sorted(row.split for row in summary if not row.has_both_classes)
     if lacking:
         raise ValueError(f"Every split must hold both outcome classes; {', '.join(lacking)} do not")

@@ -14,6 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardflow.operators.columns import compute_once
 from wardflow.operators.sizing import is_small
 from wardflow.storage.intermediates import materialize
 
@@ -192,7 +193,8 @@ def _find_cuts(
 def _assign_slices(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], cuts: DataFrame, longest: int
 ) -> DataFrame:
-    placed = rows.selectExpr("*", _group(keys), _place(order))
+    # A constant group would otherwise be folded into the join, leaving it without a key.
+    placed = compute_once(rows, _group=F.expr(_group(keys))).selectExpr("*", _place(order))
     with_cuts = placed.join(F.broadcast(cuts), "_group", "left")
     sliced = count_at_most(with_cuts, "_cuts", "_place", longest, into="_slice")
     return sliced.withColumn("_is_cut", F.expr("_cuts IS NOT NULL")).drop("_cuts")

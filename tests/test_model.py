@@ -20,7 +20,7 @@ from tests.support import by_key, records, run_sql, table
 from wardflow.definitions import complete_sql, sql_definition
 from wardflow.gold.readmission import FEATURE_TABLE
 from wardflow.layers import Layers
-from wardflow.model import queries
+from wardflow.model import preprocessing, queries
 from wardflow.model.custom import score_with_saved_model
 from wardflow.model.preprocessing import FACTORS, Preprocessing, count_patterns
 from wardflow.model.requests import RequestAudit, check_requests
@@ -107,6 +107,13 @@ def test_constants_come_from_training_rows_and_new_categories_set_nothing(spark)
     assert prepared[5]["age_scaled"] == pytest.approx(-1.5 / math.sqrt(12.5))
 
 
+def test_too_many_categories_are_refused_rather_than_cut(spark, monkeypatch):
+    monkeypatch.setattr(preprocessing, "MAX_CATEGORIES", 2)
+    requests = table(spark, "scoring_requests", (scoring_request(i, insurance=f"plan {i}") for i in range(3)))
+    with pytest.raises(Exception, match="insurance has more than 2 categories"):
+        Preprocessing.learn(count_patterns(requests.selectExpr("*", "'train' AS split", "0 AS readmitted_30d")))
+
+
 def test_estimated_quantiles_have_nearly_the_wanted_rank(spark, small_dir, cohort):
     estimates = records(queries.approx_feature_quantiles(spark, small_dir))
     assert len(estimates) == 30

@@ -112,6 +112,17 @@ def test_an_index_lists_what_it_left_out_and_survives_an_empty_rebuild(spark, la
     assert by_key(DenseIndex.load(lake).vectors, "hadm_id", "vector") == {1: [0.6, 0.8]}
 
 
+def test_a_batch_without_a_usable_question_gives_no_hits(spark, lake, both_plans):
+    delivered = table(spark, "admission_vectors", [{"vector_id": 1, "hadm_id": 1, "embedding": [1.0, 0.0]}])
+    index = DenseIndex.build(documents(spark, [stay(1, 1, 1)]), delivered, dimensions=2).save(lake)
+    questions = index.encode(check_questions(asked(spark, {"query_text": "no vector"})))
+    cells = CellIndex.build(lake, index.vectors)
+    assert search_all(questions, index.vectors).isEmpty()
+    assert cells.search(questions, 10).isEmpty()
+    with pytest.raises(ValueError, match="1 to 20"):
+        cells.search(questions, 21)
+
+
 def test_an_empty_corpus_is_refused(spark, lake):
     with pytest.raises(ValueError, match="no documents"):
         LexicalIndex.store(lake, documents(spark, []))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from types import SimpleNamespace
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -28,6 +30,12 @@ def test_scratch_space_lies_in_the_shared_folder(spark):
     assert Lake.scratch(spark).root.startswith(spark.conf.get("spark.checkpoint.dir"))
 
 
+def test_a_cluster_without_a_shared_folder_is_refused():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        Lake.scratch(SimpleNamespace(sparkContext=context, conf={}))
+
+
 def test_a_block_removes_only_the_intermediate_tables_made_inside_it(spark, lake):
     earlier = materialize(spark.range(1))
     with short_lived():

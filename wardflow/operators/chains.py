@@ -2,36 +2,25 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame
 
 from wardflow.operators.joins import lookup
 from wardflow.storage.intermediates import materialize
 
-STRIDE = 5
-
 
 def follow_links(links: DataFrame, limit: int) -> DataFrame:
     """For each ``node`` that ``is_start``, the ``path`` of at most ``limit`` steps from it.
 
     ``links`` has one row per ``node``, with the ``step`` to put on the path and the ``next`` node,
-    which is null at the end of a chain. Loops are walked until the limit. Long paths are put
-    together from stored stretches of ``STRIDE`` steps, so 20 steps take 7 joins rather than 19.
+    which is null at the end of a chain. Loops are walked until the limit. Each round appends to a
+    path the path of the node where it stopped, so 20 steps take 5 joins. Finished paths enter none.
     """
-    stretches = links.selectExpr("node", "is_start", "array(step) AS path", "next")
-    needed = limit
-    while needed > STRIDE:
-        stretches = materialize(_extend(stretches, stretches, STRIDE - 1))
-        needed = math.ceil(needed / STRIDE)
-    paths = _extend(stretches.where("is_start"), stretches, needed - 1)
-    return paths.selectExpr("node", f"slice(path, 1, {limit}) AS path")
-
-
-def _extend(paths: DataFrame, stretches: DataFrame, times: int) -> DataFrame:
-    onward = stretches.selectExpr("node AS next", "path AS more", "next AS after")
-    for _ in range(times):
-        paths = lookup(paths, onward, ["next"], "left").selectExpr(
+    paths = links.selectExpr("node", "is_start", "array(step) AS path", "next")
+    for _ in range((limit - 1).bit_length()):
+        paths = materialize(paths)
+        onward = paths.selectExpr("node AS next", "path AS more", "next AS after")
+        doubled = lookup(paths.where("next IS NOT NULL"), onward, ["next"], "left").selectExpr(
             "node", "is_start", "coalesce(concat(path, more), path) AS path", "after AS next"
         )
-    return paths
+        paths = paths.where("next IS NULL").union(doubled)
+    return paths.where("is_start").selectExpr("node", f"slice(path, 1, {limit}) AS path")

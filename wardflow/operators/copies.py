@@ -4,26 +4,43 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardflow.operators.joins import lookup
+from wardflow.storage.intermediates import materialize
 
-def collapse_copies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row, with its number of ``copies``, for each key whose rows are all equal.
 
-    Keys whose rows differ are left out. Rows are compared by a 128-bit digest within a single
-    aggregation: copies combine before the shuffle, and columns that the caller does not select
-    are never shuffled.
+def repeated_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The stored keys that occur more than once, found from the key columns alone."""
+    return materialize(rows.groupBy(*keys).count().where("count > 1").select(*keys))
+
+
+def collapse_copies(rows: DataFrame, repeated: DataFrame, traced: Sequence[str] = ()) -> DataFrame:
+    """One row, with its number of ``copies``, for each non-null key whose rows are all equal.
+
+    Keys whose rows differ are left out. Only the rows of ``repeated`` keys are aggregated, where they
+    are compared by a 128-bit digest. All others just pass a join with those keys. The ``traced``
+    columns are not compared; they come from the copy in which they are least.
     """
-    values = [name for name in rows.columns if name not in keys]
+    keys = repeated.columns
+    values = [name for name in rows.columns if name not in (*keys, *traced)]
+    marked = lookup(rows, repeated.withColumn("_repeated", F.lit(True)), keys, "left")
     # The hash skips nulls, so each value goes in together with whether it is null.
     content = ", ".join(f"{name}, {name} IS NULL" for name in values)
-    digested = rows.selectExpr(
+    digested = marked.where("_repeated").selectExpr(
         "*", f"xxhash64(1, {content}) AS _high", f"xxhash64(2, {content}) AS _low"
     )
     collapsed = digested.groupBy(*keys).agg(
         F.expr("min(_high) = max(_high) AND min(_low) = max(_low) AS _agree"),
         F.expr("count(*) AS copies"),
         *(F.expr(f"first({name}) AS {name}") for name in values),
+        *least_of(traced),
     )
-    return collapsed.where("_agree").select(*rows.columns, "copies")
+    single = marked.where("_repeated IS NULL").selectExpr(*rows.columns, "1L AS copies")
+    return single.union(collapsed.where("_agree").select(*single.columns))
+
+
+def least_of(names: Sequence[str]) -> list[Column]:
+    """Aggregates that take several columns from one and the same row of a group."""
+    return [F.min(F.struct(*names))[name].alias(name) for name in names]

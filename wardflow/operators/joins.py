@@ -7,33 +7,33 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardflow.operators.sizing import is_small, stored_if_large
+from wardflow.storage.intermediates import materialize
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Equi-join ``rows`` to a table with one row, or few rows, per key.
 
-    A table checked to be small is broadcast. Otherwise adaptive execution splits hot partitions,
+    Spark broadcasts the table if it finds it small. Otherwise adaptive execution splits hot partitions,
     which it can do only if both sides are freshly shuffled and no later step relies on the join's
     partitioning. A table that was just deduplicated by its key would defeat that, so the join also
     compares a hash of the keys, which gives it a partitioning that no other step shares.
     """
     aliases = {key: f"_table_{key}" for key in keys}
     other = table.dropna(subset=list(keys)).withColumnsRenamed(aliases)
-    condition = " AND ".join(f"{key} = {alias}" for key, alias in aliases.items())
-    if is_small(table):
-        other = F.broadcast(other)
-    else:
-        common_types = rows.select(*keys).union(table.select(*keys)).dtypes
-        own = ", ".join(f"cast({key} AS {data_type})" for key, data_type in common_types)
-        theirs = ", ".join(f"cast({aliases[key]} AS {data_type})" for key, data_type in common_types)
-        condition = f"xxhash64({own}) = xxhash64({theirs}) AND {condition}"
+    common_types = rows.select(*keys).union(table.select(*keys)).dtypes
+    own = ", ".join(f"cast({key} AS {data_type})" for key, data_type in common_types)
+    theirs = ", ".join(f"cast({aliases[key]} AS {data_type})" for key, data_type in common_types)
+    equal = (f"{key} = {alias}" for key, alias in aliases.items())
+    condition = " AND ".join([f"xxhash64({own}) = xxhash64({theirs})", *equal])
     return rows.join(other, F.expr(condition), how).drop(*aliases.values())
 
 
 def matching(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The rows that equal some row of ``wanted`` in all of its columns."""
-    return lookup(rows, stored_if_large(wanted.distinct()), wanted.columns, "left_semi")
+    """The rows that equal some row of ``wanted`` in all of its columns.
+
+    Those are stored first, so that Spark knows whether they are few enough to spare ``rows`` a shuffle.
+    """
+    return lookup(rows, materialize(wanted.distinct()), wanted.columns, "left_semi")
 
 
 def versions_touching(versions: DataFrame, keys: Sequence[str], wanted: DataFrame) -> DataFrame:

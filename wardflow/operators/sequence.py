@@ -1,9 +1,10 @@
 """Running totals and neighbours within groups of any size.
 
 A SQL window sorts each group in one task, which fails when one patient or one model holds a third
-of a table. Here a sample finds the groups that are too large and cuts them into slices along
-their order. Each slice is an ordinary window, and one summary row per slice tells it what the
-slices around it contribute. The cuts decide only how work is shared; results are always exact.
+of a table. Here every group is cut into slices along its order: hours, score bands or hash prefixes.
+Each slice is an ordinary window. Then the last rows of a group's slices meet, learn what the slices
+around their own contribute, and pass that on to the rest of it. The plan is lazy, reads its input
+once, has no join and is the same at every size.
 """
 
 from __future__ import annotations
@@ -12,17 +13,6 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from wardflow.operators.columns import compute_once
-from wardflow.operators.sizing import is_small
-from wardflow.storage.intermediates import materialize
-
-SLICE_ROWS_SETTING = "spark.wardflow.sliceRows"
-SLICE_ROWS = 25_000
-# Bounds the two broadcast tables: the cuts, and the summaries of at most twice as many slices.
-MAX_CUTS = 100_000
-SAMPLES_PER_SLICE = 20
 
 _THROUGH = "ROWS UNBOUNDED PRECEDING"
 _BEFORE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
@@ -31,7 +21,10 @@ _ALL = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
 
 @dataclass(frozen=True)
 class Measure:
-    """A window function, as SQL templates for the four steps that compute it over slices."""
+    """A window function, as SQL templates for the steps that compute it over slices.
+
+    ``slice_summary`` needs to be right only on the last row of a slice.
+    """
 
     within_slice: str
     slice_summary: str
@@ -41,12 +34,8 @@ class Measure:
 
 def running_sum(value: str) -> Measure:
     """The sum of a non-null value over the group's rows up to and including this one."""
-    return Measure(
-        f"sum({value}) OVER ({{window}} {_THROUGH})",
-        f"sum({value})",
-        f"sum({{summary}}) OVER ({{window}} {_BEFORE})",
-        "{own} + coalesce({others}, 0)",
-    )
+    so_far = f"sum({value}) OVER ({{window}} {_THROUGH})"
+    return Measure(so_far, so_far, f"sum({{summary}}) OVER ({{window}} {_BEFORE})", "{own} + coalesce({others}, 0)")
 
 
 def position() -> Measure:
@@ -56,39 +45,25 @@ def position() -> Measure:
 
 def running_max(value: str) -> Measure:
     """The greatest non-null value over the group's rows up to and including this one."""
-    return Measure(
-        f"max({value}) OVER ({{window}} {_THROUGH})",
-        f"max({value})",
-        f"max({{summary}}) OVER ({{window}} {_BEFORE})",
-        "greatest({own}, {others})",
-    )
+    return _greatest(value, _THROUGH)
 
 
 def earlier_max(value: str) -> Measure:
     """The greatest non-null value over the group's rows before this one."""
-    return Measure(
-        f"max({value}) OVER ({{window}} {_BEFORE})",
-        f"max({value})",
-        f"max({{summary}}) OVER ({{window}} {_BEFORE})",
-        "greatest({own}, {others})",
-    )
+    return _greatest(value, _BEFORE)
 
 
 def group_total(value: str) -> Measure:
     """The sum of a non-null value over the whole group."""
-    return Measure(
-        f"sum({value}) OVER ({{window}} {_ALL})",
-        f"sum({value})",
-        f"sum({{summary}}) OVER ({{window}} {_ALL})",
-        "coalesce({others}, {own})",
-    )
+    so_far = f"sum({value}) OVER ({{window}} {_THROUGH})"
+    return Measure(so_far, so_far, f"sum({{summary}}) OVER ({{window}} {_ALL})", "{others}")
 
 
 def following(value: str) -> Measure:
     """A non-null value on the group's next row; null on the last row."""
     return Measure(
         f"lead({value}) OVER ({{window}})",
-        f"min_by({value}, _place)",
+        f"first({value}) OVER ({{window}} {_THROUGH})",
         "lead({summary}) OVER ({window})",
         "coalesce({own}, {others})",
     )
@@ -97,119 +72,60 @@ def following(value: str) -> Measure:
 def preceding(value: str) -> Measure:
     """A non-null value on the group's previous row; null on the first row."""
     return Measure(
-        f"lag({value}) OVER ({{window}})",
-        f"max_by({value}, _place)",
-        "lag({summary}) OVER ({window})",
-        "coalesce({own}, {others})",
+        f"lag({value}) OVER ({{window}})", value, "lag({summary}) OVER ({window})", "coalesce({own}, {others})"
     )
 
 
+def by_hour(time: str, hours: int = 1) -> str:
+    """Slices for an order that starts with an instant."""
+    return f"unix_seconds({time}) DIV {3600 * hours}"
+
+
 def in_sequence(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], **measures: Measure
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], slices: str, **measures: Measure
 ) -> DataFrame:
     """Add a column per measure, taking each group's rows in ascending ``order``.
 
-    The ``order`` columns must tell a group's rows apart. Without keys, all rows are one group. A
-    plain window is used only after checking that the input, or every group in it, is small.
+    The ``order`` columns must tell a group's rows apart, and the SQL expression ``slices`` must never
+    fall as they rise. Without keys, all rows are one group. The most that one task sorts of a group
+    is a single slice, or one row of each slice.
     """
-    cuts = None
-    if not is_small(rows):
-        rows = materialize(rows)
-        cuts = _find_cuts(rows, keys, order)
-    if cuts is None:
-        return rows.selectExpr("*", *_within_slices(measures, _window(keys, order)))
-
-    sliced = _assign_slices(rows, keys, order, *cuts)
-    window = _window([*keys, "_slice"], order)
-    local = sliced.selectExpr(*rows.columns, "_slice", *_within_slices(measures, window))
-    others = _other_slices(sliced.where("_is_cut"), measures)
-    joined = local.selectExpr("*", _group(keys)).join(
-        F.broadcast(others), ["_group", "_slice"], "left"
+    in_slice = _window([*keys, "_slice"], order)
+    local = rows.selectExpr("*", f"{slices} AS _slice").selectExpr(
+        "*",
+        f"lead(false, 1, true) OVER ({in_slice}) AS _is_last",
+        *(f"{how.within_slice.format(window=in_slice)} AS {name}" for name, how in measures.items()),
+        *(f"{how.slice_summary.format(window=in_slice)} AS _summary_{name}" for name, how in measures.items()),
     )
-    return joined.selectExpr(
+    across = _window([*keys, "_is_last", "if(_is_last, NULL, _slice)"], ["_slice"])
+    informed = local.selectExpr(
         *rows.columns,
+        "_slice",
+        "_is_last",
+        *measures,
         *(
-            f"{measure.combined.format(own=name, others=f'_other_{name}')} AS {name}"
-            for name, measure in measures.items()
+            f"{how.from_other_slices.format(summary=f'_summary_{name}', window=across)} AS _others_{name}"
+            for name, how in measures.items()
         ),
     )
-
-
-def count_at_most(rows: DataFrame, array: str, value: str, longest: int, into: str) -> DataFrame:
-    """Add how many elements of a sorted array column are at most ``value``; 0 for a null array.
-
-    A binary search, unrolled into one projection per step so that it stays in generated code.
-    ``longest`` is the greatest size of the arrays.
-    """
-    rows = rows.withColumn(into, F.lit(0))
-    for bit in reversed(range(longest.bit_length())):
-        step = 1 << bit
-        reached = f"get({array}, {into} + {step - 1}) <= {value}"
-        rows = rows.withColumn(into, F.expr(f"if({reached}, {into} + {step}, {into})"))
-    return rows
-
-
-def _window(keys: Sequence[str], order: Sequence[str]) -> str:
-    partition = f"PARTITION BY {', '.join(keys)} " if keys else ""
-    return f"{partition}ORDER BY {', '.join(order)}"
-
-
-def _group(keys: Sequence[str]) -> str:
-    return f"struct({', '.join(keys) or '0'}) AS _group"
-
-
-def _place(order: Sequence[str]) -> str:
-    return f"struct({', '.join(order)}) AS _place"
-
-
-def _within_slices(measures: dict[str, Measure], window: str) -> list[str]:
-    return [
-        f"{measure.within_slice.format(window=window)} AS {name}"
-        for name, measure in measures.items()
-    ]
-
-
-def _find_cuts(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str]
-) -> tuple[DataFrame, int] | None:
-    """The sorted cut points of each large group and their greatest number; None without any."""
-    total = rows.count()
-    wanted_rows = int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(SLICE_ROWS)))
-    slice_rows = max(wanted_rows, 2 * total // MAX_CUTS)
-    if total <= slice_rows:
-        return None
-    stride = min(SAMPLES_PER_SLICE, slice_rows)
-    sample = rows.sample(stride / slice_rows, seed=0).selectExpr(_group(keys), _place(order))
-    cuts = materialize(
-        sample.selectExpr("*", f"row_number() OVER ({_window(['_group'], ['_place'])}) AS _rank")
-        .where(f"_rank % {stride} = 0")
-        .groupBy("_group")
-        .agg(F.expr("sort_array(collect_list(_place)) AS _cuts"))
+    from_last = f"OVER ({_window([*keys, '_slice'], ['_is_last DESC'])} {_THROUGH})"
+    return informed.selectExpr(
+        *rows.columns,
+        *(
+            f"{how.combined.format(own=name, others=f'first(_others_{name}) {from_last}')} AS {name}"
+            for name, how in measures.items()
+        ),
     )
-    longest = cuts.selectExpr("max(size(_cuts))").first()[0]
-    return (cuts, longest) if longest else None
 
 
-def _assign_slices(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], cuts: DataFrame, longest: int
-) -> DataFrame:
-    # A constant group would otherwise be folded into the join, leaving it without a key.
-    placed = compute_once(rows, _group=F.expr(_group(keys))).selectExpr("*", _place(order))
-    with_cuts = placed.join(F.broadcast(cuts), "_group", "left")
-    sliced = count_at_most(with_cuts, "_cuts", "_place", longest, into="_slice")
-    return sliced.withColumn("_is_cut", F.expr("_cuts IS NOT NULL")).drop("_cuts")
+def _greatest(value: str, frame: str) -> Measure:
+    return Measure(
+        f"max({value}) OVER ({{window}} {frame})",
+        f"max({value}) OVER ({{window}} {_THROUGH})",
+        f"max({{summary}}) OVER ({{window}} {_BEFORE})",
+        "greatest({own}, {others})",
+    )
 
 
-def _other_slices(sliced: DataFrame, measures: dict[str, Measure]) -> DataFrame:
-    summaries = sliced.groupBy("_group", "_slice").agg(
-        *(F.expr(f"{measure.slice_summary} AS {name}") for name, measure in measures.items())
-    )
-    window = _window(["_group"], ["_slice"])
-    return summaries.selectExpr(
-        "_group",
-        "_slice",
-        *(
-            f"{measure.from_other_slices.format(summary=name, window=window)} AS _other_{name}"
-            for name, measure in measures.items()
-        ),
-    )
+def _window(partition: Sequence[str], order: Sequence[str]) -> str:
+    return f"PARTITION BY {', '.join(partition)} ORDER BY {', '.join(order)}"

@@ -14,6 +14,12 @@ from wardflow.session import build_session
 from wardflow.storage.lake import Lake
 
 
+def _sample_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"Set TEST_DATA_DIR to the folder that holds the sample tables in {name}", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     session = build_session(
@@ -39,12 +45,12 @@ def lake(spark, tmp_path) -> Lake:
 
 @pytest.fixture(scope="session")
 def tiny_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return _sample_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def small_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _sample_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -64,13 +70,13 @@ def empty_dir(tiny_dir, tmp_path_factory) -> str:
 
 @pytest.fixture
 def large_plans(spark) -> Iterator[None]:
-    """Make the library treat every input as large."""
+    """Make Spark plan as it would for large inputs."""
     with settings(spark, LARGE_INPUT_PLANS):
         yield
 
 
 @pytest.fixture(params=["small", "large"])
 def both_plans(spark, request) -> Iterator[None]:
-    """Run a test with the plans for small inputs, and again with those for large ones."""
+    """Run a test as Spark plans it for small inputs, and again as for large ones."""
     with settings(spark, LARGE_INPUT_PLANS if request.param == "large" else {}):
         yield

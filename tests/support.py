@@ -5,17 +5,18 @@ from __future__ import annotations
 import io
 import json
 import math
-from collections.abc import Iterable, Iterator, Mapping
+import uuid
+from collections import Counter
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, datetime, timedelta
+from fractions import Fraction
 from typing import Any
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from wardflow.operators.sequence import SLICE_ROWS_SETTING
-from wardflow.operators.sizing import SMALL_INPUT_SETTING
 from wardflow.retrieval.nearest import GROUP_SETTING
 from wardflow.session import literal_frame
 from wardflow.sources.schemas import TABLE_SCHEMAS
@@ -23,10 +24,8 @@ from wardflow.sources.tables import table_path
 
 JSON_COLUMNS = ("payload", "resource")
 Record = dict[str, Any]
-# No input counts as small, slices and groups are tiny, and the session is not in UTC.
+# Spark finds no table small enough to broadcast, groups of questions are tiny, and the session is not in UTC.
 LARGE_INPUT_PLANS = {
-    SMALL_INPUT_SETTING: "0",
-    SLICE_ROWS_SETTING: "25",
     GROUP_SETTING: "20",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.session.timeZone": "America/Los_Angeles",
@@ -78,6 +77,22 @@ def by_key(rows: DataFrame, key: str, value: str | None = None) -> dict[Any, Any
     return keyed
 
 
+def task_totals(spark: SparkSession, action: Callable[[], Any]) -> Counter:
+    """The bytes that an action's tasks read from files and write to shuffles."""
+    context, tag = spark.sparkContext, uuid.uuid4().hex
+    context.setJobGroup(tag, "measured")
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, totals = context.statusTracker(), Counter()
+    for stage in {stage for job in tracker.getJobIdsForGroup(tag) for stage in tracker.getJobInfo(job).stageIds}:
+        measured = context._jsc.sc().statusStore().lastStageAttempt(stage)
+        totals.update(read=measured.inputBytes(), shuffled=measured.shuffleWriteBytes())
+    return totals
+
+
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view of each raw table."""
     database = duckdb.connect()
@@ -110,7 +125,8 @@ def _in_order(rows: pa.Table) -> list[Record]:
     ordered = sorted(rows.to_pylist(), key=lambda row: [str(row[name]) for name in exact])
     for name in set(JSON_COLUMNS) & set(rows.column_names):
         for row in ordered:
-            row[name] = row[name] and json.dumps(json.loads(row[name]), sort_keys=True)
+            exact = row[name] and json.loads(row[name], parse_float=Fraction)
+            row[name] = json.dumps(exact, sort_keys=True, default=repr)
     return ordered
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import json
 import random
 
@@ -53,7 +54,24 @@ def test_spellings_of_one_value_give_equal_events(spark, lake):
     for event in events.values():
         assert (event["event_id"], event["subject_id"], event["occurred_at"]) == (uuid(1), big, at())
         assert json.dumps(json.loads(event["payload"])) == json.dumps(payload)
-    assert by_key(lake.read(f"{publish.EVENT_TABLE}/part=quarantine"), "message_id", "body") == {4: "cut {"}
+    quarantined = lake.read(publish.EVENT_TABLE).where("part = 'quarantine'")
+    assert by_key(quarantined, "message_id", "body") == {4: "cut {"}
+
+
+@pytest.mark.parametrize(
+    "payload",
+    [
+        lambda: '{"exact": [12345678901234567.891, 1e400, 0.010, ' + "9" * 2000 + "]}",
+        lambda: '{"text": "' + "x" * 20_000_001 + '"}',
+        lambda: '{"' + "k" * 60_000 + '": 1}',
+        lambda: '{"]": [' * 20_000 + "]}" * 20_000,
+    ],
+    ids=["numbers", "long text", "long name", "deep"],
+)
+def test_a_payload_of_any_shape_is_kept_as_it_was_sent(spark, payload):
+    body = '{"payload": ' + payload() + ", " + event_body(payload=ABSENT)[1:]
+    checked = check_messages(messages(spark, [body])).selectExpr("reasons", "md5(payload)")
+    assert checked.collect() == [([], hashlib.md5(payload().encode()).hexdigest())]
 
 
 def deliveries(spark, faults_by_event):
@@ -95,7 +113,7 @@ def test_late_events_go_to_the_side_table_and_all_others_to_the_main_one(spark,
     )
     late = route_by_lateness(lake, valid_events(check_messages(table(spark, "clinical_events", rows))))
     assert by_key(late, "message_id", "seconds_late") == {3: 1800, 4: 7200}
-    assert set(by_key(lake.read(f"{ARRIVAL_TABLE}/part=main"), "message_id")) == {0, 1, 2}
+    assert set(by_key(lake.read(ARRIVAL_TABLE).where("part = 'main'"), "message_id")) == {0, 1, 2}
 
 
 @pytest.mark.parametrize("width", [3, 200])

@@ -9,6 +9,7 @@ import pytest
 from tests.rows import SERVER, bundle, response
 from tests.support import at, by_key, table
 from wardflow.fhir.publish import ENTRY_TABLE, VERDICT_TABLE, ResourceStore, publish_checks, publish_entries
+from wardflow.fhir.records import UNLINKED_TABLE, publish_records
 from wardflow.fhir.responses import check_responses, next_links
 from wardflow.fhir.searches import OUTCOME_TABLE, harvest_searches, walk_searches
 
@@ -52,7 +53,7 @@ def test_the_first_problem_is_named_and_faulty_responses_are_quarantined(spark,
     landed = responses(spark, (response(i, **row) for i, (_, row) in enumerate(wanted)))
     problems = {i: problem for i, (problem, _) in enumerate(wanted)}
     assert by_key(publish_checks(lake, landed), "response_id", "problem") == problems
-    quarantined = by_key(lake.read(f"{VERDICT_TABLE}/part=quarantine"), "response_id", "problem")
+    quarantined = by_key(lake.read(VERDICT_TABLE).where("part = 'quarantine'"), "response_id", "problem")
     assert quarantined == {i: problem for i, problem in problems.items() if problem}
 
 
@@ -66,7 +67,7 @@ def test_entries_are_judged_one_by_one_and_keep_every_field(spark, lake):
     entries = publish_entries(lake, responses(spark, [page])).sort("entry_number").collect()
     assert [(row.accepted, row.id_valid) for row in entries] == [(True, False), (False, True), (True, False)]
     assert json.dumps([json.loads(row.resource) for row in entries]) == json.dumps(resources)
-    assert set(by_key(lake.read(f"{ENTRY_TABLE}/part=quarantine"), "entry_number")) == {2}
+    assert set(by_key(lake.read(ENTRY_TABLE).where("part = 'quarantine'"), "entry_number")) == {2}
 
 
 def test_a_next_link_must_have_exactly_the_servers_origin(spark):
@@ -118,3 +119,32 @@ def test_an_older_or_repeated_load_never_wins(spark, lake):
         ResourceStore(lake).load(responses(spark, load))
     (stored,) = by_key(ResourceStore(lake).resources.read(), "server").values()
     assert (stored["response_id"], stored["copies"], stored["first_fetched_at"]) == (5, 3, at(1))
+
+
+def test_measurements_keep_their_digits_in_every_table(spark, lake):
+    resource = (
+        '{"resourceType": "Observation", "id": "o", "subject": {"reference": "Patient/a"},'
+        ' "valueQuantity": {"value": 0.010}, "limits": [1e400, 12345678901234567.891]}'
+    )
+    page = f'{{"resourceType": "Bundle", "entry": [{{"resource": {resource}}}]}}'
+    landed, store = responses(spark, [response(1, page, "search", resource_type="Observation")]), ResourceStore(lake)
+    store.load(landed)
+    for stored in (publish_entries(lake, landed), harvest_searches(lake, landed), store.resources.read()):
+        assert stored.first().resource == resource
+    publish_records(lake, store.resources.read())
+    assert lake.read("fhir/observations").select("value", "value_as_written").collect() == [(0.01, "0.010")]
+
+
+def test_only_references_to_a_patient_of_the_same_server_count(spark, lake):
+    usable = ["Patient/a", f"{SERVER}/Patient/a"]
+    others = ["https://other.example/Patient/a", "Patient/a/_history/1", "Patient/", "Patient/a\n", "Group/a", 7, None]
+    periods = [{"start": "2024-01-01", "end": "soon"}, {"start": 5}, *[{"start": "2020-01-01"}] * len(others)]
+    entries = [
+        {"resource": {"resourceType": "Encounter", "id": f"e{i}", "subject": {"reference": to}, "period": periods[i]}}
+        for i, to in enumerate(usable + others)
+    ]
+    store = ResourceStore(lake)
+    store.load(responses(spark, [response(1, bundle(entry=entries), resource_type="Encounter")]))
+    (summary,) = by_key(publish_records(lake, store.resources.read()), "patient_id").values()
+    assert list(summary.values()) == [SERVER, "a", False, None, None, 2, 0, at(), None, None]
+    assert lake.read(UNLINKED_TABLE).where("resource IS NOT NULL").count() == len(others)

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import csv
 import io
+import json
 import math
+import random
 from datetime import UTC, datetime
 
 import pytest
@@ -80,15 +82,39 @@ def test_integers_must_be_plain_and_fit(spark):
 def test_only_one_strict_json_object_is_parsed(spark):
     refused = ["{} x", "{}{}", "{},{}", "{}]", "{},0]", "[{}]", "{'a':1}", '{"a":NaN}', '{"a":1,}', "", "7", None]
     cases = dict.fromkeys(refused, False) | {"{}": True, ' \n{"a": [1]}\t': True}
-    check(spark, cases, json_values.parse_object(spark, "x", {"a": "variant"}).isNotNull())
+    check(spark, cases, F.expr(json_values.parse_object("x")).isNotNull())
 
 
 def test_whole_numbers_keep_all_digits_and_the_last_key_counts(spark):
     written = {"7": 7, "700.00": 700, "1e3": 1000, "9007199254740993.0": 2**53 + 1, '1, "a": 2': 2}
+    written |= {"9007199254740993e0": 2**53 + 1, "1e17": 10**17, "-0.25E+2": -25, "700e-2": 7, "0e99999999999": 0}
+    written |= dict.fromkeys(["7." + "0" * 50 + "1", "1e99999999999", "1e-1", "1e19"])
     written |= dict.fromkeys(["7.5", '"7"', "true", "null", "[7]", str(2**63), "1e30"])
     cases = {f'{{"a": {value}}}': number for value, number in written.items()}
-    parsed = json_values.parse_object(spark, "x", {"a": "variant"})
-    check(spark, cases, parsed, F.expr(json_values.as_whole_number("x.a")))
+    parsed = F.expr(json_values.parse_object("x"))
+    check(spark, cases, parsed, F.expr(json_values.member("x", "a")), F.expr(json_values.as_whole_number("x")))
+
+
+def test_json_is_judged_and_cut_as_a_strict_parser_would(spark):
+    chance = random.Random(0)
+    deep = '[{"k]":' * 9 + '"}"' + "}]" * 9
+    sound = f' {{"a": 1, "x\\"": [true, null, -0.10e+3], "\\u0061" : {{"s": "\\\\,:é", "d": {deep}}}, "z": {{}}}}\n'
+    texts = [sound]
+    for _ in range(1500):
+        place = chance.randrange(len(sound))
+        texts.append(sound[:place] + chance.choice(["", *'"\\{}[],:0e.\t\x01 ']) + sound[place + chance.randrange(2) :])
+
+    def member(text):
+        try:
+            parsed = json.loads(text, parse_float=str)
+        except ValueError:
+            return None
+        return [parsed.get("a")]
+
+    cut = F.expr(f"if(x IS NULL, NULL, array({json_values.as_json(json_values.member('x', 'a'))}))")
+    found = evaluate(spark, texts, F.expr(json_values.parse_object("x")), cut)
+    for text, value in zip(texts, found, strict=True):
+        assert (value and [json.loads(value[0] or "null", parse_float=str)]) == member(text), text
 
 
 def test_words_and_pairs_span_punctuation(spark):
@@ -114,5 +140,5 @@ def test_a_vector_needs_a_direction(spark):
 
 @pytest.mark.parametrize("size", [0, 3, 500])
 def test_values_are_found_among_any_number_of_keys(spark, size):
-    values = {f"é'\"{number}": number / 7 for number in range(size)}
+    values = {f"é'\"{number}": number / 7 for number in range(size)} | {"long" * 15_000: 0.5}
     check(spark, values | {"other": None, None: None}, constants.value_for(F.col("x"), values, "double"))

@@ -10,18 +10,27 @@ from pyspark.sql import functions as F
 from tests.support import assert_same_rows, by_key, final_plan, records, settings
 from wardflow.operators import sequence
 from wardflow.operators.chains import follow_links
-from wardflow.operators.copies import collapse_copies
+from wardflow.operators.copies import collapse_copies, repeated_keys
 from wardflow.operators.fingerprint import fingerprint
 from wardflow.operators.joins import lookup
+from wardflow.operators.membership import might_be_among, probably_matching
 from wardflow.operators.ranking import keep_latest
 from wardflow.operators.rules import broken_rules, first_broken_rule
 from wardflow.session import literal_frame
 
+EAGER_SKEW_HANDLING = {
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
+}
+
 
 def skewed(spark, rows=3000):
     """A third of the rows have key 0, and a sixth have no key."""
     return spark.range(0, rows, 1, 8).selectExpr(
-        "id", "CASE WHEN id % 3 = 0 THEN 0 WHEN id % 6 != 1 THEN id % 97 + 1 END AS key", "id * 7 % 11 AS time"
+        "id",
+        "CASE WHEN id % 3 = 0 THEN 0 WHEN id % 6 != 1 THEN id % 97 + 1 END AS key",
+        "nullif(id * 7 % 11, 5) AS time",
     )
 
 
@@ -32,6 +41,7 @@ def test_sequences_equal_plain_windows(spark, both_plans, keys):
         rows,
         keys,
         ["time", "id"],
+        "time DIV 3",
         number=sequence.position(),
         total=sequence.group_total("id"),
         added=sequence.running_sum("id"),
@@ -57,29 +67,50 @@ def test_sequences_equal_plain_windows(spark, both_plans, keys):
 
 def test_a_hot_group_is_numbered_by_many_tasks(spark, large_plans):
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        numbered = sequence.in_sequence(skewed(spark), ["key"], ["id"], number=sequence.position())
+        numbered = sequence.in_sequence(skewed(spark), ["key"], ["id"], "id DIV 75", number=sequence.position())
         shares = numbered.groupBy("key", F.spark_partition_id()).agg(F.count("number").alias("rows"))
         hot = [row["rows"] for row in records(shares) if row["key"] == 0]
     assert sum(hot) == 1000
     assert max(hot) < 400
 
 
+def test_a_sequence_is_planned_without_reading_its_rows(spark):
+    unreadable = spark.range(10**15).selectExpr("id", "raise_error('read') IS NULL AS key")
+    assert sequence.in_sequence(unreadable, ["key"], ["id"], "id DIV 9", n=sequence.position()).columns[-1] == "n"
+
+
+def newest_per_key(rows):
+    table = keep_latest(rows, ["key"], ["id"]).selectExpr("key", "id AS newest")
+    return lookup(rows, table, ["key"], "left").groupBy("key").agg(F.sum("id"), F.max("newest"))
+
+
 def test_a_lookup_in_a_large_table_splits_a_hot_key(spark, large_plans):
-    eager_skew_handling = {
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
-        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
-    }
-    with settings(spark, eager_skew_handling):
-        rows = skewed(spark, 30_000)
-        table = keep_latest(rows, ["key"], ["id"]).selectExpr("key", "id AS newest")
-        joined = lookup(rows, table, ["key"], "left").groupBy("key").agg(F.sum("id"), F.max("newest"))
+    with settings(spark, EAGER_SKEW_HANDLING):
+        joined = newest_per_key(skewed(spark, 30_000))
         plan = final_plan(joined)
     assert "skew=true" in plan
     assert "Broadcast" not in plan
     assert by_key(joined, "key", "max(newest)")[None] is None
 
 
+def test_a_lookup_splits_a_hot_key_inside_a_micro_batch(spark, lake, large_plans):
+    landed, plans = lake.write("landed", skewed(spark, 30_000)), []
+    with settings(spark, EAGER_SKEW_HANDLING):
+        stream = spark.readStream.schema(landed.schema).parquet(lake.path("landed"))
+        writer = stream.writeStream.foreachBatch(lambda batch, _: plans.append(final_plan(newest_per_key(batch))))
+        writer.trigger(availableNow=True).start(checkpointLocation=lake.path("checkpoint")).awaitTermination()
+    assert "skew=true" in plans[0]
+
+
+def test_bloom_filters_pass_all_wanted_values_and_few_others(spark, large_plans):
+    rows, wanted = spark.range(20_000), spark.range(0, 20_000, 20)
+    for passed in (rows.where(might_be_among(F.col("id"), wanted)), probably_matching(rows, F.col("id"), wanted)):
+        found = set(by_key(passed, "id"))
+        assert found >= set(range(0, 20_000, 20))
+        assert len(found) < 1000 + 0.03 * 19_000
+        assert "SortMergeJoin" not in final_plan(passed)
+
+
 def test_a_lookup_matches_keys_of_different_widths(spark, both_plans):
     narrow = spark.range(3).selectExpr("int(id) AS id", "id * 10 AS value")
     assert by_key(lookup(spark.range(5), narrow, ["id"]), "id", "value") == {0: 0, 1: 10, 2: 20}
@@ -109,7 +140,7 @@ def test_links_are_followed_like_a_loop_would(spark, limit):
 def test_copies_collapse_only_if_nulls_are_in_the_same_places(spark):
     values = [(1, "x", None), (1, "x", None), (2, "x", None), (2, None, "x"), (3, "", None), (3, None, None)]
     rows = literal_frame(spark, (dict(zip("kab", row, strict=True)) for row in values), "k int, a string, b string")
-    assert records(collapse_copies(rows, ["k"])) == [{"k": 1, "a": "x", "b": None, "copies": 2}]
+    assert records(collapse_copies(rows, repeated_keys(rows, ["k"]))) == [{"k": 1, "a": "x", "b": None, "copies": 2}]
 
 
 def test_a_null_condition_breaks_its_rule(spark):

@@ -5,11 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardflow.functions.json_values import as_string, as_whole_number, parse_object
+from wardflow.functions.json_values import as_json, as_string, as_whole_number, is_object, member, names, parse_object
 from wardflow.functions.times import read_time
 from wardflow.operators.columns import compute_once
 from wardflow.operators.rules import broken_rules
-from wardflow.operators.sizing import spread
 
 # The event types, and the top-level keys that a message may have.
 ADMISSION_CREATED = "admission.created"
@@ -32,18 +31,17 @@ MAX_EPOCH_SECONDS = 20_000_000_000
 _PLAIN_UUID = r"^\p{XDigit}{32}\z"
 _HYPHENATED_UUID = r"^(?:urn:uuid:)?\p{XDigit}{8}(?:-\p{XDigit}{4}){3}-\p{XDigit}{12}\z"
 _SCALARS = tuple(name for name in FIELDS if name != "payload")
-_MEMBERS = {**dict.fromkeys(_SCALARS, "variant"), "payload": "struct<>"}
-# ``sent`` holds each field as it came, and is null there only if the field is absent.
+# ``sent_<field>`` holds a field as it came, and is null only if the field is absent_
 _RULES = {
-    "event_id": "sent.event_id IS NULL OR event_id IS NOT NULL",
-    "correlation_id": "sent.correlation_id IS NULL OR correlation_id IS NOT NULL",
+    "event_id": "sent_event_id IS NULL OR event_id IS NOT NULL",
+    "correlation_id": "sent_correlation_id IS NULL OR correlation_id IS NOT NULL",
     "event_type": f"event_type IN {EVENT_TYPES}",
-    "occurred_at": "sent.occurred_at IS NULL OR occurred_at IS NOT NULL",
+    "occurred_at": "sent_occurred_at IS NULL OR occurred_at IS NOT NULL",
     "subject_id": "subject_id > 0",
-    "hadm_id": "sent.hadm_id IS NULL OR is_variant_null(sent.hadm_id) OR hadm_id > 0",
-    "schema_version": f"sent.schema_version IS NULL OR schema_version = '{SCHEMA_VERSION}'",
-    "payload": "sent.payload IS NOT NULL",
-    "unknown_field": f"forall(json_object_keys(body), key -> key IN {FIELDS})",
+    "hadm_id": "sent_hadm_id IS NULL OR sent_hadm_id = 'null' OR hadm_id > 0",
+    "schema_version": f"sent_schema_version IS NULL OR schema_version = '{SCHEMA_VERSION}'",
+    "payload": is_object("sent_payload"),
+    "unknown_field": f"forall({names('members')}, key -> key IN {FIELDS})",
 }
 
 
@@ -53,8 +51,9 @@ def check_messages(messages: DataFrame) -> DataFrame:
     Defaults never depend on the clock or on chance, so a replay gives the same rows. An invalid
     message has no ``event_id``, and its other typed fields mean nothing.
     """
-    parsed = compute_once(spread(messages), sent=parse_object(messages.sparkSession, "body", _MEMBERS))
-    texts = parsed.selectExpr("*", *(f"{as_string(f'sent.{name}')} AS {name}" for name in _SCALARS))
+    sent = {f"sent_{name}": F.expr(member("members", name)) for name in FIELDS}
+    parsed = compute_once(messages.withColumn("members", F.expr(parse_object("body"))), **sent)
+    texts = compute_once(parsed, **{name: F.expr(as_string(f"sent_{name}")) for name in _SCALARS})
     typed = texts.withColumns(
         {
             "event_id": _canonical_uuid("event_id"),
@@ -64,7 +63,7 @@ def check_messages(messages: DataFrame) -> DataFrame:
             "hadm_id": _identifier("hadm_id"),
         }
     )
-    reasons = F.when(F.isnull("sent"), F.lit(["body"])).otherwise(broken_rules(_RULES))
+    reasons = F.when(F.isnull("members"), F.lit(["body"])).otherwise(broken_rules(_RULES))
     return compute_once(typed, reasons=reasons).selectExpr(
         *messages.columns,
         "size(reasons) = 0 AS valid",
@@ -76,8 +75,7 @@ def check_messages(messages: DataFrame) -> DataFrame:
         "subject_id",
         "hadm_id",
         f"'{SCHEMA_VERSION}' AS schema_version",
-        # Taken from the text, because a variant would print the measurement 29.0 as 29.
-        "from_json(body, 'payload string').payload AS payload",
+        f"{as_json('sent_payload')} AS payload",
     )
 
 
@@ -96,9 +94,9 @@ def _canonical_uuid(text: str) -> Column:
 
 def _identifier(field: str) -> Column:
     digits = rf"regexp_extract({field}, r'^([0-9]+)(?:\.0+)?\z', 1)"
-    return F.expr(f"coalesce({as_whole_number(f'sent.{field}')}, try_cast({digits} AS bigint))")
+    return F.expr(f"coalesce({as_whole_number(f'sent_{field}')}, try_cast({digits} AS bigint))")
 
 
 def _epoch_time(field: str) -> Column:
-    seconds = F.expr(as_whole_number(f"sent.{field}"))
+    seconds = F.expr(as_whole_number(f"sent_{field}"))
     return F.when(seconds.between(0, MAX_EPOCH_SECONDS), F.timestamp_seconds(seconds))

@@ -9,9 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardflow.operators.joins import matching
 from wardflow.operators.ranking import top_rows
-from wardflow.storage.incremental import AppendTable
+from wardflow.storage.incremental import AppendTable, Progress
 
 MAX_ATTEMPTS = 10
 PERMANENT_FAULT = "rejected"
@@ -30,13 +29,13 @@ _OUTCOME = (
 def judge_attempts(checked: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
     """The checked messages that are no duplicates, with their ``attempt`` and ``outcome``.
 
-    ``earlier`` holds this function's results for messages that arrived before. Their attempts
-    count towards the limit, and a message among them is not judged again.
+    ``earlier`` holds this function's results for these events' messages that arrived before. Their
+    attempts count towards the limit, and a message among them is not judged again.
     """
     keyed = checked.selectExpr("*", _EVENT_KEY)
     deliveries = top_rows(keyed, ["event_key"], ARRIVAL_ORDER, MAX_ATTEMPTS, rank="attempt")
     if earlier is not None:
-        deliveries = _continue(deliveries, matching(earlier, keyed.select("event_key")))
+        deliveries = _continue(deliveries, earlier)
     closings = (
         f"count_if(outcome != 'retry') OVER ({_IN_EVENT}"
         " ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS _closings"
@@ -48,9 +47,13 @@ def judge_attempts(checked: DataFrame, earlier: DataFrame | None = None) -> Data
 class AttemptLedger(AppendTable):
     """Every attempt made so far. It is the memory that lets later runs skip closed events."""
 
+    def __init__(self, progress: Progress, name: str) -> None:
+        super().__init__(progress, name, ["event_key"])
+
     def record(self, checked: DataFrame) -> DataFrame:
         """Judge and store a batch of checked messages, and return its attempts."""
-        return self.write(judge_attempts(checked, None if self.is_new else self.read()))
+        earlier = None if self.is_new else self.around(checked.selectExpr(_EVENT_KEY))
+        return self.write(judge_attempts(checked, earlier))
 
 
 def delivery_outcomes(checked: DataFrame, attempts: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from wardflow.functions.times import shifted, utc_hour
 from wardflow.operators.joins import lookup
-from wardflow.operators.sequence import earlier_max, in_sequence
+from wardflow.operators.sequence import by_hour, earlier_max, in_sequence
 from wardflow.storage.intermediates import materialize
 from wardflow.storage.lake import Lake
 
@@ -24,7 +24,7 @@ def with_lateness(events: DataFrame, allowance: timedelta = ALLOWANCE) -> DataFr
     """
     arrivals = events.withColumn("arrival_hour", utc_hour("received_at"))
     hours = arrivals.groupBy("arrival_hour").agg(F.expr("max(occurred_at) AS latest"))
-    seen = in_sequence(hours, [], ["arrival_hour"], seen=earlier_max("latest"))
+    seen = in_sequence(hours, [], ["arrival_hour"], by_hour("arrival_hour", 1000), seen=earlier_max("latest"))
     horizons = seen.select("arrival_hour", shifted("seen", -allowance).alias("horizon"))
     delay = "unix_micros(horizon) - unix_micros(occurred_at)"
     return lookup(arrivals, horizons, ["arrival_hour"], "left").selectExpr(

@@ -42,9 +42,9 @@ def replay_deliveries(lake: Lake, messages: DataFrame) -> DataFrame:
 def append_dead_letters(lake: Lake, messages: DataFrame) -> DataFrame:
     """Add the log's dead letters that are not stored yet, and return the whole table."""
     progress = Progress(lake, "event_dead_letters")
-    table = AppendTable(progress, "events/dead_letters")
+    table = AppendTable(progress, "events/dead_letters", ["message_id"])
     found = dead_letters(judge_attempts(check_messages(messages)))
-    table.write(table.unseen(found, ["message_id"]))
+    table.write(table.unseen(found))
     progress.commit()
     return table.read()
 

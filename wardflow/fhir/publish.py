@@ -34,12 +34,12 @@ class ResourceStore:
 
     def __init__(self, lake: Lake) -> None:
         self.progress = Progress(lake, "fhir_resources")
-        self.resources = MergeTable(self.progress, "fhir/resources", RESOURCE_KEY, _current_copies)
-        self.loaded = AppendTable(self.progress, "fhir/loaded_responses")
+        self.resources = MergeTable(self.progress, "fhir/resources", _current_copies)
+        self.loaded = AppendTable(self.progress, "fhir/loaded_responses", ["response_id"])
 
     def load(self, responses: DataFrame) -> None:
         """Merge in the resources of the responses that no earlier load held."""
-        new = self.loaded.unseen(responses, ["response_id"])
+        new = self.loaded.unseen(responses)
         run_together(
             responses.sparkSession,
             lambda: self.resources.write(_copies(new)),

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wardflow.fhir.publish import ResourceStore, publish_checks, publish_entries
+from wardflow.fhir.records import publish_records
 from wardflow.fhir.responses import check_responses, next_links, resource_reads
 from wardflow.fhir.searches import MAX_PAGES, harvest_searches, walk_searches
 from wardflow.sources.loads import in_loads
@@ -52,3 +53,11 @@ def fhir_resource_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     for load in in_loads(_responses(spark, data_dir), "response_id"):
         store.load(load)
     return store.resources.read()
+
+
+def fhir_patient_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each server holds about each patient, from the current copy of every resource."""
+    lake = Lake.scratch(spark)
+    store = ResourceStore(lake)
+    store.load(_responses(spark, data_dir))
+    return publish_records(lake, store.resources.read())

@@ -5,34 +5,35 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardflow.functions.json_values import as_string, is_optional_string, parse_object
+from wardflow.functions.json_values import (
+    as_json,
+    as_string,
+    elements,
+    field,
+    is_object,
+    is_optional_string,
+    let,
+    member,
+    members,
+    parse_object,
+)
 from wardflow.functions.urls import is_plain_https, origin
 from wardflow.operators.columns import compute_once
 from wardflow.operators.rules import first_broken_rule
-from wardflow.operators.sizing import spread
 
 # The resource types that may be fetched, and the form of a FHIR R4 id.
 ALLOWED_TYPES = ("Patient", "Encounter", "Observation")
 RESOURCE_ID = r"^[A-Za-z0-9.-]{1,64}\z"
 
 IS_READ = "request_kind = 'read'"
-# Resources are taken from the text, because a variant would print the measurement 29.0 as 29.
-RESOURCE_TEXTS = "from_json(body, 'entry array<struct<resource: string>>').entry.resource"
-
-_MEMBERS = {
-    "resourceType": "variant",
-    "id": "variant",
-    "type": "variant",
-    "entry": "array<struct<resource: struct<resourceType: variant, id: variant>>>",
-    "link": "array<struct<relation: variant, url: variant>>",
-}
-# ``entry`` and ``link`` parse to null if they are absent, which is fine, or no array, which is not.
+_ENTRY, _LINK = member("sent", "entry"), member("sent", "link")
+_ENTRIES = f"transform({elements(_ENTRY)}, entry -> {field('entry', 'resource')})"
+RESOURCE_TEXTS = let("sent", parse_object("body"), f"transform({_ENTRIES}, one -> {as_json('one')})")
+# ``entries`` and ``links`` are null if their member is absent, which is fine, or no array, which is not.
 _IS_BUNDLE = (
-    f"{as_string('sent.resourceType')} = 'Bundle' AND {is_optional_string('sent.type')}"
-    " AND coalesce(forall(sent.entry, entry -> entry.resource IS NOT NULL),"
-    " NOT array_contains(json_object_keys(body), 'entry'))"
-    " AND coalesce(forall(links, link -> link.relation IS NOT NULL AND link.url IS NOT NULL),"
-    " NOT array_contains(json_object_keys(body), 'link'))"
+    f"{as_string(member('sent', 'resourceType'))} = 'Bundle' AND {is_optional_string(member('sent', 'type'))}"
+    f" AND ({_ENTRY} IS NULL OR forall(entries, one -> {is_object('one')}))"
+    f" AND ({_LINK} IS NULL OR forall(links, link -> link.relation IS NOT NULL AND link.url IS NOT NULL))"
 )
 
 
@@ -40,19 +41,21 @@ def check_responses(responses: DataFrame) -> DataFrame:
     """Every response with its first ``problem``, its ``next_url`` and its ``resources``.
 
     ``resources`` describes a bundle's entries or a read's body: what type and id each has, and
-    whether it is ``accepted``.
+    whether it is ``accepted``. ``texts`` holds each exactly as it was sent.
     """
-    sent = parse_object(responses.sparkSession, "body", _MEMBERS)
-    held = f"if({IS_READ}, array((sent.resourceType, sent.id)), coalesce(sent.entry.resource, array()))"
-    found_type = as_string("one.resourceType")
-    described = compute_once(spread(responses), sent=sent).selectExpr(
+
+    def text(name: str) -> str:
+        return let("it", member("one", name), as_string("it"))
+
+    parsed = compute_once(responses, sent=F.expr(parse_object("body"))).withColumn("entries", F.expr(_ENTRIES))
+    held = f"if({IS_READ}, array(sent), transform(coalesce(entries, array()), entry -> {members('entry')}))"
+    described = parsed.selectExpr(
         "*",
-        f"transform({held}, one -> struct({found_type} AS found_type,"
-        f" {as_string('one.id')} AS found_id,"
-        f" {found_type} <=> resource_type AND {is_optional_string('one.id')} AS accepted))"
+        f"transform({held}, one -> struct({text('resourceType')} AS found_type, {text('id')} AS found_id,"
+        f" {text('resourceType')} <=> resource_type AND {is_optional_string(member('one', 'id'))} AS accepted))"
         " AS resources",
-        f"transform(sent.link, link -> struct({as_string('link.relation')} AS relation,"
-        f" {as_string('link.url')} AS url)) AS links",
+        f"transform(transform({elements(_LINK)}, link -> {members('link')}),"
+        f" one -> struct({text('relation')} AS relation, {text('url')} AS url)) AS links",
     )
     problem = first_broken_rule(
         {
@@ -69,6 +72,7 @@ def check_responses(responses: DataFrame) -> DataFrame:
         *responses.columns,
         "problem",
         "resources",
+        f"if({IS_READ}, array(body), transform(entries, one -> {as_json('one')})) AS texts",
         "nullif(get(filter(links, link -> link.relation = 'next'), 0).url, '') AS next_url",
     )
 
@@ -87,9 +91,7 @@ def next_links(checked: DataFrame) -> DataFrame:
 
 def found_resources(checked: DataFrame) -> DataFrame:
     """One row per resource of every well-formed page or read, each judged by itself."""
-    well_formed = checked.where("problem IS NULL OR problem = 'BAD_RESOURCE'").selectExpr(
-        "*", f"if({IS_READ}, array(body), {RESOURCE_TEXTS}) AS texts"
-    )
+    well_formed = checked.where("problem IS NULL OR problem = 'BAD_RESOURCE'")
     entries = well_formed.selectExpr("*", "posexplode(arrays_zip(resources, texts)) AS (place, entry)")
     return entries.selectExpr(
         "response_id",

@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardflow.fhir.responses import IS_READ, RESOURCE_TEXTS, check_responses, with_origin_check
+from wardflow.functions.json_values import as_string, let, member, parse_object
 from wardflow.operators.chains import follow_links
 from wardflow.operators.joins import lookup
-from wardflow.storage.intermediates import materialize
 from wardflow.storage.lake import Lake
 
 DEFAULT_PAGES = 5
@@ -26,7 +26,7 @@ def walk_searches(responses: DataFrame, page_limit: int = DEFAULT_PAGES) -> Data
     """Per search, how its walk ended and the response ids that it ``visited``."""
     if not 1 <= page_limit <= MAX_PAGES:
         raise ValueError(f"page_limit must be 1 to {MAX_PAGES}, not {page_limit}")
-    paths = follow_links(materialize(_page_links(responses)), page_limit)
+    paths = follow_links(_page_links(responses), page_limit)
     cut_short = f"if(size(path) = {page_limit}, 'PAGE_LIMIT', 'MISSING_PAGE')"
     ended = paths.selectExpr("*", f"coalesce(element_at(path, -1).ending, {cut_short}) AS outcome")
     return ended.selectExpr(
@@ -53,7 +53,7 @@ def harvest_searches(lake: Lake, responses: DataFrame, page_limit: int = DEFAULT
         "page + 1 AS page_number",
         "place + 1 AS entry_number",
         "resource_type",
-        "from_json(resource, 'id string').id AS resource_id",
+        f"{let('sent', parse_object('resource'), as_string(member('sent', 'id')))} AS resource_id",
         "resource",
     )
     return lake.replace(HARVEST_TABLE, harvested)

@@ -10,21 +10,24 @@ from typing import Any
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_KEYS_PER_BUCKET = 4
-
-
-def constant(value: Any, data_type: str) -> Column:
-    """A list or mapping as one literal, however many elements it has."""
-    return F.from_json(F.lit(json.dumps(value)), data_type)
+_KEYS_PER_BUCKET = 2
 
 
 def value_for(key: Column, values: Mapping[str, Any], value_type: str) -> Column:
-    """The value of a text key; null for any other key.
+    """The value of a text key of any length; null for any other key.
 
-    Spark searches a map from its start, so many keys are first divided into buckets by hash.
+    Spark searches a map from its start, so the keys are first divided into buckets by hash. They
+    travel as JSON strings in arrays, because Spark's parser refuses long names of members.
     """
-    buckets: list[dict[str, Any]] = [{} for _ in range(len(values) // _KEYS_PER_BUCKET + 1)]
+    buckets = [{"keys": [], "values": []} for _ in range(len(values) // _KEYS_PER_BUCKET + 1)]
     for name, value in values.items():
-        buckets[zlib.crc32(name.encode()) % len(buckets)][name] = value
-    bucket = (F.crc32(key) % len(buckets)).cast("int") if len(buckets) > 1 else 0
-    return constant(buckets, f"array<map<string, {value_type}>>")[bucket][key]
+        bucket = buckets[zlib.crc32(name.encode()) % len(buckets)]
+        bucket["keys"].append(name)
+        bucket["values"].append(value)
+    table = F.from_json(
+        F.lit(json.dumps(buckets)),
+        f"array<struct<keys: array<string>, values: array<{value_type}>>>",
+        {"mode": "FAILFAST", "maxStringLen": str(2**31 - 1)},
+    )
+    found = table[(F.crc32(key) % len(buckets)).cast("int")]
+    return F.get(found["values"], F.array_position(found["keys"], key).cast("int") - 1)

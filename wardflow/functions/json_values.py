@@ -1,53 +1,131 @@
-"""Strictly typed access to JSON held as ``VARIANT``, where ``"7"``, ``7`` and ``true`` differ."""
+r"""Strictly typed access to JSON that keeps every value exactly as it was written.
+
+Spark's JSON functions rewrite numbers, so that ``0.010`` loses a digit and ``1e400`` becomes a string, and
+they refuse long names and deep nesting. Here Spark's parser only checks the syntax, on a copy of the text
+with all strings emptied. Values are then cut from the text itself, where ``"7"``, ``7`` and ``true`` differ.
+
+Every function takes and returns SQL. A *value* is a piece of valid JSON text, or null if it is absent.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_VALID_STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+"'
+_PLAIN = rf'[^"\[\]{{}}]++|{_STRING}'
+_STRICT_AND_UNLIMITED = (
+    "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', "
+    + ", ".join(f"'{limit}', '{2**31 - 1}'" for limit in ("maxNestingDepth", "maxNumLen", "maxStringLen"))
+    + ")"
+)
+# A pattern can balance only so many levels. Deeper brackets are exchanged for control characters, which
+# valid JSON text never holds, until ``as_json`` restores them.
+_LEVELS = 10
+_STAND_INS = {"[": "char(1)", "]": "char(2)", "{": "char(3)", "}": "char(4)"}
+_CONTAINER = rf"[\[{{](?:{_PLAIN}|" * _LEVELS + "(?!)" + r")*+[\]}]" * _LEVELS
+_PART = rf"\G\s*+[\[{{,:]\s*+({_STRING}|[-+.\w]++|{_CONTAINER})"
 
-from pyspark.sql import Column, SparkSession
-from pyspark.sql import functions as F
 
+def let(name: str, value: str, body: str) -> str:
+    """``body``, in which ``name`` stands for ``value``; the value is computed once."""
+    return f"transform(array({value}), {name} -> {body})[0]"
 
-def parse_object(spark: SparkSession, column: str, members: Mapping[str, str]) -> Column:
-    """The typed ``members`` of a text that is exactly one JSON object, else null.
 
-    A member that is absent or of another type is null, and one of type ``variant`` is as it was
-    sent. Of a repeated key the last counts, which Spark allows only through a session setting that
-    this function turns on. Spark's parser also ignores whatever follows the first value, so the
-    text is parsed inside an array that ends with the text's own hash: the hash is the second
-    element only if nothing followed the object.
+def parse_object(text: str) -> str:
+    """The ``members`` of a text that is exactly one JSON object, of any size or depth; else null.
+
+    Spark's parser ignores whatever follows the first value, so the emptied text is checked inside an
+    array: the seal is its second element only if nothing followed the object.
     """
-    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    seal = f"xxhash64({column})"
-    shape = ", ".join(f"{name}: {data_type}" for name, data_type in members.items())
-    return F.expr(
-        f"transform(array(try_parse_json(concat('[', {column}, ',', {seal}, ']'))), sealed ->"
-        f" if(try_variant_get(sealed, '$[1]', 'bigint') = {seal},"
-        f" try_variant_get(sealed, '$[0]', 'struct<{shape}>'), NULL))[0]"
-    )
+    emptied = rf"""regexp_replace({text}, r'\G([^"]*+){_VALID_STRING}', '$1""')"""
+    wrapped = """concat('[', emptied, ',{"seal":true}]')"""
+    sealed = f"get(from_json({wrapped}, 'array<struct<seal: boolean>>', {_STRICT_AND_UNLIMITED}), 1).seal"
+    shallow = rf"if(emptied RLIKE r'^\s*+{_CONTAINER}', {text}, {_with_stand_ins(text)})"
+    return let("root", let("emptied", emptied, rf"if({sealed}, btrim({shallow}, ' \t\r\n'), NULL)"), members("root"))
+
+
+def members(value: str) -> str:
+    """An object's members for ``member`` and ``names``; null for any other value.
+
+    They are an array, last member first, of each value followed by a colon and its name.
+    """
+    labelled = f"(part, place) -> if(place % 2 = 0, part, concat(':', {as_string('part')}))"
+    return f"if({is_object(value)}, transform(reverse({_parts(value)}), {labelled}), NULL)"
+
+
+def member(found: str, name: str) -> str:
+    """The value that a column of ``members`` has under a name. Of a repeated name the last counts."""
+    return f"get({found}, int(array_position({found}, ':{name}')) - 2)"
+
+
+def names(found: str) -> str:
+    return f"transform(filter({found}, part -> startswith(part, ':')), part -> substring(part, 2))"
+
 
+def field(value: str, name: str) -> str:
+    """One member of a value; null unless that is an object which has it."""
+    return let("holder", value, let("held", members("holder"), member("held", name)))
 
-def as_string(variant: str) -> str:
-    """SQL for a variant's text if it is a JSON string, else null."""
-    return f"if(schema_of_variant({variant}) = 'STRING', string({variant}), NULL)"
 
+def elements(value: str) -> str:
+    """An array's values; null for any other value."""
+    return f"if(startswith({value}, '['), {_parts(value)}, NULL)"
 
-def as_number(variant: str) -> str:
-    """SQL for a variant's value as a double if it is a JSON number, else null."""
-    is_number = f"schema_of_variant({variant}) RLIKE '^(BIGINT|DECIMAL|DOUBLE)'"
-    return f"if({is_number}, try_cast({variant} AS double), NULL)"
 
+def is_object(value: str) -> str:
+    return f"startswith({value}, '{{')"
 
-def as_whole_number(variant: str) -> str:
-    """SQL for a variant's value if it is a JSON number that is whole and fits 64 bits."""
-    kind, value = f"schema_of_variant({variant})", f"try_cast({variant} AS double)"
-    is_whole = (
-        f"{kind} LIKE ANY ('BIGINT', 'DECIMAL(%,0)')"
-        f" OR {kind} = 'DOUBLE' AND {value} = rint({value}) AND abs({value}) <= {2**53}"
+
+def is_optional_string(value: str) -> str:
+    """True if a value is absent, JSON null or a JSON string."""
+    return f"""coalesce(startswith({value}, '"') OR {value} = 'null', true)"""
+
+
+def as_json(value: str) -> str:
+    """A value's text as it was sent."""
+    for bracket, stand_in in _STAND_INS.items():
+        value = f"replace({value}, {stand_in}, '{bracket}')"
+    return value
+
+
+def as_string(value: str) -> str:
+    """A value's content if it is a JSON string, else null."""
+    unescaped = f"from_json(concat('[', {value}, ']'), 'array<string>', {_STRICT_AND_UNLIMITED})[0]"
+    return rf"""if(startswith({value}, '"'), if(contains({value}, '\\'), {unescaped}, btrim({value}, '"')), NULL)"""
+
+
+def as_number(value: str) -> str:
+    """A value as the nearest double if it is a JSON number, else null."""
+    return f"if({value} RLIKE '^[-0-9]', try_cast({value} AS double), NULL)"
+
+
+def as_whole_number(value: str) -> str:
+    """A JSON number that is whole and fits 64 bits, judged by its digits; else null."""
+    sign, whole, fraction, exponent = (
+        rf"regexp_extract({value}, r'^(-?)(\d+)\.?(\d*)[eE]?(.*)', {group})" for group in (1, 2, 3, 4)
+    )
+    digits = f"trim(TRAILING '0' FROM {whole} || {fraction})"
+    zeros = f"bigint(length({whole})) - length({digits}) + if({exponent} = '', 0, try_cast({exponent} AS int))"
+    return (
+        rf"CASE WHEN {value} RLIKE r'^-?\d+\z' THEN try_cast({value} AS bigint)"
+        f" WHEN {value} IS NULL OR {whole} = '' THEN NULL WHEN {digits} = '' THEN 0"
+        f" WHEN {zeros} BETWEEN 0 AND 18 THEN try_cast({sign} || {digits} || repeat('0', int({zeros})) AS bigint) END"
     )
-    return f"if({is_whole}, try_cast({variant} AS bigint), NULL)"
 
 
-def is_optional_string(variant: str) -> str:
-    """SQL that is true if a variant is absent, JSON null or a JSON string."""
-    return f"coalesce(schema_of_variant({variant}) IN ('STRING', 'VOID'), true)"
+def _parts(container: str) -> str:
+    return f"regexp_extract_all({container}, r'{_PART}', 1)"
+
+
+def _with_stand_ins(text: str) -> str:
+    """The text is cut after every bracket. A bracket's depth follows from its place among all brackets and
+    its number among those that open, or those that close, so no running state is needed."""
+    pieces = rf"regexp_extract_all({text}, r'\G(?:{_PLAIN})*+.', 0)"
+    opens = "right(piece.text, 1) IN ('[', '{')"
+    hidden = f"translate(piece.text, '{''.join(_STAND_INS)}', concat({', '.join(_STAND_INS.values())}))"
+    sides = ", ".join(
+        f"transform(filter(pieces, piece -> {chosen}), (piece, number) ->"
+        f" named_struct('place', piece.place, 'text', if({level} > {_LEVELS}, {hidden}, piece.text)))"
+        for chosen, level in ((opens, "2 * number - piece.place + 1"), (f"NOT {opens}", "piece.place - 2 * number"))
+    )
+    placed = f"transform({pieces}, (cut, number) -> named_struct('place', number, 'text', cut))"
+    return let("pieces", placed, f"array_join(sort_array(concat({sides})).text, '')")

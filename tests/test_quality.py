@@ -7,7 +7,7 @@ import pytest
 from tests.support import assert_same_rows, by_key, records, run_sql
 from wardflow.definitions import sql_definition
 from wardflow.quality import keys, queries
-from wardflow.quality.gate import read_released, release_layers
+from wardflow.quality.gate import keyed, read_released, release_layers, release_table
 from wardflow.quality.relations import repeated_parent_keys
 from wardflow.quality.versions import record_version
 from wardflow.sources.registry import HOSPITAL_REGISTRY
@@ -24,17 +24,23 @@ def test_key_rules_agree_with_sql(spark, request, folder):
     assert None not in stamp
 
 
-def test_a_layer_is_withdrawn_once_it_fails_its_gate(spark, lake):
+def test_an_unchecked_or_failing_version_is_never_served(spark, lake):
     def release(rows, run_id):
-        stored = keys.KeyedTable("gold", "numbers", lake.replace("gold/numbers", rows), ["id"])
-        results = keys.log_results(lake, keys.key_rule_results(keys.profile_tables([stored]), run_id), run_id)
-        release_layers(lake, results, {"gold": {"numbers": lake.path("gold/numbers")}})
-
-    release(spark.range(3), "first")
-    assert read_released(lake, "gold", "numbers").count() == 3
-    release(spark.range(3).union(spark.range(1)), "second")
-    with pytest.raises(PermissionError, match="gold"):
-        read_released(lake, "gold", "numbers")
+        version = lake.stage("gold/numbers", rows)
+        profiles = keys.profile_tables([keyed(version, "id")])
+        keys.log_results(lake, keys.key_rule_results(profiles, run_id), run_id)
+        return release_layers(lake, [version], profiles.collect())
+
+    repeated = spark.range(3).union(spark.range(1))
+    lake.replace("gold/numbers", repeated)
+    with pytest.raises(FileNotFoundError, match="gold/numbers has passed"):
+        read_released(lake, "gold/numbers")
+    assert (release(spark.range(3), "first"), release(repeated, "second")) == ([], ["gold"])
+    with pytest.raises(ValueError, match="released: gold"):
+        release_table(lake, "gold/numbers", repeated, "id")
+    assert lake.read("gold/numbers").count() == 3
+    lake.replace("gold/numbers", repeated)
+    assert read_released(lake, "gold/numbers").count() == 3
     assert by_key(keys.latest_results(lake), "rule", "status") == {"NOT_NULL(id)": "PASS", "UNIQUE(id)": "FAIL"}
     assert lake.read(keys.QUALITY_LOG).count() == 4
 

@@ -72,7 +72,7 @@ def test_a_batch_that_was_not_committed_leaves_no_trace(spark, lake):
 def test_compaction_keeps_the_result_and_bounds_the_folders_read(spark, lake, monkeypatch):
     monkeypatch.setattr(incremental, "FAN_IN", 2)
     progress = Progress(lake, "job")
-    sums = MergeTable(progress, "sums", ["key"], lambda r: r.groupBy("key").agg(F.sum("value").alias("value")))
+    sums = MergeTable(progress, "sums", lambda r: r.groupBy("key").agg(F.sum("value").alias("value")))
     for batch in range(5):
         sums.write(pairs(spark, {0: 1, batch + 1: batch}))
         progress.commit()
@@ -87,7 +87,25 @@ def test_later_batches_replace_and_delete_rows(spark, lake):
     table.write(pairs(spark, {2: 20, 4: 4}), deleted=pairs(spark, {1: 0, 2: 0}).select("key"))
     table.progress.commit()
     assert by_key(table.read(), "key", "value") == {2: 20, 3: 3, 4: 4}
-    assert records(table.read_matching(pairs(spark, {0: 2}).select("value"))) == []
+    assert records(table.read_matching(pairs(spark, {1: 0, 2: 0}))) == [{"key": 2, "value": 20}]
+
+
+def test_compaction_forgets_deletions_and_keeps_lookups_right(spark, lake, monkeypatch):
+    monkeypatch.setattr(incremental, "FAN_IN", 2)
+    table = UpsertTable(Progress(lake, "job"), "current", ["key"])
+    for batch in range(4):
+        table.write(pairs(spark, {batch: batch}), deleted=pairs(spark, {batch - 2: 0}).select("key"))
+        table.progress.commit()
+    assert by_key(table.read_matching(spark.range(3).toDF("key")), "key", "value") == {2: 2}
+    assert lake.read("current/batches=0-to-3").count() == 2
+
+
+def test_a_failed_replacement_leaves_the_table_and_its_readers_alone(spark, lake):
+    first = lake.replace("numbers", spark.range(3))
+    with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
+        lake.replace("numbers", spark.range(3).selectExpr("1 DIV id AS id"))
+    lake.replace("numbers", lake.read("numbers").union(first))
+    assert (first.count(), lake.read("numbers").count()) == (3, 6)
 
 
 def test_a_run_is_logged_as_running_and_then_as_failed_without_its_message(lake):

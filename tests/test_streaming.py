@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
+import json
 import random
 
 import pytest
 
 from tests.rows import csv_file, event_body, message, stay, uuid
-from tests.support import assert_same_rows, at, by_key, records, table
+from tests.support import assert_same_rows, at, by_key, records, table, task_totals
+from wardflow.events.contract import check_messages
 from wardflow.gold.patients import summarise_stays
 from wardflow.model.logistic import ReadmissionModel
 from wardflow.model.preprocessing import CATEGORIES, FACTORS, NUMBERS, Constants, Preprocessing
 from wardflow.silver.admissions import clean_admissions
+from wardflow.sources.messages import file_messages
 from wardflow.storage.incremental import Progress
+from wardflow.storage.lake import Lake
 from wardflow.streaming.admissions import AdmissionStream, AdmissionSummaryStream
 from wardflow.streaming.consumer import EventConsumer
 from wardflow.streaming.deduplication import ExpiringDeduplication
@@ -70,6 +74,54 @@ def test_a_stop_just_after_a_commit_repeats_nothing(spark, lake, monkeypatch):
     assert by_key(AdmissionStream(lake).replay(log, "src_seq").read(), "src_seq", "versions") == {2: 3}
 
 
+def test_a_backfill_whose_source_grew_after_a_stop_loses_nothing(spark, lake, monkeypatch):
+    stays = table(spark, "admissions", (stay(i, 1, i) for i in range(60)))
+    write = AdmissionStream.write
+
+    def stop_after_one_batch(job, batch):
+        if job.progress.next_batch:
+            raise InterruptedError("stopped")
+        write(job, batch)
+
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped"):
+        patch.setattr(AdmissionStream, "write", stop_after_one_batch)
+        AdmissionStream(lake).replay(stays.where("src_seq BETWEEN 1 AND 30"), "src_seq")
+    resumed = AdmissionStream(lake).replay(stays, "src_seq")
+    assert by_key(resumed.read(), "hadm_id", "versions") == dict.fromkeys(range(60), 1)
+
+
+def test_each_broken_line_of_a_landed_file_becomes_a_dead_letter_with_its_text(spark, lake):
+    # Lines that are deliberately corrupted for the test.
+    broken = ['{"message_id": 1, "bo', "???", "???", '{"message_id": "one"}', "{}"]
+    sound = json.dumps({"message_id": 5, "topic": "care", "received_at": "2024-01-01", "body": event_body()})
+    lake.files.write_bytes(lake.path("landing/a.json"), "\n".join([*broken, "", sound]).encode())
+    consumer = EventConsumer(lake)
+    consumer.start(file_messages(spark, lake.path("landing"))).awaitTermination()
+    dead = by_key(consumer.dead_letters.read(), "message_id").values()
+    assert sorted((row["raw_body"], row["source_topic"]) for row in dead) == sorted((x, "a.json") for x in broken)
+    assert set(by_key(consumer.read(), "message_id")) == {5}
+
+
+def test_ten_times_the_history_costs_a_batch_little_more(spark, large_plans):
+    def events(start, stop):
+        body = f"replace('{event_body(0)}', '{uuid(0)}', md5(string(id))) AS body"
+        when = "timestamp_seconds(id) AS received_at"
+        return spark.range(start, stop, 1, 2).selectExpr(
+            f"id + {stop * 10**6} AS message_id", "'care' AS topic", when, body, "string(NULL) AS handler_fault"
+        )
+
+    def cost(history):
+        consumer = EventConsumer(Lake.scratch(spark))
+        consumer.apply(events(0, history), 0)
+        totals = task_totals(spark, lambda: consumer.apply(events(history - 5, history + 15), 1))
+        assert consumer.read().count() == history + 15
+        return totals
+
+    short, long = cost(5_000), cost(50_000)
+    assert long["shuffled"] < 1.2 * short["shuffled"]
+    assert long["read"] < 4 * short["read"]
+
+
 def test_a_foreign_or_lost_checkpoint_is_refused(spark, lake):
     with pytest.raises(RuntimeError, match="does not belong"):
         AdmissionStream(lake).apply(table(spark, "admissions", []), 4)
@@ -140,7 +192,8 @@ def test_ids_are_remembered_across_restarts_and_then_forgotten(lake):
     batches = [sent(1, 1, 0), sent(2, 2, 0)], [sent(3, 1, 23.9)], [], [sent(4, 1, 24), sent(5, 1, 47)]
     job = feed(lambda: ExpiringDeduplication(lake), "clinical_events", *batches)
     assert set(by_key(job.read(), "message_id")) == {1, 2, 4}
-    assert by_key(job.remembered.read(), "event_id", "expires_at") == {uuid(1): at(48)}
+    later = check_messages(table(lake.spark, "clinical_events", [sent(6, 1, 47), sent(7, 2, 47)]))
+    assert by_key(job.remembered(later), "event_id", "expires_at") == {uuid(1): at(48)}
 
 
 def test_a_request_is_completed_and_corrected_by_later_admission_events(lake):

@@ -1,13 +1,17 @@
-"""The release gate: consumers get a layer only after its critical rules have passed."""
+"""The release gate: consumers get a version of a layer only after its critical rules have passed."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping, Sequence
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardflow.storage.lake import Lake
+from wardflow.quality.keys import KeyedTable, profile_tables
+from wardflow.storage.lake import Lake, Version
+
+Profile = Mapping[str, Any]
 
 
 def judge_layers(results: DataFrame) -> DataFrame:
@@ -30,20 +34,53 @@ def judge_layers(results: DataFrame) -> DataFrame:
     )
 
 
-def release_layers(
-    lake: Lake, results: DataFrame, locations: Mapping[str, Mapping[str, str]]
-) -> DataFrame:
-    """Publish the table ``locations`` of each passing layer, withdraw the others' releases."""
-    verdicts = judge_layers(results)
-    for layer, passed in verdicts.select("layer", "passed").collect():
-        tables = locations[layer] if passed else {}
-        lake.write_json(f"releases/{layer}.json", {"passed": passed, "tables": tables})
-    return verdicts
+def keyed(version: Version, *key: str) -> KeyedTable:
+    """A staged ``<layer>/<dataset>`` as a table to check."""
+    return KeyedTable(*version.name.split("/", 1), version.rows, key)
+
+
+def release_layers(lake: Lake, staged: Sequence[Version], profiles: Iterable[Profile]) -> list[str]:
+    """Release the staged tables of each profiled layer without a null or repeated key; name the others.
+
+    One document names all tables of a layer, so they change together. A layer that fails keeps its
+    earlier release, whose folders nothing writes to again.
+    """
+    passed: dict[str, bool] = {}
+    for table in profiles:
+        is_sound = not (table["null_key_rows"] or table["duplicate_rows"])
+        passed[table["layer"]] = passed.get(table["layer"], True) and is_sound
+    for layer in filter(passed.get, passed):
+        versions = [version for version in staged if version.name.startswith(f"{layer}/")]
+        addresses = {version.name: version.address for version in versions}
+        lake.write_json(_release_of(layer), _released(lake, layer) | addresses)
+        lake.publish(*versions)
+    return [layer for layer in passed if not passed[layer]]
+
+
+def require_release(lake: Lake, staged: Sequence[Version], profiles: Iterable[Profile]) -> None:
+    """Like ``release_layers``, but a layer that fails is an error."""
+    if failed := release_layers(lake, staged, profiles):
+        raise ValueError(f"Null or repeated keys keep these layers from being released: {', '.join(failed)}")
+
+
+def release_table(lake: Lake, name: str, rows: DataFrame, *key: str) -> DataFrame:
+    """Stage, check and release a single table, and return it."""
+    version = lake.stage(name, rows)
+    require_release(lake, [version], profile_tables([keyed(version, *key)]).collect())
+    return version.rows
+
+
+def read_released(lake: Lake, name: str) -> DataFrame:
+    """The last version of ``<layer>/<dataset>`` that passed the gate."""
+    address = _released(lake, name.split("/")[0]).get(name)
+    if address is None:
+        raise FileNotFoundError(f"No version of {name} has passed the quality gate in {lake.root}")
+    return lake.read_version(address)
+
+
+def _release_of(layer: str) -> str:
+    return f"releases/{layer}.json"
 
 
-def read_released(lake: Lake, layer: str, dataset: str) -> DataFrame:
-    """A table of a released layer; a layer that failed its gate is refused."""
-    release = lake.read_json(f"releases/{layer}.json")
-    if not release["passed"]:
-        raise PermissionError(f"The {layer} layer failed its quality gate and is not released")
-    return lake.spark.read.parquet(release["tables"][dataset])
+def _released(lake: Lake, layer: str) -> dict[str, Any]:
+    return lake.read_json(_release_of(layer)) if lake.exists(_release_of(layer)) else {}

@@ -104,7 +104,7 @@ def rule_results(counts: DataFrame, severity: str, run_id: str) -> DataFrame:
 
 def log_results(lake: Lake, results: DataFrame, run_id: str) -> DataFrame:
     """Append a run's results to the data-quality log, in a folder that a retry rewrites."""
-    return lake.replace(f"{QUALITY_LOG}/run={run_id}", results.repartition(1))
+    return lake.write(f"{QUALITY_LOG}/run={run_id}", results.repartition(1))
 
 
 def latest_results(lake: Lake) -> DataFrame:

@@ -6,19 +6,18 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardflow.gold.publish import publish_gold
+from wardflow.gold.publish import stage_gold
 from wardflow.layers import Layers
 from wardflow.operators.columns import stack
 from wardflow.quality import keys
 from wardflow.quality.audits import attrition, audit_times, late_knowledge
-from wardflow.quality.gate import release_layers
+from wardflow.quality.gate import judge_layers, keyed, release_layers
 from wardflow.quality.keys import KeyedTable
 from wardflow.quality.relations import check_links, repeated_parent_keys
 from wardflow.quality.versions import VERSION_SCHEMA, record_version
 from wardflow.session import literal_frame, run_together
 from wardflow.silver import admissions, labs, prescriptions
 from wardflow.sources.registry import HOSPITAL_REGISTRY
-from wardflow.sources.tables import table_path
 from wardflow.storage.audit import new_run_id
 from wardflow.storage.lake import Lake
 
@@ -49,26 +48,27 @@ def dq_key_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 def dq_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each layer passes its key rules; only those that do are released."""
     lake, layers, run_id = Lake.scratch(spark), Layers(spark, data_dir), new_run_id()
-    patients, stays = run_together(
-        spark,
-        lambda: lake.replace("silver/patients", layers.patients),
-        lambda: lake.replace("silver/admissions", layers.admissions),
-    )
-    gold = publish_gold(lake, patients, stays)
+    sources = {
+        **{f"bronze/{name}": layers.raw(name) for name in _CORE_TABLES},
+        "silver/patients": layers.patients,
+        "silver/admissions": layers.admissions,
+    }
+    staged = run_together(spark, *(partial(lake.stage, *source) for source in sources.items()))
+    raw_patients, raw_stays, patients, stays = staged
+    gold = stage_gold(lake, patients.rows, stays.rows)
     tables = [
-        *_raw_tables(layers, _CORE_TABLES),
-        KeyedTable("silver", "silver_patients", patients, ["subject_id"]),
-        KeyedTable("silver", "silver_admissions", stays, ["hadm_id"]),
-        KeyedTable("gold", "patient_360", gold.patient_360, ["subject_id"]),
-        KeyedTable("gold", "readmission_features", gold.readmission_features, ["hadm_id"]),
+        keyed(raw_patients, "subject_id"),
+        keyed(raw_stays, "hadm_id"),
+        KeyedTable("silver", "silver_patients", patients.rows, ["subject_id"]),
+        KeyedTable("silver", "silver_admissions", stays.rows, ["hadm_id"]),
+        keyed(gold.patient_360, "subject_id"),
+        keyed(gold.readmission_features, "hadm_id"),
     ]
-    locations = {
-        "bronze": {name: table_path(data_dir, name) for name in _CORE_TABLES},
-        "silver": {name: lake.path(f"silver/{name}") for name in _CORE_TABLES},
-        "gold": {name: lake.path(f"gold/{name}") for name in gold._fields},
-    }
-    results = keys.key_rule_results(keys.profile_tables(tables), run_id)
-    return release_layers(lake, keys.log_results(lake, results, run_id), locations)
+    profiles = [row.asDict() for row in keys.profile_tables(tables).collect()]
+    results = keys.key_rule_results(literal_frame(spark, profiles, keys.PROFILE_SCHEMA), run_id)
+    logged = keys.log_results(lake, results, run_id)
+    release_layers(lake, [*staged, *gold], profiles)
+    return judge_layers(logged)
 
 
 def dataset_profiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,23 +3,31 @@
 Plain Parquet has no MERGE and no transactions, so a job writes each batch to a folder of its own
 in every table it maintains, and then moves one commit marker. Readers see committed batches only.
 A job that stops midway finds all its tables as they were, and writes the same folders again.
+
+A table that batches look keys up in keeps its files sorted by a digest of the key, in small pages. A
+lookup hands Parquet the digests as ranges, so most pages stay unread, and a Bloom filter of the keys
+drops the rest of the history at the scan. The history itself is never shuffled.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wardflow.operators.joins import matching, versions_touching
+from wardflow.operators.joins import lookup
+from wardflow.operators.membership import probably_matching
 from wardflow.operators.ranking import keep_latest
-from wardflow.operators.sizing import stored_if_large
+from wardflow.session import run_together
 from wardflow.storage.lake import Lake
 
 # Every FAN_IN folders are combined into one, so a table is read from O(log batches) folders.
 FAN_IN = 16
+PAGE_ROWS = 128
+# A lookup names at most 2 ** RANGE_BITS ranges of digests. More keys than that share wider ranges.
+RANGE_BITS = 11
 
 
 class Progress:
@@ -41,11 +49,14 @@ class Progress:
 
 
 class AppendTable:
-    """A table that only ever gains rows."""
+    """A table that only ever gains rows. It can be searched by the columns that it is ``looked_up_by``."""
 
-    def __init__(self, progress: Progress, name: str, partition_by: Sequence[str] = ()) -> None:
+    def __init__(
+        self, progress: Progress, name: str, looked_up_by: Sequence[str] = (), partition_by: Sequence[str] = ()
+    ) -> None:
         self.progress = progress
         self.name = name
+        self.looked_up_by = looked_up_by
         self.partition_by = partition_by
 
     @property
@@ -61,20 +72,30 @@ class AppendTable:
         newest = _spans(end)[-1]
         if len(newest) > 1:
             parts = [span for span in _spans(end - 1) if span.start >= newest.start]
-            self._store(newest, self._combine(self._scan(parts).unionByName(stored)))
+            self._store(newest, self._compact(self._scan(parts).drop("_digest").unionByName(stored), newest))
         return stored
 
     def read(self) -> DataFrame:
-        return self._combine(self._committed())
-
-    def unseen(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Those of ``rows``, which are unique by ``keys``, whose keys are not stored yet."""
+        return self._compact(self._committed().drop("_digest"), range(self.progress.next_batch))
+
+    def around(self, wanted: DataFrame) -> DataFrame:
+        """All stored rows with the ``looked_up_by`` values of a row of ``wanted``, and rarely another."""
+        history, digests = self._committed(), wanted.select(self._digest().alias("digest"))
+        extents = digests.groupBy(F.shiftright("digest", 64 - RANGE_BITS)).agg(F.min("digest"), F.max("digest"))
+        stored_rows, found = run_together(history.sparkSession, history.count, extents.collect)
+        page_width = 2**64 * PAGE_ROWS // (stored_rows + 1)
+        pages = history.where(_within(_joined(sorted(row[1:] for row in found), 2 * page_width)))
+        return probably_matching(pages, F.col("_digest"), digests).drop("_digest")
+
+    def unseen(self, rows: DataFrame) -> DataFrame:
+        """Those of ``rows``, which are unique by ``looked_up_by``, whose keys are not stored yet."""
         if self.is_new:
             return rows
-        stored = matching(self._committed().select(*keys), rows.select(*keys))
-        return rows.join(stored_if_large(stored), list(keys), "left_anti").select(*rows.columns)
+        stored = self.around(rows).select(*self.looked_up_by)
+        return rows.join(stored, list(self.looked_up_by), "left_anti").select(*rows.columns)
 
-    def _combine(self, rows: DataFrame) -> DataFrame:
+    def _compact(self, rows: DataFrame, span: range) -> DataFrame:
+        """The fewest rows that stand for all of ``rows``, which the batches in ``span`` wrote."""
         return rows
 
     def _committed(self) -> DataFrame:
@@ -82,15 +103,28 @@ class AppendTable:
             raise FileNotFoundError(f"No batch has been committed to {self.name}")
         return self._scan(_spans(self.progress.next_batch))
 
+    def _schema(self) -> StructType:
+        return StructType.fromJson(self.progress.schemas[self.name])
+
+    def _digest(self) -> Column:
+        return F.xxhash64(*(F.col(key).cast(self._schema()[key].dataType) for key in self.looked_up_by))
+
     def _folder(self, span: range) -> str:
         return f"{self.name}/batches={span[0]}-to-{span[-1]}"
 
     def _store(self, span: range, rows: DataFrame) -> DataFrame:
-        return self.progress.lake.replace(self._folder(span), rows, self.partition_by)
+        lake = self.progress.lake
+        if not self.looked_up_by:
+            return lake.write(self._folder(span), rows, self.partition_by)
+        digested = rows.withColumn("_digest", self._digest())
+        if len(span) > 1:
+            digested = digested.repartitionByRange("_digest", F.xxhash64(*rows.columns))
+        in_order = digested.sortWithinPartitions(*self.partition_by, "_digest")
+        small_pages = {"parquet.page.row.count.limit": str(PAGE_ROWS), "parquet.page.size.row.check.min": "1"}
+        return lake.write(self._folder(span), in_order, self.partition_by, small_pages).drop("_digest")
 
     def _scan(self, spans: Sequence[range]) -> DataFrame:
-        lake = self.progress.lake
-        schema = StructType.fromJson(self.progress.schemas[self.name])
+        lake, schema = self.progress.lake, self._schema().add("_digest", "long")
         reader = lake.spark.read.schema(schema).option("basePath", lake.path(self.name))
         folders = [lake.path(self._folder(span)) for span in spans]
         return reader.parquet(*folders).select(*schema.names)
@@ -101,17 +135,13 @@ class MergeTable(AppendTable):
 
     ``combine`` reduces all rows of a key to one row of the same shape. It must give the same
     result however the rows were divided among batches, as sums, minima and "newest wins" do.
+    ``looked_up_by`` must be columns of the key.
     """
 
     def __init__(
-        self,
-        progress: Progress,
-        name: str,
-        keys: Sequence[str],
-        combine: Callable[[DataFrame], DataFrame],
+        self, progress: Progress, name: str, combine: Callable[[DataFrame], DataFrame], looked_up_by: Sequence[str] = ()
     ) -> None:
-        super().__init__(progress, name)
-        self.keys = keys
+        super().__init__(progress, name, looked_up_by)
         self.combine = combine
 
     def write(self, rows: DataFrame) -> DataFrame:
@@ -119,29 +149,35 @@ class MergeTable(AppendTable):
         return super().write(self.combine(rows))
 
     def read_matching(self, wanted: DataFrame, pending: DataFrame | None = None) -> DataFrame:
-        """The current rows that equal a row of ``wanted`` in its columns; no others are merged.
+        """The current rows with the ``looked_up_by`` values of a row of ``wanted``; no others are merged.
 
         With the ``pending`` rows that ``write`` returned, they are the rows as of the next commit.
         """
-        versions = self._committed()
+        versions = self.around(wanted)
         if pending is not None:
             versions = versions.unionByName(pending)
-        if set(wanted.columns) <= set(self.keys):
-            return self.combine(matching(versions, wanted))
-        return matching(self.combine(versions_touching(versions, self.keys, wanted)), wanted)
+        keys = wanted.select(*self.looked_up_by).distinct()
+        return self.combine(lookup(versions, keys, self.looked_up_by, "left_semi"))
 
-    def _combine(self, rows: DataFrame) -> DataFrame:
+    def _compact(self, rows: DataFrame, span: range) -> DataFrame:
         return self.combine(rows)
 
 
+class _Changes(MergeTable):
+    def _compact(self, rows: DataFrame, span: range) -> DataFrame:
+        """A deletion is forgotten once no earlier batch is left for it to override."""
+        return self.combine(rows).where("_present" if span.start == 0 else "true")
+
+
 class UpsertTable:
-    """A table with one row per key, in which later batches replace and delete rows."""
+    """A table with one row per key, in which later batches replace and delete rows.
+
+    It is looked up by the first of its ``keys``.
+    """
 
     def __init__(self, progress: Progress, name: str, keys: Sequence[str]) -> None:
         self.progress = progress
-        self._changes = MergeTable(
-            progress, name, keys, lambda rows: keep_latest(rows, keys, ["_batch", "_present"])
-        )
+        self._changes = _Changes(progress, name, lambda rows: keep_latest(rows, keys, ["_batch", "_present"]), keys[:1])
 
     def write(self, rows: DataFrame, deleted: DataFrame | None = None) -> None:
         """Delete the keys in ``deleted`` and then put ``rows``, as the current batch."""
@@ -163,7 +199,7 @@ class UpsertTable:
 
 
 class StateTable:
-    """A table that each batch replaces. Two folders take turns, so the committed one is safe."""
+    """A small table that each batch replaces. Two folders take turns, so the committed one is safe."""
 
     def __init__(self, progress: Progress, name: str) -> None:
         self.progress = progress
@@ -171,7 +207,7 @@ class StateTable:
 
     def write(self, rows: DataFrame) -> None:
         self.progress.schemas[self.name] = rows.schema.jsonValue()
-        self.progress.lake.replace(self._folder(self.progress.next_batch), rows)
+        self.progress.lake.write(self._folder(self.progress.next_batch), rows)
 
     def read(self) -> DataFrame | None:
         """The rows of the last committed batch; None before the first."""
@@ -195,3 +231,18 @@ def _spans(batches: int) -> list[range]:
         spans.append(range(end - width, end))
         end -= width
     return spans[::-1]
+
+
+def _joined(ranges: Sequence[tuple[int, int]], gap: int) -> list[tuple[int, int]]:
+    """Ascending ranges, with those that are at most ``gap`` apart made one."""
+    joined: list[tuple[int, int]] = []
+    for low, high in ranges:
+        joined.append((joined.pop()[0] if joined and low - joined[-1][1] <= gap else low, high))
+    return joined
+
+
+def _within(ranges: Sequence[tuple[int, int]]) -> str:
+    """SQL for a digest in one of the ranges, as a balanced tree so that a long list stays shallow."""
+    if len(ranges) > 1:
+        return f"({_within(ranges[: len(ranges) // 2])} OR {_within(ranges[len(ranges) // 2 :])})"
+    return "_digest >= {}L AND _digest <= {}L".format(*ranges[0]) if ranges else "false"

@@ -19,7 +19,7 @@ _made_in_block: ContextVar[list[Lake] | None] = ContextVar("made_in_block", defa
 def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute ``rows`` once. They last until the application, or a ``short_lived`` block, ends."""
     own = Lake.scratch(rows.sparkSession)
-    stored = own.replace("rows", rows, partition_by)
+    stored = own.write("rows", rows, partition_by)
     if (made := _made_in_block.get()) is None:
         own.files.remove_on_exit(own.root)
     else:

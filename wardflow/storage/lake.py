@@ -1,14 +1,19 @@
-"""The data root: named Parquet tables and JSON documents under one shared folder."""
+"""The data root: named Parquet tables and JSON documents under one shared folder.
+
+A table is replaced by writing a new version to a folder of its own and then moving a pointer. A write
+that fails thus leaves the table as it was, and a reader of the old version is not disturbed.
+"""
 
 from __future__ import annotations
 
 import io
 import json
+import re
 import tempfile
 import uuid
 from collections.abc import Mapping, Sequence
 from functools import cached_property
-from typing import Any
+from typing import Any, NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +21,8 @@ from pyspark.sql.types import StructType
 
 from wardflow.storage.filesystem import FileSystem
 
+_POINTER = "_current.json"
+
 
 def is_safe_relative_path(path: str) -> bool:
     """True if joining ``path`` to a folder names something strictly inside that folder."""
@@ -28,6 +35,18 @@ def is_safe_relative_path(path: str) -> bool:
     )
 
 
+class Version(NamedTuple):
+    """One stored state of the table ``name``. Its folder is never written again."""
+
+    name: str
+    folder: str
+    rows: DataFrame
+
+    @property
+    def address(self) -> dict[str, Any]:
+        return {"folder": self.folder, "schema": self.rows.schema.jsonValue()}
+
+
 class Lake:
     """A folder that every executor can reach. Nothing is ever written outside it."""
 
@@ -61,19 +80,34 @@ class Lake:
             raise FileNotFoundError(f"Missing from {self.root}: {', '.join(missing)}")
 
     def read(self, name: str, schema: StructType | str | None = None) -> DataFrame:
-        """A stored table. Giving its schema spares a pass over the file footers."""
+        """A table's current version, or a plain folder, whose schema spares a pass over the file footers."""
         self.require(name)
+        if self.exists(f"{name}/{_POINTER}"):
+            return self.read_version(self.read_json(f"{name}/{_POINTER}"))
         return self.spark.read.load(self.path(name), "parquet", schema)
 
+    def read_version(self, address: Mapping[str, Any]) -> DataFrame:
+        return self.read(address["folder"], StructType.fromJson(address["schema"]))
+
+    def stage(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> Version:
+        """Store ``rows`` as a new version of a table, which no reader sees until it is published."""
+        self.path(name)
+        folder = f"versions/{name}/{uuid.uuid4().hex}"
+        return Version(name, folder, self.write(folder, rows, partition_by))
+
+    def publish(self, *versions: Version) -> None:
+        for version in versions:
+            self.write_json(f"{version.name}/{_POINTER}", version.address)
+
     def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Store ``rows`` as the whole table, and return the stored table."""
-        return self._write(name, rows, partition_by, "static")
+        version = self.stage(name, rows, partition_by)
+        self.publish(version)
+        return version.rows
 
-    def replace_partitions(
-        self, name: str, rows: DataFrame, partition_by: Sequence[str]
-    ) -> DataFrame:
-        """Replace only the folders that ``rows`` has values for, and return the whole table."""
-        return self._write(name, rows, partition_by, "dynamic")
+    def replace_partitions(self, name: str, rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+        """In a plain folder, replace only the parts that ``rows`` has values for; return the whole table."""
+        return self.write(name, rows, partition_by, {"partitionOverwriteMode": "dynamic"})
 
     def replace_with_side_table(
         self, name: str, rows: DataFrame, side: str, set_aside: str
@@ -85,11 +119,12 @@ class Lake:
         parted = rows.selectExpr("*", f"if({set_aside}, '{side}', 'main') AS part")
         return self.replace(name, parted, ["part"]).drop("part")
 
-    def _write(
-        self, name: str, rows: DataFrame, partition_by: Sequence[str], scope: str
+    def write(
+        self, folder: str, rows: DataFrame, partition_by: Sequence[str] = (), options: Mapping[str, str] | None = None
     ) -> DataFrame:
-        path = self.path(name)
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", scope)
+        """Fill a plain folder that no reader relies on yet, over any earlier attempt, and return its rows."""
+        path = self.path(folder)
+        writer = rows.write.mode("overwrite").options(**{"partitionOverwriteMode": "static", **(options or {})})
         writer.parquet(path, partitionBy=list(partition_by) or None)
         return self.spark.read.schema(rows.schema).parquet(path)
 
@@ -113,11 +148,10 @@ class Lake:
 
 
 def _shared_folder(spark: SparkSession) -> str:
+    """Only where all of Spark is one process may the machine's temporary folder stand in for the setting."""
     context = spark.sparkContext
-    shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not shared:
-        if not context.master.startswith("local"):
-            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="wardflow-"))
-        shared = context.getCheckpointDir()
-    return shared.rstrip("/")
+    if shared := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
+        return shared.rstrip("/")
+    if re.fullmatch(r"local(\[.*\])?", context.master):
+        return f"file:{tempfile.gettempdir()}"
+    raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardflow.gold.patients import summarise_stays
+from wardflow.operators.joins import lookup
 from wardflow.operators.ranking import keep_latest
 from wardflow.operators.rules import holds
 from wardflow.session import run_together
@@ -21,7 +22,7 @@ class AdmissionStream(StreamJob):
 
     def __init__(self, lake: Lake) -> None:
         super().__init__(lake, "admission_stream")
-        self.stays = MergeTable(self.progress, "silver/admissions_current", ["hadm_id"], _winners)
+        self.stays = MergeTable(self.progress, "silver/admissions_current", _winners)
         self.quarantine = AppendTable(self.progress, "quarantine/admission_stream")
 
     def write(self, batch: DataFrame) -> None:
@@ -44,7 +45,8 @@ class AdmissionSummaryStream(StreamJob):
     """Each patient's stay summary. Rows may arrive in any order.
 
     The job keeps every stay's winning row, and takes a replaced one back out of its patient's
-    totals. A first or last time cannot be taken back, so a patient who loses one is summarised anew.
+    totals. A first or last time cannot be taken back, so a patient who loses one is summarised anew,
+    from a second copy of the winners that is laid out by patient.
     """
 
     def __init__(self, lake: Lake) -> None:
@@ -52,9 +54,10 @@ class AdmissionSummaryStream(StreamJob):
         self.stays = MergeTable(
             self.progress,
             "state/summarised_stays",
-            ["hadm_id"],
             lambda rows: keep_latest(rows, ["hadm_id"], VERSION_ORDER),
+            ["hadm_id"],
         )
+        self.stays_by_patient = UpsertTable(self.progress, "state/stays_by_patient", ["subject_id", "hadm_id"])
         self.summaries = UpsertTable(self.progress, "gold/admission_summary", ["subject_id"])
 
     def write(self, batch: DataFrame) -> None:
@@ -63,13 +66,22 @@ class AdmissionSummaryStream(StreamJob):
             typed_admissions(batch).where(VALID).select(*facts, *VERSION_ORDER)
         )
         if self.stays.is_new:
+            self.stays_by_patient.write(arrived)
             self.summaries.write(summarise_stays(arrived))
             return
-        stored = self.stays.read_matching(arrived.select("hadm_id"))
-        changes = materialize(_changes(stored, arrived))
-        adjusted = materialize(_adjust(self.summaries.read_matching(changes.select("subject_id")), changes))
+        changes = materialize(_changes(self.stays.read_matching(arrived), arrived))
+        added, withdrawn = (changes.where(F.col("sign") == sign).drop("sign") for sign in (1, -1))
+        run_together(
+            batch.sparkSession,
+            lambda: self.stays_by_patient.write(added, deleted=withdrawn.select("subject_id", "hadm_id")),
+            lambda: self._summarise(changes, added),
+        )
+
+    def _summarise(self, changes: DataFrame, added: DataFrame) -> None:
+        adjusted = materialize(_adjust(self.summaries.read_matching(changes), changes))
         stale = adjusted.where("is_stale").select("subject_id")
-        anew = summarise_stays(self.stays.read_matching(stale, pending=arrived))
+        standing = self.stays_by_patient.read_matching(stale).join(added, "hadm_id", "left_anti")
+        anew = summarise_stays(standing.unionByName(lookup(added, stale, ["subject_id"], "left_semi")))
         self.summaries.write(adjusted.where("NOT is_stale").drop("is_stale").unionByName(anew), deleted=stale)
 
     def read(self) -> DataFrame:

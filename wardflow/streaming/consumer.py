@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from wardflow.events.contract import check_messages
 from wardflow.events.delivery import AttemptLedger, applied_events, dead_letters
 from wardflow.session import cached, run_together
+from wardflow.sources.messages import with_message_ids
 from wardflow.storage.incremental import AppendTable
 from wardflow.storage.lake import Lake
 from wardflow.streaming.job import StreamJob
@@ -45,7 +46,8 @@ class EventConsumer(StreamJob):
     def write(self, batch: DataFrame) -> None:
         # Only a message that may become a dead letter needs its raw text kept.
         raw_text = F.expr("if(valid AND handler_fault IS NULL, NULL, body)")
-        with cached(check_messages(batch).withColumn("body", raw_text)) as checked:
+        messages = with_message_ids(batch, self.progress.next_batch)
+        with cached(check_messages(messages).withColumn("body", raw_text)) as checked:
             attempts = self.ledger.record(checked)
         run_together(
             batch.sparkSession,

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from wardflow.events.contract import check_messages, valid_events
 from wardflow.events.expiry import MEMORY, passing_deliveries
-from wardflow.functions.times import shifted
-from wardflow.session import run_together
-from wardflow.storage.incremental import AppendTable, StateTable
+from wardflow.functions.times import micros, shifted
+from wardflow.session import cached
+from wardflow.sources.messages import with_message_ids
+from wardflow.storage.incremental import AppendTable
 from wardflow.storage.lake import Lake
 from wardflow.streaming.job import StreamJob
 
@@ -20,37 +21,27 @@ class ExpiringDeduplication(StreamJob):
     """Passes a valid message unless one with its id passed less than ``memory`` before it.
 
     ``dropDuplicatesWithinWatermark`` forgets an id only between batches, so its result depends on
-    where the batches end. This job's result does not.
+    where the batches end. This job's result does not. Its memory is the recent end of its own output,
+    in which a batch looks up only its own ids; older files are skipped by their time range.
     """
 
     def __init__(self, lake: Lake, memory: timedelta = MEMORY) -> None:
         super().__init__(lake, "expiring_deduplication")
         self.memory = memory
-        self.passed = AppendTable(self.progress, "events/deduplicated")
-        self.remembered = StateTable(self.progress, "state/remembered_events")
+        self.passed = AppendTable(self.progress, "events/deduplicated", ["event_id"])
 
     def write(self, batch: DataFrame) -> None:
-        deliveries = valid_events(check_messages(batch)).select(
-            "message_id", "event_id", "event_type", "subject_id", "received_at"
-        )
-        remembered = self.remembered.read()
-        passed = passing_deliveries(deliveries, remembered, self.memory)
-        run_together(
-            batch.sparkSession,
-            lambda: self.passed.write(passed),
-            lambda: self.remembered.write(self._unexpired(batch, passed, remembered)),
-        )
+        events = valid_events(check_messages(with_message_ids(batch, self.progress.next_batch)))
+        with cached(events.select("message_id", "event_id", "event_type", "subject_id", "received_at")) as deliveries:
+            remembered = None if self.passed.is_new else self.remembered(deliveries)
+            self.passed.write(passing_deliveries(deliveries, remembered, self.memory))
 
     def read(self) -> DataFrame:
         return self.passed.read()
 
-    def _unexpired(
-        self, batch: DataFrame, passed: DataFrame, remembered: DataFrame | None
-    ) -> DataFrame:
-        """The ids to remember. An id that passed again had expired, so each appears once."""
-        expiry = shifted("received_at", self.memory).alias("expires_at")
-        ids = passed.where("event_id IS NOT NULL").select("event_id", expiry)
-        if remembered is not None:
-            ids = ids.unionByName(remembered)
-        now = batch.selectExpr("unix_micros(max(received_at))").first()[0]
-        return ids if now is None else ids.where(F.unix_micros("expires_at") > now)
+    def remembered(self, deliveries: DataFrame) -> DataFrame:
+        """When the ids of ``deliveries`` expire, for those that had not expired when the first one arrived."""
+        start = deliveries.selectExpr("coalesce(unix_micros(min(received_at)), 0)").first()[0]
+        stored = self.passed.around(deliveries.where("event_id IS NOT NULL"))
+        recent = stored.where(f"received_at > timestamp_micros({start - micros(self.memory)})")
+        return recent.groupBy("event_id").agg(F.max(shifted("received_at", self.memory)).alias("expires_at"))

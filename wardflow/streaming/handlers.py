@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardflow.events.contract import ADMISSION_CREATED, LAB_OBSERVED, PREDICTION_REQUESTED
-from wardflow.functions.json_values import as_number, as_string, parse_object
+from wardflow.functions.json_values import as_number, as_string, member, parse_object
 from wardflow.functions.times import utc_date
 from wardflow.model.logistic import ReadmissionModel
-from wardflow.model.preprocessing import CATEGORIES, FACTORS, NUMBERS
+from wardflow.model.preprocessing import CATEGORIES, NUMBERS
 from wardflow.model.requests import check_requests
 from wardflow.operators.columns import compute_once
 from wardflow.operators.joins import lookup
@@ -29,13 +29,13 @@ class DailyCounts:
     """Events and distinct patients per day and type. No day closes, so late events count too."""
 
     def __init__(self, progress: Progress) -> None:
-        self.table = MergeTable(progress, "gold/daily_event_counts", _DAY, self._add_up)
-        self._counted = AppendTable(progress, "state/daily_event_patients")
+        self.table = MergeTable(progress, "gold/daily_event_counts", self._add_up)
+        self._counted = AppendTable(progress, "state/daily_event_patients", [*_DAY, "subject_id"])
 
     def __call__(self, events: DataFrame) -> None:
         dated = events.withColumn("event_day", utc_date("occurred_at"))
         visits = dated.select(*_DAY, "subject_id").distinct()
-        first_visits = self._counted.write(self._counted.unseen(visits, visits.columns))
+        first_visits = self._counted.write(self._counted.unseen(visits))
         came_later = utc_date("received_at") > F.col("event_day")
         arrivals = dated.select(
             *_DAY, F.lit(1).alias("events"), came_later.cast("int").alias("arrived_later")
@@ -52,7 +52,7 @@ class PatientActivity:
     """Each patient's event counts, span of activity and most recent admission."""
 
     def __init__(self, progress: Progress) -> None:
-        self._table = MergeTable(progress, "gold/patient_activity", ["subject_id"], self._merge)
+        self._table = MergeTable(progress, "gold/patient_activity", self._merge)
 
     def __call__(self, events: DataFrame) -> None:
         self._table.write(
@@ -87,12 +87,12 @@ class RequestLinks:
     """
 
     def __init__(self, progress: Progress) -> None:
-        self.table = UpsertTable(progress, "gold/linked_requests", ["message_id", "correlation_id"])
+        self.table = UpsertTable(progress, "gold/linked_requests", ["correlation_id", "message_id"])
         self._partners = MergeTable(
             progress,
             "state/correlated_admissions",
-            ["correlation_id"],
             lambda rows: keep_first(rows, ["correlation_id"], ["admitted_at", "admission_message_id"]),
+            ["correlation_id"],
         )
 
     def __call__(self, events: DataFrame) -> None:
@@ -133,11 +133,10 @@ class RequestScores:
 
     def __call__(self, events: DataFrame) -> None:
         requests = events.where(F.col("event_type") == PREDICTION_REQUESTED)
-        sent = parse_object(events.sparkSession, "payload", dict.fromkeys(FACTORS, "variant"))
-        factors = compute_once(requests, sent=sent).selectExpr(
+        factors = compute_once(requests, sent=F.expr(parse_object("payload"))).selectExpr(
             "*",
-            *(f"{as_number(f'sent.{name}')} AS {name}" for name in NUMBERS),
-            *(f"{as_string(f'sent.{name}')} AS {name}" for name in CATEGORIES),
+            *(f"{as_number(member('sent', name))} AS {name}" for name in NUMBERS),
+            *(f"{as_string(member('sent', name))} AS {name}" for name in CATEGORIES),
         )
         self.table.write(
             self._model.score(check_requests(factors)).selectExpr(

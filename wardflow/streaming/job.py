@@ -6,6 +6,7 @@ from abc import ABC, abstractmethod
 from typing import Any, Self
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wardflow.sources.loads import in_loads
@@ -61,13 +62,31 @@ class StreamJob(ABC):
         """Backfill a new job by streaming a stored table by its ``order`` column.
 
         A file stream does not order the files of one write, so each load is landed only after the
-        one before it is consumed. Calling this again after a stop continues the backfill.
+        one before it is consumed. Calling this again, after a stop or when the table has grown, goes on
+        with exactly the rows that have not been landed yet.
         """
-        inbox = f"inbox/{self.name}"
-        loads = in_loads(rows, order, batches)
-        for number in range(self.progress.next_batch, len(loads)):
-            if not self.lake.exists(f"{inbox}/{number}/_SUCCESS"):
-                self.lake.replace(f"{inbox}/{number}", loads[number])
+        inbox, landed = f"inbox/{self.name}", self.progress.next_batch
+
+        def consume() -> None:
             reader = self.lake.spark.readStream.schema(rows.schema)
             self.start(reader.parquet(self.lake.path(f"{inbox}/*"))).awaitTermination()
+
+        if self.lake.exists(f"{inbox}/{landed}/_SUCCESS"):
+            consume()
+            landed += 1
+        if landed:
+            folders = (self.lake.path(f"{inbox}/{number}") for number in range(landed))
+            rows = _not_landed(rows, self.lake.spark.read.schema(rows.schema).parquet(*folders), order)
+            if rows.isEmpty():
+                return self
+        for number, load in enumerate(in_loads(rows, order, max(batches - landed, 1)), landed):
+            self.lake.write(f"{inbox}/{number}", load)
+            consume()
         return self
+
+
+def _not_landed(rows: DataFrame, landed: DataFrame, order: str) -> DataFrame:
+    """The rows beyond the landed ones. Only if rows have appeared among those are the two compared whole."""
+    is_behind = (F.col(order) <= landed.select(F.max(order)).scalar()).eqNullSafe(True)
+    behind, beyond = rows.where(is_behind), rows.where(~is_behind)
+    return beyond if behind.count() == landed.count() else beyond.union(behind.exceptAll(landed))

@@ -28,7 +28,7 @@ class CurrentRiskStream(StreamJob):
 
     def __init__(self, lake: Lake) -> None:
         super().__init__(lake, "current_risk_stream")
-        self.current = MergeTable(self.progress, "gold/current_risk", _KEY, _latest_scores)
+        self.current = MergeTable(self.progress, "gold/current_risk", _latest_scores)
         self.unusable = AppendTable(self.progress, "quarantine/risk_scores")
 
     def write(self, batch: DataFrame) -> None:

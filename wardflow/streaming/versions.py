@@ -9,11 +9,10 @@ from wardflow.bronze.deliveries import inspect_files, named_records
 from wardflow.bronze.lineage import with_lineage
 from wardflow.operators.joins import lookup
 from wardflow.operators.ranking import keep_first
-from wardflow.operators.sequence import in_sequence, position, running_sum
-from wardflow.operators.sizing import stored_if_large
+from wardflow.operators.sequence import by_hour, in_sequence, position, running_sum
 from wardflow.sources.registry import HOSPITAL_REGISTRY, Registry
 from wardflow.storage.audit import new_run_id
-from wardflow.storage.incremental import AppendTable
+from wardflow.storage.incremental import AppendTable, StateTable
 from wardflow.storage.lake import Lake
 from wardflow.streaming.job import StreamJob
 
@@ -30,14 +29,17 @@ class DatasetVersionStream(StreamJob):
     def __init__(self, lake: Lake, registry: Registry = HOSPITAL_REGISTRY) -> None:
         super().__init__(lake, "dataset_version_stream")
         self.registry = registry
-        self.log = AppendTable(self.progress, "audit/file_versions")
+        self.log = AppendTable(self.progress, "audit/file_versions", _CONTENT)
+        self._latest = StateTable(self.progress, "state/latest_file_versions")
         self.bronze = AppendTable(self.progress, "bronze/versioned", partition_by=["dataset"])
 
     def write(self, batch: DataFrame) -> None:
         files = inspect_files(batch, self.registry).where("failure IS NULL")
         described = files.select(*_DELIVERY_ORDER, *_CONTENT, "records_processed")
-        new = self.log.unseen(keep_first(described, _CONTENT, _DELIVERY_ORDER), _CONTENT)
-        versions = self.log.write(self._number(new))
+        new = self.log.unseen(keep_first(described, _CONTENT, _DELIVERY_ORDER))
+        latest = self._latest.read()
+        versions = self.log.write(_number(new, latest))
+        self._latest.write(_latest_versions(versions, latest))
         records = named_records(lookup(files, versions.select("file_id", "version"), ["file_id"]))
         stored = records.selectExpr(
             "record",
@@ -52,27 +54,34 @@ class DatasetVersionStream(StreamJob):
     def read(self) -> DataFrame:
         return self.log.read()
 
-    def _number(self, files: DataFrame) -> DataFrame:
-        numbered = in_sequence(
-            files,
-            ["dataset"],
-            _DELIVERY_ORDER,
-            number=position(),
-            records=running_sum("records_processed"),
-        )
-        if self.log.is_new:
-            continued = numbered.selectExpr("*", "0 AS last_version", "0 AS last_total")
-        else:
-            last = self.log.read().groupBy("dataset").agg(
-                F.expr("max(version) AS last_version"), F.expr("max(total_records) AS last_total")
-            )
-            continued = lookup(numbered, stored_if_large(last), ["dataset"], "left").fillna(0)
-        return continued.selectExpr(
-            "file_id",
-            "dataset",
-            "delivered_at",
-            "last_version + number AS version",
-            "sha256",
-            "records_processed",
-            "last_total + records AS total_records",
-        )
+
+def _number(files: DataFrame, latest: DataFrame | None) -> DataFrame:
+    numbered = in_sequence(
+        files,
+        ["dataset"],
+        _DELIVERY_ORDER,
+        by_hour("delivered_at"),
+        number=position(),
+        records=running_sum("records_processed"),
+    )
+    if latest is None:
+        continued = numbered.selectExpr("*", "0 AS last_version", "0 AS last_total")
+    else:
+        continued = lookup(numbered, latest, ["dataset"], "left").fillna(0)
+    return continued.selectExpr(
+        "file_id",
+        "dataset",
+        "delivered_at",
+        "last_version + number AS version",
+        "sha256",
+        "records_processed",
+        "last_total + records AS total_records",
+    )
+
+
+def _latest_versions(versions: DataFrame, earlier: DataFrame | None) -> DataFrame:
+    """One row per dataset, so that numbering never reads the log."""
+    known = versions.selectExpr("dataset", "version AS last_version", "total_records AS last_total")
+    return (known if earlier is None else known.union(earlier)).groupBy("dataset").agg(
+        F.expr("max(last_version) AS last_version"), F.expr("max(last_total) AS last_total")
+    )

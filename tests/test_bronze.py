@@ -11,7 +11,7 @@ from tests.rows import csv_file
 from tests.support import assert_same_rows, at, by_key, records, run_sql, table
 from wardflow.bronze.deliveries import preflight
 from wardflow.bronze.extracts import ingest_dataset
-from wardflow.bronze.ingest import ingest_files
+from wardflow.bronze.ingest import OTHER_FIELDS, ingest_files
 from wardflow.bronze.monthly import load_months, month_inventory
 from wardflow.bronze.queries import bronze_admissions_load, bronze_patients_load, ingest_run_log
 from wardflow.bronze.typed import load_typed
@@ -67,6 +67,18 @@ def test_ingest_matches_fields_by_name_and_a_rerun_replaces_the_table(spark, lak
     assert sorted(runs) == [("ingest", "SUCCESS", 3, 1)] * 2 + [("ingest:patients", "SUCCESS", 3, 1)] * 2
 
 
+def test_a_very_wide_file_keeps_all_its_fields_and_stops_no_other(spark, lake):
+    numbers = [str(number) for number in range(20_001)]
+    wide = f"{PATIENT_HEADER},c{',c'.join(numbers)}\n1,F,50,2020,{','.join(numbers)}"
+    labs = "subject_id,labevent_id,itemid,charttime\n1,2,3,2024-01-01"
+    files = table(spark, "source_files", [csv_file(1, "patients", wide), csv_file(2, "labevents", labs)])
+    assert by_key(ingest_files(lake, files), "file_id", "records_processed") == {1: 1, 2: 1}
+    (row,) = records(lake.read("bronze/patients"))
+    fields = row | dict(row[OTHER_FIELDS])
+    assert [str(fields[f"c{number}"]) for number in numbers] == numbers
+    assert (row["anchor_age"], lake.read("bronze/labevents").count()) == (50, 1)
+
+
 def test_an_unknown_dataset_lists_the_available_ones(spark, lake):
     with pytest.raises(KeyError, match="available: admissions, diagnoses_icd"):
         ingest_files(lake, table(spark, "source_files", []), ["beds"])
@@ -148,7 +160,7 @@ def test_a_raw_file_is_ingested_into_its_declared_folders(lake):
     registry = Registry.from_settings({"beds": settings})
     lake.files.write_bytes(lake.path("raw/site/beds.csv"), b"bed,ward\n1,east\n2,west\n")
     assert by_key(ingest_dataset(lake, "beds", registry), "bed", "ward") == {1: "east", 2: "west"}
-    assert lake.exists("bronze/beds/ward=east")
+    assert any("/ward=east/" in path for path in lake.read("bronze/beds").inputFiles())
 
     lake.files.write_bytes(lake.path("raw/site/beds.csv"), b"room\n1\n")
     with pytest.raises(ValueError, match="bed, ward"):

@@ -76,3 +76,13 @@ def test_merging_resumes_after_the_last_delivery_and_ignores_repeats(spark, lake
     ]
     assert set(by_key(stored.quarantine.read(), "src_seq")) == {1, 3}
     assert_same_rows(stored.patients.read(), clean_patients(table(spark, "patients", rows)))
+
+
+def test_a_late_delivery_is_merged_and_accounted_for(spark, lake):
+    newer, older = [patient(3, 1, anchor_age=51, ingested_at=at(1))], [patient(1, 1), patient(2, 2)]
+    for delivery in (newer, older, older):
+        PatientDeliveries(lake).merge(table(spark, "patients", delivery))
+    stored = PatientDeliveries(lake)
+    assert by_key(stored.patients.read(), "subject_id", "src_seq") == {1: 3, 2: 2}
+    assert by_key(stored.quarantine.read(), "src_seq", "rejection_reason") == {1: "DUPLICATE_SUBJECT_ID"}
+    assert list(by_key(stored.report.read(), "ingested_at")[at()].values())[1:] == [2, 0, 1, 1, 0, 0, 2]

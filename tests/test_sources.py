@@ -9,7 +9,7 @@ import pytest
 import yaml
 
 from tests.rows import stay
-from tests.support import assert_same_rows, at, by_key, records, table
+from tests.support import assert_same_rows, at, by_key, records, settings, table
 from wardflow.session import literal_frame
 from wardflow.sources.csv_files import check_sources, file_manifest, read_csv, write_csv
 from wardflow.sources.loads import in_loads
@@ -61,19 +61,20 @@ def test_all_source_problems_are_reported_together(lake):
 
 
 def test_csv_files_round_trip_awkward_text(spark, lake):
-    texts = [None, "", " padded ", 'a "b", c', "two\nlines", "back\\slash", "#1", "Ünï 🙂", "null"]
+    texts = [None, "", " padded ", 'a "b", c', "two\nlines", "back\\slash", "#1", "Ünï 🙂", "null", "\0"]
     rows = table(spark, "admissions", (stay(i, 1, i, race=text) for i, text in enumerate(texts)))
     write_csv(lake, "raw/stays", rows)
     read = read_csv(lake, "raw/stays", explicit_schema("admissions", sequenced=True))
-    assert_same_rows(read.drop("_file_path"), rows)
+    assert_same_rows(read.drop("_file_path", "_split_start"), rows)
 
 
-@pytest.mark.parametrize("whole_file_bytes", [10**6, 40])
-def test_checksums_are_those_of_the_files_as_stored(lake, whole_file_bytes):
+def test_checksums_are_those_of_the_files_as_stored(lake):
     files = {"a b.csv.gz": gzip.compress(bytes(range(200))), "c.csv": b"x\n1\n"}
+    files |= {"d+%.csv": b"\xef\xbb\xbfx\r\n\n\n", "e": b"\n", "f.csv": b"\xef\xbb\xbfx", "g.csv": b"12\r\n" * 300_000}
     for name, content in files.items():
         lake.files.write_bytes(lake.path(f"raw/{name}"), content)
-    found = by_key(file_manifest(lake, "raw", whole_file_bytes), "_source_file", "_source_sha256")
+    with settings(lake.spark, {"spark.sql.files.maxPartitionBytes": "100k"}):
+        found = by_key(file_manifest(lake, "raw"), "_source_file", "_source_sha256")
     assert found == {name: hashlib.sha256(content).hexdigest() for name, content in files.items()}
 
 

@@ -2,17 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wardflow.bronze.lineage import with_lineage
 from wardflow.operators.joins import lookup
-from wardflow.operators.sequence import in_sequence, position
-from wardflow.operators.sizing import stored_if_large
 from wardflow.sources.csv_files import check_sources, file_manifest, read_csv
 from wardflow.sources.registry import HOSPITAL_REGISTRY, Dataset, Registry
 from wardflow.storage.audit import logged_run
+from wardflow.storage.intermediates import materialize
 from wardflow.storage.lake import Lake
 
 # ``monotonically_increasing_id`` counts a task's rows in its low 33 bits.
@@ -27,13 +26,16 @@ def load_extract(
     If ``numbered``, each record also gets a ``_source_order`` that rises with its file's name and
     its place in the file, so that "the last one wins" means the same on every run.
     """
-    records = read_csv(lake, dataset.source_path, schema)
+    records = read_csv(lake, dataset.source_path, schema, dataset.multi_line)
     missing = sorted(set(dataset.required_columns) - set(records.columns))
     if missing:
         raise ValueError(f"{dataset.source_path} lacks required columns: {', '.join(missing)}")
-    files = stored_if_large(file_manifest(lake, dataset.source_path))
+    files = materialize(file_manifest(lake, dataset.source_path))
     traced = _in_file_order(records, files) if numbered else lookup(records, files, ["_file_path"], "left")
-    stamped = with_lineage(traced.drop("_file_path"), run_id)
+    stamped = with_lineage(traced.drop("_file_path", "_file_bytes", "_split_start"), run_id)
+    if dataset.multi_line or dataset.source_file.endswith(".gz"):
+        # One task has to parse such a file, but all of them can share in encoding its records.
+        stamped = stamped.hint("rebalance", *dataset.partition_columns)
     return lake.replace(dataset.bronze_path, stamped, dataset.partition_columns)
 
 
@@ -48,8 +50,12 @@ def ingest_dataset(lake: Lake, name: str, registry: Registry = HOSPITAL_REGISTRY
 
 
 def _in_file_order(records: DataFrame, files: DataFrame) -> DataFrame:
+    """Each file has its own range of numbers, in which a split's records count on from its first byte.
+
+    The window orders one row per file, a list that Spark has had to hold in one place already.
+    """
     counted = records.withColumn("_count", F.monotonically_increasing_id() % _ROWS_PER_TASK)
-    numbered_files = in_sequence(files, [], ["_file_path"], _file_number=position())
-    placed = lookup(counted, numbered_files, ["_file_path"], "left")
-    order = F.col("_file_number") * _ROWS_PER_TASK + F.col("_count")
-    return placed.withColumn("_source_order", order).drop("_file_number", "_count")
+    room = F.col("_file_bytes") + _ROWS_PER_TASK
+    ranged = files.withColumn("_first", F.sum(room).over(Window.orderBy("_file_path")) - room)
+    placed = lookup(counted, ranged, ["_file_path"], "left")
+    return placed.withColumn("_source_order", F.expr("_first + _split_start + _count")).drop("_first", "_count")

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from wardflow.bronze.deliveries import loadable_names
 from wardflow.functions.csv_text import fields, is_integer, is_number
 from wardflow.functions.times import read_time
-from wardflow.operators.sizing import spread
 
 
 def infer_columns(inspected: DataFrame) -> DataFrame:
@@ -21,9 +20,7 @@ def infer_columns(inspected: DataFrame) -> DataFrame:
         "dataset", "records", loadable_names().alias("names")
     )
     # An empty line stands for the header, so that a file without records has its columns too.
-    records = spread(files).selectExpr(
-        "dataset", "names", "explode(array_prepend(records, '')) AS line"
-    )
+    records = files.selectExpr("dataset", "names", "explode(array_prepend(records, '')) AS line")
     values = records.withColumn("texts", fields("line")).selectExpr(
         "dataset", "line = '' AS is_header", "posexplode(arrays_zip(names, texts)) AS (place, field)"
     )

@@ -12,13 +12,16 @@ from wardflow.bronze.deliveries import inspect_files, named_records
 from wardflow.bronze.inference import infer_columns
 from wardflow.bronze.lineage import LINEAGE, with_lineage
 from wardflow.functions.times import read_time
+from wardflow.operators.ranking import top_rows
 from wardflow.session import run_together
 from wardflow.sources.registry import HOSPITAL_REGISTRY, Dataset, Registry
 from wardflow.storage.audit import logged_run
 from wardflow.storage.intermediates import materialize
 from wardflow.storage.lake import Lake
 
-MAX_COLUMNS = 20_000
+# This many columns of a dataset, those that the most files have, get a type. Any others stay text in a map.
+TYPED_COLUMNS = 200
+OTHER_FIELDS = "_other_fields"
 
 
 def ingest_files(
@@ -37,7 +40,7 @@ def ingest_files(
     with logged_run(lake, "ingest") as run:
         staged = _stage(files, registry)
         columns, totals = run_together(
-            lake.spark, lambda: _inferred_columns(staged), lambda: _totals(staged, chosen)
+            lake.spark, lambda: _inferred_columns(staged, chosen), lambda: _totals(staged, chosen)
         )
         loads = (partial(_load, lake, staged, *item, columns, totals) for item in chosen.items())
         run_together(lake.spark, *loads)
@@ -91,12 +94,12 @@ def _load(
         run.records_processed, run.records_failed = totals[name]
 
 
-def _inferred_columns(inspected: DataFrame) -> list[Row]:
-    ordered = infer_columns(inspected).sort("position", "column_name")
-    columns = ordered.select("dataset", "column_name", "inferred_type").take(MAX_COLUMNS + 1)
-    if len(columns) > MAX_COLUMNS:
-        raise ValueError(f"The headers name more than {MAX_COLUMNS} columns")
-    return columns
+def _inferred_columns(inspected: DataFrame, datasets: Mapping[str, Dataset]) -> list[Row]:
+    """The columns that get a type, in the order of the headers. Declared ones always do."""
+    declared = [name for one in datasets.values() for name in (*one.required_columns, *one.partition_columns)]
+    inferred = infer_columns(inspected).withColumn("declared", F.col("column_name").isin(declared))
+    typed = top_rows(inferred, ["dataset"], ["declared DESC", "files DESC", "position", "column_name"], TYPED_COLUMNS)
+    return sorted(typed.select("position", "column_name", "dataset", "inferred_type").collect())
 
 
 def _typed(records: DataFrame, columns: Sequence[Row]) -> DataFrame:
@@ -107,9 +110,11 @@ def _typed(records: DataFrame, columns: Sequence[Row]) -> DataFrame:
     texts = records.withColumns(
         {f"text_{i}": F.col("record")[column.column_name] for i, column in enumerate(columns)}
     )
-    names = _storable(column.column_name for column in columns)
+    typed_names = [column.column_name for column in columns]
+    names = _storable(typed_names)
     return texts.select(
         *(value(i, column.inferred_type).alias(names[i]) for i, column in enumerate(columns)),
+        F.map_filter("record", lambda name, _: ~name.isin(typed_names)).alias(OTHER_FIELDS),
         F.col("file_name").alias("_source_file"),
         F.col("sha256").alias("_source_sha256"),
     )
@@ -117,7 +122,7 @@ def _typed(records: DataFrame, columns: Sequence[Row]) -> DataFrame:
 
 def _storable(names: Iterable[str]) -> list[str]:
     """Spark cannot store names that differ only in case, so the later ones gain underscores."""
-    taken, stored = set(LINEAGE), []
+    taken, stored = {*LINEAGE, OTHER_FIELDS}, []
     for name in names:
         while name.lower() in taken:
             name += "_"

@@ -13,3 +13,8 @@ LINEAGE = ("_source_file", "_source_sha256", "_run_id", "_loaded_at")
 def with_lineage(records: DataFrame, run_id: str) -> DataFrame:
     """Add the run's id and one load time that all records share."""
     return records.withColumns({"_run_id": F.lit(run_id), "_loaded_at": fixed_now()})
+
+
+def lineage_of(rows: DataFrame) -> list[str]:
+    """The lineage columns that ``rows`` has, for a later layer to carry on."""
+    return [name for name in LINEAGE if name in rows.columns]

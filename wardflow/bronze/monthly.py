@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from wardflow.bronze.lineage import with_lineage
 from wardflow.functions.times import read_time, utc_month
-from wardflow.operators.sizing import gather
 from wardflow.storage.lake import Lake
 
 LAB_TABLE = "bronze/labevents_by_month"
@@ -22,7 +21,7 @@ def chart_month() -> Column:
 def load_months(lake: Lake, labs: DataFrame, run_id: str, table: str = LAB_TABLE) -> DataFrame:
     """Replace the months that ``labs`` has rows for, leave the others, and return the table."""
     rows = with_lineage(labs, run_id).withColumn("chart_month", chart_month())
-    return lake.replace_partitions(table, gather(rows, "chart_month"), ["chart_month"])
+    return lake.replace_partitions(table, rows.hint("rebalance", "chart_month"), ["chart_month"])
 
 
 def month_inventory(stored: DataFrame) -> DataFrame:

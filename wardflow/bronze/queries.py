@@ -18,7 +18,7 @@ def _files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _load_typed(spark: SparkSession, data_dir: str, dataset: str) -> DataFrame:
-    records = load_typed(Lake.scratch(spark), _files(spark, data_dir), dataset).records
+    records = load_typed(Lake.scratch(spark), _files(spark, data_dir), dataset).records.drop("_delivered_at")
     return records.toDF(*(name.removeprefix("_") for name in records.columns))
 
 

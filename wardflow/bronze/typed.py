@@ -27,7 +27,7 @@ class TypedLoad(NamedTuple):
 
 
 def load_typed(
-    lake: Lake, files: DataFrame, dataset: str, registry: Registry = HOSPITAL_REGISTRY
+    lake: Lake, files: DataFrame, dataset: str, registry: Registry = HOSPITAL_REGISTRY, run_id: str | None = None
 ) -> TypedLoad:
     """Replace a dataset's Bronze table with the records of its well-formed files."""
     schema = explicit_schema(dataset)
@@ -44,11 +44,12 @@ def load_typed(
             f"cast(nullif(texts[{i}], '') AS {field.dataType.simpleString()}) AS {field.name}"
             for i, field in enumerate(schema)
         ),
+        "delivered_at AS _delivered_at",
         "file_name AS _source_file",
         "sha256 AS _source_sha256",
     )
     settings = registry[dataset]
-    stamped = with_lineage(records, new_run_id())
+    stamped = with_lineage(records, run_id or new_run_id())
     return TypedLoad(lake.replace(settings.bronze_path, stamped, settings.partition_columns), rejected)
 
 

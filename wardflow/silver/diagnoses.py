@@ -7,9 +7,9 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardflow.bronze.lineage import lineage_of
 from wardflow.operators.columns import compute_once
-from wardflow.operators.copies import collapse_copies
-from wardflow.operators.sizing import spread_by
+from wardflow.operators.copies import collapse_copies, repeated_keys
 from wardflow.silver.quarantine import invalid_or_conflicting
 
 KEY = ("subject_id", "hadm_id", "seq_num")
@@ -28,12 +28,13 @@ def normalised_diagnoses(raw: DataFrame) -> DataFrame:
     return compute_once(raw, icd_code=code)
 
 
-def clean_diagnoses(raw: DataFrame) -> DataFrame:
+def clean_diagnoses(raw: DataFrame, repeated: DataFrame | None = None) -> DataFrame:
     """One row per key whose valid rows agree, with the number of ``copies``."""
-    valid = normalised_diagnoses(spread_by(raw, *KEY)).where(VALID)
-    return collapse_copies(valid.select(*KEY, "icd_code", "icd_version"), KEY)
+    repeated, lineage = repeated or repeated_keys(raw, KEY), lineage_of(raw)
+    valid = normalised_diagnoses(raw).where(VALID)
+    return collapse_copies(valid.select(*KEY, "icd_code", "icd_version", *lineage), repeated, lineage)
 
 
-def rejected_diagnoses(raw: DataFrame, clean: DataFrame) -> DataFrame:
+def rejected_diagnoses(raw: DataFrame, clean: DataFrame, repeated: DataFrame) -> DataFrame:
     """Invalid rows, and all rows of keys with two codes: nothing tells which is newer."""
-    return invalid_or_conflicting(raw, normalised_diagnoses, VALID, clean, KEY, "DIAGNOSIS")
+    return invalid_or_conflicting(raw, normalised_diagnoses, VALID, clean, repeated, "DIAGNOSIS")

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from wardflow.bronze.lineage import lineage_of
 from wardflow.functions.numbers import finite_or_null
 from wardflow.functions.times import read_time
 from wardflow.operators.columns import compute_once
-from wardflow.operators.copies import collapse_copies
-from wardflow.operators.sizing import spread_by
+from wardflow.operators.copies import collapse_copies, repeated_keys
 from wardflow.silver.quarantine import invalid_or_conflicting
 
 KEY = ("labevent_id",)
@@ -27,15 +27,14 @@ def typed_labs(raw: DataFrame) -> DataFrame:
     return compute_once(raw, **times, valuenum=finite_or_null("valuenum"))
 
 
-def clean_labs(raw: DataFrame) -> DataFrame:
+def clean_labs(raw: DataFrame, repeated: DataFrame | None = None) -> DataFrame:
     """One row per id whose valid rows agree. ``known_at`` is when it could first be used."""
-    valid = typed_labs(spread_by(raw, *KEY)).where(VALID)
-    results = collapse_copies(valid.select(*_SAMPLE, *_FINDING), KEY)
-    return results.selectExpr(
-        *_SAMPLE, "greatest(charttime, storetime) AS known_at", *_FINDING, "copies"
-    )
+    repeated, lineage = repeated or repeated_keys(raw, KEY), lineage_of(raw)
+    valid = typed_labs(raw).where(VALID)
+    results = collapse_copies(valid.select(*_SAMPLE, *_FINDING, *lineage), repeated, lineage)
+    return results.selectExpr(*_SAMPLE, "greatest(charttime, storetime) AS known_at", *_FINDING, *lineage, "copies")
 
 
-def rejected_labs(raw: DataFrame, clean: DataFrame) -> DataFrame:
+def rejected_labs(raw: DataFrame, clean: DataFrame, repeated: DataFrame) -> DataFrame:
     """Invalid rows, and all rows of ids with two values: nothing tells which is newer."""
-    return invalid_or_conflicting(raw, typed_labs, VALID, clean, KEY, "LABEVENT")
+    return invalid_or_conflicting(raw, typed_labs, VALID, clean, repeated, "LABEVENT")

@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardflow.operators.joins import lookup
 from wardflow.operators.ranking import keep_latest
-from wardflow.operators.sequence import in_sequence, preceding, running_sum
+from wardflow.operators.sequence import by_hour, in_sequence, preceding, running_sum
 from wardflow.session import run_together
 from wardflow.silver.patients import ATTRIBUTES, VALID, clean_patients, rejected_patients
 from wardflow.storage.incremental import AppendTable, MergeTable, Progress
+from wardflow.storage.intermediates import materialize
 from wardflow.storage.lake import Lake
 
 _CHANGES = ("inserted", "updated", "unchanged")
@@ -20,54 +22,49 @@ class PatientDeliveries:
 
     def __init__(self, lake: Lake) -> None:
         self.progress = Progress(lake, "patient_deliveries")
-        self.patients = MergeTable(
-            self.progress, "silver/patients_current", ["subject_id"], clean_patients
-        )
+        self.patients = MergeTable(self.progress, "silver/patients_current", clean_patients, ["subject_id"])
         self.quarantine = AppendTable(self.progress, "quarantine/patient_deliveries")
         self.report = AppendTable(self.progress, "audit/patient_deliveries")
 
     def merge(self, raw: DataFrame) -> None:
-        """Merge all deliveries later than the last one merged; earlier ones are skipped.
+        """Merge all deliveries that the report does not hold yet.
 
-        Any number of deliveries takes one pass, with the result of merging them one by one.
+        Any number of deliveries takes one pass, with the result of merging them one by one. A delivery
+        may come after a newer one; its rows that the table has overtaken then count as superseded.
         """
-        stored_rows = 0
-        last = None if self.report.is_new else self._last_delivery()
-        if last:
-            raw = raw.where(f"ingested_at > timestamp_micros({last.micros})")
-            stored_rows = last.table_rows
-        standing = keep_latest(raw.where(VALID), ["subject_id", "ingested_at"], ["src_seq"])
+        stored, stored_rows = clean_patients(raw).limit(0), 0
+        if not self.report.is_new:
+            merged = self.report.read()
+            raw = lookup(raw, merged.select("ingested_at"), ["ingested_at"], "left_anti")
+            stored = materialize(self.patients.read_matching(raw))
+            stored_rows = merged.selectExpr("coalesce(sum(inserted), 0)").first()[0]
+        newest = keep_latest(raw.where(VALID), ["subject_id", "ingested_at"], ["src_seq"])
+        dated = lookup(newest, stored.selectExpr("subject_id", "ingested_at AS _stored_at"), ["subject_id"], "left")
+        standing = materialize(dated.where("_stored_at IS NULL OR _stored_at < ingested_at").drop("_stored_at"))
         run_together(
             raw.sparkSession,
-            lambda: self.patients.write(raw),
+            lambda: self.patients.write(standing),
             lambda: self.quarantine.write(rejected_patients(raw, standing)),
-            lambda: self.report.write(_report(raw, self._classify(standing), stored_rows)),
+            lambda: self.report.write(_report(raw, _classify(standing, stored), stored_rows)),
         )
         self.progress.commit()
 
-    def _last_delivery(self):
-        merged = self.report.read().selectExpr("unix_micros(ingested_at) AS micros", "table_rows")
-        return merged.orderBy(F.desc("micros")).first()
 
-    def _classify(self, standing: DataFrame) -> DataFrame:
-        """Compare each standing row with the patient's version just before it."""
-        versions = standing.withColumn("_delivered", F.lit(True))
-        if not self.patients.is_new:
-            stored = self.patients.read_matching(standing.select("subject_id"))
-            versions = versions.unionByName(stored.withColumn("_delivered", F.lit(False)))
-        compared = in_sequence(
-            versions.select(
-                "subject_id", "ingested_at", "_delivered", F.struct(*ATTRIBUTES).alias("content")
-            ),
-            ["subject_id"],
-            ["ingested_at"],
-            previous=preceding("content"),
-        )
-        return compared.where("_delivered").selectExpr(
-            "ingested_at",
-            "CASE WHEN previous IS NULL THEN 'inserted' WHEN previous = content THEN 'unchanged'"
-            " ELSE 'updated' END AS change",
-        )
+def _classify(standing: DataFrame, stored: DataFrame) -> DataFrame:
+    """Compare each standing row with the patient's version just before it."""
+    versions = standing.withColumn("_delivered", F.lit(True)).unionByName(stored.withColumn("_delivered", F.lit(False)))
+    compared = in_sequence(
+        versions.select("subject_id", "ingested_at", "_delivered", F.struct(*ATTRIBUTES).alias("content")),
+        ["subject_id"],
+        ["ingested_at"],
+        by_hour("ingested_at"),
+        previous=preceding("content"),
+    )
+    return compared.where("_delivered").selectExpr(
+        "ingested_at",
+        "CASE WHEN previous IS NULL THEN 'inserted' WHEN previous = content THEN 'unchanged'"
+        " ELSE 'updated' END AS change",
+    )
 
 
 def _report(raw: DataFrame, classified: DataFrame, stored_rows: int) -> DataFrame:
@@ -78,7 +75,8 @@ def _report(raw: DataFrame, classified: DataFrame, stored_rows: int) -> DataFram
         *(F.expr(f"count_if(change = '{change}') AS {change}") for change in _CHANGES)
     )
     deliveries = received.join(changes, "ingested_at", "left").fillna(0)
-    return in_sequence(deliveries, [], ["ingested_at"], added=running_sum("inserted")).selectExpr(
+    counted = in_sequence(deliveries, [], ["ingested_at"], by_hour("ingested_at"), added=running_sum("inserted"))
+    return counted.selectExpr(
         "ingested_at",
         "received",
         "received - valid AS invalid",

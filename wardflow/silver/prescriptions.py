@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardflow.bronze.lineage import lineage_of
 from wardflow.functions.times import read_time
 from wardflow.operators.columns import compute_once
-from wardflow.operators.sizing import spread_by
+from wardflow.operators.copies import least_of
 from wardflow.silver.quarantine import invalid_rows
 
 TIMES = ("starttime", "stoptime")
@@ -26,8 +27,8 @@ def typed_prescriptions(raw: DataFrame) -> DataFrame:
 
 def clean_prescriptions(raw: DataFrame) -> DataFrame:
     """One row per distinct valid order, with the number of ``copies``."""
-    valid = typed_prescriptions(spread_by(raw, "hadm_id")).where(VALID)
-    return valid.groupBy(*_ORDER).agg(F.expr("count(*) AS copies"))
+    valid = typed_prescriptions(raw).where(VALID)
+    return valid.groupBy(*_ORDER).agg(*least_of(lineage_of(raw)), F.expr("count(*) AS copies"))
 
 
 def rejected_prescriptions(raw: DataFrame) -> DataFrame:

@@ -6,35 +6,54 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
+from wardflow.operators.copies import repeated_keys
+from wardflow.silver import diagnoses, labs
 from wardflow.silver.admissions import clean_admissions, rejected_admissions
-from wardflow.silver.diagnoses import clean_diagnoses, rejected_diagnoses
-from wardflow.silver.labs import clean_labs, rejected_labs
 from wardflow.silver.patients import clean_patients, rejected_patients
 from wardflow.silver.prescriptions import clean_prescriptions, rejected_prescriptions
-from wardflow.storage.lake import Lake
-
-_STEPS = {
+from wardflow.storage.lake import Lake, Version
+
+# What is unique in each Silver table. Drug orders have no key of their own.
+SILVER_KEYS = {
+    "patients": ("subject_id",),
+    "admissions": ("hadm_id",),
+    "diagnoses_icd": diagnoses.KEY,
+    "labevents": labs.KEY,
+}
+_SELF_CONTAINED = {
     "patients": (clean_patients, rejected_patients),
     "admissions": (clean_admissions, rejected_admissions),
-    "diagnoses_icd": (clean_diagnoses, rejected_diagnoses),
-    "labevents": (clean_labs, rejected_labs),
     "prescriptions": (clean_prescriptions, lambda raw, _: rejected_prescriptions(raw)),
 }
+_BY_REPEATED_KEYS = {
+    "diagnoses_icd": (diagnoses.clean_diagnoses, diagnoses.rejected_diagnoses),
+    "labevents": (labs.clean_labs, labs.rejected_labs),
+}
 
 
-class SilverTables(NamedTuple):
+class SilverTables[Table](NamedTuple):
     """A dataset's stored Silver table and the rows that did not make it there."""
 
-    clean: DataFrame
-    quarantine: DataFrame
+    clean: Table
+    quarantine: Table
 
 
-def publish_silver(lake: Lake, dataset: str, raw: DataFrame) -> SilverTables:
-    """Replace ``silver/<dataset>`` and ``quarantine/<dataset>``.
+def stage_silver(lake: Lake, dataset: str, raw: DataFrame) -> SilverTables[Version]:
+    """Write new versions of ``silver/<dataset>`` and ``quarantine/<dataset>``, with any lineage of ``raw``.
 
     The quarantine is derived from the stored Silver table, so the two always account for every
-    raw row and the deduplication runs once.
+    raw row and the deduplication runs once. It is published at once; Silver awaits its release.
     """
-    clean, reject = _STEPS[dataset]
-    silver = lake.replace(f"silver/{dataset}", clean(raw))
-    return SilverTables(silver, lake.replace(f"quarantine/{dataset}", reject(raw, silver)))
+    shared = [repeated_keys(raw, SILVER_KEYS[dataset])] if dataset in _BY_REPEATED_KEYS else []
+    clean, reject = (_SELF_CONTAINED | _BY_REPEATED_KEYS)[dataset]
+    silver = lake.stage(f"silver/{dataset}", clean(raw, *shared))
+    quarantine = lake.stage(f"quarantine/{dataset}", reject(raw, silver.rows, *shared))
+    lake.publish(quarantine)
+    return SilverTables(silver, quarantine)
+
+
+def publish_silver(lake: Lake, dataset: str, raw: DataFrame) -> SilverTables[DataFrame]:
+    """Replace a dataset's Silver table and its quarantine, and return both."""
+    staged = stage_silver(lake, dataset, raw)
+    lake.publish(staged.clean)
+    return SilverTables(staged.clean.rows, staged.quarantine.rows)

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
 from wardflow.operators.joins import lookup
 from wardflow.operators.rules import Rules, first_broken_rule
-from wardflow.operators.sizing import stored_if_large
+from wardflow.storage.intermediates import materialize
 
 Typing = Callable[[DataFrame], DataFrame]
 
@@ -19,16 +19,14 @@ def invalid_rows(raw: DataFrame, typed: Typing, valid: str, subject: str) -> Dat
 
 
 def invalid_or_conflicting(
-    raw: DataFrame, typed: Typing, valid: str, clean: DataFrame, key: Sequence[str], subject: str
+    raw: DataFrame, typed: Typing, valid: str, clean: DataFrame, repeated: DataFrame, subject: str
 ) -> DataFrame:
     """The invalid rows, and as ``CONFLICTING_<subject>`` the valid ones whose key was not kept.
 
-    Only a repeated key can conflict. Those that were not kept are found from the key columns
-    alone, and are usually few enough to be sent to the raw rows.
+    Only a ``repeated`` key can conflict, and those that did are usually few enough to be sent to the raw rows.
     """
-    repeated = raw.groupBy(*key).count().where("count > 1")
-    lost = repeated.join(clean, list(key), "left_anti").selectExpr(*key, "true AS _lost")
-    rows = lookup(_beside_delivered(raw, typed), stored_if_large(lost), key, "left")
+    lost = repeated.join(clean, repeated.columns, "left_anti").selectExpr("*", "true AS _lost")
+    rows = lookup(_beside_delivered(raw, typed), materialize(lost), repeated.columns, "left")
     rules = {f"INVALID_{subject}_DOMAIN": valid, f"CONFLICTING_{subject}": "_lost IS NULL"}
     return _rejected(rows, rules)
 

@@ -2,21 +2,20 @@
 
 from __future__ import annotations
 
-import hashlib
+import uuid
 from collections.abc import Sequence
+from pathlib import PurePosixPath
 
-import pandas as pd
-import pyarrow.fs
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from wardflow.operators.columns import stack
+from wardflow.session import ship_with_tasks
+from wardflow.sources import checksums
 from wardflow.sources.registry import Registry
 from wardflow.storage.lake import Lake
 
 _DIALECT = {"header": "true", "escape": '"', "timeZone": "UTC"}
-# With a null marker that no field holds, an empty field is null while "" stays empty text.
-_READ_OPTIONS = {**_DIALECT, "multiLine": "true", "enforceSchema": "false", "nullValue": "\0"}
 _WRITE_OPTIONS = {
     **_DIALECT,
     "compression": "gzip",
@@ -24,8 +23,6 @@ _WRITE_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
 }
-# Larger files are hashed as a stream instead of being held in memory.
-WHOLE_FILE_BYTES = 256 * 2**20
 
 
 def check_sources(lake: Lake, registry: Registry, datasets: Sequence[str]) -> dict[str, int]:
@@ -45,18 +42,19 @@ def check_sources(lake: Lake, registry: Registry, datasets: Sequence[str]) -> di
     return sizes
 
 
-def read_csv(lake: Lake, name: str, schema: StructType | None = None) -> DataFrame:
-    """Read CSV with a header, adding each record's file as ``_file_path``.
+def read_csv(lake: Lake, name: str, schema: StructType | None = None, multi_line: bool = True) -> DataFrame:
+    """Read CSV with a header, adding each record's ``_file_path`` and the ``_split_start`` of its part of it.
 
     Under a schema, a header that differs from it or a malformed record fails the job that
     consumes the rows. Without one, column types are inferred from all values.
     """
-    reader = lake.spark.read.options(**_READ_OPTIONS)
+    # With a null marker that no file can foresee, an empty field is null while "" stays empty text.
+    reader = lake.spark.read.options(**_DIALECT, multiLine=multi_line, enforceSchema=False, nullValue=uuid.uuid4().hex)
     if schema is None:
         records = reader.csv(lake.path(name), inferSchema=True)
     else:
         records = reader.csv(lake.path(name), schema, mode="FAILFAST")
-    return records.selectExpr("*", "_metadata.file_path AS _file_path")
+    return records.selectExpr("*", "_metadata.file_path AS _file_path", "_metadata.file_block_start AS _split_start")
 
 
 def write_csv(lake: Lake, name: str, rows: DataFrame) -> None:
@@ -64,28 +62,31 @@ def write_csv(lake: Lake, name: str, rows: DataFrame) -> None:
     rows.write.options(**_WRITE_OPTIONS).csv(lake.path(name), mode="overwrite")
 
 
-def file_manifest(lake: Lake, name: str, whole_file_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
-    """One row per file of a source: ``_file_path``, ``_source_file`` and ``_source_sha256``."""
-    files = lake.spark.read.format("binaryFile").load(lake.path(name))
-    described = files.selectExpr(
+def file_manifest(lake: Lake, name: str) -> DataFrame:
+    """Per non-empty file of a source: ``_file_path``, ``_source_file``, ``_file_bytes`` and ``_source_sha256``.
+
+    A task streams each file through the hash line by line, so any size needs little memory. Spark does
+    the reading, with the session's credentials, and Hadoop's pass-through codec keeps it from unpacking
+    or splitting the file.
+    """
+    suffixes = {PurePosixPath(path).suffix or path[-1] for path in lake.spark.read.text(lake.path(name)).inputFiles()}
+    return stack(_checksums(lake, name, suffix) for suffix in sorted(suffixes)).dropDuplicates(["_file_path"])
+
+
+def _checksums(lake: Lake, name: str, suffix: str) -> DataFrame:
+    ship_with_tasks(checksums)
+    # Hadoop's shaded client, which Spark usually comes with, knows the codec's setting under the second name.
+    as_stored = {
+        "io.compression.codecs": "org.apache.hadoop.io.compress.PassthroughCodec",
+        "io.compress.passthrough.extension": suffix,
+        "org.apache.hadoop.shaded.io.compress.passthrough.extension": suffix,
+    }
+    lines = lake.spark.read.options(**as_stored).text(lake.path(name), lineSep="\n", pathGlobFilter=f"*{suffix}")
+    described = lines.selectExpr(
         "_metadata.file_path AS _file_path",
-        "substring_index(path, '/', -1) AS _source_file",
-        "sha2(content, 256) AS _source_sha256",
-        "length",
+        "url_decode(replace(_metadata.file_name, '+', '%2B')) AS _source_file",
+        "_metadata.file_size AS _file_bytes",
+        "binary(value) AS line",
     )
-    if lake.files.size(lake.path(name)) <= whole_file_bytes:
-        return described.drop("length")
-
-    def stream_digest(uri: str) -> str:
-        store, path = pyarrow.fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
-        with store.open_input_stream(path, compression=None) as stream:
-            return hashlib.file_digest(stream, "sha256").hexdigest()
-
-    @F.pandas_udf("string")
-    def stream_digests(uris: pd.Series) -> pd.Series:
-        return uris.map(stream_digest)
-
-    small = described.where(f"length <= {whole_file_bytes}")
-    large = described.where(f"length > {whole_file_bytes}")
-    streamed = large.withColumn("_source_sha256", stream_digests("_file_path"))
-    return small.unionByName(streamed).drop("length")
+    manifest = "_file_path string, _source_file string, _file_bytes bigint, _source_sha256 string"
+    return described.mapInArrow(checksums.digest_files, manifest)

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardflow.operators.columns import compute_once
 from wardflow.sources.schemas import TABLE_SCHEMAS
 
 # A Kafka message id packs the offset, the topic's number and the partition into 63 bits.
@@ -15,8 +16,32 @@ _PARTITIONS = 2**14
 
 
 def file_messages(spark: SparkSession, folder: str, file_format: str = "json") -> DataFrame:
-    """The messages in the files that appear in a folder."""
-    return spark.readStream.load(folder, file_format, TABLE_SCHEMAS["clinical_events"])
+    """The messages in the files that appear in a folder.
+
+    A JSON line that is no message becomes the body of one without an id, whose topic names the file. It
+    thus reaches the dead letters with its text. A message without a time has that of its file.
+    """
+    schema = TABLE_SCHEMAS["clinical_events"]
+    if file_format != "json":
+        return spark.readStream.load(folder, file_format, schema)
+    lines = spark.readStream.text(folder).selectExpr(
+        "value AS line", "_metadata.file_name", "_metadata.file_modification_time AS landed_at"
+    )
+    sent = F.from_json("line", f"{schema}, broken string", {"columnNameOfCorruptRecord": "broken"})
+    is_message = "sent.broken IS NULL AND (sent.message_id IS NOT NULL OR sent.body IS NOT NULL)"
+    return compute_once(lines.where("trim(line) != ''"), sent=sent).selectExpr(
+        f"if({is_message}, sent.message_id, NULL) AS message_id",
+        f"if({is_message}, sent.topic, file_name) AS topic",
+        "coalesce(sent.received_at, landed_at) AS received_at",
+        f"if({is_message}, sent.body, line) AS body",
+        "sent.handler_fault",
+    )
+
+
+def with_message_ids(batch: DataFrame, batch_number: int) -> DataFrame:
+    """Give each message without an id a negative one from its place in the batch, so none stands for another."""
+    place = F.xxhash64(F.lit(batch_number), F.monotonically_increasing_id())
+    return batch.withColumn("message_id", F.coalesce("message_id", -1 - F.shiftrightunsigned(place, 1)))
 
 
 def kafka_messages(spark: SparkSession, servers: str, topics: Sequence[str]) -> DataFrame:

@@ -16,7 +16,10 @@ _COLUMN_SETTINGS = ("primary_keys", "required_columns", "partition_columns")
 
 @dataclass(frozen=True)
 class Dataset:
-    """The settings of one registered extract."""
+    """The settings of one registered extract.
+
+    ``multi_line`` allows line breaks inside quoted fields. Without it, many tasks share a large plain file.
+    """
 
     source_module: str
     source_file: str
@@ -25,6 +28,7 @@ class Dataset:
     primary_keys: Sequence[str]
     required_columns: Sequence[str]
     partition_columns: Sequence[str] = ()
+    multi_line: bool = False
 
     @property
     def source_path(self) -> str:
@@ -78,6 +82,8 @@ def _faults(settings: Any) -> list[str]:
             faults.append("bronze_path must lie in a bronze folder, as a load replaces what is there")
         elif key in _COLUMN_SETTINGS and not _is_name_list(value):
             faults.append(f"{key} must be a list of column names")
+        elif key == "multi_line" and not isinstance(value, bool):
+            faults.append("multi_line must be true or false")
         elif known[key] and not value:
             faults.append(f"{key} must not be empty")
     return faults
@@ -95,6 +101,7 @@ def _hospital_extract(name: str, keys: list[str], required: list[str]) -> dict[s
         "bronze_path": f"bronze/{name}",
         "primary_keys": keys,
         "required_columns": required,
+        "multi_line": True,
     }
 
 

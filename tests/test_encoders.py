@@ -40,9 +40,14 @@ def word_counting_model() -> bytes:
     return proto((1, 8), (7, proto((1, lookup), (2, b"words"), (5, table), *ends)), (8, proto((2, 13))))
 
 
-def test_an_onnx_model_is_mean_pooled_over_whole_texts(spark, tmp_path):
+def word_tokenizer() -> Tokenizer:
     tokenizer = Tokenizer(models.WordLevel({word: i for i, word in enumerate(WORDS)}, unk_token="other"))
     tokenizer.pre_tokenizer = pre_tokenizers.Whitespace()
+    return tokenizer
+
+
+def test_an_onnx_model_is_mean_pooled_over_whole_texts(spark, tmp_path):
+    tokenizer = word_tokenizer()
     tokenizer.enable_truncation(4)
     tokenizer.save(str(tmp_path / "tokenizer.json"))
     (tmp_path / "model.onnx").write_bytes(word_counting_model())
@@ -55,12 +60,21 @@ def test_an_onnx_model_is_mean_pooled_over_whole_texts(spark, tmp_path):
 
 
 def test_a_sentence_model_is_given_every_passage(monkeypatch):
+    given, fits = [], " ".join(["heart"] * 128)
+
     def model(name):
-        return SimpleNamespace(encode=lambda passages: [[name in passage] for passage in passages])
+        def encode(passages):
+            given.extend(passages)
+            return [[name in passage] for passage in passages]
+
+        reader = SimpleNamespace(backend_tokenizer=word_tokenizer())
+        return SimpleNamespace(encode=encode, max_seq_length=128, tokenizer=reader)
 
     monkeypatch.setitem(sys.modules, "sentence_transformers", SimpleNamespace(SentenceTransformer=model))
-    vectors = encoder_named("sentence:lung").load()(pa.array(["heart " * 5000 + "lung", "heart", "lung"]))
+    vectors = encoder_named("sentence:lung").load()(pa.array(["heart " * 5000 + "lung", fits, "lung"]))
     assert list(vectors[:, 0] > 0) == [True, False, True]
+    assert given[-2:] == [fits, "lung"]
+    assert sum(len(passage.split()) for passage in given) == 5001 + 128 + 1
 
 
 def test_hashing_ignores_case_and_separators():

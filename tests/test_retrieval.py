@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 
 from tests.rows import stay
-from tests.support import assert_same_rows, by_key, final_plan, records, run_sql, table
+from tests.support import assert_same_rows, by_key, final_plan, records, run_sql, table, task_totals
 from wardflow.definitions import sql_definition
 from wardflow.plans.answering import answer_questions
 from wardflow.plans.queries import assistant_answers, semantic_index_job
@@ -67,9 +67,10 @@ def test_texts_with_rare_or_long_terms_get_the_same_weights(spark, tiny_dir, mon
         assert_same_rows(job(spark, tiny_dir), run_sql(tiny_dir, sql_definition(job.__name__)))
 
 
-def test_texts_of_common_terms_are_weighed_without_a_shuffle(spark, tiny_dir, large_plans):
-    index = LexicalIndex.build(queries.admission_documents(spark, tiny_dir))
-    assert "Exchange" not in final_plan(index.vectors)
+def test_texts_of_common_terms_are_weighed_without_a_shuffle_or_a_second_reading(spark, tiny_dir):
+    plan = final_plan(LexicalIndex.build(queries.admission_documents(spark, tiny_dir)).vectors)
+    assert "hashpartitioning" not in plan
+    assert "regexp_extract_all" not in plan
 
 
 def test_the_patient_filter_follows_the_overfetch_unless_search_is_scoped(spark, lake, both_plans):
@@ -94,10 +95,15 @@ def test_answers_cite_whole_texts_or_admit_that_there_is_no_evidence(spark, lake
     assert set(by_key(lake.read(REFUSED_TABLE), "request_id")) == {2}
 
 
-def test_search_builds_no_rows_for_pairs(spark, tiny_dir, both_plans):
-    plan = final_plan(queries.dense_search(spark, tiny_dir))
-    assert "CartesianProduct" not in plan
-    assert "NestedLoop" not in plan
+def test_search_shuffles_neither_pairs_nor_documents(spark, both_plans):
+    vector = "array(cos(id), sin(id)) AS vector"
+    questions = spark.range(30).selectExpr("id AS request_id", "5 AS effective_limit", "0L + NULL AS subject_id", vector)
+
+    def shuffled(size):
+        vectors = spark.range(0, size, 1, 2).selectExpr("id AS hadm_id", "id AS subject_id", vector)
+        return task_totals(spark, lambda: search_all(questions, vectors).collect())["shuffled"]
+
+    assert 0 < shuffled(100_000) < 1.5 * shuffled(1000)
 
 
 def test_an_index_lists_what_it_left_out_and_survives_an_empty_rebuild(spark, lake):
@@ -149,9 +155,11 @@ def test_clustered_vectors_need_few_cells_and_a_rebuild_gives_the_same_hits(spar
     vectors = literal_frame(spark, rows, "hadm_id bigint, subject_id bigint, vector array<double>")
     questions = vectors.where("hadm_id % 100 = 0").selectExpr("hadm_id AS request_id", "vector")
     first = CellIndex.build(lake, vectors)
-    assert first.probes_needed(points[::100], 10, 0.97) <= len(first.centroids) / 8
+    assert first.probes <= len(first.centroids) / 8
     CellIndex.build(lake, vectors.repartition(3))
     assert_same_rows(CellIndex.load(lake).search(questions, 10), first.search(questions, 10))
+    alone = "request_id = 700"
+    assert_same_rows(first.search(questions.where(alone), 10), first.search(questions, 10).where(alone))
 
 
 @pytest.mark.parametrize("size", [1, 4, 25])

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardflow.operators.joins import lookup
-from wardflow.operators.sizing import stored_if_large
 
 # The least score that counts as evidence, how many texts are quoted, and the answers' wording.
 MIN_SCORE = 0.2
@@ -22,7 +21,7 @@ def compose_answers(
     questions: DataFrame, hits: DataFrame, documents: DataFrame, min_score: float = MIN_SCORE
 ) -> DataFrame:
     """One answer per question. A question has at most 20 hits, which bounds its citations."""
-    supported = stored_if_large(hits.where(F.col("score") >= min_score))
+    supported = hits.where(F.col("score") >= min_score)
     evidence = (
         documents.join(supported.select("request_id", "hit_rank", "hadm_id", "score"), "hadm_id")
         .groupBy("request_id")

@@ -1,137 +1,130 @@
 """Approximate vector search through an inverted file.
 
 Vectors are stored by their nearest centroid, and a question is compared only with the cells whose
-centroids are nearest to it. How many cells that takes depends on the data, so it is measured for
-each batch of questions on a held-out sample of the index.
+centroids are nearest to it. There are as many cells as the square root of the index's size. Spark fits
+them on all vectors; only the centroids themselves come back from each pass. How many cells a question
+needs is measured once, when the index is built, so its hits do not depend on the batch that it is in.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardflow.operators.sizing import gather
 from wardflow.retrieval import kernel
 from wardflow.retrieval.kernel import DOCUMENT_IDS, as_matrix, closest_rows
-from wardflow.retrieval.nearest import search_shards
+from wardflow.retrieval.nearest import nearest, search_shards
 from wardflow.retrieval.questions import MAX_LIMIT
-from wardflow.retrieval.versions import (
-    index_report,
-    new_index_folder,
-    publish_index,
-    require_documents,
-)
+from wardflow.retrieval.versions import index_report, new_index_folder, publish_index, require_documents
 from wardflow.session import ship_with_tasks
 from wardflow.storage.lake import Lake
 
 KIND = "cells"
-# These two bound the sample that is collected, and the centroids that are broadcast.
-MAX_CELLS = 2048
-SAMPLES_PER_CELL = 64
-TRAINING_STEPS = 8
-TRIAL_QUESTIONS = 256
-TARGET_RECALL = 0.97
+TRAINING_PASSES = 3
+TRIAL_QUESTIONS = 200
+TARGET_RECALL = 0.98
 
 
 @dataclass(frozen=True)
 class CellIndex:
-    """Unit vectors with their cell as ``shard``, the cells' centroids, and the held-out sample."""
+    """Unit vectors with their cell as ``shard``, the cells' centroids and sizes, and how many to probe."""
 
     vectors: DataFrame
     centroids: np.ndarray
-    held_out: np.ndarray
+    sizes: np.ndarray
+    probes: int
 
     @classmethod
-    def build(cls, lake: Lake, vectors: DataFrame) -> CellIndex:
-        """Divide a stored vector index into about the square root of its size in cells."""
+    def build(cls, lake: Lake, vectors: DataFrame, recall: float = TARGET_RECALL) -> CellIndex:
+        """Divide a stored vector index into cells, and store them as the current approximate index."""
+        ship_with_tasks(kernel)
         count = require_documents(vectors.count())
-        cells = min(math.isqrt(count), MAX_CELLS)
-        sample = _sample(vectors, "hadm_id", cells * SAMPLES_PER_CELL, count)
-        centroids, held_out = _spherical_means(sample[::2], cells), sample[1::2]
-        placed = vectors.select(*DOCUMENT_IDS, "vector", _own_cell(lake.spark, centroids).alias("shard"))
+        centroids = _seeds(vectors, math.isqrt(count))
+        for _ in range(TRAINING_PASSES):
+            centroids = _mean_directions(vectors, centroids)
+        placed = vectors.select(*DOCUMENT_IDS, "vector", _own_cell(centroids).alias("shard"))
         folder = new_index_folder(KIND)
         # Sorted files let a search skip the other cells, and a crowded cell may span many files.
-        by_cell = gather(placed, "shard").sortWithinPartitions("shard")
-        stored = lake.replace(f"{folder}/vectors", by_cell)
+        stored = lake.write(f"{folder}/vectors", placed.hint("rebalance", "shard").sortWithinPartitions("shard"))
+        counts = stored.groupBy("shard").count().toArrow()
+        sizes = np.bincount(counts["shard"].to_numpy(), counts["count"].to_numpy(), len(centroids))
+        probes = _probes_needed(stored, centroids, recall)
         lake.write_array(f"{folder}/centroids.npy", centroids)
-        lake.write_array(f"{folder}/held_out.npy", held_out)
-        publish_index(lake, KIND, folder, count, cells=len(centroids))
-        return cls(stored, centroids, held_out)
+        lake.write_array(f"{folder}/sizes.npy", sizes)
+        publish_index(lake, KIND, folder, count, cells=len(centroids), probes=probes)
+        return cls(stored, centroids, sizes, probes)
 
     @classmethod
     def load(cls, lake: Lake) -> CellIndex:
-        folder = lake.read_json(index_report(KIND))["folder"]
-        arrays = (lake.read_array(f"{folder}/{name}.npy") for name in ("centroids", "held_out"))
-        return cls(lake.read(f"{folder}/vectors"), *arrays)
+        report = lake.read_json(index_report(KIND))
+        arrays = (lake.read_array(f"{report['folder']}/{name}.npy") for name in ("centroids", "sizes"))
+        return cls(lake.read(f"{report['folder']}/vectors"), *arrays, report["probes"])
 
-    def search(self, questions: DataFrame, limit: int, recall: float = TARGET_RECALL) -> DataFrame:
-        """About the share ``recall`` or more of each encoded question's nearest documents."""
+    def search(self, questions: DataFrame, limit: int) -> DataFrame:
+        """Nearly all of each encoded question's ``limit`` nearest documents."""
         if not 1 <= limit <= MAX_LIMIT:
             raise ValueError(f"limit must be 1 to {MAX_LIMIT}, not {limit}")
-        trial = _sample(questions, "request_id", TRIAL_QUESTIONS)
-        probes = self.probes_needed(trial, limit, recall) if len(trial) else 1
-        shards = self._probed_cells(questions.sparkSession, probes, limit)
-        asked = questions.withColumns({"effective_limit": F.lit(limit), "shards": shards})
+        asked = questions.withColumns({"effective_limit": F.lit(limit), "shards": self._probed_cells(limit)})
         return search_shards(asked, self.vectors)
 
-    def probes_needed(self, questions: np.ndarray, limit: int, recall: float) -> int:
-        """The fewest cells per question that hold the share ``recall`` of its sampled neighbours.
+    def _probed_cells(self, limit: int) -> Column:
+        """A question's ``probes`` nearest cells, and more until they hold ``limit`` documents."""
+        ship_with_tasks(kernel)
+        centroids, sizes, probes = self.centroids, self.sizes, self.probes
+
+        def probed(vector: np.ndarray) -> list[int]:
+            order = np.argsort(-centroids @ vector, kind="stable")
+            return order[: max(probes, np.searchsorted(sizes[order].cumsum(), limit) + 1)].tolist()
 
-        Neighbours within a sample lie further out than the true ones, which errs on the safe side.
-        """
-        if len(self.held_out) <= limit:
-            return len(self.centroids)
-        neighbours = np.argpartition(-questions @ self.held_out.T, limit)[:, :limit]
-        cell_ranks = np.argsort(np.argsort(-questions @ self.centroids.T, kind="stable"))
-        ranks = np.take_along_axis(cell_ranks, closest_rows(self.held_out, self.centroids)[neighbours], 1)
-        return int(np.quantile(ranks, recall, method="higher")) + 1
+        return F.arrow_udf(lambda vectors: pa.array(map(probed, as_matrix(vectors))), "array<bigint>")("vector")
 
-    def _probed_cells(self, spark: SparkSession, probes: int, limit: int) -> Column:
-        """A question's ``probes`` nearest cells, and more until they surely hold ``limit`` documents."""
-        ship_with_tasks(kernel)
-        known_sizes = np.bincount(closest_rows(self.held_out, self.centroids), minlength=len(self.centroids))
-        shared = spark.sparkContext.broadcast(self.centroids)
 
-        @F.arrow_udf("array<bigint>")
-        def cells(vectors: pa.Array) -> pa.Array:
-            order = np.argsort(-as_matrix(vectors) @ shared.value.T, kind="stable")
-            counts = np.maximum(probes, (known_sizes[order].cumsum(axis=1) < limit).sum(axis=1) + 1)
-            return pa.array([nearest[:count] for nearest, count in zip(order, counts, strict=True)])
+def _seeds(vectors: DataFrame, cells: int) -> np.ndarray:
+    """A first centroid per cell, chosen by hash so that no layout or rerun changes it."""
+    lots = vectors.groupBy(F.expr(f"pmod(xxhash64(hadm_id), {cells}) AS cell"))
+    seeds = lots.agg(F.expr("min_by(vector, xxhash64(hadm_id)) AS vector")).toArrow()
+    return np.unique(as_matrix(seeds["vector"].combine_chunks()), axis=0)
 
-        return cells("vector")
 
+def _mean_directions(vectors: DataFrame, centroids: np.ndarray) -> np.ndarray:
+    """One pass of spherical k-means. Sums are whole millionths, so the order of addition does not matter."""
 
-def _sample(rows: DataFrame, key: str, size: int, count: int = 0) -> np.ndarray:
-    """The vectors with the lowest hashes of their key, which no layout or rerun changes."""
-    lots = rows.selectExpr(key, "vector", f"pmod(xxhash64({key}), {2**62}) / {2**62} AS lot")
-    if count:
-        lots = lots.where(F.col("lot") < 2 * size / count)
-    vectors = lots.sort("lot", key).limit(size).toArrow()["vector"].combine_chunks()
-    return as_matrix(vectors).astype(np.float32) if len(vectors) else np.empty((0, 0))
+    def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros(centroids.shape, np.int64)
+        for batch in filter(len, batches):
+            matrix = as_matrix(batch["vector"])
+            np.add.at(sums, closest_rows(matrix, centroids), np.rint(matrix * 1e6).astype(np.int64))
+        places = np.flatnonzero(sums)
+        yield pa.record_batch({"place": places, "amount": sums.ravel()[places]})
 
+    parts = vectors.select("vector").mapInArrow(partial_sums, "place bigint, amount bigint")
+    totals = parts.groupBy("place").agg(F.expr("sum(amount) AS amount")).toArrow()
+    sums = np.zeros(centroids.shape)
+    sums.flat[totals["place"].to_numpy()] = totals["amount"].to_numpy()
+    lengths = np.linalg.norm(sums, axis=1, keepdims=True)
+    return np.divide(sums, lengths, out=centroids.astype(float), where=lengths > 0)
 
-def _spherical_means(sample: np.ndarray, cells: int) -> np.ndarray:
-    distinct = np.sort(np.unique(sample, axis=0, return_index=True)[1])
-    centroids = sample[distinct[:cells]]
-    for _ in range(TRAINING_STEPS):
-        sums = np.zeros_like(centroids)
-        np.add.at(sums, closest_rows(sample, centroids), sample)
-        lengths = np.linalg.norm(sums, axis=1, keepdims=True)
-        centroids = np.divide(sums, lengths, out=centroids, where=lengths > 0)
-    return centroids
 
+def _own_cell(centroids: np.ndarray) -> Column:
+    return F.arrow_udf(lambda vectors: pa.array(closest_rows(as_matrix(vectors), centroids)), "bigint")("vector")
 
-def _own_cell(spark: SparkSession, centroids: np.ndarray) -> Column:
-    ship_with_tasks(kernel)
-    shared = spark.sparkContext.broadcast(centroids)
 
-    @F.arrow_udf("bigint")
-    def cell(vectors: pa.Array) -> pa.Array:
-        return pa.array(closest_rows(as_matrix(vectors), shared.value))
+def _probes_needed(stored: DataFrame, centroids: np.ndarray, recall: float) -> int:
+    """The fewest cells that hold the share ``recall`` of the exact neighbours of some trial questions.
 
-    return cell("vector")
+    A question seldom lies inside a cluster, so each trial is the mean of three centroids.
+    """
+    trials = centroids[np.random.default_rng(0).integers(len(centroids), size=(TRIAL_QUESTIONS, 3))].mean(axis=1)
+    asked = stored.sparkSession.createDataFrame(pa.table({"request_id": range(len(trials)), "vector": list(trials)}))
+    everywhere = stored.withColumn("shard", F.lit(0))
+    found = nearest(asked.withColumns({"wanted": F.lit(MAX_LIMIT), "shards": F.lit([0])}), everywhere)
+    neighbours = found.join(stored.select("hadm_id", "shard"), "hadm_id").select("request_id", "shard").toArrow()
+    cell_ranks = np.argsort(np.argsort(-trials @ centroids.T, kind="stable"))
+    ranks = cell_ranks[neighbours["request_id"].to_numpy(), neighbours["shard"].to_numpy()]
+    return int(np.quantile(ranks, recall, method="higher")) + 1

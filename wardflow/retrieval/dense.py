@@ -5,7 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from typing import ClassVar
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from wardflow.functions.vectors import divided, usable_norm
 from wardflow.operators.columns import compute_once
@@ -47,7 +47,7 @@ class DenseIndex:
     def save(self, lake: Lake) -> DenseIndex:
         """Store this as the current vector index, and return the stored one."""
         folder = new_index_folder(self.kind)
-        stored = lake.replace(folder, self.vectors)
+        stored = lake.write(folder, self.vectors)
         publish_index(
             lake, self.kind, folder, stored.count(), dimensions=self.dimensions, encoder=self.encoder
         )
@@ -57,6 +57,9 @@ class DenseIndex:
     def documents(self) -> DataFrame:
         return self.vectors.drop("vector_id", "norm", "vector")
 
+    def can_encode(self) -> Column:
+        return usable_norm("query_vector", self.dimensions).isNotNull()
+
     def encode(self, questions: DataFrame) -> DataFrame:
         """The questions whose ``query_vector`` is usable, with it as a unit ``vector``."""
         usable = _with_norm(questions, "query_vector", self.dimensions)

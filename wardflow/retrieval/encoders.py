@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
+import copy
 import sys
-import textwrap
 import zlib
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import batched, chain
-from typing import Protocol
+from typing import TYPE_CHECKING, NamedTuple, Protocol
 
 import numpy as np
 import pyarrow as pa
@@ -17,18 +17,28 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardflow.operators.sizing import spread
 from wardflow.session import ship_with_tasks
 
+if TYPE_CHECKING:
+    from tokenizers import Tokenizer
+
 ENCODER_SETTING = "spark.wardflow.encoder"
 DEFAULT_ENCODER = "hashing:256"
-# Pretrained models read a few hundred tokens at a time, and a character is at most one token.
-PASSAGE_CHARACTERS = 250
+# How many tokens a model reads at a time, unless its tokenizer states its own limit.
+DEFAULT_TOKEN_LIMIT = 512
 PASSAGES_PER_CALL = 64
 
 Encode = Callable[[pa.Array], np.ndarray]
 
 
+class Passage(NamedTuple):
+    """As much of a text as a model reads at a time, and the number of its tokens that are not special."""
+
+    text: str
+    ids: list[int]
+    weight: int
+
+
 class Encoder(Protocol):
     """A picklable description of a model. ``load`` runs on the executors."""
 
@@ -53,7 +63,9 @@ class SentenceEncoder:
         import sentence_transformers
 
         model = sentence_transformers.SentenceTransformer(self.model)
-        return partial(_in_passages, model.encode)
+        tokenizer = copy.deepcopy(model.tokenizer.backend_tokenizer)
+        tokenizer.enable_truncation(model.max_seq_length)
+        return partial(_in_passages, tokenizer, lambda passages: model.encode([one.text for one in passages]))
 
 
 @dataclass(frozen=True)
@@ -74,16 +86,16 @@ class OnnxEncoder:
         import tokenizers
 
         tokenizer = tokenizers.Tokenizer.from_file(f"{self.folder}/tokenizer.json")
-        tokenizer.no_truncation()
-        tokenizer.enable_padding()
+        tokenizer.enable_truncation((tokenizer.truncation or {}).get("max_length", DEFAULT_TOKEN_LIMIT))
         options = onnxruntime.SessionOptions()
         options.intra_op_num_threads = 1
         model = onnxruntime.InferenceSession(f"{self.folder}/model.onnx", options)
 
-        def encode(passages: list[str]) -> np.ndarray:
-            encodings = tokenizer.encode_batch(passages)
-            ids = np.array([one.ids for one in encodings], np.int64)
-            mask = np.array([one.attention_mask for one in encodings], np.int64)
+        def encode(passages: list[Passage]) -> np.ndarray:
+            lengths = np.array([len(one.ids) for one in passages])
+            mask = (np.arange(max(lengths.max(), 1)) < lengths[:, None]).astype(np.int64)
+            ids = np.zeros_like(mask)
+            ids[mask == 1] = [token for one in passages for token in one.ids]
             given = {"input_ids": ids, "attention_mask": mask, "token_type_ids": np.zeros_like(ids)}
             states = model.run(None, {one.name: given[one.name] for one in model.get_inputs()})[0]
             return (states * mask[:, :, None]).sum(axis=1) / mask.sum(axis=1, keepdims=True).clip(1)
@@ -148,13 +160,21 @@ def embed(rows: DataFrame, text: str, into: str, encoder: Encoder) -> DataFrame:
             offsets = np.arange(len(texts) + 1) * matrix.shape[1]
             yield pa.ListArray.from_arrays(offsets, matrix.ravel())
 
-    return spread(rows).withColumn(into, embeddings(text))
+    return rows.withColumn(into, embeddings(text))
 
 
-def _in_passages(encode: Callable[[list[str]], np.ndarray], texts: pa.Array) -> np.ndarray:
-    """Encode whole texts with a model that reads only short ones, weighing passages by length."""
-    pieces = [textwrap.wrap(text, PASSAGE_CHARACTERS) or [""] for text in texts.to_pylist()]
+def _in_passages(tokenizer: Tokenizer, encode: Callable[[list[Passage]], np.ndarray], texts: pa.Array) -> np.ndarray:
+    """Encode whole texts. One that exceeds the tokenizer's limit is the mean of its passages, by their tokens."""
+    tokenizer.no_padding()
+    pieces = [list(_passages(tokenizer, text)) for text in texts.to_pylist()]
     passages = list(chain.from_iterable(pieces))
     vectors = np.vstack([encode(list(some)) for some in batched(passages, PASSAGES_PER_CALL)])
-    weighted = vectors * np.array([len(passage) for passage in passages])[:, None]
+    weighted = vectors * np.array([passage.weight for passage in passages])[:, None]
     return np.add.reduceat(weighted, np.cumsum([0, *map(len, pieces[:-1])]))
+
+
+def _passages(tokenizer: Tokenizer, text: str) -> Iterator[Passage]:
+    first = tokenizer.encode(text)
+    for window in (first, *first.overflowing):
+        spans = [span for span, special in zip(window.offsets, window.special_tokens_mask, strict=True) if not special]
+        yield Passage(text[spans[0][0] : spans[-1][1]] if spans else "", window.ids, len(spans))

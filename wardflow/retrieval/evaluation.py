@@ -2,20 +2,22 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardflow.operators.ranking import keep_first
-from wardflow.operators.sizing import stored_if_large
 from wardflow.retrieval.nearest import search_all
+from wardflow.retrieval.questions import MAX_LIMIT
 from wardflow.retrieval.versions import SearchIndex
+from wardflow.session import literal_frame
 from wardflow.storage.audit import RETRIEVAL_EVALUATIONS, log_once, new_run_id
 from wardflow.storage.intermediates import materialize
 from wardflow.storage.lake import Lake
 
-# The wording of the question about a type, and the number of hits that are judged.
+# The wording of the question about a type, and the number of hits that an index's own report judges.
 QUESTION = "hospital admissions with admission type "
 HITS = 5
 REPORT_SCHEMA = (
@@ -35,7 +37,6 @@ def type_questions(documents: DataFrame) -> DataFrame:
         "admission_type AS request_id",
         "count AS relevant",
         f"concat('{QUESTION}', admission_type) AS query_text",
-        f"{HITS} AS effective_limit",
         "bigint(NULL) AS subject_id",
     )
 
@@ -46,43 +47,60 @@ def with_asked_vectors(questions: DataFrame, requests: DataFrame) -> DataFrame:
     return questions.join(first.select("query_text", "query_vector"), "query_text")
 
 
-def judge_retrieval(index: SearchIndex, questions: DataFrame) -> DataFrame:
-    """Precision, recall, reciprocal rank and nDCG of each of the ``type_questions``."""
-    questions = materialize(questions)
-    hits = stored_if_large(search_all(index.encode(questions), index.vectors))
-    found = "FILTER (WHERE admission_type = request_id)"
-    judged = (
+def judge_retrieval(index: SearchIndex, questions: DataFrame, limits: Sequence[int] = (HITS,)) -> DataFrame:
+    """Precision, recall, reciprocal rank and nDCG of each of the ``type_questions`` at each limit ``k``.
+
+    One search at the greatest limit serves them all.
+    """
+    if not limits or not all(1 <= k <= MAX_LIMIT for k in limits):
+        raise ValueError(f"Every k must be 1 to {MAX_LIMIT}")
+    questions = materialize(questions.withColumn("effective_limit", F.lit(max(limits))))
+    hits = search_all(index.encode(questions), index.vectors)
+    ranks = (
         index.documents.select("hadm_id", "admission_type")
         .join(hits, "hadm_id")
         .groupBy("request_id")
-        .agg(
-            F.expr(f"int(count(*) {found}) AS hits"),
-            F.expr(f"min(hit_rank) {found} AS first_rank"),
-            F.expr(f"sum(1 / log2(hit_rank + 1)) {found} AS gain"),
-        )
+        .agg(F.expr("sort_array(collect_list(hit_rank) FILTER (WHERE admission_type = request_id)) AS ranks"))
     )
-    ideal = f"aggregate(sequence(1, least(relevant, {HITS})), 0D, (sum, n) -> sum + 1 / log2(n + 1))"
-    return judged.join(questions, "request_id").selectExpr(
+    at_limits = ranks.join(questions, "request_id").withColumn("k", F.explode(F.lit(sorted(set(limits)))))
+    return at_limits.withColumn("found", F.expr("filter(ranks, rank -> rank <= k)")).selectExpr(
         "request_id AS admission_type",
+        "k",
         "relevant",
-        "hits",
-        f"hits / {HITS} AS precision_at_{HITS}",
-        f"hits / relevant AS recall_at_{HITS}",
-        "coalesce(1 / first_rank, 0) AS reciprocal_rank",
-        f"coalesce(gain, 0) / {ideal} AS ndcg_at_{HITS}",
+        "size(found) AS hits",
+        "size(found) / k AS precision_at_k",
+        "size(found) / relevant AS recall_at_k",
+        "coalesce(1 / get(found, 0), 0) AS reciprocal_rank",
+        f"{_gain('found')} / {_gain('sequence(1, least(relevant, k))')} AS ndcg_at_k",
     )
 
 
+def mean_measures(judged: DataFrame, limits: Sequence[int]) -> DataFrame:
+    """Per limit ``k``, the number of judged questions and their mean measures, which are null without any."""
+    means = judged.groupBy("k").agg(
+        F.expr("count(*) AS queries"),
+        F.expr("avg(precision_at_k) AS precision_at_k"),
+        F.expr("avg(recall_at_k) AS recall_at_k"),
+        F.expr("avg(reciprocal_rank) AS mrr"),
+        F.expr("avg(ndcg_at_k) AS ndcg_at_k"),
+    )
+    asked = literal_frame(judged.sparkSession, ({"k": k} for k in set(limits)), "k int")
+    return asked.join(means, "k", "left").fillna({"queries": 0})
+
+
+def at_default_limit(measures: DataFrame) -> DataFrame:
+    """Measures at ``HITS``, with that number in their names."""
+    named = measures.where(F.col("k") == HITS).drop("k")
+    return named.toDF(*(name.replace("_at_k", f"_at_{HITS}") for name in named.columns))
+
+
 def report_evaluation(lake: Lake, kind: str, judged: DataFrame) -> dict[str, Any]:
     """Store and log the means over all judged questions as an index's evaluation report."""
-    means = judged.selectExpr(
-        "count(*) AS queries",
-        f"avg(precision_at_{HITS}) AS precision_at_{HITS}",
-        f"avg(recall_at_{HITS}) AS recall_at_{HITS}",
-        "avg(reciprocal_rank) AS mrr",
-        f"avg(ndcg_at_{HITS}) AS ndcg_at_{HITS}",
-    )
-    report = {"index": kind, **means.first().asDict()}
+    report = {"index": kind, **at_default_limit(mean_measures(judged, [HITS])).first().asDict()}
     log_once(lake, RETRIEVAL_EVALUATIONS, new_run_id(), report)
     lake.write_json(evaluation_report(kind), report)
     return report
+
+
+def _gain(ranks: str) -> str:
+    return f"aggregate({ranks}, 0D, (sum, rank) -> sum + 1 / log2(rank + 1))"

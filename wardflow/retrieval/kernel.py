@@ -50,15 +50,20 @@ class Tile:
         self.questions = questions
         self.wanted = questions["wanted"].to_numpy()
         self.best = np.empty(0, _MATCH)
-        self.last_places = np.full(len(questions), -np.inf)
+        self.last_levels = np.full(len(questions), -np.inf)
+        self.last_ids = np.zeros(len(questions), np.int64)
 
     def offer(self, documents: pa.RecordBatch) -> None:
-        """Rank those of the documents that reach a question's last place, which soon few do."""
+        """Rank those of the documents that reach a question's last place, which soon few do.
+
+        A tie goes to the lower id, so documents whose ids are all higher must beat the last place.
+        """
         scores = _cosines(self.questions["vector"], documents["vector"])
-        bars, most = self.last_places, self.wanted.max()
+        loses_ties = self.last_ids < pc.min(documents["hadm_id"]).as_py()
+        bars, most = (self.last_levels + np.where(loses_ties, 0.25, -1)) / 10**SCORE_DECIMALS, self.wanted.max()
         if len(documents) > most and np.isinf(bars).any():
-            bars = np.partition(scores, -most)[:, -most]
-        rows, columns = np.nonzero(scores >= bars[:, None] - 10.0**-SCORE_DECIMALS)
+            bars = np.partition(scores, -most)[:, -most] - 10.0**-SCORE_DECIMALS
+        rows, columns = np.nonzero(scores >= bars[:, None])
         found = np.empty(len(rows), _MATCH)
         found["question"], found["score"] = rows, scores[rows, columns]
         # Ranking by rounded scores keeps the order of additions from breaking a tie.
@@ -77,7 +82,7 @@ class Tile:
         places = np.arange(len(ranked)) - np.searchsorted(ranked["question"], ranked["question"]) + 1
         wanted = self.wanted[ranked["question"]]
         self.best, last = ranked.compress(places <= wanted), ranked.compress(places == wanted)
-        self.last_places[last["question"]] = last["score"]
+        self.last_levels[last["question"]], self.last_ids[last["question"]] = last["level"], last["hadm_id"]
 
 
 def _by_shard(batch: pa.RecordBatch) -> Iterator[tuple[int, pa.RecordBatch]]:

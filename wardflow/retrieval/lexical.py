@@ -5,10 +5,11 @@ from __future__ import annotations
 from dataclasses import dataclass
 from typing import ClassVar
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from wardflow.retrieval.kernel import DOCUMENT_IDS
-from wardflow.retrieval.terms import TermWeights, at_unit_length, count_terms
+from wardflow.retrieval.terms import TermWeights, at_unit_length, count_terms, tally_terms
 from wardflow.retrieval.versions import index_report, new_index_folder, publish_index, require_documents
 from wardflow.storage.intermediates import materialize
 from wardflow.storage.lake import Lake
@@ -26,18 +27,20 @@ class LexicalIndex:
     @classmethod
     def build(cls, documents: DataFrame) -> LexicalIndex:
         """Index stored documents for one search, during which their vectors are computed."""
-        weights = TermWeights(materialize(count_terms(documents, documents.count())))
-        return cls(documents, weights.weigh(documents, DOCUMENT_IDS, "text"), weights)
+        tallies = materialize(tally_terms(documents, DOCUMENT_IDS, "text"))
+        weights = TermWeights(materialize(count_terms(tallies, tallies.count())))
+        return cls(documents, weights.weigh(tallies), weights)
 
     @classmethod
     def store(cls, lake: Lake, documents: DataFrame) -> LexicalIndex:
         """Index the documents at unit length, and store all of it as the current lexical index."""
         folder = new_index_folder(cls.kind)
-        documents = lake.replace(f"{folder}/documents", documents)
+        documents = lake.write(f"{folder}/documents", documents)
         count = require_documents(documents.count())
-        vocabulary = lake.replace(f"{folder}/vocabulary", count_terms(documents, count))
+        tallies = materialize(tally_terms(documents, DOCUMENT_IDS, "text"))
+        vocabulary = lake.write(f"{folder}/vocabulary", count_terms(tallies, count))
         weights = TermWeights(vocabulary)
-        vectors = lake.replace(f"{folder}/vectors", at_unit_length(weights.weigh(documents, DOCUMENT_IDS, "text")))
+        vectors = lake.write(f"{folder}/vectors", at_unit_length(weights.weigh(tallies)))
         publish_index(lake, cls.kind, folder, count, dimensions=vocabulary.count())
         return cls(documents, vectors, weights)
 
@@ -49,6 +52,9 @@ class LexicalIndex:
         )
         return cls(documents, vectors, TermWeights(vocabulary))
 
+    def can_encode(self) -> Column:
+        return F.lit(True)
+
     def encode(self, questions: DataFrame) -> DataFrame:
         """Weigh each question's text like a document, ignoring terms that no document has."""
-        return self.weights.weigh(questions, ["request_id", "effective_limit", "subject_id"], "query_text")
+        return self.weights.weigh(tally_terms(questions, ["request_id", "effective_limit", "subject_id"], "query_text"))

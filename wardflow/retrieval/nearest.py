@@ -1,11 +1,15 @@
 """Exact top-k search by cosine, for batches of questions of any size.
 
-Pairs of a question and a document never become rows. Each task multiplies matrices and emits only
-its best few documents per question, and a rank limit merges those.
+Pairs of a question and a document never become rows, and no document is shuffled. A group of questions
+is sent to where the documents lie, each task multiplies matrices and emits only its best few documents
+per question, and a rank limit merges those.
 """
 
 from __future__ import annotations
 
+import pickle
+from collections.abc import Iterator
+
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -13,9 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from wardflow.operators.joins import lookup
+from wardflow.operators.columns import stack
 from wardflow.operators.ranking import top_rows
-from wardflow.operators.sizing import is_small
 from wardflow.retrieval import kernel
 from wardflow.retrieval.documents import DOCUMENT_ID
 from wardflow.retrieval.kernel import DOCUMENT_IDS, best_matches
@@ -23,11 +26,10 @@ from wardflow.retrieval.questions import MAX_LIMIT
 from wardflow.session import ship_with_tasks
 from wardflow.storage.intermediates import materialize
 
-# Up to this many questions go to every task. More are divided into groups of about this size,
-# which each meet the documents in blocks of ``DOCUMENTS_PER_QUESTION`` times as many.
+# One pass over the documents serves at most this many questions, which together take at most this much room.
 GROUP_SETTING = "spark.wardflow.questionsPerTask"
-GROUP_QUESTIONS = 5_000
-DOCUMENTS_PER_QUESTION = 10
+GROUP_QUESTIONS = 20_000
+GROUP_BYTES = 32 * 2**20
 MERGE_TASKS = 64
 # A question about one patient looks for that patient among this many times its limit.
 OVERFETCH = 10
@@ -47,8 +49,7 @@ def search_all(questions: DataFrame, documents: DataFrame) -> DataFrame:
         "array(0L) AS shards",
         "vector",
     )
-    # A plain constant would be folded into the joins on the shard, leaving them without a key.
-    candidates = nearest(asked, documents.selectExpr("*", "explode(array(0L)) AS shard"))
+    candidates = nearest(asked, documents.withColumn("shard", F.lit(0)))
     kept = candidates.where("about IS NULL OR about = subject_id")
     hits = top_rows(kept, ["request_id"], ["rank"], MAX_LIMIT, rank="hit_rank")
     return _as_hits(hits.where("hit_rank <= effective_limit"))
@@ -78,57 +79,36 @@ def nearest(questions: DataFrame, documents: DataFrame) -> DataFrame:
     documents = documents.select("shard", *DOCUMENT_IDS, "vector")
     found = StructType.fromDDL("hadm_id bigint, subject_id bigint, score double, level bigint")
     schema = StructType([*questions.drop("shards", "vector").schema, *found]).toNullable()
-    group = int(questions.sparkSession.conf.get(GROUP_SETTING, str(GROUP_QUESTIONS)))
-    first = questions.limit(group + 1).toArrow()
-    if len(first) <= group:
-        matches = _scan(first, documents, schema)
-    else:
-        matches = _meet_in_blocks(materialize(questions), documents, schema, group)
-    order, most = ["level DESC", "hadm_id"], OVERFETCH * MAX_LIMIT
-    if not is_small(documents):
-        # Merging in two steps keeps the hits of a great many tasks from meeting in one.
-        matches = top_rows(matches, ["request_id", f"pmod(xxhash64(hadm_id), {MERGE_TASKS})"], order, most)
-    return top_rows(matches, ["request_id"], order, most, rank="rank").where("rank <= wanted")
+    return stack(_scan(group, documents, schema) for group in _in_groups(questions))
+
+
+def _in_groups(questions: DataFrame) -> Iterator[pa.Table]:
+    most = int(questions.sparkSession.conf.get(GROUP_SETTING, str(GROUP_QUESTIONS)))
+    schema = to_arrow_schema(questions.schema.toNullable())
+    group, size = [], 0
+    for question in questions.toLocalIterator(prefetchPartitions=True):
+        if len(group) == most or size >= GROUP_BYTES:
+            yield pa.Table.from_pylist(group, schema)
+            group, size = [], 0
+        group.append(question.asDict(recursive=True))
+        size += len(pickle.dumps(group[-1]))
+    yield pa.Table.from_pylist(group, schema)
 
 
 def _scan(questions: pa.Table, documents: DataFrame, schema: StructType) -> DataFrame:
-    """Send a few questions to where the documents lie; no document is shuffled."""
+    """The stored hits of one group of questions, whose broadcast is released when they are found."""
     shards = pc.unique(pc.list_flatten(questions["shards"])).to_pylist()
     asked = documents.where(f"shard IN ({', '.join(map(str, shards))})" if shards else "false")
     shared = documents.sparkSession.sparkContext.broadcast(questions)
-    return asked.mapInArrow(lambda batches: best_matches(shared.value, batches), schema)
-
-
-def _meet_in_blocks(
-    questions: DataFrame, documents: DataFrame, schema: StructType, group: int
-) -> DataFrame:
-    """Cut both sides of every shard into pieces of bounded size, and let each two pieces meet."""
-    asked = questions.selectExpr("*", "explode(shards) AS shard").withColumn(
-        "shards", F.array("shard")
-    )
-    block = group * DOCUMENTS_PER_QUESTION
-    groups = asked.groupBy("shard").agg(F.expr(f"ceil(count(*) / {group}) AS groups"))
-    blocks = documents.groupBy("shard").agg(F.expr(f"ceil(count(*) / {block}) AS blocks"))
-    sizes = materialize(groups.join(blocks, "shard"))
-    left = lookup(asked, sizes, ["shard"]).selectExpr(
-        *asked.columns,
-        "pmod(xxhash64(request_id), groups) AS group",
-        "explode(sequence(0L, blocks - 1)) AS block",
-    )
-    right = lookup(documents, sizes, ["shard"]).selectExpr(
-        *documents.columns,
-        "explode(sequence(0L, groups - 1)) AS group",
-        "pmod(xxhash64(hadm_id), blocks) AS block",
-    )
-    names, result = questions.columns, to_arrow_schema(schema)
-
-    def match(some_questions: pa.Table, some_documents: pa.Table) -> pa.Table:
-        batches = some_documents.to_batches(max_chunksize=group)
-        matches = best_matches(some_questions.select(names), batches)
-        return pa.Table.from_batches([batch.cast(result) for batch in matches], result)
-
-    piece = ("shard", "group", "block")
-    return left.groupBy(*piece).cogroup(right.groupBy(*piece)).applyInArrow(match, schema)
+    matches = asked.mapInArrow(lambda batches: best_matches(shared.value, batches), schema)
+    order, most = ["level DESC", "hadm_id"], OVERFETCH * MAX_LIMIT
+    # Merging in two steps keeps the hits of a great many tasks from meeting in one.
+    thinned = top_rows(matches, ["request_id", f"pmod(xxhash64(hadm_id), {MERGE_TASKS})"], order, most)
+    ranked = top_rows(thinned.where("_rank <= wanted").drop("_rank"), ["request_id"], order, most, rank="rank")
+    try:
+        return materialize(ranked.where("rank <= wanted"))
+    finally:
+        shared.destroy()
 
 
 def _as_hits(ranked: DataFrame) -> DataFrame:

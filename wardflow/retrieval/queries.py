@@ -5,18 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardflow.functions.vectors import usable_norm
 from wardflow.layers import Layers
 from wardflow.retrieval.cells import CellIndex
 from wardflow.retrieval.dense import DenseIndex, index_delivered_vectors
 from wardflow.retrieval.documents import DOCUMENT_ID, DOCUMENT_TABLE
 from wardflow.retrieval.encoders import embed, session_encoder
-from wardflow.retrieval.evaluation import judge_retrieval, report_evaluation, type_questions
+from wardflow.retrieval.evaluation import at_default_limit, judge_retrieval, report_evaluation, type_questions
 from wardflow.retrieval.lexical import LexicalIndex
 from wardflow.retrieval.nearest import search_all, search_own_stays
 from wardflow.retrieval.questions import accept_questions, check_questions
 from wardflow.retrieval.semantic import SemanticIndex
-from wardflow.retrieval.terms import count_terms
+from wardflow.retrieval.terms import count_terms, tally_terms
 from wardflow.session import run_together
 from wardflow.storage.intermediates import materialize
 from wardflow.storage.lake import Lake
@@ -45,7 +44,7 @@ def admission_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def term_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every word and word pair of the documents, with its frequencies and inverse weight."""
     documents = Layers(spark, data_dir).stored_documents
-    return count_terms(documents, documents.count())
+    return count_terms(tally_terms(documents, ["hadm_id"], "text"), documents.count())
 
 
 def tfidf_index(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,7 +76,7 @@ def lexical_retrieval_evaluation(spark: SparkSession, data_dir: str) -> DataFram
     judged = judge_retrieval(index, type_questions(index.documents))
     stored = lake.replace(f"retrieval/{index.kind}/judged_questions", judged)
     report_evaluation(lake, index.kind, stored)
-    return stored
+    return at_default_limit(stored)
 
 
 def embed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,7 +117,7 @@ def dense_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each encoded question's exactly nearest admissions."""
     layers = Layers(spark, data_dir)
     index = _dense_index(layers)
-    usable = F.col("search_valid") & usable_norm("query_vector", index.dimensions).isNotNull()
+    usable = F.col("search_valid") & index.can_encode()
     questions = accept_questions(Lake.scratch(spark), layers.raw("search_requests"), usable)
     return search_all(index.encode(questions), index.vectors)
 

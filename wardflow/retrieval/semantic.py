@@ -5,7 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from typing import ClassVar
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardflow.retrieval.encoders import Encoder, embed, encoder_named
@@ -30,7 +30,7 @@ class SemanticIndex:
     def store(cls, lake: Lake, documents: DataFrame, encoder: Encoder) -> SemanticIndex:
         """Encode the documents, and store them as the current semantic index."""
         folder = new_index_folder(cls.kind)
-        stored = lake.replace(folder, embed(documents, "text", "vector", encoder))
+        stored = lake.write(folder, embed(documents, "text", "vector", encoder))
         count = require_documents(stored.count())
         dimensions = stored.select(F.size("vector")).first()[0]
         publish_index(lake, cls.kind, folder, count, dimensions=dimensions, encoder=encoder.name)
@@ -49,6 +49,9 @@ class SemanticIndex:
     def documents(self) -> DataFrame:
         return self.vectors.drop("vector")
 
+    def can_encode(self) -> Column:
+        return F.lit(True)
+
     def encode(self, questions: DataFrame) -> DataFrame:
         """Add each question's ``vector``, in double precision so that scores are summed in it."""
         encoded = embed(questions, "query_text", "vector", self.encoder)

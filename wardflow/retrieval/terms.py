@@ -15,56 +15,62 @@ from wardflow.functions.constants import value_for
 from wardflow.functions.text import with_word_pairs, words
 from wardflow.operators.columns import compute_once
 from wardflow.operators.joins import lookup
-from wardflow.operators.sizing import spread
+from wardflow.storage.intermediates import materialize
 
 # The weights of this many of the most common terms, each of bounded length, go to every task.
 COMMON_TERMS = 20_000
 COMMON_TERM_LENGTH = 100
 
 
-def count_terms(documents: DataFrame, count: int) -> DataFrame:
-    """Each term's ``document_frequency``, ``occurrences`` and smoothed ``idf``."""
-    runs = _with_runs(spread(documents), "text").selectExpr("*", "posexplode(ends) AS (run, end)")
-    term, term_count = _run(F.col("end"), F.col("run"))
-    counts = runs.groupBy(term.alias("term")).agg(
-        F.count("*").alias("document_frequency"), F.sum(term_count).alias("occurrences")
+def tally_terms(texts: DataFrame, keys: Sequence[str], text: str) -> DataFrame:
+    """``keys``, of which the first is unique, with the ``tally`` of each term of the text and its count.
+
+    Counting runs in a text's sorted terms, unlike a grouping, needs no table of all terms that a task has seen.
+    """
+    worded = texts.select(*keys, words(text).alias("words")).withColumn("terms", F.sort_array(with_word_pairs("words")))
+    places = "sequence(1, nullif(size(terms), 0))"
+    ends = f"coalesce(filter({places}, n -> terms[n - 1] IS DISTINCT FROM get(terms, n)), array())"
+    run = "struct(terms[last - 1] AS term, last - coalesce(get(ends, n - 1), 0) AS term_count)"
+    return compute_once(worded, ends=F.expr(ends)).selectExpr(*keys, f"transform(ends, (last, n) -> {run}) AS tally")
+
+
+def count_terms(tallies: DataFrame, count: int) -> DataFrame:
+    """Each term's ``document_frequency``, ``occurrences`` and smoothed ``idf`` over ``count`` documents."""
+    counts = tallies.selectExpr("inline(tally)").groupBy("term").agg(
+        F.count("*").alias("document_frequency"), F.sum("term_count").alias("occurrences")
     )
     return counts.selectExpr("*", f"ln({1 + count} / (1 + document_frequency)) + 1 AS idf")
 
 
 class TermWeights:
-    """Turns texts into vectors under a stored vocabulary of any size.
+    """Turns tallies into vectors under a stored vocabulary of any size.
 
-    A text that has only common terms is weighed where it lies. Only the others are taken apart to
-    meet the vocabulary in a join, so the terms that nearly every document has are rarely shuffled.
+    Common terms are weighed where they lie. Only the others meet the vocabulary in a join, so the
+    terms that nearly every document has are never shuffled.
     """
 
     def __init__(self, vocabulary: DataFrame) -> None:
         self._idf = vocabulary.select("term", "idf")
-        short = f"if(length(term) <= {COMMON_TERM_LENGTH}, term, NULL) AS term"
-        rows = self._idf.selectExpr(short, "idf").sort("idf").take(COMMON_TERMS + 1)
-        self._common = {term: idf for term, idf in rows[:COMMON_TERMS] if term}
-        self._all_are_common = len(self._common) == len(rows)
+        short = self._idf.where(F.length("term") <= COMMON_TERM_LENGTH)
+        self._common = dict(short.sort("idf").take(COMMON_TERMS))
 
-    def weigh(self, texts: DataFrame, keys: Sequence[str], text: str) -> DataFrame:
-        """Per unique ``keys``, the ``vector`` of a text's known terms with count and raw weight."""
+    def weigh(self, tallies: DataFrame) -> DataFrame:
+        """Replace each ``tally`` by the ``vector`` of its known terms, with count and raw weight."""
 
-        def entry(end: Column, run: Column) -> Column:
-            term, count = _run(end, run)
-            weight = count * value_for(term, self._common, "double")
-            return F.struct(term.alias("term"), count.alias("term_count"), weight.alias("weight"))
+        def weighed(entry: Column) -> Column:
+            return entry.withField("weight", entry["term_count"] * self._common_idf(entry["term"]))
 
-        counted = _with_runs(spread(texts.select(*keys, text)), text)
-        vectors = compute_once(counted, vector=F.transform("ends", entry)).select(*keys, "vector")
-        if self._all_are_common:
-            return vectors.withColumn("vector", F.expr("filter(vector, entry -> entry.weight IS NOT NULL)"))
-        has_rare_term = F.expr("exists(vector, entry -> entry.weight IS NULL)")
-        return vectors.where(~has_rare_term).unionByName(self._joined(vectors.where(has_rare_term), keys))
+        key = tallies.columns[0]
+        postings = tallies.selectExpr(key, "inline(tally)").where(self._common_idf(F.col("term")).isNull())
+        rare = lookup(postings, self._idf, ["term"]).groupBy(key).agg(
+            F.expr("collect_list(struct(term, term_count, term_count * idf AS weight)) AS rare")
+        )
+        common = F.filter(F.transform("tally", weighed), lambda entry: entry["weight"].isNotNull())
+        vector = F.concat(common, F.coalesce("rare", F.array()))
+        return tallies.join(materialize(rare), key, "left").withColumn("vector", vector).drop("tally", "rare")
 
-    def _joined(self, vectors: DataFrame, keys: Sequence[str]) -> DataFrame:
-        postings = lookup(vectors.selectExpr(*keys, "inline(vector)"), self._idf, ["term"], "left")
-        entry = "struct(term, term_count, term_count * idf AS weight)"
-        return postings.groupBy(*keys).agg(F.expr(f"collect_list({entry}) FILTER (WHERE idf > 0) AS vector"))
+    def _common_idf(self, term: Column) -> Column:
+        return value_for(term, self._common, "double")
 
 
 def at_unit_length(vectors: DataFrame) -> DataFrame:
@@ -72,19 +78,3 @@ def at_unit_length(vectors: DataFrame) -> DataFrame:
     norm = F.expr("sqrt(aggregate(vector.weight, 0D, (sum, weight) -> sum + weight * weight))")
     scaled = F.transform("vector", lambda entry: entry.withField("weight", entry["weight"] / F.col("norm")))
     return compute_once(vectors, norm=norm).withColumn("vector", scaled).drop("norm")
-
-
-def _with_runs(texts: DataFrame, text: str) -> DataFrame:
-    """Add a text's sorted ``terms``, and the places where a run of equal ones ``ends``.
-
-    Counting by runs, unlike a grouping, needs no table of all the terms that a task has seen.
-    """
-    worded = texts.withColumn("words", words(text))
-    places = "sequence(1, nullif(size(terms), 0))"
-    ends = f"coalesce(filter({places}, n -> terms[n - 1] IS DISTINCT FROM get(terms, n)), array())"
-    return compute_once(worded.withColumn("terms", F.sort_array(with_word_pairs("words"))), ends=F.expr(ends))
-
-
-def _run(end: Column, run: Column) -> tuple[Column, Column]:
-    """The term of a run and its length."""
-    return F.get("terms", end - 1), end - F.coalesce(F.get("ends", run - 1), F.lit(0))

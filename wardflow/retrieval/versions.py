@@ -5,7 +5,7 @@ from __future__ import annotations
 from datetime import UTC, datetime
 from typing import Any, ClassVar, Protocol
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from wardflow.storage.audit import new_run_id
 from wardflow.storage.lake import Lake
@@ -18,6 +18,9 @@ class SearchIndex(Protocol):
     documents: DataFrame
     vectors: DataFrame
 
+    def can_encode(self) -> Column:
+        """Whether a request holds what ``encode`` needs."""
+
     def encode(self, questions: DataFrame) -> DataFrame: ...
 
 

@@ -3,17 +3,20 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.rows import patient, stay, text_time
-from tests.support import assert_same_rows, at, by_key, final_plan, run_sql, table
+from tests.support import assert_same_rows, at, by_key, final_plan, run_sql, settings, table
 from wardflow.definitions import sql_definition
 from wardflow.gold.labs import lab_history
-from wardflow.gold.patients import list_patients, read_patient, read_timeline, store_timelines
-from wardflow.gold.publish import publish_gold
+from wardflow.gold.patients import list_patients, read_patient, read_timeline
+from wardflow.gold.publish import stage_gold
 from wardflow.gold.queries import readmission_features_refresh
 from wardflow.gold.readmission import build_features, live_discharges
 from wardflow.gold.refresh import FeatureRefresh
 from wardflow.layers import Layers
+from wardflow.quality.gate import keyed, require_release
+from wardflow.quality.keys import profile_tables
 from wardflow.silver.admissions import clean_admissions
 from wardflow.silver.labs import clean_labs
 from wardflow.silver.patients import clean_patients
@@ -25,6 +28,12 @@ def silver(spark, patients, stays):
     return clean_patients(table(spark, "patients", patients)), clean_admissions(table(spark, "admissions", stays))
 
 
+def release_gold(lake, patients, stays):
+    gold = stage_gold(lake, patients, stays)
+    require_release(lake, gold, profile_tables([keyed(gold.patient_360, "subject_id")]).collect())
+    return gold
+
+
 def test_labels_use_calendar_days_and_count_a_stay_that_ended_in_death(spark):
     stays = [
         stay(1, 1, 1, 23, 25),
@@ -55,14 +64,24 @@ def test_lab_history_counts_only_what_was_known_in_the_last_thirty_days(spark):
 
 def test_one_patient_is_read_with_a_pushed_filter(spark, lake):
     patients, stays = silver(spark, [patient(1, 1), patient(2, 2)], [stay(1, 1, 8, 5), stay(2, 1, 9, 1)])
-    publish_gold(lake, patients, stays)
-    store_timelines(lake, stays)
+    release_gold(lake, patients, stays)
     assert [row.hadm_id for row in read_timeline(lake, 1).collect()] == [9, 8]
     assert "EqualTo(subject_id,1)" in final_plan(read_timeline(lake, 1))
     assert read_patient(lake, 2).first().admission_count is None
     assert read_patient(lake, 3).isEmpty()
 
 
+def test_each_file_of_the_patient_tables_holds_its_own_range_of_patients(spark, lake, tiny_dir):
+    layers = Layers(spark, tiny_dir)
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        gold = release_gold(lake, layers.patients, layers.admissions)
+    for stored in (gold.patient_360, gold.patient_timeline):
+        files = stored.rows.groupBy("_metadata.file_name").agg(F.min("subject_id"), F.max("subject_id"))
+        ends = [end for span in sorted(row[1:] for row in files.collect()) for end in span]
+        assert len(ends) == 16
+        assert ends == sorted(ends)
+
+
 def test_features_read_only_the_columns_that_they_need(spark, tiny_dir):
     plan = final_plan(Layers(spark, tiny_dir).features)
     assert "edregtime" not in plan

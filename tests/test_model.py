@@ -7,6 +7,7 @@ import math
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark import cloudpickle
 from pyspark.ml import Pipeline
@@ -20,14 +21,15 @@ from tests.support import by_key, records, run_sql, table
 from wardflow.definitions import complete_sql, sql_definition
 from wardflow.gold.readmission import FEATURE_TABLE
 from wardflow.layers import Layers
-from wardflow.model import preprocessing, queries
+from wardflow.model import queries
 from wardflow.model.custom import score_with_saved_model
 from wardflow.model.preprocessing import FACTORS, Preprocessing, count_patterns
 from wardflow.model.requests import RequestAudit, check_requests
 from wardflow.model.scoring import answer_requests, risk_score_table, score_discharges
-from wardflow.model.splits import split_at_random, summarise_splits
+from wardflow.model.splits import split_at_random, split_by_time, summarise_splits, with_split
 from wardflow.model.store import load_model
-from wardflow.model.training import C_VALUES, train_model
+from wardflow.model.training import C_VALUES, train_model, train_on_history
+from wardflow.quality.gate import release_table
 from wardflow.storage.audit import MODEL_RUNS, read_records, read_runs
 from wardflow.storage.lake import Lake
 from wardflow.streaming.queries import prediction_request_stream
@@ -47,7 +49,7 @@ def exact(cohort):
 @pytest.fixture(scope="module")
 def trained(spark, small_dir):
     lake = Lake.scratch(spark)
-    lake.replace(FEATURE_TABLE, Layers(spark, small_dir).features)
+    release_table(lake, FEATURE_TABLE, Layers(spark, small_dir).features, "hadm_id")
     return lake, train_model(lake)
 
 
@@ -107,11 +109,38 @@ def test_constants_come_from_training_rows_and_new_categories_set_nothing(spark)
     assert prepared[5]["age_scaled"] == pytest.approx(-1.5 / math.sqrt(12.5))
 
 
-def test_too_many_categories_are_refused_rather_than_cut(spark, monkeypatch):
-    monkeypatch.setattr(preprocessing, "MAX_CATEGORIES", 2)
-    requests = table(spark, "scoring_requests", (scoring_request(i, insurance=f"plan {i}") for i in range(3)))
-    with pytest.raises(Exception, match="insurance has more than 2 categories"):
-        Preprocessing.learn(count_patterns(requests.selectExpr("*", "'train' AS split", "0 AS readmitted_30d")))
+def test_a_very_long_category_keeps_every_indicator_and_coefficient(spark, lake, tiny_dir):
+    long_name = F.expr("if(hadm_id % 5 = 0, repeat('x', 60000), insurance)")
+    features = Layers(spark, tiny_dir).stored_features.withColumn("insurance", long_name)
+    train_on_history(lake, features)
+    model = load_model(lake)
+    rows = model.score(with_split(features, split_by_time(features))).toPandas()
+    exact = ExactModel(rows[rows["split"] == "train"], 1.0)
+    assert {"intercept", *model.coefficients} == set(exact.inputs) > {"insurance=" + "x" * 60_000}
+    assert rows["risk_probability"].to_numpy() == pytest.approx(exact.predict(rows), abs=1e-3)
+
+
+def test_any_number_of_categories_is_learnt(spark):
+    factors = (*(f"1 AS {name}" for name in FACTORS[:3]), *(f"'x' AS {name}" for name in FACTORS[3:5]))
+    rows = spark.range(100_001).selectExpr(*factors, "string(id) AS insurance", "'train' AS split", "0 AS readmitted_30d")
+    assert len(Preprocessing.learn(count_patterns(rows)).indicators) == 100_003
+
+
+def test_each_year_is_tested_with_the_exact_model_of_the_years_before(spark, small_dir, cohort):
+    days = cohort["prediction_cutoff"].dt.tz_localize(None).dt.floor("D")
+    report = by_key(queries.readmission_backtest(spark, small_dir), "test_year")
+    assert set(report) == set(days.dt.year)
+    for year, row in report.items():
+        train = cohort[days <= pd.Timestamp(year, 1, 1) - pd.Timedelta(days=31)]
+        test = cohort[(days.dt.year == year) & ~cohort["subject_id"].isin(train["subject_id"])]
+        labels, measures = test["readmitted_30d"].to_numpy(), [None] * 4
+        if len(train) and len(test):
+            scores = ExactModel(train, 1.0).predict(test)
+            gaps = scores[labels == 1][:, None] - scores[labels == 0]
+            ranking = (average_precision(labels, scores), np.mean(np.sign(gaps) + 1) / 2) if gaps.size else (0, None)
+            measures = [scores.mean(), np.mean((scores - labels) ** 2), *ranking]
+        sizes = [year, len(train), train["readmitted_30d"].sum(), len(test), labels.sum()]
+        assert list(row.values()) == pytest.approx([*sizes, *measures], abs=2e-3)
 
 
 def test_estimated_quantiles_have_nearly_the_wanted_rank(spark, small_dir, cohort):
@@ -182,7 +211,8 @@ def test_training_copes_with_a_patient_who_has_a_third_of_the_stays(spark, skewe
 
 
 def test_a_cohort_with_one_class_is_refused(spark, lake, tiny_dir):
-    lake.replace(FEATURE_TABLE, Layers(spark, tiny_dir).features.withColumn("readmitted_30d", F.lit(0)))
+    features = Layers(spark, tiny_dir).features.withColumn("readmitted_30d", F.lit(0))
+    release_table(lake, FEATURE_TABLE, features, "hadm_id")
     with pytest.raises(ValueError, match="both outcome classes"):
         train_model(lake)
     assert read_runs(lake).first().status == "FAILED"

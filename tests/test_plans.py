@@ -5,16 +5,22 @@ from __future__ import annotations
 import gzip
 import hashlib
 import json
+from dataclasses import replace
 
 import pytest
 
-from tests.rows import event_body
-from tests.support import assert_same_rows, by_key, run_sql
+from tests.rows import csv_file, event_body
+from tests.support import assert_same_rows, at, by_key, run_sql, settings, table
+from wardflow.bronze.extracts import load_extract
 from wardflow.cli import main
 from wardflow.definitions import sql_definition
 from wardflow.plans import clinical
+from wardflow.plans.answering import load_index
+from wardflow.plans.lineage import refine_deliveries
 from wardflow.plans.medallion import BATCH_REPORT, DATASETS, run_medallion
 from wardflow.plans.operations import summarise_operations
+from wardflow.plans.queries import clinical_feature_run, silver_lineage_run
+from wardflow.quality.gate import read_released
 from wardflow.sources.csv_files import write_csv
 from wardflow.sources.registry import HOSPITAL_REGISTRY
 from wardflow.sources.schemas import explicit_schema
@@ -64,6 +70,71 @@ def test_a_malformed_file_fails_the_run_and_the_report_says_so(lake, line, heade
     assert not lake.exists("gold")
 
 
+def test_a_failed_rerun_leaves_the_earlier_tables_and_rejected_rows_name_their_file(lake):
+    deliver(lake, "patients", "1,F,50,2020,,", "2,,50,2020,,")
+    deliver(lake, "admissions", STAY.format(insurance=""))
+    run_medallion(lake)
+    run_id = lake.read_json(BATCH_REPORT)["run_id"]
+    deliver(lake, "patients", "1,F,fifty,2020,,")
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        run_medallion(lake)
+    assert (lake.read("bronze/patients").count(), read_released(lake, "gold/patient_360").count()) == (2, 1)
+    for stored in (read_released(lake, "silver/patients"), lake.read("quarantine/patients")):
+        assert stored.select("_source_file", "_run_id").collect() == [("patients.csv.gz", run_id)]
+
+
+def test_many_tasks_read_one_plain_file_and_its_order_still_holds(spark, lake):
+    dataset = replace(HOSPITAL_REGISTRY["patients"], source_file="patients.csv", multi_line=False)
+    lines = [",".join(explicit_schema("patients").names), *(f"1,F,50,{year},," for year in range(20_000))]
+    lake.files.write_bytes(lake.path(dataset.source_path), "\n".join(lines).encode())
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "50k"}):
+        bronze = load_extract(lake, dataset, "run", explicit_schema("patients"), numbered=True)
+    assert len(bronze.inputFiles()) > 4
+    assert bronze.sort("_source_order").toArrow()["anchor_year"].to_pylist() == list(range(20_000))
+
+
+def test_a_file_that_is_sent_again_supersedes_its_first_copy(spark, lake):
+    content = "\n".join([",".join(explicit_schema("patients").names), "1,F,50,2020,,", "1,F,51,2020,,", "2,,50,2020,,"])
+    files = [csv_file(1, "patients", content, delivered_at=at(9)), csv_file(2, "patients", content)]
+    files += [csv_file(3, "patients", "subject_id\n1"), csv_file(4, "labevents", content)]
+    for _ in range(2):
+        traced = refine_deliveries(lake, table(spark, "source_files", files))
+    older, invalid = "DUPLICATE_SUBJECT_ID", "INVALID_PATIENT_DOMAIN"
+    reasons = [row.rejection_reason for row in traced.sort("source_file", "record_number").collect()]
+    assert reasons == [older, None, invalid, older, older, invalid]
+    assert by_key(read_released(lake, "silver/patients"), "_source_file", "anchor_age") == {"1.csv": 51}
+
+
+def test_every_delivered_stay_is_traced_to_silver_or_quarantine(spark, small_dir):
+    traced = silver_lineage_run(spark, small_dir)
+    shown = ["file_id", "record_number", "subject_id", "hadm_id", "source_file", "source_sha256"]
+    loaded = run_sql(small_dir, sql_definition("typed_admission_records"))
+    assert_same_rows(traced.where("dataset = 'admissions'").select(*shown), loaded.select(shown))
+    newest = """-- uses: typed_admission_records
+        SELECT file_id, record_number FROM typed_admission_records JOIN source_files USING (file_id)
+        WHERE subject_id + hadm_id IS NOT NULL AND hospital_expire_flag IN (0, 1)
+            AND read_time(dischtime) >= read_time(admittime)
+        QUALIFY rank() OVER (PARTITION BY hadm_id ORDER BY delivered_at DESC, file_id DESC, record_number DESC) = 1
+    """
+    kept = traced.where("dataset = 'admissions' AND layer = 'silver'")
+    assert_same_rows(kept.select(*shown[:2]), run_sql(small_dir, complete_sql(newest)))
+    assert traced.selectExpr("count(DISTINCT run_id)", "count(*) - count(run_id, loaded_at)").first() == (1, 0)
+
+
+@pytest.mark.parametrize("folder", ["tiny_dir", "skewed_dir"])
+def test_the_combined_clinical_features_agree_with_sql(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    wanted = run_sql(data_dir, sql_definition("combined_clinical_features"))
+    assert_same_rows(clinical_feature_run(spark, data_dir).drop("run_id"), wanted)
+
+
+def test_an_unknown_retriever_or_a_missing_index_is_refused(lake):
+    with pytest.raises(ValueError, match="available: dense, lexical"):
+        load_index(lake, "psychic")
+    with pytest.raises(FileNotFoundError, match="retrieval/dense"):
+        load_index(lake, "vector")
+
+
 def test_missing_sources_and_reports_are_named(lake):
     with pytest.raises(FileNotFoundError, match="patients.csv.gz is missing.*admissions.csv.gz is missing"):
         run_medallion(lake)
@@ -104,6 +175,8 @@ def test_raw_files_become_the_gold_tables(hospital, tiny_dir, capsys):
         medication_features="gold/medication_features",
         referential_checks="audit/referential_checks",
     )
+    assert hospital.read("silver/labevents").where("_source_sha256 IS NULL").isEmpty()
+    assert len(hospital.read_json(clinical.CLINICAL_REPORT)["details"]["row_counts"]) == 12
     main(["quality", hospital.root])
     main(["runs", hospital.root])
     printed = capsys.readouterr().out
@@ -122,6 +195,7 @@ def test_a_patient_and_their_stays_are_shown(hospital, capsys):
 def test_issued_scores_and_landed_searches_are_processed(hospital, tiny_dir):
     main(["monitor", hospital.root, table_path(tiny_dir, "risk_scores")])
     main(["harvest", hospital.root, table_path(tiny_dir, "fhir_responses")])
+    main(["resources", hospital.root, table_path(tiny_dir, "fhir_responses")])
     assert_stored(
         hospital,
         tiny_dir,
@@ -130,6 +204,7 @@ def test_issued_scores_and_landed_searches_are_processed(hospital, tiny_dir):
         calibration_bins="monitoring/calibration",
         subgroup_metrics="monitoring/subgroups",
         fhir_search_harvest="fhir/harvested_resources",
+        fhir_patient_summary="fhir/patient_summary",
     )
 
 
@@ -139,6 +214,8 @@ def test_stored_indexes_serve_later_questions(hospital, tiny_dir):
     main(["search", hospital.root, questions, "--index", "dense"])
     assert_stored(hospital, tiny_dir, dense_search="retrieval/hits")
     main(["index", hospital.root])
+    main(["evaluate", hospital.root, "--k", "3", "7"])
+    assert set(by_key(hospital.read("retrieval/lexical/evaluation_by_limit"), "k")) == {3, 7}
     main(["answer", hospital.root, questions])
     answers = run_sql(tiny_dir, sql_definition("grounded_answers")).drop_columns("citations")
     assert_same_rows(hospital.read("retrieval/answers").drop("citations"), answers)
@@ -149,6 +226,7 @@ def test_stored_indexes_serve_later_questions(hospital, tiny_dir):
 def test_the_summary_follows_the_latest_reports(hospital, tiny_dir):
     for command, *options in (
         ["train"],
+        ["backtest"],
         ["score"],
         ["score", "--requests", table_path(tiny_dir, "scoring_requests")],
         ["index", "--index", "semantic", "--encoder", "hashing:64"],

@@ -6,22 +6,25 @@ from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from wardflow.bronze.extracts import ingest_dataset
+from wardflow.fhir.publish import ResourceStore
+from wardflow.fhir.records import publish_records
 from wardflow.fhir.searches import DEFAULT_PAGES, harvest_searches
-from wardflow.gold.patients import SUMMARY_TABLE, build_timelines, list_patients, read_patient
+from wardflow.gold.patients import SUMMARY_TABLE, list_patients, read_patient, read_timeline
 from wardflow.gold.readmission import FEATURE_TABLE
+from wardflow.model.backtest import run_backtest
 from wardflow.model.scoring import answer_requests, score_discharges
 from wardflow.model.splits import SEED
 from wardflow.model.store import read_model_report
 from wardflow.model.training import train_model
-from wardflow.plans.answering import INDEXES, answer_questions, assist, find_documents
+from wardflow.plans.answering import INDEXES, answer_questions, assist, find_documents, load_index
 from wardflow.plans.clinical import run_clinical_features
-from wardflow.plans.indexing import index_lexically, index_with_encoder, index_with_vectors
+from wardflow.plans.indexing import evaluate_index, index_lexically, index_with_encoder, index_with_vectors
 from wardflow.plans.medallion import run_medallion
 from wardflow.plans.monitoring import run_monitoring
 from wardflow.plans.operations import summarise_operations
+from wardflow.quality.gate import read_released
 from wardflow.quality.keys import latest_results
 from wardflow.retrieval.encoders import DEFAULT_ENCODER, encoder_named
 from wardflow.session import build_session
@@ -50,6 +53,7 @@ _ARGUMENTS = {
     "--encoder": {"type": encoder_named, "default": DEFAULT_ENCODER, "help": "for a semantic index"},
     "--vectors": {"help": "for a dense index, the Parquet table of delivered embeddings"},
     "--questions": {"help": "for a dense index, the Parquet table of questions with their embeddings"},
+    "--k": {"type": int, "nargs": "+", "default": [1, 5, 10, 20], "help": "the numbers of hits to judge"},
     "--assistant": {"action": "store_true", "help": "add the summary of the patient who is asked about"},
     "--topics": {"nargs": "+", "help": "the Kafka topics to read"},
     "--pages": {"type": int, "default": DEFAULT_PAGES, "help": "the most pages to visit per search"},
@@ -74,14 +78,13 @@ def _features(lake: Lake, options: Namespace) -> DataFrame:
 def _patients(lake: Lake, options: Namespace) -> DataFrame:
     """Show the first page of patients, or one patient's summary."""
     if options.subject is None:
-        return list_patients(lake.read(SUMMARY_TABLE), options.rows)
+        return list_patients(read_released(lake, SUMMARY_TABLE), options.rows)
     return read_patient(lake, options.subject)
 
 
 def _timeline(lake: Lake, options: Namespace) -> DataFrame:
     """Show one patient's stays in time order."""
-    stays = lake.read("silver/admissions").where(F.col("subject_id") == options.subject)
-    return build_timelines(stays).sort("position")
+    return read_timeline(lake, options.subject)
 
 
 def _train(lake: Lake, options: Namespace) -> DataFrame:
@@ -90,11 +93,16 @@ def _train(lake: Lake, options: Namespace) -> DataFrame:
     return read_model_report(lake)
 
 
+def _backtest(lake: Lake, options: Namespace) -> DataFrame:
+    """Refit the model for each year on the years before, and test it on that year's new patients."""
+    return run_backtest(lake, read_released(lake, FEATURE_TABLE)).sort("test_year")
+
+
 def _score(lake: Lake, options: Namespace) -> DataFrame:
     """Score requests with the saved model, or every discharge if none are given."""
     if options.requests:
         return answer_requests(lake, _read(lake, "scoring_requests", options.requests))
-    return score_discharges(lake, lake.read(FEATURE_TABLE))
+    return score_discharges(lake, read_released(lake, FEATURE_TABLE))
 
 
 def _monitor(lake: Lake, options: Namespace) -> DataFrame:
@@ -104,7 +112,7 @@ def _monitor(lake: Lake, options: Namespace) -> DataFrame:
 
 def _index(lake: Lake, options: Namespace) -> DataFrame:
     """Build, store and evaluate a search index over the Silver admissions."""
-    admissions = lake.read("silver/admissions")
+    admissions = read_released(lake, "silver/admissions")
     if options.index == "lexical":
         return index_lexically(lake, admissions)
     if options.index == "semantic":
@@ -115,15 +123,21 @@ def _index(lake: Lake, options: Namespace) -> DataFrame:
     return index_with_vectors(lake, admissions, vectors, _read(lake, "search_requests", options.questions))
 
 
+def _evaluate(lake: Lake, options: Namespace) -> DataFrame:
+    """Measure how well a stored index finds admissions by type, at each of several limits."""
+    requests = options.questions and _read(lake, "search_requests", options.questions)
+    return evaluate_index(lake, options.index, options.k, requests).sort("k")
+
+
 def _search(lake: Lake, options: Namespace) -> DataFrame:
     """Find the best documents for a batch of questions in a stored index."""
-    return find_documents(lake, INDEXES[options.index].load(lake), _read(lake, "search_requests", options.questions))
+    return find_documents(lake, load_index(lake, options.index), _read(lake, "search_requests", options.questions))
 
 
 def _answer(lake: Lake, options: Namespace) -> DataFrame:
     """Answer a batch of questions from a stored index, with citations."""
     job = assist if options.assistant else answer_questions
-    return job(lake, INDEXES[options.index].load(lake), _read(lake, "search_requests", options.questions))
+    return job(lake, load_index(lake, options.index), _read(lake, "search_requests", options.questions))
 
 
 def _consume(lake: Lake, options: Namespace) -> DataFrame:
@@ -144,6 +158,13 @@ def _harvest(lake: Lake, options: Namespace) -> DataFrame:
     return harvest_searches(lake, _read(lake, "fhir_responses", options.responses), options.pages)
 
 
+def _resources(lake: Lake, options: Namespace) -> DataFrame:
+    """Merge landed FHIR resources into typed tables, and summarise each patient."""
+    store = ResourceStore(lake)
+    store.load(_read(lake, "fhir_responses", options.responses))
+    return publish_records(lake, store.resources.read())
+
+
 def _summary(lake: Lake, options: Namespace) -> DataFrame:
     """Combine the latest batch, model and index reports into one record."""
     return summarise_operations(lake, options.index)
@@ -170,13 +191,16 @@ _COMMANDS: dict[str, tuple[Callable[[Lake, Namespace], DataFrame], list[str]]] =
     "patients": (_patients, ["--subject"]),
     "timeline": (_timeline, ["subject"]),
     "train": (_train, ["--seed"]),
+    "backtest": (_backtest, []),
     "score": (_score, ["--requests"]),
     "monitor": (_monitor, ["scores"]),
     "index": (_index, ["--index", "--encoder", "--vectors", "--questions"]),
+    "evaluate": (_evaluate, ["--index", "--k", "--questions"]),
     "search": (_search, ["questions", "--index"]),
     "answer": (_answer, ["questions", "--index", "--assistant"]),
     "consume": (_consume, ["source", "--topics"]),
     "harvest": (_harvest, ["responses", "--pages"]),
+    "resources": (_resources, ["responses"]),
     "summary": (_summary, ["--index"]),
     "quality": (_quality, []),
     "runs": (_runs, []),

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from wardflow.gold.readmission import STAY_ORDER
 from wardflow.operators.joins import lookup
 from wardflow.operators.ranking import keep_first
-from wardflow.operators.sequence import in_sequence, running_sum
-from wardflow.operators.sizing import stored_if_large
+from wardflow.operators.sequence import by_hour, in_sequence, running_sum
+from wardflow.storage.intermediates import materialize
 
 DIAGNOSIS_TABLE = "gold/diagnosis_features"
 _CODE = ("icd_version", "icd_code")
@@ -21,8 +21,8 @@ def diagnosis_history(patients: DataFrame, admissions: DataFrame, diagnoses: Dat
     A code is new in exactly one of a patient's stays, so the number of earlier codes is a running
     total of new codes and no stay is ever compared with another.
     """
-    stays = stored_if_large(admissions.select("subject_id", *STAY_ORDER, "hospital_expire_flag"))
-    codes = stored_if_large(
+    stays = materialize(admissions.select("subject_id", *STAY_ORDER, "hospital_expire_flag"))
+    codes = materialize(
         lookup(diagnoses, stays.drop("hospital_expire_flag"), ["hadm_id", "subject_id"])
         .groupBy("subject_id", *STAY_ORDER, *_CODE)
         .agg(F.expr("count(*) AS mentions"), F.expr("min(seq_num) AS seq_num"))
@@ -40,7 +40,7 @@ def diagnosis_history(patients: DataFrame, admissions: DataFrame, diagnoses: Dat
         .join(new, "hadm_id", "left")
         .fillna(0, ["diagnosis_count", "distinct_codes", "new_codes"])
     )
-    history = in_sequence(described, ["subject_id"], STAY_ORDER, known=running_sum("new_codes"))
+    history = in_sequence(described, ["subject_id"], STAY_ORDER, by_hour("admittime"), known=running_sum("new_codes"))
     cohort = lookup(
         history.where("hospital_expire_flag = 0"),
         patients.select("subject_id"),

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from wardflow.functions.times import micros, shifted
 from wardflow.operators.joins import lookup
-from wardflow.operators.sequence import in_sequence, running_max, running_sum
+from wardflow.operators.sequence import by_hour, in_sequence, running_max, running_sum
 
 TREND_TABLE = "gold/lab_features"
 HISTORY_TABLE = "gold/lab_history"
@@ -72,6 +72,7 @@ def lab_history(discharges: DataFrame, labs: DataFrame) -> DataFrame:
         results.unionByName(readings),
         ["subject_id"],
         ["time", "is_reading", "id"],
+        by_hour("time"),
         results=running_sum("if(is_reading, 0, 1)"),
         abnormal_results=running_sum("abnormal"),
         latest=running_max("if(is_reading, NULL, struct(time, id))"),

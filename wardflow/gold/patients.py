@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from wardflow.functions.times import utc_date
 from wardflow.operators.joins import lookup
-from wardflow.operators.sequence import group_total, in_sequence, position
+from wardflow.operators.sequence import by_hour, group_total, in_sequence, position
+from wardflow.quality.gate import read_released
 from wardflow.silver.patients import ATTRIBUTES
 from wardflow.storage.lake import Lake
 
@@ -48,28 +49,29 @@ def build_timelines(admissions: DataFrame) -> DataFrame:
         admissions.select("subject_id", *details),
         ["subject_id"],
         ["admittime", "hadm_id"],
+        by_hour("admittime"),
         position=position(),
         timeline_length=group_total("1L"),
     )
     return numbered.select("subject_id", "position", "timeline_length", *details)
 
 
-def store_timelines(lake: Lake, admissions: DataFrame) -> DataFrame:
-    """Store the timelines sorted by patient, so that a lookup skips the other row groups.
+def sorted_timelines(admissions: DataFrame) -> DataFrame:
+    """The timelines sorted by patient, so that a lookup in their stored table skips the other row groups.
 
     Files are cut by range rather than by hash, which lets one long timeline span many files.
     """
-    return lake.replace(TIMELINE_TABLE, build_timelines(admissions).sort("subject_id", "position"))
+    return build_timelines(admissions).sort("subject_id", "position")
 
 
 def read_timeline(lake: Lake, subject_id: int) -> DataFrame:
-    """One patient's stored stays in time order."""
-    return lake.read(TIMELINE_TABLE).where(F.col("subject_id") == subject_id).sort("position")
+    """One patient's released stays in time order."""
+    return read_released(lake, TIMELINE_TABLE).where(F.col("subject_id") == subject_id).sort("position")
 
 
 def read_patient(lake: Lake, subject_id: int) -> DataFrame:
-    """One patient's stored summary; no row if the patient is unknown."""
-    return lake.read(SUMMARY_TABLE).where(F.col("subject_id") == subject_id)
+    """One patient's released summary; no row if the patient is unknown."""
+    return read_released(lake, SUMMARY_TABLE).where(F.col("subject_id") == subject_id)
 
 
 def look_up_patients(requests: DataFrame, summaries: DataFrame) -> DataFrame:

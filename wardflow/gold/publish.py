@@ -1,4 +1,4 @@
-"""Storing the two core Gold tables."""
+"""Storing the core Gold tables."""
 
 from __future__ import annotations
 
@@ -6,24 +6,29 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from wardflow.gold.patients import SUMMARY_TABLE, build_patient_360
+from wardflow.gold.patients import SUMMARY_TABLE, TIMELINE_TABLE, build_patient_360, sorted_timelines
 from wardflow.gold.readmission import FEATURE_TABLE, build_features
 from wardflow.session import run_together
-from wardflow.storage.lake import Lake
+from wardflow.storage.lake import Lake, Version
 
 
 class GoldTables(NamedTuple):
-    """The stored Gold tables."""
+    """The staged Gold tables."""
 
-    readmission_features: DataFrame
-    patient_360: DataFrame
+    readmission_features: Version
+    patient_360: Version
+    patient_timeline: Version
 
 
-def publish_gold(lake: Lake, patients: DataFrame, admissions: DataFrame) -> GoldTables:
-    """Replace the feature table and the patient summary from the two Silver tables."""
-    stored = run_together(
+def stage_gold(lake: Lake, patients: DataFrame, admissions: DataFrame) -> GoldTables:
+    """Write new versions of the features, the patient summary and the timelines from the Silver tables.
+
+    The last two are cut into files by ranges of patients, so reading one patient skips nearly all.
+    """
+    staged = run_together(
         lake.spark,
-        lambda: lake.replace(FEATURE_TABLE, build_features(patients, admissions)),
-        lambda: lake.replace(SUMMARY_TABLE, build_patient_360(patients, admissions)),
+        lambda: lake.stage(FEATURE_TABLE, build_features(patients, admissions)),
+        lambda: lake.stage(SUMMARY_TABLE, build_patient_360(patients, admissions).sort("subject_id")),
+        lambda: lake.stage(TIMELINE_TABLE, sorted_timelines(admissions)),
     )
-    return GoldTables(*stored)
+    return GoldTables(*staged)

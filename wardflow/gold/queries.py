@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wardflow.gold.diagnoses import DIAGNOSIS_TABLE, diagnosis_history
 from wardflow.gold.labs import TREND_TABLE, lab_history, lab_trends
 from wardflow.gold.medications import MEDICATION_TABLE, medication_summary
-from wardflow.gold.patients import SUMMARY_TABLE, list_patients, look_up_patients, store_timelines
+from wardflow.gold.patients import SUMMARY_TABLE, TIMELINE_TABLE, list_patients, look_up_patients, sorted_timelines
 from wardflow.gold.readmission import FEATURE_TABLE, cohort_rates
 from wardflow.gold.refresh import FeatureRefresh
 from wardflow.layers import Layers
@@ -26,7 +26,7 @@ def patient_360(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def patient_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every patient's stays in time order, stored for lookups by patient."""
-    return store_timelines(Lake.scratch(spark), Layers(spark, data_dir).admissions)
+    return Lake.scratch(spark).replace(TIMELINE_TABLE, sorted_timelines(Layers(spark, data_dir).admissions))
 
 
 def patient_lookup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wardflow.functions.times import utc_date, utc_month
 from wardflow.operators.joins import lookup
-from wardflow.operators.sequence import following, in_sequence, position
+from wardflow.operators.sequence import by_hour, following, in_sequence, position
 
 FEATURE_TABLE = "gold/readmission_features"
 LABEL = "readmitted_30d"
@@ -43,7 +43,7 @@ def build_features(patients: DataFrame, admissions: DataFrame) -> DataFrame:
         utc_date("dischtime").alias("discharge_day"),
     )
     history = in_sequence(
-        stays, ["subject_id"], STAY_ORDER, number=position(), next_day=following("admit_day")
+        stays, ["subject_id"], STAY_ORDER, by_hour("admittime"), number=position(), next_day=following("admit_day")
     )
     people = patients.select("subject_id", "gender", "anchor_age", "anchor_year")
     gap = "datediff(next_day, discharge_day)"

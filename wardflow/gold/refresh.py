@@ -18,7 +18,7 @@ class FeatureRefresh:
 
     def __init__(self, lake: Lake) -> None:
         self.progress = Progress(lake, "feature_refresh")
-        self.features = UpsertTable(self.progress, "gold/readmission_features_current", ["hadm_id"])
+        self.features = UpsertTable(self.progress, "gold/readmission_features_current", ["subject_id", "hadm_id"])
 
     def initialise(self, patients: DataFrame, admissions: DataFrame) -> None:
         """Store the features of the raw rows delivered so far."""
@@ -48,7 +48,7 @@ class FeatureRefresh:
         )
         self.features.write(
             changes.where("new IS NOT NULL").select("new.*"),
-            deleted=changes.where("new IS NULL").select("hadm_id"),
+            deleted=changes.where("old IS NOT NULL").select("old.subject_id", "hadm_id"),
         )
         self.progress.commit()
         return changes.selectExpr("*", "coalesce(new, old) AS shown").selectExpr(

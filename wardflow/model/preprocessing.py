@@ -20,8 +20,6 @@ NUMBERS = {
 }
 CATEGORIES = ("gender", "admission_type", "insurance")
 FACTORS = (*NUMBERS, *CATEGORIES)
-# Every category becomes a coefficient that each task holds, so training refuses any more.
-MAX_CATEGORIES = 100_000
 CONSTANTS_SCHEMA = (
     "feature string, null_values bigint, median double, mean double, scale double,"
     " fill_text string, categories array<string>"
@@ -137,14 +135,12 @@ def _describe_factors(train: DataFrame) -> DataFrame:
         values,
         ["feature"],
         ["number", "text"],
+        "floor(number / 10000)",
         through=running_sum("counted"),
         total=group_total("counted"),
         amount=group_total("coalesce(number * rows, 0)"),
-        kinds=group_total("int(text IS NOT NULL)"),
     )
     spread = "sqrt(sum(rows * pow(number - try_divide(amount, total), 2) / total))"
-    refusal = f"raise_error(concat(feature, ' has more than {MAX_CATEGORIES} categories'))"
-    category = f"if(kinds <= {MAX_CATEGORIES}, text, {refusal})"
     return placed.groupBy("feature").agg(
         F.expr("sum(if(number IS NULL AND text IS NULL, rows, 0)) AS null_values"),
         F.expr(
@@ -154,7 +150,5 @@ def _describe_factors(train: DataFrame) -> DataFrame:
         F.expr("try_divide(max(amount), max(total)) AS mean"),
         F.expr(f"if(min(number) = max(number), 1, {spread}) AS scale"),
         F.expr("min(struct(-rows, text)) FILTER (WHERE text IS NOT NULL).text AS fill_text"),
-        F.expr(
-            f"if(feature IN {CATEGORIES}, sort_array(collect_list({category})), NULL) AS categories"
-        ),
+        F.expr(f"if(feature IN {CATEGORIES}, sort_array(collect_list(text)), NULL) AS categories"),
     )

@@ -10,12 +10,14 @@ from pyspark.sql import functions as F
 from wardflow.gold.readmission import FEATURE_TABLE, LABEL
 from wardflow.layers import Layers
 from wardflow.model import preprocessing, splits
+from wardflow.model.backtest import run_backtest
 from wardflow.model.logistic import coefficient_table
 from wardflow.model.preprocessing import Preprocessing, count_patterns
 from wardflow.model.requests import RequestAudit, check_requests
 from wardflow.model.scoring import answer_requests, score_discharges
 from wardflow.model.store import load_model, read_model_report
 from wardflow.model.training import C_VALUES, train_model, train_on_history, training_constants
+from wardflow.quality.gate import release_table
 from wardflow.session import literal_frame
 from wardflow.sources.loads import in_loads
 from wardflow.sources.tables import read_table
@@ -29,7 +31,7 @@ def _cohort_by_time(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _lake_with_features(spark: SparkSession, data_dir: str) -> Lake:
     lake = Lake.scratch(spark)
-    lake.replace(FEATURE_TABLE, Layers(spark, data_dir).features)
+    release_table(lake, FEATURE_TABLE, Layers(spark, data_dir).features, "hadm_id")
     return lake
 
 
@@ -127,6 +129,11 @@ def model_training_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_model_report(lake)
 
 
+def readmission_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How a model of the earlier years does on each year's new patients."""
+    return run_backtest(Lake.scratch(spark), Layers(spark, data_dir).stored_features).drop("run_id", "data_fingerprint")
+
+
 def scoring_request_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each scoring request is within the model's limits, and the factors that are not."""
     requests = read_table(spark, data_dir, "scoring_requests")

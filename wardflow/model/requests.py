@@ -36,8 +36,8 @@ class RequestAudit:
 
     def __init__(self, lake: Lake) -> None:
         self.progress = Progress(lake, "prediction_audit")
-        self.log = AppendTable(self.progress, "audit/predictions")
-        self.set_aside = AppendTable(self.progress, "quarantine/prediction_audit")
+        self.log = AppendTable(self.progress, "audit/predictions", ["external_id"])
+        self.set_aside = AppendTable(self.progress, "quarantine/prediction_audit", ["request_id"])
 
     def append(self, requests: DataFrame) -> None:
         """Log the first request of each id that is not logged yet."""
@@ -53,7 +53,7 @@ class RequestAudit:
         nameless = requests.where(~holds(USABLE_ID))
         run_together(
             requests.sparkSession,
-            lambda: self.log.write(self.log.unseen(entries, ["external_id"])),
-            lambda: self.set_aside.write(self.set_aside.unseen(nameless, ["request_id"])),
+            lambda: self.log.write(self.log.unseen(entries)),
+            lambda: self.set_aside.write(self.set_aside.unseen(nameless)),
         )
         self.progress.commit()

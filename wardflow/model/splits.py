@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wardflow.gold.readmission import LABEL
 from wardflow.operators.joins import lookup
-from wardflow.operators.sequence import group_total, in_sequence, position
+from wardflow.operators.sequence import by_hour, group_total, in_sequence, position
 from wardflow.session import literal_frame
 
 SPLITS = ("train", "validation", "test")
@@ -30,6 +30,7 @@ def split_at_random(features: DataFrame, seed: int = SEED) -> DataFrame:
         patients.withColumn("lot", F.xxhash64(F.lit(seed), "subject_id")),
         ["patient_label"],
         ["lot", "subject_id"],
+        "shiftright(lot, 48)",
         position=position(),
         patients=group_total("1L"),
     )
@@ -44,7 +45,12 @@ def split_by_time(features: DataFrame) -> DataFrame:
         F.expr(f"sum({LABEL}) AS positives"),
     )
     placed = in_sequence(
-        patients, [], ["first_cutoff", "subject_id"], position=position(), patients=group_total("1L")
+        patients,
+        [],
+        ["first_cutoff", "subject_id"],
+        by_hour("first_cutoff"),
+        position=position(),
+        patients=group_total("1L"),
     )
     return placed.selectExpr(*patients.columns, "position", _split_at("patients + 1 - position"))
 

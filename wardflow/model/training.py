@@ -24,6 +24,7 @@ from wardflow.model.store import save_model
 from wardflow.monitoring.ranking import curve_areas
 from wardflow.monitoring.thresholds import CONFUSION, best_thresholds, try_thresholds
 from wardflow.operators.columns import stack
+from wardflow.quality.gate import read_released
 from wardflow.quality.versions import record_version
 from wardflow.session import run_together
 from wardflow.storage.audit import logged_run, new_run_id
@@ -113,9 +114,9 @@ def train_on_history(
 
 
 def train_model(lake: Lake, seed: int = SEED) -> TrainingRun:
-    """Train on the stored Gold features with a random patient split, test once, and save."""
+    """Train on the released Gold features with a random patient split, test once, and save."""
     with logged_run(lake, "train") as run:
-        features = lake.read(FEATURE_TABLE)
+        features = read_released(lake, FEATURE_TABLE)
         assignment = lake.replace(SPLIT_TABLE, split_at_random(features, seed))
         cohort = with_split(features, assignment)
         splits, comparison, version = run_together(

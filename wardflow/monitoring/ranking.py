@@ -7,27 +7,24 @@ is not used because it bins scores and interpolates the curve, which is not aver
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import batched
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardflow.functions.constants import constant
 from wardflow.functions.numbers import ratio
 from wardflow.monitoring.thresholds import SQUARED_ERROR, best_thresholds
 from wardflow.operators.joins import lookup
-from wardflow.operators.sequence import (
-    count_at_most,
-    group_total,
-    in_sequence,
-    position,
-    running_sum,
-)
-from wardflow.operators.sizing import stored_if_large
+from wardflow.operators.sequence import group_total, in_sequence, position, running_sum
 from wardflow.storage.intermediates import materialize
 
-SKETCH_POINTS = 2_000
-SKETCH_ACCURACY = 10_000
+# The slices of a curve. They are narrower near zero, where the scores of a rare outcome crowd.
+SCORE_BANDS = "-floor(sqrt(risk_probability) * 1000000)"
+SKETCH_ERROR = 0.002
+BATCHES_PER_SKETCH = 100
 
 
 def curve_points(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -36,6 +33,7 @@ def curve_points(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
         _tally(scored, keys).selectExpr("*", "-risk_probability AS descent"),
         keys,
         ["descent"],
+        SCORE_BANDS,
         point=position(),
         true_positives=running_sum("positives"),
         false_positives=running_sum("negatives"),
@@ -56,24 +54,31 @@ def curve_areas(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
     return curve_points(scored, keys).groupBy(*keys).agg(*_areas())
 
 
-def estimate_curve_areas(
-    scored: DataFrame, keys: Sequence[str], points: int = SKETCH_POINTS
-) -> DataFrame:
-    """Like ``curve_areas``, but only a few thousand counts per group are shuffled and sorted.
+def estimate_curve_areas(scored: DataFrame, keys: Sequence[str], error: float = SKETCH_ERROR) -> DataFrame:
+    """Like ``curve_areas``, within about ``error``, from one pass that shuffles only sketches."""
+    return curve_areas(sketch_scores(scored, keys, error), keys)
+
+
+def sketch_scores(scored: DataFrame, keys: Sequence[str], error: float = SKETCH_ERROR) -> DataFrame:
+    """A few thousand weighted scores per group and task, which stand for all of that task's rows.
 
-    A quantile sketch of the positives' scores gives the edges of the bins. Each edge is a bin of
-    its own, so ties stay exact, and a bin between two edges holds about ``1 / points`` of the
-    positives. Order is lost only within those, however the scores are spread.
+    Going down from the highest score, neighbours merge only while they hold less than the share ``error``
+    of the positives, and of the negatives, above them. Both counts above any threshold thus keep that
+    relative error, however the scores are spread or tied, and so do their sums over all tasks.
     """
-    scored = materialize(scored.select(*keys, "risk_probability", "positives", "negatives"))
-    shares = constant([step / points for step in range(points + 1)], "array<double>")
-    quantiles = F.percentile_approx("risk_probability", shares, SKETCH_ACCURACY)
-    positives = scored.selectExpr("*", "explode(array_repeat(1, int(positives)))")
-    edges = positives.groupBy(*keys).agg(F.array_distinct(quantiles).alias("edges"))
-    with_edges = lookup(scored, stored_if_large(edges), keys, "left")
-    placed = count_at_most(with_edges, "edges", "risk_probability", points + 1, into="reached")
-    bins = F.expr("2 * reached - int(get(edges, reached - 1) <=> risk_probability)")
-    return curve_areas(placed.withColumn("risk_probability", bins), keys)
+    keys, counts = list(keys), ["positives", "negatives"]
+
+    def sketches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for some in batched(batches, BATCHES_PER_SKETCH):
+            tally = pd.concat(some).groupby([*keys, "risk_probability"], as_index=False).sum()[::-1]
+            through = tally.groupby(keys)[counts].cumsum()
+            bounds = pd.concat([through, through - tally[counts]], axis=1, ignore_index=True)
+            levels = np.log1p(bounds) // np.log1p(error)
+            merged = tally.join(levels).groupby([*keys, *levels], as_index=False)
+            yield merged.agg({"risk_probability": "max", **dict.fromkeys(counts, "sum")})[list(tally)]
+
+    rows = scored.select(*keys, "risk_probability", *(F.col(name).cast("bigint") for name in counts))
+    return rows.mapInPandas(sketches, rows.schema)
 
 
 def subgroup_performance(
@@ -86,7 +91,7 @@ def subgroup_performance(
     members = tallies.unpivot(
         [*keys, "risk_probability", "positives", "negatives"], list(dimensions), *subgroup[-2:]
     )
-    points = lookup(curve_points(members, subgroup), stored_if_large(thresholds), keys)
+    points = lookup(curve_points(members, subgroup), materialize(thresholds), keys)
     flagged = "FILTER (WHERE risk_probability >= threshold_percent / 100D)"
     found = f"sum(positives) {flagged}"
     return points.groupBy(*subgroup).agg(

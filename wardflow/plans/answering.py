@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardflow.gold.patients import SUMMARY_TABLE
-from wardflow.operators.sizing import stored_if_large
+from wardflow.quality.gate import read_released
 from wardflow.retrieval.answers import compose_answers, with_patient_context
 from wardflow.retrieval.dense import DenseIndex
 from wardflow.retrieval.lexical import LexicalIndex
@@ -21,11 +21,19 @@ HIT_TABLE = "retrieval/hits"
 ANSWER_TABLE = "retrieval/answers"
 ASSISTANT_TABLE = "retrieval/assistant_answers"
 INDEXES = {index.kind: index for index in (LexicalIndex, SemanticIndex, DenseIndex)}
+RETRIEVERS = {**INDEXES, "vector": DenseIndex}
+
+
+def load_index(lake: Lake, retriever: str) -> SearchIndex:
+    """The current stored index of a retriever. Fails if the name is unknown or any part of it is missing."""
+    if retriever not in RETRIEVERS:
+        raise ValueError(f"Unknown retriever {retriever!r}; available: {', '.join(sorted(RETRIEVERS))}")
+    return RETRIEVERS[retriever].load(lake)
 
 
 def find_documents(lake: Lake, index: SearchIndex, requests: DataFrame) -> DataFrame:
     """Store and return each valid request's hits, with their texts and provenance."""
-    hits = stored_if_large(search_all(index.encode(accept_questions(lake, requests)), index.vectors))
+    hits = search_all(index.encode(_accepted(lake, index, requests)), index.vectors)
     details = ("text", "source", "admission_type")
     found = hits.join(index.documents.select("hadm_id", *details), "hadm_id")
     return lake.replace(HIT_TABLE, found.select(*hits.columns, *details))
@@ -33,7 +41,7 @@ def find_documents(lake: Lake, index: SearchIndex, requests: DataFrame) -> DataF
 
 def answer_questions(lake: Lake, index: SearchIndex, requests: DataFrame) -> DataFrame:
     """Store and return an answer to each valid request; the others go to a side table."""
-    return lake.replace(ANSWER_TABLE, _answers(index, accept_questions(lake, requests)))
+    return lake.replace(ANSWER_TABLE, _answers(index, _accepted(lake, index, requests)))
 
 
 def assist(
@@ -42,15 +50,19 @@ def assist(
     """Like ``answer_questions``, but with the asked-about patient's summary and an audit trail.
 
     The assistant accepts longer questions and always uses the default number of hits. Patient
-    ``summaries`` default to the stored Gold table.
+    ``summaries`` default to the released Gold table.
     """
-    accepted = accept_questions(lake, requests, "agent_valid")
+    accepted = _accepted(lake, index, requests, "agent_valid")
     questions = accepted.withColumn("effective_limit", F.lit(DEFAULT_LIMIT))
-    summaries = lake.read(SUMMARY_TABLE) if summaries is None else summaries
+    summaries = read_released(lake, SUMMARY_TABLE) if summaries is None else summaries
     answers = with_patient_context(_answers(index, questions), questions, summaries, new_run_id())
     return lake.replace(ASSISTANT_TABLE, answers)
 
 
+def _accepted(lake: Lake, index: SearchIndex, requests: DataFrame, verdict: str = "search_valid") -> DataFrame:
+    return accept_questions(lake, requests, F.col(verdict) & index.can_encode())
+
+
 def _answers(index: SearchIndex, questions: DataFrame) -> DataFrame:
     hits = search_all(index.encode(questions), index.vectors)
     return compose_answers(questions, hits, index.documents)

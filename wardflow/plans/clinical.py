@@ -1,51 +1,91 @@
-"""The batch job from raw diagnosis, lab and drug files to Silver and the Gold clinical features."""
+"""The batch job from all five hospital extracts to Silver and one Gold table of clinical features."""
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from wardflow.bronze.extracts import load_extract
+from wardflow.gold.clinical import CLINICAL_TABLE, combine_features
 from wardflow.gold.diagnoses import DIAGNOSIS_TABLE, diagnosis_history
 from wardflow.gold.labs import HISTORY_TABLE, TREND_TABLE, lab_history, lab_trends
 from wardflow.gold.medications import MEDICATION_TABLE, medication_summary
-from wardflow.gold.readmission import live_discharges
+from wardflow.gold.readmission import FEATURE_TABLE, build_features, live_discharges
+from wardflow.quality.gate import keyed, read_released, require_release
+from wardflow.quality.keys import profile_tables
 from wardflow.quality.relations import check_links
 from wardflow.session import run_together
-from wardflow.silver.publish import publish_silver
+from wardflow.silver.publish import SILVER_KEYS, stage_silver
 from wardflow.sources.csv_files import check_sources
 from wardflow.sources.registry import HOSPITAL_REGISTRY, Registry
 from wardflow.sources.schemas import table_schema
-from wardflow.storage.audit import logged_run
-from wardflow.storage.lake import Lake
+from wardflow.storage.audit import Run, logged_run
+from wardflow.storage.lake import Lake, Version
 
 DATASETS = ("diagnoses_icd", "labevents", "prescriptions")
+ALL_DATASETS = ("patients", "admissions", *DATASETS)
+CLINICAL_REPORT = "audit/reports/clinical_features.json"
+
+
+def build_clinical_features(lake: Lake, raw: Mapping[str, DataFrame]) -> DataFrame:
+    """Take raw extracts, by dataset name, through Silver and quarantine to Gold; return the combined table.
+
+    A dataset that is not given is read from released Silver. The run's report, with the size of every
+    table that it wrote, is stored even if it fails.
+    """
+    with logged_run(lake, "clinical_features", report=CLINICAL_REPORT) as run:
+        return _refine(lake, run, raw)
 
 
 def run_clinical_features(lake: Lake, registry: Registry = HOSPITAL_REGISTRY) -> DataFrame:
-    """Rebuild the clinical tables for the stored Silver patients and stays.
+    """Like ``build_clinical_features``, from the diagnosis, lab and drug files under the data root.
 
     Returns, per extract, how many of its rows link to a stay and why the others do not.
     """
-    with logged_run(lake, "clinical_features") as run:
+    with logged_run(lake, "clinical_features", report=CLINICAL_REPORT) as run:
         check_sources(lake, registry, DATASETS)
-        patients, stays = lake.read("silver/patients"), lake.read("silver/admissions")
-
-        def refine(name: str) -> tuple[DataFrame, DataFrame]:
-            schema = table_schema(name)
-            raw = load_extract(lake, registry[name], run.run_id, schema).select(*schema.names)
-            return raw, publish_silver(lake, name, raw).clean
-
-        refined = run_together(lake.spark, *(partial(refine, name) for name in DATASETS))
-        bronze, (diagnoses, labs, prescriptions) = zip(*refined, strict=True)
-        discharges = live_discharges(patients, stays)
-        run_together(
-            lake.spark,
-            lambda: lake.replace(DIAGNOSIS_TABLE, diagnosis_history(patients, stays, diagnoses)),
-            lambda: lake.replace(TREND_TABLE, lab_trends(discharges, labs)),
-            lambda: lake.replace(HISTORY_TABLE, lab_history(discharges, labs)),
-            lambda: lake.replace(MEDICATION_TABLE, medication_summary(discharges, prescriptions)),
-        )
-        run.records_processed = sum(table.count() for table in bronze)
-        return check_links(lake, dict(zip(DATASETS, bronze, strict=True)), patients, stays, run.run_id)
+        patients, stays = read_released(lake, "silver/patients"), read_released(lake, "silver/admissions")
+        loads = (partial(load_extract, lake, registry[name], run.run_id, table_schema(name)) for name in DATASETS)
+        bronze = dict(zip(DATASETS, run_together(lake.spark, *loads), strict=True))
+        _refine(lake, run, bronze)
+        return check_links(lake, bronze, patients, stays, run.run_id)
+
+
+def _refine(lake: Lake, run: Run, raw: Mapping[str, DataFrame]) -> DataFrame:
+    stagings = (partial(stage_silver, lake, name, rows) for name, rows in raw.items())
+    silver = dict(zip(raw, run_together(lake.spark, *stagings), strict=True))
+    clean = (silver[name].clean.rows if name in raw else read_released(lake, f"silver/{name}") for name in ALL_DATASETS)
+    gold = _stage_features(lake, *clean)
+    combined = combine_features(*(version.rows for version in gold)).withColumn("run_id", F.lit(run.run_id))
+    gold.append(lake.stage(CLINICAL_TABLE, combined))
+
+    checked = [keyed(silver[name].clean, *SILVER_KEYS[name]) for name in raw if name in SILVER_KEYS]
+    staged = [*(version for tables in silver.values() for version in tables), *gold]
+    profiles, *counts = run_together(
+        lake.spark,
+        profile_tables([*checked, keyed(gold[-1], "hadm_id")]).collect,
+        *(version.rows.count for version in staged),
+    )
+    sizes = {version.name: count for version, count in zip(staged, counts, strict=True)}
+    run.details = {"row_counts": sizes}
+    run.records_processed = sum(sizes[f"silver/{name}"] for name in raw)
+    run.records_failed = sum(sizes[f"quarantine/{name}"] for name in raw)
+    require_release(lake, staged, profiles)
+    return gold[-1].rows
+
+
+def _stage_features(
+    lake: Lake, patients: DataFrame, stays: DataFrame, diagnoses: DataFrame, labs: DataFrame, orders: DataFrame
+) -> list[Version]:
+    discharges = live_discharges(patients, stays)
+    return run_together(
+        lake.spark,
+        lambda: lake.stage(FEATURE_TABLE, build_features(patients, stays)),
+        lambda: lake.stage(DIAGNOSIS_TABLE, diagnosis_history(patients, stays, diagnoses)),
+        lambda: lake.stage(MEDICATION_TABLE, medication_summary(discharges, orders)),
+        lambda: lake.stage(HISTORY_TABLE, lab_history(discharges, labs)),
+        lambda: lake.stage(TREND_TABLE, lab_trends(discharges, labs)),
+    )

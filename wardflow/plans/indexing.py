@@ -1,18 +1,23 @@
 """The jobs that turn Silver admissions into a stored search index and then evaluate it.
 
-Each returns one row with the size of the stored index and its mean retrieval measures.
+Each build returns one row with the size of the stored index and its mean retrieval measures.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from wardflow.retrieval.dense import index_delivered_vectors
+from wardflow.plans.answering import load_index
+from wardflow.retrieval.dense import DenseIndex, index_delivered_vectors
 from wardflow.retrieval.documents import as_documents
 from wardflow.retrieval.encoders import Encoder
 from wardflow.retrieval.evaluation import (
     REPORT_SCHEMA,
     judge_retrieval,
+    mean_measures,
     report_evaluation,
     type_questions,
     with_asked_vectors,
@@ -51,6 +56,22 @@ def index_with_vectors(
         return _evaluate(lake, run, index, questions)
 
 
+def evaluate_index(lake: Lake, retriever: str, limits: Sequence[int], requests: DataFrame | None = None) -> DataFrame:
+    """Store and return the mean measures of a retriever's stored index at each of the ``limits``.
+
+    An index of delivered vectors also needs ``requests`` with the same encoder's vectors of the questions.
+    """
+    index = load_index(lake, retriever)
+    questions = type_questions(index.documents)
+    if isinstance(index, DenseIndex):
+        if requests is None:
+            raise ValueError("Evaluating delivered vectors takes questions with their vectors")
+        questions = with_asked_vectors(questions, index.encode(requests))
+    means = mean_measures(judge_retrieval(index, questions, limits), limits)
+    report = means.select(F.lit(retriever).alias("retriever"), "*")
+    return lake.replace(f"retrieval/{index.kind}/evaluation_by_limit", report)
+
+
 def _evaluate(lake: Lake, run: Run, index: SearchIndex, questions: DataFrame) -> DataFrame:
     measures = report_evaluation(lake, index.kind, judge_retrieval(index, questions))
     summary = lake.read_json(index_report(index.kind)) | measures

@@ -8,15 +8,16 @@ from typing import Any, NamedTuple
 from pyspark.sql import DataFrame
 
 from wardflow.bronze.extracts import load_extract
-from wardflow.gold.publish import GoldTables, publish_gold
+from wardflow.gold.publish import GoldTables, stage_gold
+from wardflow.quality.gate import keyed, require_release
 from wardflow.quality.keys import PROFILE_SCHEMA, KeyedTable, key_rule_results, log_results, profile_tables
 from wardflow.session import literal_frame, run_together
-from wardflow.silver.publish import publish_silver
+from wardflow.silver.publish import stage_silver
 from wardflow.sources.csv_files import check_sources
 from wardflow.sources.registry import HOSPITAL_REGISTRY, Registry
-from wardflow.sources.schemas import explicit_schema, table_schema
+from wardflow.sources.schemas import explicit_schema
 from wardflow.storage.audit import RUN_SCHEMA, logged_run
-from wardflow.storage.lake import Lake
+from wardflow.storage.lake import Lake, Version
 
 DATASETS = ("patients", "admissions")
 BATCH_REPORT = "audit/reports/medallion.json"
@@ -30,25 +31,28 @@ BATCH_REPORT_SCHEMA = f"{RUN_SCHEMA}, details struct<tables: array<{_TABLE_REPOR
 
 class _Refined(NamedTuple):
     bronze: KeyedTable
-    silver: KeyedTable
-    quarantine: DataFrame
+    silver: Version
+    quarantine: Version
 
 
 def run_medallion(lake: Lake, registry: Registry = HOSPITAL_REGISTRY, sequenced: bool = False) -> DataFrame:
     """Rebuild every layer under the data root, and return a profile of each stored table.
 
     ``sequenced`` files carry ``src_seq`` and ``ingested_at``, which say which version of a row is
-    newest; otherwise the last in file order is. The run's report is stored even if it fails.
+    newest; otherwise the last in file order is. Silver and Gold are released only if their
+    keys are sound; until then, readers get the earlier tables. The report is stored even on failure.
     """
     with logged_run(lake, "medallion", report=BATCH_REPORT) as run:
         source_bytes = check_sources(lake, registry, DATASETS)
         refine = partial(_refine, lake, registry, run.run_id, sequenced)
         patients, stays = run_together(lake.spark, *(partial(refine, name) for name in DATASETS))
-        gold = publish_gold(lake, patients.silver.rows, stays.silver.rows)
+        gold = stage_gold(lake, patients.silver.rows, stays.silver.rows)
         tables = _describe([patients, stays], gold, source_bytes)
         run.records_processed = sum(table["row_count"] for table in tables if table["layer"] == "bronze")
         run.records_failed = sum(table.get("quarantined_rows", 0) for table in tables)
         run.details = {"tables": tables, "quality": _log_silver_rules(lake, tables, run.run_id)}
+        gated = (table for table in tables if table["layer"] != "bronze")
+        require_release(lake, [patients.silver, stays.silver, *gold], gated)
     return literal_frame(lake.spark, tables, _TABLE_REPORT)
 
 
@@ -56,13 +60,8 @@ def _refine(lake: Lake, registry: Registry, run_id: str, sequenced: bool, name:
     dataset = registry[name]
     raw = bronze = load_extract(lake, dataset, run_id, explicit_schema(name, sequenced), numbered=not sequenced)
     if not sequenced:
-        raw = bronze.withColumnsRenamed({"_source_order": "src_seq", "_loaded_at": "ingested_at"})
-    silver = publish_silver(lake, name, raw.select(*table_schema(name).names))
-    return _Refined(
-        KeyedTable("bronze", name, bronze, dataset.primary_keys),
-        KeyedTable("silver", name, silver.clean, dataset.primary_keys),
-        silver.quarantine,
-    )
+        raw = bronze.withColumnRenamed("_source_order", "src_seq").selectExpr("*", "_loaded_at AS ingested_at")
+    return _Refined(KeyedTable("bronze", name, bronze, dataset.primary_keys), *stage_silver(lake, name, raw))
 
 
 def _describe(refined: list[_Refined], gold: GoldTables, source_bytes: dict[str, int]) -> list[dict[str, Any]]:
@@ -70,12 +69,12 @@ def _describe(refined: list[_Refined], gold: GoldTables, source_bytes: dict[str,
     profiles = profile_tables(
         [
             *(dataset.bronze for dataset in refined),
-            *(dataset.silver for dataset in refined),
-            KeyedTable("gold", "readmission_features", gold.readmission_features, ["hadm_id"]),
-            KeyedTable("gold", "patient_360", gold.patient_360, ["subject_id"]),
+            *(keyed(dataset.silver, *dataset.bronze.key) for dataset in refined),
+            keyed(gold.readmission_features, "hadm_id"),
+            keyed(gold.patient_360, "subject_id"),
         ]
     )
-    counts = (dataset.quarantine.count for dataset in refined)
+    counts = (dataset.quarantine.rows.count for dataset in refined)
     rows, *rejected = run_together(profiles.sparkSession, profiles.collect, *counts)
     tables = {(row.layer, row.dataset): row.asDict() for row in rows}
     for name, quarantined_rows in zip(DATASETS, rejected, strict=True):

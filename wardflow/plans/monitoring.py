@@ -8,6 +8,7 @@ from wardflow.gold.readmission import FEATURE_TABLE, SUBGROUPS
 from wardflow.monitoring.outcomes import MODEL, pair_with_outcomes
 from wardflow.monitoring.ranking import curve_areas, subgroup_performance
 from wardflow.monitoring.thresholds import best_thresholds, calibration
+from wardflow.quality.gate import read_released
 from wardflow.session import run_together
 from wardflow.storage.audit import logged_run
 from wardflow.storage.lake import Lake
@@ -16,7 +17,7 @@ from wardflow.storage.lake import Lake
 def run_monitoring(lake: Lake, scores: DataFrame) -> DataFrame:
     """Replace the monitoring tables, and return each model's ranking and confusion measures."""
     with logged_run(lake, "monitoring") as run:
-        outcomes = lake.replace("monitoring/outcomes", pair_with_outcomes(scores, lake.read(FEATURE_TABLE)))
+        outcomes = lake.replace("monitoring/outcomes", pair_with_outcomes(scores, read_released(lake, FEATURE_TABLE)))
         ranking, confusion, _, _ = run_together(
             lake.spark,
             lambda: lake.replace("monitoring/ranking", curve_areas(outcomes, MODEL)),

@@ -2,16 +2,50 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardflow.layers import Layers
-from wardflow.plans.answering import answer_questions, assist
-from wardflow.plans.indexing import index_with_encoder, index_with_vectors
+from wardflow.operators.columns import stack
+from wardflow.plans.answering import answer_questions, assist, find_documents, load_index
+from wardflow.plans.clinical import ALL_DATASETS, build_clinical_features
+from wardflow.plans.indexing import evaluate_index, index_with_encoder, index_with_vectors
+from wardflow.plans.lineage import refine_deliveries
+from wardflow.retrieval.dense import DenseIndex
 from wardflow.retrieval.encoders import session_encoder
 from wardflow.retrieval.lexical import LexicalIndex
+from wardflow.retrieval.questions import MAX_LIMIT
+from wardflow.session import run_together
 from wardflow.storage.lake import Lake
 
+_RETRIEVERS = ("lexical", "vector")
+_PROVENANCE = ("source", "subject_id", "hadm_id", "admission_type")
+
+
+def _store_vector_index(lake: Lake, layers: Layers) -> None:
+    DenseIndex.build(layers.documents, layers.raw("admission_vectors")).save(lake)
+
+
+def _lake_with_indexes(layers: Layers) -> Lake:
+    lake = Lake.scratch(layers.spark)
+    run_together(
+        layers.spark, lambda: LexicalIndex.store(lake, layers.documents), lambda: _store_vector_index(lake, layers)
+    )
+    return lake
+
+
+def clinical_feature_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every live discharge with its admission, diagnosis, medication and lab features, built from stored Silver."""
+    layers = Layers(spark, data_dir)
+    return build_clinical_features(Lake.scratch(spark), {name: layers.raw(name) for name in ALL_DATASETS})
+
+
+def silver_lineage_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each delivered patient and admission record ended up, with its file, checksum and run."""
+    return refine_deliveries(Lake.scratch(spark), Layers(spark, data_dir).raw("source_files"))
+
 
 def retrieval_index_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and store the vector index, and measure how well it finds admissions by type."""
@@ -40,3 +74,37 @@ def assistant_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     layers = Layers(spark, data_dir)
     index = LexicalIndex.build(layers.stored_documents)
     return assist(Lake.scratch(spark), index, layers.raw("search_requests"), layers.patient_360)
+
+
+def dense_grounded_answers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An answer to each encoded question from the stored vector index, with the provenance of what it cites."""
+    lake, layers = Lake.scratch(spark), Layers(spark, data_dir)
+    _store_vector_index(lake, layers)
+    answers = answer_questions(lake, load_index(lake, "vector"), layers.raw("search_requests"))
+    shown = ", ".join(f"one.{name}" for name in ("document_id", *_PROVENANCE))
+    return answers.withColumn("citations", F.expr(f"transform(citations, one -> struct({shown}))"))
+
+
+def search_with_provenance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each question's hits in the stored lexical and vector indexes, with their whole texts and provenance."""
+    layers = Layers(spark, data_dir)
+    lake = _lake_with_indexes(layers)
+    return stack(
+        find_documents(lake, load_index(lake, retriever), layers.raw("search_requests")).select(
+            F.lit(retriever).alias("retriever"),
+            "request_id",
+            "hit_rank",
+            "document_id",
+            "text",
+            "score",
+            F.struct(*_PROVENANCE).alias("metadata"),
+        )
+        for retriever in _RETRIEVERS
+    )
+
+
+def retrieval_evaluation_at_k(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well the lexical and the vector index find admissions by type, at every limit that search allows."""
+    layers = Layers(spark, data_dir)
+    lake, limits, requests = _lake_with_indexes(layers), range(1, MAX_LIMIT + 1), layers.raw("search_requests")
+    return stack(run_together(spark, *(partial(evaluate_index, lake, name, limits, requests) for name in _RETRIEVERS)))

@@ -12,8 +12,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardflow.llm.groups import first_of_each, might_be_among, numbered, with_group_summary
+from wardflow.llm.groups import first_of_each, numbered, with_group_summary
 from wardflow.llm.tasks import carried_with
+from wardflow.operators.membership import might_be_among
 from wardflow.storage.intermediates import materialize
 
 WHITE_SPACE = " \t\n\v\f\r"

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,8 +10,6 @@ from pyspark.sql import functions as F
 from wardflow.llm.tasks import unused_name
 from wardflow.storage.intermediates import materialize
 
-MAX_FILTER_WORDS = 1 << 21
-
 
 def numbered(rows: DataFrame) -> DataFrame:
     """``rows``, stored with a unique ``row_id``. Storing them keeps the ids fixed when tasks rerun."""
@@ -41,27 +38,3 @@ def first_of_each(rows: DataFrame, group: Column, order: Column) -> DataFrame:
     place = unused_name()
     ranked = rows.withColumn(place, F.row_number().over(Window.partitionBy(group).orderBy(order)))
     return ranked.filter(F.col(place) == 1).drop(place)
-
-
-def might_be_among(value: Column, wanted: DataFrame) -> Column:
-    """True for every value in the single column of ``wanted``, and for about 1% of the others.
-
-    This Bloom filter lets a scan set aside the few rows that need more work without shuffling any
-    text. It never exceeds 16 MiB: beyond eight million values it just lets more of the others through.
-    """
-    size = min(wanted.count() // 4 + 1, MAX_FILTER_WORDS)
-    word, bits = _filter_bits(wanted[0], size)
-    blank = wanted.sparkSession.range(size).select("id", F.lit(0).cast("long"))
-    words = wanted.select(word, bits).union(blank).toDF("word", "bits").groupBy("word")
-    filled = words.agg(F.bit_or("bits").alias("bits"))
-    table = filled.agg(F.sort_array(F.collect_list(F.struct("word", "bits")))["bits"]).scalar()
-    word, bits = _filter_bits(value, size)
-    return F.get(table, word).bitwiseAND(bits) == bits
-
-
-def _filter_bits(value: Column, size: int) -> tuple[Column, Column]:
-    digest = F.xxhash64(value)
-    one = F.lit(1).cast("long")
-    places = (F.shiftright(digest, shift).bitwiseAND(63).cast("int") for shift in (0, 6, 12))
-    bits = reduce(lambda found, bit: found.bitwiseOR(bit), (F.call_function("shiftleft", one, at) for at in places))
-    return F.pmod(F.shiftright(digest, 18), F.lit(size)).cast("int"), bits

@@ -25,11 +25,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardflow.llm.components import LINK_SCHEMA, connected_components
-from wardflow.llm.groups import first_of_each, might_be_among, numbered, with_group_summary
-from wardflow.llm.shingle_weights import summarize_weighted_texts
+from wardflow.llm.groups import first_of_each, numbered, with_group_summary
+from wardflow.llm.shingle_weights import TfIdf, summarize_weighted_texts
 from wardflow.llm.tasks import carried_with, readable, unused_name
 from wardflow.llm.weighted_sampling import weighted_samples
 from wardflow.llm.words import Bags, as_lists, flattened, scramble
+from wardflow.operators.membership import might_be_among
 from wardflow.storage.intermediates import materialize
 
 # A contender keeps only its shared shingles; the others count through its total weight.
@@ -50,6 +51,7 @@ class NearCopies:
 
     shingle_words: int = 5
     threshold: float = 0.8
+    idf_smoothing: float = 0.01
     bands: int = 25
     samples_per_band: int = 5
     block_bytes: int = 6 << 20
@@ -127,11 +129,9 @@ def _contenders(docs: DataFrame, members: DataFrame, rule: NearCopies) -> DataFr
     signature_bytes = text_count * rule.bands * rule.samples_per_band
     blocks = (text_bytes + signature_bytes) // rule.block_bytes + docs.sparkSession.sparkContext.defaultParallelism
     texts = docs.select(_content_key().alias("key"), readable("text").alias("text"))
-    summarize = partial(_sign_contenders, rule)
+    weighting, summarize = TfIdf(rule.shingle_words, text_count, rule.idf_smoothing), partial(_sign_contenders, rule)
     with _shuffle_files_released(docs.sparkSession):
-        return numbered(
-            summarize_weighted_texts(texts, text_count, blocks, rule.shingle_words, summarize, _CONTENDER_SCHEMA)
-        )
+        return numbered(summarize_weighted_texts(texts, weighting, blocks, summarize, _CONTENDER_SCHEMA))
 
 
 @contextmanager

@@ -9,7 +9,7 @@ text thus costs one entry per block.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from functools import partial
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -25,13 +25,30 @@ _COUNTS = "block long, shingles array<long>, counts array<long>"
 Summary = Callable[[pa.Array, Bags, np.ndarray], pa.Table]
 
 
+@dataclass(frozen=True)
+class TfIdf:
+    """A shingle of ``width`` words weighs tf (1 + ln((k + N) / (k + df))) among N texts, with k = 1 + smoothing N.
+
+    Without smoothing, a text with a thousand near copies makes its own shingles weigh half as much as
+    the edits, so the more often it is copied, the fewer copies are found. With it, a shingle loses weight
+    only as it nears that share of the corpus, and a corpus of any size is weighed alike.
+    """
+
+    width: int
+    text_count: int
+    smoothing: float
+
+    def idf(self, frequencies: np.ndarray) -> np.ndarray:
+        prior = 1 + self.smoothing * self.text_count
+        return 1 + np.log((prior + self.text_count) / (prior + frequencies))
+
+
 def summarize_weighted_texts(
-    texts: DataFrame, text_count: int, blocks: int, width: int, summarize: Summary, schema: str
+    texts: DataFrame, weighting: TfIdf, blocks: int, summarize: Summary, schema: str
 ) -> DataFrame:
     """The rows that ``summarize(keys, bags, is_shared)`` makes of each block of weighted texts.
 
-    ``texts`` has a ``text`` and a ``key`` that is equal for copies. Copies count as one text, of which
-    there are ``text_count``. A weight is tf (1 + ln((1 + text_count) / (1 + df))), and ``is_shared``
+    ``texts`` has a ``text`` and a ``key`` that is equal for copies. Copies count as one text. ``is_shared``
     marks the entries of the bags whose shingle is in another text too.
     """
     ship_package(texts.sparkSession)
@@ -44,11 +61,10 @@ def summarize_weighted_texts(
         .groupBy("block")
     )
     buckets = (blocks + 1) // 2
-    counts = by_block.applyInArrow(lambda block: _count_block(block, width, buckets), f"bucket long, {_COUNTS}")
+    counts = by_block.applyInArrow(lambda block: _count_block(block, weighting, buckets), f"bucket long, {_COUNTS}")
     replies = counts.groupBy("bucket").applyInArrow(_reply, _COUNTS)
-    weigh = partial(_weigh_block, text_count=text_count, width=width)
     return by_block.cogroup(replies.groupBy("block")).applyInArrow(
-        lambda block, shared: summarize(*weigh(block, shared)), schema
+        lambda block, shared: summarize(*_weigh_block(block, shared, weighting)), schema
     )
 
 
@@ -61,12 +77,12 @@ def _first_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield batch.take(pa.array(fresh.values(), pa.int64()))
 
 
-def _bags_of(block: pa.Table, width: int) -> Bags:
-    return shingle_bags(block["text"].combine_chunks().cast(pa.string()), width)
+def _bags_of(block: pa.Table, weighting: TfIdf) -> Bags:
+    return shingle_bags(block["text"].combine_chunks().cast(pa.string()), weighting.width)
 
 
-def _count_block(block: pa.Table, width: int, buckets: int) -> pa.Table:
-    shingles, counts = np.unique(_bags_of(block, width).terms, return_counts=True)
+def _count_block(block: pa.Table, weighting: TfIdf, buckets: int) -> pa.Table:
+    shingles, counts = np.unique(_bags_of(block, weighting).terms, return_counts=True)
     bucket = ((shingles >> 32) * buckets + (buckets << 31)) >> 32
     firsts = np.flatnonzero(np.diff(bucket, prepend=-1))
     bounds = np.append(firsts, len(shingles))
@@ -97,9 +113,9 @@ def _reply(bucket: pa.Table) -> pa.Table:
     return pa.table(replies).filter(np.diff(bounds) > 0)
 
 
-def _weigh_block(block: pa.Table, shared: pa.Table, text_count: int, width: int) -> tuple[pa.Array, Bags, np.ndarray]:
-    bags = _bags_of(block, width)
+def _weigh_block(block: pa.Table, shared: pa.Table, weighting: TfIdf) -> tuple[pa.Array, Bags, np.ndarray]:
+    bags = _bags_of(block, weighting)
     found = pc.index_in(pa.array(bags.terms), flattened(shared["shingles"])[0])
     frequencies = flattened(shared["counts"])[0].take(found).fill_null(1).to_numpy()
-    weights = bags.weights * (1 + np.log((1 + text_count) / (1 + frequencies)))
+    weights = bags.weights * weighting.idf(frequencies)
     return block["key"].combine_chunks(), Bags(bags.terms, weights.astype(np.float32), bags.bounds), frequencies > 1

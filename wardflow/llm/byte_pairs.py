@@ -16,7 +16,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from wardflow.llm.chunks import Memo, cut_before_words
-from wardflow.llm.tasks import per_text, ship_package, struct_of
+from wardflow.llm.tasks import ship_package, streamed_per_text, struct_of
 from wardflow.llm.words import as_lists, as_objects, bounds_of, byte_view, flattened, from_bytes, totals
 
 # The split pattern that belongs to the public 50k rank files.
@@ -35,7 +35,7 @@ class BytePairCodec:
     def encode(self, text: Column | str) -> Column:
         """The ids of the whole text, with no special tokens. Null and empty texts have no ids."""
         vocabulary = self._vocabulary
-        return per_text(lambda texts: vocabulary.value.encode(texts), "array<int>", text)
+        return streamed_per_text(lambda texts: vocabulary.value.encode(texts), "array<int>", text)
 
     def decode(self, ids: Column | str) -> Column:
         """The bytes that ids stand for; null if the array is null or holds a null or an unknown id."""
@@ -50,7 +50,7 @@ class BytePairCodec:
             ids = vocabulary.value.encode(texts)
             return struct_of(ids=ids, decoded=vocabulary.value.decode(ids))
 
-        return per_text(both_ways, "ids array<int>, decoded binary", text)
+        return streamed_per_text(both_ways, "ids array<int>, decoded binary", text)
 
 
 def read_ranks(path: str | Path) -> dict[bytes, int]:

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from wardflow.llm.groups import numbered
 from wardflow.llm.lexicon import PSEUDO_COUNT, Lexicon, build_lexicon, count_words
 from wardflow.llm.recurrent import Architecture, Network, Trainer
-from wardflow.llm.tasks import carried_with, per_text, readable, struct_of, text_slices
+from wardflow.llm.tasks import carried_with, readable, streamed_per_text, struct_of, text_slices
 from wardflow.llm.words import bounds_of, totals
 
 _SCORED_BYTES = 32 << 20
@@ -78,7 +78,8 @@ def score_documents(docs: DataFrame, model: LanguageModel, carry: Sequence[str]
     Other columns are ignored, and results replace carried columns of the same name.
     """
     lexicon = model.lexicon.value
-    in_task = per_text(partial(_score_texts, model.lexicon, model.network), _PARTIAL_SCORE, "text", _SCORED_BYTES)
+    score_texts = partial(_score_texts, model.lexicon, model.network)
+    in_task = streamed_per_text(score_texts, _PARTIAL_SCORE, "text", _SCORED_BYTES)
     rows = numbered(docs.select(F.struct(*carry).alias("carried"), in_task.alias("it")).select("carried", "it.*"))
     seen = rows.select("row_id", F.explode("unlisted").alias("word")).join(model.counts.hint("shuffle_hash"), "word")
     rare = seen.groupBy("row_id").agg(

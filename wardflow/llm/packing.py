@@ -21,7 +21,7 @@ from tokenizers import Tokenizer
 
 from wardflow.llm.chunks import Memo, cut_before_words, read_tokenizer
 from wardflow.llm.groups import numbered
-from wardflow.llm.tasks import carried_with, per_text, ship_package
+from wardflow.llm.tasks import carried_with, ship_package, streamed_per_text
 from wardflow.llm.words import as_lists, as_objects, bounds_of, flattened, from_bytes
 from wardflow.storage.intermediates import materialize
 
@@ -53,7 +53,8 @@ def cut_into_pieces(
     with a null id all give their pieces, and other columns are ignored.
     """
     cutter = docs.sparkSession.sparkContext.broadcast(_Cutter(read_tokenizer(tokenizer_path), packing.capacity, end_id))
-    cut = docs.select("doc_id", per_text(lambda texts: cutter.value.cut(texts), "array<binary>", "text").alias("cut"))
+    pieces = streamed_per_text(lambda texts: cutter.value.cut(texts), "array<binary>", "text")
+    cut = docs.select("doc_id", pieces.alias("cut"))
     return cut.select("doc_id", F.posexplode("cut").alias("piece", "ids")).select(
         "doc_id",
         "piece",

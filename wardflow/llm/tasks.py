@@ -55,20 +55,34 @@ def text_slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[pa.
         yield texts.slice(start, length).cast(pa.string())
 
 
-def per_text(
-    compute: Callable[[pa.Array], pa.Array], result_type: str, text: Column | str, slice_bytes: int = SLICE_BYTES
-) -> Column:
-    """The column that ``compute`` gives, one value per text, when it is fed slices of ``text``.
+def per_text(compute: Callable[[pa.Array], pa.Array], result_type: str, text: Column | str) -> Column:
+    """The column that ``compute`` gives, one small value per text, when it is fed slices of ``text``.
 
-    It is declared non-deterministic only so that Spark does not evaluate it again for each filter.
+    Several such columns share one visit to Python. They are declared non-deterministic only so that
+    Spark does not evaluate them again for each filter.
     """
 
+    def results(texts: pa.Array) -> pa.Array:
+        return pa.concat_arrays(map(compute, text_slices(texts)))
+
+    return _applied(results, result_type, text)
+
+
+def streamed_per_text(
+    compute: Callable[[pa.Array], pa.Array], result_type: str, text: Column | str, slice_bytes: int = SLICE_BYTES
+) -> Column:
+    """Like ``per_text`` for values as large as their texts, which leave Python slice by slice."""
+
     def results(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             yield from map(compute, text_slices(batch, slice_bytes))
 
+    return _applied(results, result_type, text)
+
+
+def _applied(function: Callable, result_type: str, text: Column | str) -> Column:
     ship_package(SparkSession.active())
-    return F.arrow_udf(results, result_type).asNondeterministic()(readable(text))
+    return F.arrow_udf(function, result_type).asNondeterministic()(readable(text))
 
 
 def struct_of(**fields: pa.Array | np.ndarray | list) -> pa.StructArray:

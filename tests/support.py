@@ -11,6 +11,7 @@ from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, datetime, timedelta
 from fractions import Fraction
+from pathlib import Path
 from typing import Any
 
 import duckdb
@@ -77,19 +78,27 @@ def by_key(rows: DataFrame, key: str, value: str | None = None) -> dict[Any, Any
     return keyed
 
 
-def task_totals(spark: SparkSession, action: Callable[[], Any]) -> Counter:
-    """The bytes that an action's tasks read from files and write to shuffles."""
-    context, tag = spark.sparkContext, uuid.uuid4().hex
-    context.setJobGroup(tag, "measured")
+def task_totals(spark: SparkSession, folder: Path, action: Callable[[], Any]) -> Counter:
+    """The bytes that an action's tasks read from files and write to shuffles, by an event log in ``folder``."""
+    context, jvm, name = spark.sparkContext._jsc.sc(), spark.sparkContext._jvm, uuid.uuid4().hex
+    plain = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    location = jvm.java.net.URI(folder.as_uri())
+    log = jvm.org.apache.spark.scheduler.EventLoggingListener(name, jvm.scala.Option.empty(), location, plain)
+    log.start()
+    context.addSparkListener(log)
     try:
-        action()
+        # Vectored reads happen on other threads, whose bytes no task is charged with.
+        with settings(spark, {"parquet.hadoop.vectored.io.enabled": "false"}):
+            action()
+        context.listenerBus().waitUntilEmpty()
     finally:
-        context.setLocalProperty("spark.jobGroup.id", None)
-    context._jsc.sc().listenerBus().waitUntilEmpty()
-    tracker, totals = context.statusTracker(), Counter()
-    for stage in {stage for job in tracker.getJobIdsForGroup(tag) for stage in tracker.getJobInfo(job).stageIds}:
-        measured = context._jsc.sc().statusStore().lastStageAttempt(stage)
-        totals.update(read=measured.inputBytes(), shuffled=measured.shuffleWriteBytes())
+        context.removeSparkListener(log)
+        log.stop()
+    totals = Counter()
+    for event in map(json.loads, (folder / name).read_bytes().splitlines()):
+        if task := event.get("Task Metrics"):
+            totals["read"] += task["Input Metrics"]["Bytes Read"]
+            totals["shuffled"] += task["Shuffle Write Metrics"]["Shuffle Bytes Written"]
     return totals
 
 

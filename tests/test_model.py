@@ -122,7 +122,8 @@ def test_a_very_long_category_keeps_every_indicator_and_coefficient(spark, lake,
 
 def test_any_number_of_categories_is_learnt(spark):
     factors = (*(f"1 AS {name}" for name in FACTORS[:3]), *(f"'x' AS {name}" for name in FACTORS[3:5]))
-    rows = spark.range(100_001).selectExpr(*factors, "string(id) AS insurance", "'train' AS split", "0 AS readmitted_30d")
+    stays = spark.range(100_001).selectExpr(*factors, "string(id) AS insurance")
+    rows = stays.selectExpr("*", "'train' AS split", "0 AS readmitted_30d")
     assert len(Preprocessing.learn(count_patterns(rows)).indicators) == 100_003
 
 

@@ -95,13 +95,14 @@ def test_answers_cite_whole_texts_or_admit_that_there_is_no_evidence(spark, lake
     assert set(by_key(lake.read(REFUSED_TABLE), "request_id")) == {2}
 
 
-def test_search_shuffles_neither_pairs_nor_documents(spark, both_plans):
+def test_search_shuffles_neither_pairs_nor_documents(spark, tmp_path, both_plans):
     vector = "array(cos(id), sin(id)) AS vector"
-    questions = spark.range(30).selectExpr("id AS request_id", "5 AS effective_limit", "0L + NULL AS subject_id", vector)
+    anyone = "bigint(NULL) AS subject_id"
+    questions = spark.range(30).selectExpr("id AS request_id", "5 AS effective_limit", anyone, vector)
 
     def shuffled(size):
         vectors = spark.range(0, size, 1, 2).selectExpr("id AS hadm_id", "id AS subject_id", vector)
-        return task_totals(spark, lambda: search_all(questions, vectors).collect())["shuffled"]
+        return task_totals(spark, tmp_path, lambda: search_all(questions, vectors).collect())["shuffled"]
 
     assert 0 < shuffled(100_000) < 1.5 * shuffled(1000)
 

@@ -6,10 +6,12 @@ import json
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.rows import csv_file, event_body, message, stay, uuid
 from tests.support import assert_same_rows, at, by_key, records, table, task_totals
 from wardflow.events.contract import check_messages
+from wardflow.events.delivery import judge_attempts
 from wardflow.gold.patients import summarise_stays
 from wardflow.model.logistic import ReadmissionModel
 from wardflow.model.preprocessing import CATEGORIES, FACTORS, NUMBERS, Constants, Preprocessing
@@ -102,9 +104,11 @@ def test_each_broken_line_of_a_landed_file_becomes_a_dead_letter_with_its_text(s
     assert set(by_key(consumer.read(), "message_id")) == {5}
 
 
-def test_ten_times_the_history_costs_a_batch_little_more(spark, large_plans):
+def test_ten_times_the_history_costs_a_batch_little_more(spark, tmp_path, large_plans):
+    event_id = f"concat('{uuid(0)[:-12]}', left(md5(string(id)), 12))"
+
     def events(start, stop):
-        body = f"replace('{event_body(0)}', '{uuid(0)}', md5(string(id))) AS body"
+        body = f"replace('{event_body(0)}', '{uuid(0)}', {event_id}) AS body"
         when = "timestamp_seconds(id) AS received_at"
         return spark.range(start, stop, 1, 2).selectExpr(
             f"id + {stop * 10**6} AS message_id", "'care' AS topic", when, body, "string(NULL) AS handler_fault"
@@ -112,12 +116,17 @@ def test_ten_times_the_history_costs_a_batch_little_more(spark, large_plans):
 
     def cost(history):
         consumer = EventConsumer(Lake.scratch(spark))
-        consumer.apply(events(0, history), 0)
-        totals = task_totals(spark, lambda: consumer.apply(events(history - 5, history + 15), 1))
+        handled = judge_attempts(check_messages(events(0, 1)))
+        model = handled.first()
+        same = {field.name: F.lit(model[field.name]).cast(field.dataType) for field in handled.schema}
+        own = {"message_id": F.col("id"), "event_key": F.expr(event_id)}
+        consumer.ledger.write(spark.range(0, history, 1, 1).withColumns(same | own).drop("id"))
+        consumer.progress.commit()
+        totals = task_totals(spark, tmp_path, lambda: consumer.apply(events(history - 5, history + 15), 1))
         assert consumer.read().count() == history + 15
         return totals
 
-    short, long = cost(5_000), cost(50_000)
+    short, long = cost(150_000), cost(1_500_000)
     assert long["shuffled"] < 1.2 * short["shuffled"]
     assert long["read"] < 4 * short["read"]
 

@@ -55,8 +55,11 @@ def curve_areas(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def estimate_curve_areas(scored: DataFrame, keys: Sequence[str], error: float = SKETCH_ERROR) -> DataFrame:
-    """Like ``curve_areas``, within about ``error``, from one pass that shuffles only sketches."""
-    return curve_areas(sketch_scores(scored, keys, error), keys)
+    """Like ``curve_areas``, within about ``error``, from one pass that shuffles only sketches.
+
+    The sketches are stored, because a task that reruns may meet its rows in another order.
+    """
+    return curve_areas(materialize(sketch_scores(scored, keys, error)), keys)
 
 
 def sketch_scores(scored: DataFrame, keys: Sequence[str], error: float = SKETCH_ERROR) -> DataFrame:

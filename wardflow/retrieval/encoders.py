@@ -100,7 +100,7 @@ class OnnxEncoder:
             states = model.run(None, {one.name: given[one.name] for one in model.get_inputs()})[0]
             return (states * mask[:, :, None]).sum(axis=1) / mask.sum(axis=1, keepdims=True).clip(1)
 
-        return partial(_in_passages, encode)
+        return partial(_in_passages, tokenizer, encode)
 
 
 @dataclass(frozen=True)

@@ -25,7 +25,8 @@ from wardflow.storage.lake import Lake
 
 # Every FAN_IN folders are combined into one, so a table is read from O(log batches) folders.
 FAN_IN = 16
-PAGE_ROWS = 128
+# File systems read ahead by tens of kilobytes, so smaller pages would save nothing.
+PAGE_ROWS = 1024
 # A lookup names at most 2 ** RANGE_BITS ranges of digests. More keys than that share wider ranges.
 RANGE_BITS = 11
 

@@ -66,9 +66,12 @@ class Lake:
         return FileSystem(self.spark, self.root)
 
     def path(self, name: str) -> str:
+        return f"{self.root}/{self._inside(name)}"
+
+    def _inside(self, name: str) -> str:
         if not is_safe_relative_path(name):
             raise ValueError(f"{name!r} does not lie inside the data root {self.root}")
-        return f"{self.root}/{name}"
+        return name
 
     def exists(self, name: str) -> bool:
         return self.files.exists(self.path(name))
@@ -91,8 +94,7 @@ class Lake:
 
     def stage(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> Version:
         """Store ``rows`` as a new version of a table, which no reader sees until it is published."""
-        self.path(name)
-        folder = f"versions/{name}/{uuid.uuid4().hex}"
+        folder = f"versions/{self._inside(name)}/{uuid.uuid4().hex}"
         return Version(name, folder, self.write(folder, rows, partition_by))
 
     def publish(self, *versions: Version) -> None:

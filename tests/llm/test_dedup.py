@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpus import documents, shingles, weighted_jaccard, with_clashing_columns, words
 from tests.support import assert_same_rows, by_key, records
-from wardflow.llm import queries
+from wardflow.llm import near_dedup, queries
 from wardflow.llm.exact_dedup import drop_exact_duplicates, mark_exact_duplicates
 from wardflow.llm.near_dedup import NearCopies, drop_near_duplicates, mark_near_duplicates
 from wardflow.llm.shingle_weights import TfIdf, summarize_weighted_texts
@@ -26,7 +26,7 @@ EXACT_CASES = [
     (1, "a b", 2),
     (2, " a\t\n\v\f\rb", 2),
     (3, "ab", 2),
-    (4, "a b", 4),
+    (4, "a\u00a0b", 4),
     (5, "AB", 5),
     (6, None, 8),
     (7, "", 8),
@@ -122,6 +122,17 @@ def test_near_copy_classes_equal_brute_force(spark, families, rule):
     assert {doc_id: row["class_size"] for doc_id, row in marked.items() if row["kept"]} == Counter(wanted.values())
 
 
+def test_texts_that_only_share_a_template_are_never_compared(spark, monkeypatch):
+    def refuse(*_):
+        raise AssertionError("a bucket was compared in tiles")
+
+    monkeypatch.setattr(near_dedup, "_links_across_classes", refuse)
+    template = " ".join(words(random.Random(3), 400))
+    texts = [template + "".join(f" own{number}-{place}" for place in range(14)) for number in range(600)]
+    assert 0.7 < weighted_jaccard(*tf_idf(texts)[:2]) < 0.8
+    assert mark_near_duplicates(documents(spark, texts)).filter("kept").count() == len(texts)
+
+
 def test_near_copies_among_odd_rows(spark):
     long_text = " ".join(words(random.Random(5), 60_000))
     cases = [

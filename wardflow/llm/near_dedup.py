@@ -7,7 +7,8 @@ few are ever computed:
 1. A text can only have a partner if the shingles that it shares with any other text carry the
    threshold's share of its weight. Only these contenders get signatures.
 2. In each band's bucket all members are compared with one pivot, which connects a group of near
-   copies of any size at a cost in proportion to its size.
+   copies of any size at a cost in proportion to its size. Members whose own wording rules out every
+   partner in the bucket leave first, which disposes of texts that merely share a template.
 3. Where a bucket still holds several classes, members of different classes are compared inside tasks,
    in tiles of bounded size, and only links that join two classes come out.
 """
@@ -33,13 +34,16 @@ from wardflow.llm.words import Bags, as_lists, flattened, scramble
 from wardflow.operators.membership import might_be_among
 from wardflow.storage.intermediates import materialize
 
-# A contender keeps only its shared shingles; the others count through its total weight.
+# A contender keeps only its shared shingles; the others count through its total weight. ``own`` is the
+# weight of those others, and ``tolerated`` the most such weight that a partner of it can have.
 _CONTENDER_SCHEMA = (
-    "key binary, bands array<long>, own_share double, size long, "
+    "key binary, bands array<long>, own double, tolerated double, size long, "
     "total double, shingles array<long>, weights array<float>"
 )
 _BAG = ("total", "shingles", "weights")
 _ROUNDING = 1e-9
+# What a row counts for in a tile besides its shingles, so that a tile of very short texts has few rows too.
+_SHINGLES_PER_ROW = 200
 
 
 @dataclass(frozen=True)
@@ -159,8 +163,9 @@ def _sign_contenders(rule: NearCopies, keys: pa.Array, bags: Bags, is_shared: np
         {
             "key": keys.filter(contends),
             "bands": as_lists(bands.ravel(), np.arange(len(bands) + 1) * rule.bands),
-            "own_share": (1 - shared / total)[contends],
-            "size": np.diff(kept.bounds),
+            "own": (total - shared)[contends],
+            "tolerated": (shared / (rule.threshold - _ROUNDING) - total)[contends],
+            "size": np.diff(kept.bounds) + _SHINGLES_PER_ROW,
             "total": total[contends],
             "shingles": as_lists(kept.terms, kept.bounds),
             "weights": as_lists(kept.weights, kept.bounds),
@@ -169,11 +174,11 @@ def _sign_contenders(rule: NearCopies, keys: pa.Array, bags: Bags, is_shared: np
 
 
 def _seats(contenders: DataFrame) -> DataFrame:
-    """Every member of every bucket but its pivot. The pivot is the member with the least wording of its own."""
-    seats = contenders.select("row_id", "own_share", "size", F.explode("bands").alias("band"))
-    led = with_group_summary(seats, ["band"], pivot=(F.min, F.struct("own_share", "row_id")))
-    named = led.select("band", "size", F.col("row_id").alias("node"), F.col("pivot.row_id").alias("pivot"))
-    return materialize(named.filter("node != pivot"))
+    """The members of each bucket that can have a partner there, but for its pivot, which has the least of its own."""
+    seats = contenders.select("row_id", "own", "tolerated", "size", F.explode("bands").alias("band"))
+    led = with_group_summary(seats, ["band"], pivot=(F.min, F.struct("own", "row_id")))
+    viable = led.filter("row_id != pivot.row_id AND pivot.own <= tolerated")
+    return materialize(viable.selectExpr("band", "size", "row_id AS node", "pivot.row_id AS pivot"))
 
 
 def _links_to_pivots(seats: DataFrame, bags: DataFrame, rule: NearCopies) -> DataFrame:

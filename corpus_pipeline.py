@@ -6,6 +6,8 @@ return rows of ``docs`` unchanged, whatever other columns they have, and an empt
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wardflow.llm.exact_dedup import drop_exact_duplicates
@@ -14,7 +16,9 @@ from wardflow.llm.near_dedup import drop_near_duplicates
 from wardflow.llm.quality import fit_quality_model, keep_good_documents
 from wardflow.llm.queries import sequence_layout
 from wardflow.llm.tables import read_corpus_table
-from wardflow.storage.intermediates import materialize
+from wardflow.session import build_session
+from wardflow.storage.intermediates import short_lived
+from wardflow.storage.lake import Lake
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,9 +56,23 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is stored as Parquet in the shared folder and read again."""
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply the stages to ``documents``, and return the last one's result.
+
+    Each result is stored as the Parquet table ``<stage name>`` of the data root ``output``, or else of a new
+    one in the shared folder, and read again by the next stage. A stage's working tables go when it ends.
+    """
+    lake = Lake(spark, output) if output else Lake.scratch(spark)
     docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        with short_lived():
+            docs = lake.replace(name, stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description=__doc__)
+    parser.add_argument("tables", help="the folder that holds documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a data root that all executors can reach")
+    options = parser.parse_args()
+    run(build_session(), options.tables, options.output).show()

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import with_clashing_columns
@@ -36,7 +37,7 @@ def log_of_turns(spark, turns):
 def read_back(parts):
     """The turns and the trained texts of all parts, in order."""
     formatted, spans = F.col("formatted"), F.col("loss_spans")
-    rows = parts.sort(F.asc_nulls_last("part")).select(read_turns(formatted), texts_under_loss(formatted, spans)).collect()
+    rows = parts.sort("part").select(read_turns(formatted), texts_under_loss(formatted, spans)).collect()
     return [tuple(turn) for turns, _ in rows for turn in turns], [text for _, texts in rows for text in texts]
 
 
@@ -93,9 +94,11 @@ def test_repeated_and_unnumbered_rows_are_all_turns(spark):
     assert read_back(format_chat_log(log_of_turns(spark, turns))) == (wanted, [""])
 
 
-def test_an_endless_conversation_is_rendered_in_bounded_parts_without_python(spark):
-    parts = format_chat_log(log_of_turns(spark, ((1, i, "assistant", str(i)) for i in range(1000))), turns_per_part=50)
-    assert read_back(parts)[1] == list(map(str, range(1000)))
+@pytest.mark.parametrize("step", [1, 0])
+def test_an_endless_conversation_or_turn_is_rendered_in_bounded_parts_without_python(spark, step):
+    turns = [(1, step * i, "assistant", f"{i:03}") for i in range(1000)]
+    parts = format_chat_log(log_of_turns(spark, turns), turns_per_part=50)
+    assert read_back(parts)[1] == [text for *_, text in turns]
     assert [len(row["loss_spans"]) for row in records(parts)] == [50] * 20
     assert not re.search("Python|Pandas|Arrow|Join", final_plan(parts))
 

@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 EVENT_COLUMNS = ("conv_id", "turn", "message_id", "seq", "kind", "role", "text")
+TURNS_PER_PART = 256
 
 _BEFORE_ROLE, _AFTER_ROLE, _AFTER_TEXT = '<turn role="', '">', "</turn>\n"
 _ESCAPES = (("&", "&amp;"), ("<", "&lt;"), (">", "&gt;"))
@@ -40,57 +41,62 @@ def events_from_turns(turns: DataFrame) -> DataFrame:
     return numbered.select(*EVENT_COLUMNS)
 
 
-def final_messages(events: DataFrame, turns_per_part: int = 256) -> DataFrame:
-    """Fold a log into its messages: conv_id, part, turn, message_id, role and text.
+def final_messages(events: DataFrame, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
+    """Fold a log into its messages: conv_id, stretch, turn, message_id, role and text.
 
-    The log is partitioned by conversation and by ``part``, a range of ``turns_per_part`` turns, so that an
-    endless conversation is spread over many tasks. An event that was delivered twice counts once. Events
+    The log is partitioned by conversation and by ``stretch``, a range of ``turns_per_part`` turns, so that
+    an endless conversation is spread over many tasks. An event that was delivered twice counts once. Events
     with the same seq apply restarts first and then by their text, and a null seq comes first. Events of an
     unknown kind are ignored. The latest role holds; a null role or text is empty. Null ids and turns are
     values like any other, and other columns are ignored.
     """
     known = events.filter(F.col("kind").isin(*_RESTARTS, "delta", "delete")).select(*EVENT_COLUMNS).distinct()
-    parted = known.withColumn("part", F.expr(f"turn DIV {turns_per_part}")).repartition("conv_id", "part")
+    stretch = F.expr(f"coalesce(turn DIV {turns_per_part}, {2**63 - 1})")
+    by_conversation = known.withColumn("stretch", stretch).repartition("conv_id", "stretch")
     event = F.struct("seq", (~F.col("kind").isin(*_RESTARTS)).alias("follows"), "kind", "text", "role")
-    logs = parted.groupBy("conv_id", "part", "turn", "message_id").agg(F.sort_array(F.collect_list(event)).alias("log"))
+    message = ("conv_id", "stretch", "turn", "message_id")
+    logs = by_conversation.groupBy(*message).agg(F.sort_array(F.collect_list(event)).alias("log"))
     folded = logs.withColumn("state", F.aggregate("log", _state(0, 1, "", False), _apply))
-    standing = F.slice("log.text", F.col("state.start"), F.size("log"))
-    return folded.filter(~F.col("state.deleted")).select(
-        "conv_id", "part", "turn", "message_id", "state.role", F.array_join(standing, "").alias("text")
-    )
+    text = F.array_join(F.slice("log.text", F.col("state.start"), F.size("log")), "").alias("text")
+    return folded.filter(~F.col("state.deleted")).select(*message, "state.role", text)
 
 
-def render_conversations(messages: DataFrame, trained_roles: Sequence[str] = ("assistant",)) -> DataFrame:
+def render_conversations(
+    messages: DataFrame, turns_per_part: int = TURNS_PER_PART, trained_roles: Sequence[str] = ("assistant",)
+) -> DataFrame:
     """One row per part of each conversation: conv_id, part, its ``formatted`` text and its ``loss_spans``.
 
-    Messages come in the order of turn and message_id, nulls last, and a conversation is its parts in the
-    same order. A span has the start, from 0, and the length, in code points, of one escaped text by a
-    trained role. An empty table gives no rows.
+    Messages come in the order of turn and message_id, nulls last, and a conversation is its parts in
+    ascending order. No part has more than ``turns_per_part`` messages, however many claim one turn. A span
+    has the start, from 0, and the length, in code points, of one escaped text by a trained role. An empty
+    table gives no rows.
     """
     opening = F.concat(F.lit(_BEFORE_ROLE), escape(F.col("role")), F.lit(_AFTER_ROLE))
     place = F.struct(F.col("turn").isNull(), "turn", F.col("message_id").isNull(), "message_id")
-    turns = messages.select(
-        "conv_id",
-        "part",
+    number = F.row_number().over(Window.partitionBy("conv_id", "stretch").orderBy(place))
+    part = ("conv_id", "stretch", "section")
+    turns = messages.withColumn("section", F.floor((number - 1) / turns_per_part)).select(
+        *part,
         place.alias("place"),
         F.col("role").isin(*trained_roles).alias("trained"),
         opening.alias("opening"),
         escape(F.col("text")).alias("body"),
     )
-    so_far = Window.partitionBy("conv_id", "part").orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
+    so_far = Window.partitionBy(*part).orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
     length = F.length("body")
-    end = F.sum(F.length("opening") + length + len(_AFTER_TEXT)).over(so_far)
-    spanned = turns.withColumn("span", F.struct((end - len(_AFTER_TEXT) - length).alias("start"), length.alias("length")))
+    end = F.sum(F.length("opening") + length + len(_AFTER_TEXT)).over(so_far) - len(_AFTER_TEXT)
+    spanned = turns.withColumn("span", F.struct((end - length).alias("start"), length.alias("length")))
     rendered = F.struct("span.start", F.concat("opening", "body", F.lit(_AFTER_TEXT)).alias("text"))
-    return spanned.groupBy("conv_id", "part").agg(
+    parts = spanned.groupBy(*part).agg(
         F.array_join(F.sort_array(F.collect_list(rendered))["text"], "").alias("formatted"),
         F.sort_array(F.collect_list(F.when(F.col("trained"), F.col("span")))).alias("loss_spans"),
     )
+    return parts.select("conv_id", F.struct("stretch", "section").alias("part"), "formatted", "loss_spans")
 
 
-def format_chat_log(events: DataFrame, turns_per_part: int = 256) -> DataFrame:
+def format_chat_log(events: DataFrame, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
     """Fold a log and render it, with the assistant's texts under the loss mask."""
-    return render_conversations(final_messages(events, turns_per_part))
+    return render_conversations(final_messages(events, turns_per_part), turns_per_part)
 
 
 def read_turns(formatted: Column) -> Column:

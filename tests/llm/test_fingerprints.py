@@ -28,7 +28,8 @@ def test_samples_collide_at_the_rate_of_the_similarity(one, other):
     trials = 300
     terms, bounds = scramble(np.arange(trials * len(one))), np.arange(trials + 1) * len(one)
     first, second = (weighted_samples(Bags(terms, np.tile(side, trials), bounds), 128) for side in (one, other))
-    assert (first == second).mean() == pytest.approx(sum(np.minimum(one, other)) / sum(np.maximum(one, other)), abs=0.01)
+    similarity = sum(np.minimum(one, other)) / sum(np.maximum(one, other))
+    assert (first == second).mean() == pytest.approx(similarity, abs=0.01)
 
 
 def test_likeness_estimates_the_similarity_of_whole_texts(spark):

@@ -11,10 +11,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import AWKWARD_TEXTS, documents, prose, with_clashing_columns
-from tests.support import by_key, records
+from tests.support import assert_same_rows, by_key, records
 from wardflow.llm.language_model import Training, score_documents, train_language_model
 from wardflow.llm.queries import language_model_scores
 from wardflow.llm.recurrent import END, Architecture, Network, Trainer
+from wardflow.llm.store import load_language_model, save_language_model
 from wardflow.llm.words import bounds_of
 
 TINY = Architecture(hidden=3, classes=2, width=4)
@@ -83,7 +84,8 @@ def test_training_learns_what_lies_several_symbols_back():
     architecture = Architecture(hidden=8, classes=2, width=3)
     trainer = Trainer(Network.from_frequencies(architecture, np.bincount(docs.ravel())), 0.03)
     trainer.learn(docs.ravel(), window=16, updates=400)
-    scores = trainer.network.log_likelihoods(np.array([1, 3, 3, 3, 3, 4, END, 2, 3, 3, 3, 3, 4, END]), bounds_of([7, 7]))
+    fitting, unfitting = [1, 3, 3, 3, 3, 4, END], [2, 3, 3, 3, 3, 4, END]
+    scores = trainer.network.log_likelihoods(np.array(fitting + unfitting), bounds_of([7, 7]))
     assert scores[0] > math.log(0.3) and scores[1] < math.log(0.02)
 
 
@@ -96,7 +98,8 @@ def test_counts_are_exact_for_listed_unlisted_and_unseen_words(spark, corpus, mo
     assert len(rows) == len(texts)
     for row in rows:
         own = [counts[token] for token in tokens(row["text"])]
-        assert (row["n_tokens"], row["n_known"], row["train_tokens"]) == (len(own), np.count_nonzero(own), counts.total())
+        assert (row["n_tokens"], row["n_known"]) == (len(own), np.count_nonzero(own))
+        assert row["train_tokens"] == counts.total()
         assert row["base_score"] == pytest.approx(sum(math.log10((count + 0.5) / total) for count in own))
         assert -math.inf < row["score"] < 0
 
@@ -107,6 +110,12 @@ def test_word_order_matters_to_the_model_but_not_to_the_counts(spark, model):
     assert scored[0]["score"] > scored[0]["base_score"] + 3 > scored[1]["score"] + 6
 
 
+def test_a_saved_model_gives_the_same_scores(spark, lake, corpus, model):
+    save_language_model(lake, model)
+    docs = documents(spark, corpus[140:160])
+    assert_same_rows(score_documents(docs, load_language_model(lake)), score_documents(docs, model))
+
+
 def test_the_words_of_a_symbol_share_no_more_than_its_probability(model):
     lexicon, table = model.lexicon.value, model.counts.filter("word != ''").toArrow()
     symbols = lexicon.read(table["word"].combine_chunks()).symbols[::2]

@@ -78,10 +78,8 @@ def test_sequences_hold_exactly_the_tokens_of_odd_documents(spark, ids_of):
     packed = pack_pieces(cut_into_pieces(docs, tokenizer_file(queries.WORD_TOKENIZER), packing), packing)
     rows, sequences = records(packed), by_key(assemble_sequences(packed), "sequence_id", "ids")
     assert sequence_count(rows, 64) == len(sequences)
-    assert Counter(
-        (row["doc_id"], row["piece"], row["start"], sequences[row["sequence_id"]][4 * row["offset"] :][: 4 * row["length"]])
-        for row in rows
-    ) == Counter(
+    assert all(sequences[row["sequence_id"]][4 * row["offset"] :][: 4 * row["length"]] == row["ids"] for row in rows)
+    assert Counter((row["doc_id"], row["piece"], row["start"], row["ids"]) for row in rows) == Counter(
         (doc_id, start // 64, start, tokens[start : start + 64].tobytes())
         for doc_id, tokens in zip(ids, map(ids_of, texts), strict=True)
         for start in range(0, len(tokens), 64)

@@ -14,6 +14,7 @@ from tests.support import assert_same_rows, by_key
 from wardflow.llm.additive_model import Boosting, fit_additive_model
 from wardflow.llm.quality import fit_quality_model, keep_good_documents, quality_score
 from wardflow.llm.queries import quality_scores
+from wardflow.llm.store import load_quality_model, save_quality_model
 from wardflow.llm.tables import read_corpus_table
 from wardflow.llm.text_signals import SIGNALS, text_signals
 from wardflow.session import literal_frame
@@ -75,11 +76,13 @@ def test_odd_labels_are_ignored_and_the_whole_text_is_judged(spark):
     assert all(0 <= score <= 1 for score in scores.values())
 
 
-def test_the_sample_is_bounded_and_the_same_in_any_layout(spark):
+def test_the_sample_is_bounded_and_the_model_the_same_in_any_layout_or_when_saved(spark, lake):
     docs, labels = documents(spark, good_and_junk(3, 300)), labels_of(spark, ((i, i % 2) for i in range(300)))
     one, other = (fit_quality_model(rows, labels, max_examples=30) for rows in (docs, docs.repartition(3)))
     assert one.examples == 30
-    assert all((one.tables[term] == table).all() for term, table in other.tables.items())
+    save_quality_model(lake, other)
+    signals = text_signals(pa.array(good_and_junk(4, 50)))
+    assert list(load_quality_model(lake).probabilities(signals)) == list(one.probabilities(signals))
 
 
 def test_a_model_without_examples_is_undecided_and_rejects_nothing(spark):

@@ -81,7 +81,7 @@ def score_documents(docs: DataFrame, model: LanguageModel, carry: Sequence[str]
     score_texts = partial(_score_texts, model.lexicon, model.network)
     in_task = streamed_per_text(score_texts, _PARTIAL_SCORE, "text", _SCORED_BYTES)
     rows = numbered(docs.select(F.struct(*carry).alias("carried"), in_task.alias("it")).select("carried", "it.*"))
-    seen = rows.select("row_id", F.explode("unlisted").alias("word")).join(model.counts.hint("shuffle_hash"), "word")
+    seen = rows.select("row_id", F.explode("unlisted").alias("word")).join(model.counts, "word")
     rare = seen.groupBy("row_id").agg(
         F.count("*").alias("n_rare"), F.sum(F.log10(1 + F.col("count") / PSEUDO_COUNT)).alias("log_rare")
     )

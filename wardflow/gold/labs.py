@@ -72,12 +72,13 @@ def lab_history(discharges: DataFrame, labs: DataFrame) -> DataFrame:
         results.unionByName(readings),
         ["subject_id"],
         ["time", "is_reading", "id"],
-        by_hour("time"),
+        by_hour("time", 24),
+        only="is_reading",
         results=running_sum("if(is_reading, 0, 1)"),
         abnormal_results=running_sum("abnormal"),
         latest=running_max("if(is_reading, NULL, struct(time, id))"),
     )
-    by_discharge = timeline.where("is_reading").groupBy(F.col("id").alias("hadm_id"), "subject_id")
+    by_discharge = timeline.groupBy(F.col("id").alias("hadm_id"), "subject_id")
     return by_discharge.agg(
         F.expr("sum(sign * results) AS labs_30d"),
         F.expr("sum(sign * abnormal_results) AS abnormal_30d"),

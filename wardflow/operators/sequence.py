@@ -82,13 +82,14 @@ def by_hour(time: str, hours: int = 1) -> str:
 
 
 def in_sequence(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], slices: str, **measures: Measure
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], slices: str, only: str = "true", **measures: Measure
 ) -> DataFrame:
     """Add a column per measure, taking each group's rows in ascending ``order``.
 
     The ``order`` columns must tell a group's rows apart, and the SQL expression ``slices`` must never
     fall as they rise. Without keys, all rows are one group. The most that one task sorts of a group
-    is a single slice, or one row of each slice.
+    is a single slice, or one row of each slice. All rows count, but ``only`` those that meet that SQL
+    condition are returned, and most of the others leave after the first shuffle.
     """
     in_slice = _window([*keys, "_slice"], order)
     local = rows.selectExpr("*", f"{slices} AS _slice").selectExpr(
@@ -98,7 +99,7 @@ def in_sequence(
         *(f"{how.slice_summary.format(window=in_slice)} AS _summary_{name}" for name, how in measures.items()),
     )
     across = _window([*keys, "_is_last", "if(_is_last, NULL, _slice)"], ["_slice"])
-    informed = local.selectExpr(
+    informed = local.where(f"_is_last OR ({only})").selectExpr(
         *rows.columns,
         "_slice",
         "_is_last",
@@ -115,7 +116,7 @@ def in_sequence(
             f"{how.combined.format(own=name, others=f'first(_others_{name}) {from_last}')} AS {name}"
             for name, how in measures.items()
         ),
-    )
+    ).where(only)
 
 
 def _greatest(value: str, frame: str) -> Measure:

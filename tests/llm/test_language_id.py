@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpus import documents, prose, with_clashing_columns
 from tests.support import assert_same_rows, by_key, records
+from wardflow.llm import language_id
 from wardflow.llm.language_id import fit_language_profiles, identify_languages, keep_identified
 from wardflow.llm.queries import document_languages
+from wardflow.llm.store import load_language_profiles, save_language_profiles
 from wardflow.llm.tables import read_corpus_table
 from wardflow.session import literal_frame
 
@@ -59,7 +61,7 @@ def test_scores_are_the_out_of_place_distances(spark, examples, profiles):
 
 def test_odd_texts_get_defined_verdicts_and_the_whole_text_counts(spark, examples, profiles):
     late_majority = examples["aa"][0] * 300 + examples["cc"][0] * 3000
-    texts = [None, "", "12 ½ ?! 🙂 ́", "日本語のテキスト𠀀", late_majority, late_majority]
+    texts = [None, "", "12 ½ ?! 🙂 \u0301", "日本語のテキスト𠀀", late_majority, late_majority]
     docs = with_clashing_columns(documents(spark, texts, [0, 1, 2, 3, None, None]))
     rows = records(identify_languages(docs, profiles))
     assert [(row["lang_pred"], row["score"]) for row in rows[:3]] == [("und", 0)] * 3
@@ -68,6 +70,19 @@ def test_odd_texts_get_defined_verdicts_and_the_whole_text_counts(spark, example
     assert_same_rows(keep_identified(docs, profiles), docs.filter("doc_id IS NULL"))
 
 
+def test_counting_in_parts_loses_no_n_gram_at_the_seams(examples, monkeypatch):
+    units = language_id.letter_units(examples["bb"][0])
+    whole = list(map(list, language_id.count_grams(units)))
+    monkeypatch.setattr(language_id, "_COUNTED_AT_ONCE", 7)
+    assert list(map(list, language_id.count_grams(units))) == whole
+
+
+def test_saved_profiles_give_the_same_verdicts(spark, lake, examples, profiles):
+    save_language_profiles(lake, profiles)
+    docs = documents(spark, [texts[0] for texts in examples.values()])
+    assert_same_rows(identify_languages(docs, load_language_profiles(lake)), identify_languages(docs, profiles))
+
+
 def test_the_first_of_tied_languages_wins(spark):
     twins = fit_language_profiles(labelled(spark, [("y", "same"), ("x", "same")]))
     verdict = identify_languages(documents(spark, ["same"]), twins).first()

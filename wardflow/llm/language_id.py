@@ -10,7 +10,7 @@ import sys
 import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cache
+from functools import cache, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from wardflow.llm.tasks import per_text, readable, ship_package, struct_of, text_slices, with_fields
 from wardflow.llm.words import as_objects
+from wardflow.storage.intermediates import materialize
 
 UNDETERMINED = "und"
 MAX_PROFILE_ENTRIES = 2_000_000
@@ -29,6 +30,8 @@ _UNIT_BITS = np.uint64(16)
 _UNIT_MASK = np.uint64(0xFFFF)
 _COUNTED_AT_ONCE = 1 << 20
 
+Counts = tuple[np.ndarray, np.ndarray]
+
 
 @dataclass(frozen=True)
 class LanguageProfiles:
@@ -54,7 +57,7 @@ def fit_language_profiles(docs: DataFrame, size: int = 4000) -> LanguageProfiles
     ship_package(docs.sparkSession)
     labelled = docs.filter(F.col("lang").isNotNull()).select(readable("lang"), readable("text")).toDF("lang", "text")
     partial = labelled.mapInArrow(_count_by_language, "lang string, gram long, count long")
-    counts = partial.groupBy("lang", "gram").agg(F.sum("count").alias("count"))
+    counts = _contenders(materialize(partial.groupBy("lang", "gram").agg(F.sum("count").alias("count"))), size)
     place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "gram"))
     entries = counts.withColumn("place", place).filter(F.col("place") <= size).limit(MAX_PROFILE_ENTRIES + 1).toArrow()
     if len(entries) > MAX_PROFILE_ENTRIES:
@@ -87,14 +90,25 @@ def keep_identified(
     return docs.filter(F.exists(judged, lambda it: (it["lang_pred"] != UNDETERMINED) & (it["score"] >= min_score)))
 
 
-def count_grams(units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def count_grams(units: np.ndarray) -> Counts:
     """The ascending distinct 1- to 4-grams of 16-bit units, each packed in 64 bits, and their counts.
 
-    Only the 4-grams are sorted. Dropping their last unit leaves them in order, so the shorter ones are
-    sums over runs. A zero unit separates texts and no n-gram holds one.
+    Three zero units separate texts, and no n-gram holds one. Long inputs are counted a part at a time.
     """
     padded = np.concatenate([units, np.zeros(3, np.uint16)]).astype(">u2")
-    grams = np.ndarray(len(units), ">u8", padded, strides=2).astype(np.uint64)
+    fours = np.ndarray(len(units), ">u8", padded, strides=2)
+    starts = range(0, len(fours), _COUNTED_AT_ONCE)
+    return reduce(_add_counts, (_count_prefixes(fours[start : start + _COUNTED_AT_ONCE]) for start in starts))
+
+
+def _add_counts(one: Counts, other: Counts) -> Counts:
+    grams, which = np.unique(np.concatenate([one[0], other[0]]), return_inverse=True)
+    return grams, np.bincount(which, np.concatenate([one[1], other[1]])).astype(np.int64)
+
+
+def _count_prefixes(fours: np.ndarray) -> Counts:
+    """Only the 4-grams are sorted. Dropping their last unit leaves them in order, so shorter ones are runs."""
+    grams = fours.astype(np.uint64)
     grams.sort()
     ends = np.arange(1, len(grams) + 1)
     found_grams, found_counts = [], []
@@ -136,17 +150,25 @@ def _unit_table() -> np.ndarray:
     return table
 
 
-def _count_by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _contenders(counts: DataFrame, size: int) -> DataFrame:
+    """The n-grams that can reach a profile, told by a histogram of counts, so no task sorts a whole language."""
+    banded = counts.withColumn("band", F.floor(F.log2("count") * 16))
+    bands = banded.groupBy("lang", "band").agg(F.count("*").alias("grams"))
+    ahead = F.sum("grams").over(Window.partitionBy("lang").orderBy(F.desc("band"))) - F.col("grams")
+    reached = bands.withColumn("ahead", ahead).filter(F.col("ahead") < size).select("lang", "band")
+    return banded.join(materialize(reached), ["lang", "band"], "left_semi").drop("band")
+
+
+def _count_texts(texts: pa.Array) -> Counts:
     separator = np.zeros(3, np.uint16)
+    return count_grams(np.concatenate([part for text in as_objects(texts) for part in (letter_units(text), separator)]))
+
+
+def _count_by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for language in batch["lang"].unique():
-            counted = []
-            for texts in text_slices(batch["text"].filter(pc.equal(batch["lang"], language)), _COUNTED_AT_ONCE):
-                units = [part for text in as_objects(texts) for part in (letter_units(text), separator)]
-                counted.append(count_grams(np.concatenate(units)))
-            grams, counts = map(np.concatenate, zip(*counted, strict=True))
-            grams, which = np.unique(grams, return_inverse=True)
-            counts = np.bincount(which, counts).astype(np.int64)
+            texts = batch["text"].filter(pc.equal(batch["lang"], language))
+            grams, counts = reduce(_add_counts, map(_count_texts, text_slices(texts)))
             yield pa.record_batch(
                 {"lang": pa.repeat(language, len(grams)), "gram": grams.view(np.int64), "count": counts}
             )

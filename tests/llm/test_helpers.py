@@ -14,14 +14,14 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpus import shingles
 from tests.support import by_key, records, settings
-from wardflow.llm.chunks import Memo, cut_before_words
+from wardflow.llm.chunks import Memo, cut_into_chunks
 from wardflow.llm.components import connected_components
 from wardflow.llm.groups import numbered, with_group_summary
 from wardflow.llm.tasks import per_text, text_slices
 from wardflow.llm.words import shingle_bags
 from wardflow.session import literal_frame
 
-TEXT_LISTS = st.lists(st.text("aAbé \n\v ", max_size=30), min_size=1, max_size=6)
+TEXT_LISTS = st.lists(st.text("aAbé \n\v\u00a0", max_size=30), min_size=1, max_size=6)
 repeatable = hypothesis_settings(deadline=None, database=None, derandomize=True)
 
 
@@ -44,7 +44,7 @@ def test_shingles_are_counted_per_text_whatever_its_neighbours(texts, width):
 @repeatable
 @given(TEXT_LISTS)
 def test_chunks_add_up_to_their_texts(texts):
-    chunks, bounds = cut_before_words(pa.array(["x", *texts])[1:])
+    chunks, bounds = cut_into_chunks(pa.array(["x", *texts])[1:])
     assert ["".join(chunks[bounds[i] : bounds[i + 1]].to_pylist()) for i in range(len(texts))] == texts
 
 
@@ -68,7 +68,7 @@ def test_tasks_get_valid_texts_without_nulls(spark):
     rows = spark.sql("VALUES (1, NULL), (2, string(X'61FF')) AS given (id, text)")
     assert by_key(rows.select("id", per_text(lambda texts: texts, "string", "text").alias("seen")), "id", "seen") == {
         1: "",
-        2: "a�",
+        2: "a\ufffd",
     }
 
 

@@ -20,8 +20,10 @@ from wardflow.llm.byte_pairs import SPLIT_PATTERN, BytePairCodec, Vocabulary, me
 from wardflow.llm.chunks import read_tokenizer, tokenizer_file
 from wardflow.llm.tables import read_corpus_table
 from wardflow.llm.token_counts import TokenCounter, count_merges, token_count
+from wardflow.llm.token_ids import TokenIds
+from wardflow.llm.words import as_lists
 
-TEXTS = st.lists(st.text(max_size=20) | st.text("aab 'sl\n\t1!é  ", max_size=40), min_size=1, max_size=4)
+TEXTS = st.lists(st.text(max_size=20) | st.text("aab., 'sl\n\t1!é\u00a0\u2003", max_size=40), min_size=1, max_size=4)
 repeatable = hypothesis_settings(max_examples=300, deadline=None, database=None, derandomize=True)
 
 
@@ -59,6 +61,19 @@ def test_counts_equal_the_librarys_on_any_text(counting, texts):
     assert counter.count(pa.array(texts)).to_pylist() == list(map(count, texts))
 
 
+@pytest.mark.parametrize("name", [queries.WORD_TOKENIZER, "byte_bpe_50k.json"])
+def test_ids_for_packing_equal_the_librarys_on_any_text(name):
+    library, own = Tokenizer.from_file(str(tokenizer_file(name))), TokenIds(read_tokenizer(tokenizer_file(name)))
+
+    @repeatable
+    @given(TEXTS | st.lists(st.text(st.characters(max_codepoint=255), max_size=8), min_size=1))
+    def agree(texts):
+        found = as_lists(*own.encode(pa.array(texts))).to_pylist()
+        assert found == [library.encode(text, add_special_tokens=False).ids for text in texts]
+
+    agree()
+
+
 @repeatable
 @given(texts=TEXTS)
 def test_ids_equal_the_librarys_and_decode_to_the_text(vocabulary, encode, texts):

@@ -15,7 +15,7 @@ import regex
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from wardflow.llm.chunks import Memo, cut_before_words
+from wardflow.llm.chunks import Memo, cut_into_chunks
 from wardflow.llm.tasks import ship_package, streamed_per_text, struct_of
 from wardflow.llm.words import as_lists, as_objects, bounds_of, byte_view, flattened, from_bytes, totals
 
@@ -110,7 +110,7 @@ class Vocabulary:
         self._ranks = ranks
 
     def encode(self, texts: pa.Array) -> pa.Array:
-        chunks, bounds = cut_before_words(texts)
+        chunks, bounds = cut_into_chunks(texts)
         ids, chunk_bounds = flattened(self._chunk_ids(chunks))
         return as_lists(ids, chunk_bounds[bounds])
 

@@ -1,12 +1,14 @@
 """Tokenizing a corpus one distinct word at a time.
 
-Byte-pair tokenizers never merge across the white space that comes before a word. Texts are cut there
-into chunks, and since most chunks recur, each is tokenized once and then remembered.
+Byte-pair tokenizers never merge across the white space that comes before a word, nor a word with the
+comma or full stop after it. Texts are cut there into chunks, and since most chunks recur, each is
+tokenized once and then remembered.
 """
 
 from __future__ import annotations
 
 import os
+import string
 from collections.abc import Callable
 from pathlib import Path
 
@@ -15,12 +17,14 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from wardflow.llm.words import as_objects, byte_view, from_bytes
+from wardflow.llm.words import byte_view, from_bytes
 
 _IS_SPACE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
 # These first bytes of UTF-8 sequences may begin white space beyond ASCII, such as U+00A0 or U+3000.
 _MAY_BE_SPACE = _IS_SPACE | np.isin(np.arange(256), [0xC2, 0xE1, 0xE2, 0xE3])
-_CUTTING_PROBE = "One two,  three\nfour 5 67 .\n\n it's\t'll (é) "
+_IS_STOP = np.isin(np.arange(256), list(b".,"))
+_IS_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
+_CUTTING_PROBE = "One two,  three\nfour 5 67 .\n\n it's.\t'll (é) e.g. a,b "
 _REMEMBERED_BYTES = 48
 
 
@@ -37,19 +41,21 @@ def read_tokenizer(path: str | Path) -> str:
     tokenizer = Tokenizer.from_str(Path(path).read_text(encoding="utf-8"))
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    chunks = cut_before_words(pa.array([_CUTTING_PROBE]))[0].to_pylist()
-    whole = tokenizer.encode(_CUTTING_PROBE, add_special_tokens=False)
+    probe = _CUTTING_PROBE + " ".join(token.content for token in tokenizer.get_added_tokens_decoder().values())
+    chunks = cut_into_chunks(pa.array([probe]))[0].to_pylist()
+    whole = tokenizer.encode(probe, add_special_tokens=False)
     if whole.ids != tokenizer.encode(chunks, is_pretokenized=True, add_special_tokens=False).ids:
         raise ValueError(f"The tokens of {path} depend on neighbouring words")
     return tokenizer.to_str()
 
 
-def cut_before_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """All bytes of the texts in chunks, cut before the last white space that precedes a word."""
+def cut_into_chunks(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """All bytes of the texts in chunks, cut before the last white space before a word and a stop after it."""
     data, text_edges = byte_view(texts)
-    blanks = np.flatnonzero(data[:-1] <= ord(" "))
+    places = np.flatnonzero(data[:-1] <= ord("."))
+    before, here, after = data[places - 1], data[places], data[places + 1]
     is_edge = np.zeros(len(data) + 1, bool)
-    is_edge[blanks[_IS_SPACE[data[blanks]] & ~_MAY_BE_SPACE[data[blanks + 1]]]] = True
+    is_edge[places] = (_IS_SPACE[here] & ~_MAY_BE_SPACE[after]) | (_IS_STOP[here] & _IS_LETTER[before])
     is_edge[text_edges] = True
     edges = np.flatnonzero(is_edge)
     return from_bytes(data, edges, pa.string()), np.searchsorted(edges, text_edges)

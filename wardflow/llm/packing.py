@@ -9,24 +9,21 @@ from __future__ import annotations
 
 from collections import defaultdict
 from dataclasses import dataclass
-from functools import cached_property
-from itertools import batched
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-from wardflow.llm.chunks import Memo, cut_before_words, read_tokenizer
+from wardflow.llm.chunks import read_tokenizer
 from wardflow.llm.groups import numbered
 from wardflow.llm.tasks import carried_with, ship_package, streamed_per_text
-from wardflow.llm.words import as_lists, as_objects, bounds_of, flattened, from_bytes
+from wardflow.llm.token_ids import TokenIds
+from wardflow.llm.words import as_lists, bounds_of, from_bytes
 from wardflow.storage.intermediates import materialize
 
 _ID_BYTES = 4
-_CHUNKS_PER_CALL = 512
 
 
 @dataclass(frozen=True)
@@ -152,33 +149,16 @@ def _pack_group(group: pa.Table, packing: Packing) -> pa.Table:
 
 class _Cutter:
     def __init__(self, definition: str, capacity: int, end_id: int) -> None:
-        self._definition = definition
+        self._tokens = TokenIds(definition)
         self._capacity = capacity
         self._end_id = end_id
 
     def cut(self, texts: pa.Array) -> pa.Array:
-        chunks, bounds = cut_before_words(texts)
-        tokens, chunk_bounds = flattened(self._chunk_ids(chunks))
-        ids = np.insert(tokens.to_numpy(), chunk_bounds[bounds[1:]], self._end_id).astype("<u4")
-        text_bounds = chunk_bounds[bounds] + np.arange(len(bounds))
+        tokens, bounds = self._tokens.encode(texts)
+        ids = np.insert(tokens, bounds[1:], self._end_id).astype("<u4")
+        text_bounds = bounds + np.arange(len(bounds))
         counts = -(-np.diff(text_bounds) // self._capacity)
         piece_bounds = bounds_of(counts)
         numbers = np.arange(piece_bounds[-1]) - np.repeat(piece_bounds[:-1], counts)
         edges = np.append(np.repeat(text_bounds[:-1], counts) + numbers * self._capacity, len(ids))
         return as_lists(from_bytes(ids.view(np.uint8), edges * _ID_BYTES, pa.binary()), piece_bounds)
-
-    @cached_property
-    def _tokenizer(self) -> Tokenizer:
-        return Tokenizer.from_str(self._definition)
-
-    @cached_property
-    def _chunk_ids(self) -> Memo:
-        return Memo(self._encode_chunks)
-
-    def _encode_chunks(self, chunks: pa.Array) -> pa.Array:
-        ids, sizes = [], []
-        for some in batched(as_objects(chunks), _CHUNKS_PER_CALL):
-            encoded = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids += encoded.ids
-            sizes += np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(some)).tolist()
-        return as_lists(pa.array(ids, pa.uint32()), bounds_of(sizes))

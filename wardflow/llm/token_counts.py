@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, SparkSession
 from tokenizers import Tokenizer
 
-from wardflow.llm.chunks import Memo, cut_before_words, read_tokenizer
+from wardflow.llm.chunks import Memo, cut_into_chunks, read_tokenizer
 from wardflow.llm.tasks import per_text
 from wardflow.llm.words import as_objects, bounds_of, totals
 
@@ -73,7 +73,7 @@ class TokenCounter:
         self._special = re.compile("|".join(map(re.escape, longest_first)) or "(?!)")
 
     def count(self, texts: pa.Array) -> pa.Array:
-        chunks, bounds = cut_before_words(texts)
+        chunks, bounds = cut_into_chunks(texts)
         return pa.array(totals(self._chunk_counts(chunks).to_numpy(), bounds))
 
     @cached_property

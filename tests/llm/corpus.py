@@ -18,11 +18,11 @@ AWKWARD_TEXTS = [
     " ",
     " \t\r\n\v\f ",
     "it's IT'S we'll they're '' 'd",
-    "a  b   c\n\n d \n e  f  g 　 h i \x1c j\x85k ",
-    "ΟΔΟΣ İstanbul ǅ ẞ ﬁ é ́ 한글 한",
-    "12345 ½ ٣ 3.14 x2",
+    "a  b   c\n\n d \n e\u00a0 f \u00a0g \u3000 h\u2028i \x1c j\x85k ",
+    "ΟΔΟΣ İstanbul ǅ ẞ ﬁ e\u0301 \u0301 한글 \u1112\u1161\u11ab",
+    "12345 ½ ٣ 3.14 x2 \U000323b0's \U00011de0's",
     "<|endoftext|>a<|startoftext|><|endoftext|> <|ENDOFTEXT|> <|endoftext",
-    "日本語のテキスト。🙂👩‍👩‍👧 \x00 ﻿�</w>",
+    "日本語のテキスト。🙂👩\u200d👩\u200d👧 \x00 \ufeff\ufffd</w>",
     "a" * 5000,
     "ab" * 3000 + " " * 700 + "!" * 900,
 ]

@@ -5,19 +5,18 @@ from __future__ import annotations
 import base64
 from collections.abc import Mapping
 from functools import cached_property
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Regex, pre_tokenizers
 
 from wardflow.llm.chunks import Memo, cut_into_chunks
 from wardflow.llm.tasks import ship_package, streamed_per_text, struct_of
-from wardflow.llm.words import as_lists, as_objects, bounds_of, byte_view, flattened, from_bytes, totals
+from wardflow.llm.words import as_lists, as_objects, byte_view, flattened, from_bytes, totals
 
 # The split pattern that belongs to the public 50k rank files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -138,9 +137,14 @@ class Vocabulary:
         return Memo(self._encode_pieces)
 
     def _encode_chunks(self, chunks: pa.Array) -> pa.Array:
-        matches = list(map(regex.compile(SPLIT_PATTERN).findall, as_objects(chunks)))
-        ids, bounds = flattened(self._piece_ids(pa.array(chain.from_iterable(matches), pa.string())))
-        return as_lists(ids, bounds[bounds_of([len(pieces) for pieces in matches])])
+        """This engine has the same letters and digits as tiktoken's; ``regex`` follows a newer Unicode."""
+        split = pre_tokenizers.Split(Regex(SPLIT_PATTERN), "isolated").pre_tokenize_str
+        pieces, piece_bounds = [], [0]
+        for chunk in as_objects(chunks):
+            pieces += [piece for piece, _ in split(chunk)]
+            piece_bounds.append(len(pieces))
+        ids, bounds = flattened(self._piece_ids(pa.array(pieces, pa.string())))
+        return as_lists(ids, bounds[piece_bounds])
 
     def _encode_pieces(self, pieces: pa.Array) -> pa.Array:
         merged = (merge_bytes(piece, self._ranks) for piece in as_objects(pieces.cast(pa.binary())))

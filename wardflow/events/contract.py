@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardflow.functions.json_values import as_json, as_string, as_whole_number, is_object, member, names, parse_object
+from wardflow.functions.json_values import as_json, as_string, as_whole_number, is_object, member, parse_object
 from wardflow.functions.times import read_time
 from wardflow.operators.columns import compute_once
 from wardflow.operators.rules import broken_rules
@@ -41,7 +41,7 @@ _RULES = {
     "hadm_id": "sent_hadm_id IS NULL OR sent_hadm_id = 'null' OR hadm_id > 0",
     "schema_version": f"sent_schema_version IS NULL OR schema_version = '{SCHEMA_VERSION}'",
     "payload": is_object("sent_payload"),
-    "unknown_field": f"forall({names('members')}, key -> key IN {FIELDS})",
+    "unknown_field": f"forall(map_keys(members), key -> key IN {FIELDS})",
 }
 
 

@@ -28,7 +28,7 @@ RESOURCE_ID = r"^[A-Za-z0-9.-]{1,64}\z"
 IS_READ = "request_kind = 'read'"
 _ENTRY, _LINK = member("sent", "entry"), member("sent", "link")
 _ENTRIES = f"transform({elements(_ENTRY)}, entry -> {field('entry', 'resource')})"
-RESOURCE_TEXTS = let("sent", parse_object("body"), f"transform({_ENTRIES}, one -> {as_json('one')})")
+RESOURCE_VALUES = let("sent", parse_object("body"), _ENTRIES)
 # ``entries`` and ``links`` are null if their member is absent, which is fine, or no array, which is not.
 _IS_BUNDLE = (
     f"{as_string(member('sent', 'resourceType'))} = 'Bundle' AND {is_optional_string(member('sent', 'type'))}"
@@ -65,7 +65,7 @@ def check_responses(responses: DataFrame) -> DataFrame:
             "HTTP_ERROR": "status_code < 400",
             "NOT_JSON": "contains(content_type, 'json') AND sent IS NOT NULL",
             "BAD_BUNDLE": f"{IS_READ} OR {_IS_BUNDLE}",
-            "BAD_RESOURCE": "NOT array_contains(resources.accepted, false)",
+            "BAD_RESOURCE": "forall(resources, one -> one.accepted)",
         }
     )
     return compute_once(described, problem=problem).selectExpr(

@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardflow.fhir.responses import IS_READ, RESOURCE_TEXTS, check_responses, with_origin_check
-from wardflow.functions.json_values import as_string, let, member, parse_object
+from wardflow.fhir.responses import IS_READ, RESOURCE_VALUES, check_responses, with_origin_check
+from wardflow.functions.json_values import as_json, as_string, field, let
 from wardflow.operators.chains import follow_links
 from wardflow.operators.joins import lookup
 from wardflow.storage.lake import Lake
@@ -46,15 +46,15 @@ def harvest_searches(lake: Lake, responses: DataFrame, page_limit: int = DEFAULT
         "search_id", "posexplode(visited) AS (page, response_id)"
     )
     entries = responses.join(visits, "response_id").selectExpr(
-        "search_id", "page", "resource_type", f"posexplode({RESOURCE_TEXTS}) AS (place, resource)"
+        "search_id", "page", "resource_type", f"posexplode({RESOURCE_VALUES}) AS (place, resource)"
     )
     harvested = entries.selectExpr(
         "search_id",
         "page + 1 AS page_number",
         "place + 1 AS entry_number",
         "resource_type",
-        f"{let('sent', parse_object('resource'), as_string(member('sent', 'id')))} AS resource_id",
-        "resource",
+        f"{let('id', field('resource', 'id'), as_string('id'))} AS resource_id",
+        f"{as_json('resource')} AS resource",
     )
     return lake.replace(HARVEST_TABLE, harvested)
 

@@ -9,9 +9,9 @@ Every function takes and returns SQL. A *value* is a piece of valid JSON text, o
 
 from __future__ import annotations
 
-_STRING = r'"(?:[^"\\]++|\\.)*+"'
-_VALID_STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+"'
-_PLAIN = rf'[^"\[\]{{}}]++|{_STRING}'
+_STRING = r'"(?:[^"\\]+|\\.)*+"'
+_VALID_STRING = r'"(?:[^"\\\x00-\x1f]+|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+"'
+_PLAIN = rf'[^"\[\]{{}}]+|{_STRING}'
 _STRICT_AND_UNLIMITED = (
     "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', "
     + ", ".join(f"'{limit}', '{2**31 - 1}'" for limit in ("maxNestingDepth", "maxNumLen", "maxStringLen"))
@@ -36,7 +36,7 @@ def parse_object(text: str) -> str:
     Spark's parser ignores whatever follows the first value, so the emptied text is checked inside an
     array: the seal is its second element only if nothing followed the object.
     """
-    emptied = rf"""regexp_replace({text}, r'\G([^"]*+){_VALID_STRING}', '$1""')"""
+    emptied = rf"""regexp_replace({text}, r'\G((?>[^"]*)){_VALID_STRING}', '$1""')"""
     wrapped = """concat('[', emptied, ',{"seal":true}]')"""
     sealed = f"get(from_json({wrapped}, 'array<struct<seal: boolean>>', {_STRICT_AND_UNLIMITED}), 1).seal"
     shallow = rf"if(emptied RLIKE r'^\s*+{_CONTAINER}', {text}, {_with_stand_ins(text)})"
@@ -44,26 +44,23 @@ def parse_object(text: str) -> str:
 
 
 def members(value: str) -> str:
-    """An object's members for ``member`` and ``names``; null for any other value.
-
-    They are an array, last member first, of each value followed by a colon and its name.
-    """
-    labelled = f"(part, place) -> if(place % 2 = 0, part, concat(':', {as_string('part')}))"
-    return f"if({is_object(value)}, transform(reverse({_parts(value)}), {labelled}), NULL)"
+    """An object as a map from names to values; null for any other value. Of a repeated name the last counts."""
+    names = f"transform(filter(parts, (part, place) -> place % 2 = 0), name -> {as_string('name')})"
+    in_order = "filter(parts, (part, place) -> place % 2 = 1)"
+    last = "transform(once, name -> element_at(parts, int(1 - 2 * array_position(reverse(names), name))))"
+    by_name = f"map_from_arrays(once, if(size(once) = size(names), {in_order}, {last}))"
+    found = let("parts", _parts(value), let("names", names, let("once", "array_distinct(names)", by_name)))
+    return f"if({is_object(value)}, {found}, NULL)"
 
 
 def member(found: str, name: str) -> str:
-    """The value that a column of ``members`` has under a name. Of a repeated name the last counts."""
-    return f"get({found}, int(array_position({found}, ':{name}')) - 2)"
-
-
-def names(found: str) -> str:
-    return f"transform(filter({found}, part -> startswith(part, ':')), part -> substring(part, 2))"
+    """The value that ``members`` has under a name."""
+    return f"try_element_at({found}, '{name}')"
 
 
 def field(value: str, name: str) -> str:
     """One member of a value; null unless that is an object which has it."""
-    return let("holder", value, let("held", members("holder"), member("held", name)))
+    return member(let("holder", value, members("holder")), name)
 
 
 def elements(value: str) -> str:
@@ -90,7 +87,8 @@ def as_json(value: str) -> str:
 def as_string(value: str) -> str:
     """A value's content if it is a JSON string, else null."""
     unescaped = f"from_json(concat('[', {value}, ']'), 'array<string>', {_STRICT_AND_UNLIMITED})[0]"
-    return rf"""if(startswith({value}, '"'), if(contains({value}, '\\'), {unescaped}, btrim({value}, '"')), NULL)"""
+    plain = f"substring({value}, 2, length({value}) - 2)"
+    return rf"""if(startswith({value}, '"'), if(contains({value}, '\\'), {unescaped}, {plain}), NULL)"""
 
 
 def as_number(value: str) -> str:

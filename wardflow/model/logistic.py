@@ -19,6 +19,8 @@ from wardflow.session import run_together
 MAX_ITERATIONS = 2000
 # Leaves the objective within about 1e-11 of its minimum; below it the line search only stalls.
 TOLERANCE = 1e-7
+# Every iteration is a job of its own, so a task must have enough rows to be worth starting.
+ROWS_PER_TASK = 200_000
 
 
 @dataclass(frozen=True)
@@ -79,7 +81,7 @@ def fit_models(
     )
     one_hot = CountVectorizerModel.from_vocabulary(preprocessing.indicators, "indicators", "one_hot")
     assembler = VectorAssembler(inputCols=[*NUMBERS.values(), "one_hot"], outputCol="features")
-    examples = assembler.transform(one_hot.transform(weighted))
+    examples = assembler.transform(one_hot.transform(weighted)).coalesce(sum(class_sizes) // ROWS_PER_TASK + 1)
 
     def fit(c_value: float) -> ReadmissionModel:
         fitted = LogisticRegression(

@@ -80,7 +80,8 @@ class StreamJob(ABC):
             if rows.isEmpty():
                 return self
         for number, load in enumerate(in_loads(rows, order, max(batches - landed, 1)), landed):
-            self.lake.write(f"{inbox}/{number}", load)
+            # A range of the order may lie in a few of the table's files, which would leave most tasks idle.
+            self.lake.write(f"{inbox}/{number}", load.hint("rebalance"))
             consume()
         return self
 

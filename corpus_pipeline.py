@@ -7,6 +7,8 @@ return rows of ``docs`` unchanged, whatever other columns they have, and an empt
 from __future__ import annotations
 
 from argparse import ArgumentParser
+from collections.abc import Callable
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,13 +22,35 @@ from wardflow.session import build_session
 from wardflow.storage.intermediates import short_lived
 from wardflow.storage.lake import Lake
 
+ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+ARROW_BATCH_BYTES = 8 << 20
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
+
+def _in_small_batches(stage: Stage) -> Stage:
+    """Unless the session has its own size, hand texts to Python 8 MiB at a time rather than Spark's 64.
+
+    Each batch exists several times outside the executor's heap, for which there is little room.
+    """
+
+    @wraps(stage)
+    def started(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        if spark.conf.get(ARROW_BATCH_SETTING, None) is None:
+            spark.conf.set(ARROW_BATCH_SETTING, ARROW_BATCH_BYTES)
+        return stage(spark, docs, sf_dir)
+
+    return started
+
+
+@_in_small_batches
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what scores below 0.7 under a model of the folder's labelled documents; without labels, nothing."""
     labelled, labels = (read_corpus_table(spark, sf_dir, name) for name in ("documents", "labels"))
     return keep_good_documents(docs, fit_quality_model(labelled, labels))
 
 
+@_in_small_batches
 def filter_by_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are null, have no letter or fit none of the languages that ``docs`` declares."""
     return keep_identified(docs, fit_language_profiles(docs))
@@ -37,11 +61,13 @@ def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     return drop_exact_duplicates(docs)
 
 
+@_in_small_batches
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the row with the least doc_id of each class of near copies."""
     return drop_near_duplicates(docs)
 
 
+@_in_small_batches
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row per piece of each document, with its place in a sequence of at most 2,048 tokens."""
     return sequence_layout(docs)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpus import AWKWARD_TEXTS, documents, shingles, weighted_jaccard, with_clashing_columns, words
 from tests.support import by_key, final_plan
-from wardflow.llm.fingerprints import fingerprint, likeness
+from wardflow.llm.fingerprints import fingerprint, fingerprints, likeness
 from wardflow.llm.weighted_sampling import weighted_samples
 from wardflow.llm.words import Bags, scramble
 
@@ -22,6 +22,7 @@ from wardflow.llm.words import Bags, scramble
         ([0.01, 5.0], [0.02, 4.0]),
         ([100.0, 1.0, 1.0], [1.0, 100.0, 1.0]),
         ([1.0, 2.0] * 300, [2.5, 1.5] * 300),
+        ([1.0, 2.0] * 3000, [2.5, 1.0] * 3000),
     ],
 )
 def test_samples_collide_at_the_rate_of_the_similarity(one, other):
@@ -50,7 +51,8 @@ def test_a_fingerprint_depends_on_the_words_alone(spark):
         by_key(rows.withColumn("print", fingerprint("text")), "doc_id", "print")
         for rows in (docs.coalesce(1), docs.repartition(5))
     )
-    assert together == apart
+    paired = by_key(docs.withColumn("print", fingerprints(F.lit("one two"), "text")[1]), "doc_id", "print")
+    assert together == apart == paired
     assert len({together[blank] for blank in range(4)}) == 1
     assert len(set(together.values())) == len(texts) - 4
     assert {len(value) for value in together.values()} == {512}

@@ -6,12 +6,12 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from wardflow.llm.tasks import per_text
+from wardflow.llm.tasks import per_text, readable, ship_package, text_slices
 from wardflow.llm.weighted_sampling import weighted_samples
-from wardflow.llm.words import from_bytes, shingle_bags
+from wardflow.llm.words import as_lists, flattened, from_bytes, shingle_bags
 
 _DIGITS_PER_SAMPLE = 4
 
@@ -27,6 +27,19 @@ def fingerprint(text: Column | str, samples: int = 128, shingle_words: int = 2)
     return per_text(partial(_signatures, samples, shingle_words), "string", text)
 
 
+def fingerprints(*texts: Column | str, samples: int = 128, shingle_words: int = 2) -> Column:
+    """An array with the ``fingerprint`` of each of several texts. One that recurs in nearby rows is sampled once."""
+
+    def signatures(rows: pa.Array) -> pa.Array:
+        given, bounds = flattened(rows)
+        coded = given.dictionary_encode()
+        distinct = pa.concat_arrays(_signatures(samples, shingle_words, some) for some in text_slices(coded.dictionary))
+        return as_lists(distinct.take(coded.indices), bounds)
+
+    ship_package(SparkSession.active())
+    return F.arrow_udf(signatures, "array<string>").asNondeterministic()(F.array(*map(readable, texts)))
+
+
 def likeness(one: Column, other: Column) -> Column:
     """The share of equal samples in two fingerprints; null if one is null or their lengths differ.
 

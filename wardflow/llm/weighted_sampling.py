@@ -7,6 +7,7 @@ the sum over terms of the smaller weight, divided by the sum of the larger one.
 from __future__ import annotations
 
 from functools import cache
+from typing import NamedTuple
 
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
@@ -14,51 +15,60 @@ from numpy.lib.stride_tricks import sliding_window_view
 from wardflow.llm.words import Bags, scramble
 
 _POOL_BITS = 16
-_TERMS_PER_STEP = 256
+_TERMS_PER_STEP = 384
+
+
+class _Variates(NamedTuple):
+    """Pools of draws, in which row ``i`` is the window of one draw per sample that starts at ``i``."""
+
+    r: np.ndarray
+    one_less_beta: np.ndarray
+    log_c: np.ndarray
 
 
 def weighted_samples(bags: Bags, samples: int) -> np.ndarray:
     """One row of ``samples`` 64-bit values per bag. Each value stands for a term and a weight level.
 
     Every term has, for every sample, its own r, c ~ Gamma(2, 1) and beta ~ Uniform(0, 1). Its level is
-    t = floor(ln(weight) / r + beta), and the term with the least ln(c) - r (t - beta + 1) is drawn.
+    t = floor(ln(weight) / r + beta), and the term with the least ln(c) - r (t + 1 - beta) is drawn.
+    At a weight of 1, which most counts are, the level is 0 and is not computed.
     """
     pools = _variate_pools(samples)
-    places = [(bags.terms >> (_POOL_BITS * pool)) & ((1 << _POOL_BITS) - 1) for pool in range(3)]
-    log_weights = np.log(bags.weights).astype(np.float32)[:, None]
-    shape = (len(bags.bounds) - 1, samples)
-    least, drawn, levels = np.full(shape, np.inf, np.float32), np.zeros(shape, np.int64), np.zeros(shape, np.float32)
-    each_sample = np.arange(samples)
+    at_r, at_beta, at_c = ((bags.terms >> (_POOL_BITS * part)) & ((1 << _POOL_BITS) - 1) for part in range(3))
+    log_weights = np.log(bags.weights).astype(np.float32)
+    shape, each_sample = (len(bags.bounds) - 1, samples), np.arange(samples)
+    least, drawn = np.full(shape, np.inf, np.float32), np.zeros(shape, np.int64)
     bounds = bags.bounds.tolist()
     for bag in range(shape[0]):
         for start in range(bounds[bag], bounds[bag + 1], _TERMS_PER_STEP):
             step = slice(start, min(start + _TERMS_PER_STEP, bounds[bag + 1]))
-            r, log_c, beta = (pool[place[step]] for pool, place in zip(pools, places, strict=True))
-            level = log_weights[step] / r
-            level += beta
-            np.floor(level, out=level)
-            rank = np.subtract(beta, level, out=beta)
-            rank -= 1
-            rank *= r
-            rank += log_c
+            r, height = pools.r[at_r[step]], pools.one_less_beta[at_beta[step]]
+            weighty = log_weights[step].nonzero()[0]
+            height[weighty] += _level(log_weights[step][weighty, None], r[weighty], height[weighty])
+            height *= r
+            rank = np.subtract(pools.log_c[at_c[step]], height, out=height)
             winners = rank.argmin(axis=0)
             lowest = rank[winners, each_sample]
-            better = lowest < least[bag]
-            np.copyto(least[bag], lowest, where=better)
-            np.copyto(drawn[bag], winners + start, where=better)
-            np.copyto(levels[bag], level[winners, each_sample], where=better)
-    return scramble(bags.terms[drawn] + scramble(levels.astype(np.int64)))
+            np.copyto(drawn[bag], winners + start, where=lowest < least[bag])
+            np.minimum(least[bag], lowest, out=least[bag])
+    r, one_less_beta = pools.r[at_r[drawn], each_sample], pools.one_less_beta[at_beta[drawn], each_sample]
+    return scramble(bags.terms[drawn] + scramble(_level(log_weights[drawn], r, one_less_beta).astype(np.int64)))
+
+
+def _level(log_weight: np.ndarray, r: np.ndarray, one_less_beta: np.ndarray) -> np.ndarray:
+    return np.floor(log_weight / r - one_less_beta) + 1
 
 
 @cache
-def _variate_pools(samples: int) -> list[np.ndarray]:
-    """Draws of r, ln(c) and beta, made once. Three parts of a term's hash pick its window in each pool.
+def _variate_pools(samples: int) -> _Variates:
+    """The draws are made once, and three parts of a term's hash pick its window in each pool.
 
-    That gives 2^48 different sets of variates from tables that fit a processor's cache. The draws come
-    from a fixed hash, so stored signatures do not depend on NumPy's random generators.
+    That gives 2^48 sets of variates from tables that fit a processor's cache. A long text's samples come
+    from the far tail of r, so a pool is evenly spaced quantiles rather than random draws. A fixed hash
+    shuffles them, so stored signatures do not depend on NumPy's random generators.
     """
     size = (1 << _POOL_BITS) + samples
-    bits = scramble(np.arange(5 * size)).view(np.uint64) >> np.uint64(12)
-    uniform = ((bits + 0.5) / 2.0**52).reshape(size, 5).T
-    r, c = -np.log(uniform[0] * uniform[1]), -np.log(uniform[2] * uniform[3])
-    return [sliding_window_view(pool.astype(np.float32), samples) for pool in (r, np.log(c), uniform[4])]
+    for_r, for_beta, for_c = (scramble(np.arange(3 * size)).reshape(3, size).argsort() + 0.5) / size
+    grid = np.linspace(0, 20, 200_001)
+    r, c = (np.interp(-np.log(share_above), grid - np.log1p(grid), grid) for share_above in (for_r, for_c))
+    return _Variates(*(sliding_window_view(pool.astype(np.float32), samples) for pool in (r, for_beta, np.log(c))))

@@ -103,5 +103,12 @@ def test_an_endless_conversation_or_turn_is_rendered_in_bounded_parts_without_py
     assert not re.search("Python|Pandas|Arrow|Join", final_plan(parts))
 
 
+def test_finished_turns_are_numbered_folded_and_rendered_in_one_shuffle(spark):
+    parts = format_chat_log(log_of_turns(spark, ((i % 7, i, "user", f"{i}") for i in range(600))))
+    assert len(records(parts)) == 7 * 3
+    executed, _, _ = final_plan(parts).partition("== Initial Plan ==")
+    assert executed.count("Exchange hashpartitioning") == 1
+
+
 def test_an_empty_log_gives_no_rows(spark):
     assert format_chat_log(log_of_turns(spark, [])).collect() == []

@@ -29,13 +29,16 @@ _ESCAPES = (("&", "&amp;"), ("<", "&lt;"), (">", "&gt;"))
 _RESTARTS = ("message", "edit", "regenerate")
 
 
-def events_from_turns(turns: DataFrame) -> DataFrame:
+def events_from_turns(turns: DataFrame, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
     """The log of finished ``turns`` (conv_id, turn, role, text): one message per row, repeated rows too.
 
-    Rows with the same turn follow each other by role and then text, nulls last.
+    Rows with the same turn follow each other by role and then text, nulls last. The log comes partitioned
+    as formatting with the same ``turns_per_part`` needs it, so both steps together shuffle the texts once.
     """
-    rivals = Window.partitionBy("conv_id", "turn").orderBy(F.asc_nulls_last("role"), F.asc_nulls_last("text"))
-    numbered = turns.select("conv_id", "turn", "role", "text").withColumns(
+    stretch = _stretch(turns_per_part)
+    rivals = Window.partitionBy("conv_id", stretch, "turn").orderBy(F.asc_nulls_last("role"), F.asc_nulls_last("text"))
+    by_conversation = turns.select("conv_id", "turn", "role", "text").repartition("conv_id", stretch)
+    numbered = by_conversation.withColumns(
         {"message_id": F.row_number().over(rivals), "seq": F.lit(0), "kind": F.lit("message")}
     )
     return numbered.select(*EVENT_COLUMNS)
@@ -50,9 +53,8 @@ def final_messages(events: DataFrame, turns_per_part: int = TURNS_PER_PART) -> D
     unknown kind are ignored. The latest role holds; a null role or text is empty. Null ids and turns are
     values like any other, and other columns are ignored.
     """
-    known = events.filter(F.col("kind").isin(*_RESTARTS, "delta", "delete")).select(*EVENT_COLUMNS).distinct()
-    stretch = F.expr(f"coalesce(turn DIV {turns_per_part}, {2**63 - 1})")
-    by_conversation = known.withColumn("stretch", stretch).repartition("conv_id", "stretch")
+    known = events.filter(F.col("kind").isin(*_RESTARTS, "delta", "delete")).select(*EVENT_COLUMNS)
+    by_conversation = known.withColumn("stretch", _stretch(turns_per_part)).distinct().repartition("conv_id", "stretch")
     event = F.struct("seq", (~F.col("kind").isin(*_RESTARTS)).alias("follows"), "kind", "text", "role")
     message = ("conv_id", "stretch", "turn", "message_id")
     logs = by_conversation.groupBy(*message).agg(F.sort_array(F.collect_list(event)).alias("log"))
@@ -128,6 +130,10 @@ def unescape(text: Column) -> Column:
     return text
 
 
+def _stretch(turns_per_part: int) -> Column:
+    return F.expr(f"coalesce(turn DIV {turns_per_part}, {2**63 - 1})")
+
+
 def _state(seen: Column | int, start: Column | int, role: Column | str, deleted: Column | bool) -> Column:
     fields = {"seen": seen, "start": start, "role": role, "deleted": deleted}
     return F.struct(*(F.lit(value).alias(name) for name, value in fields.items()))

@@ -17,7 +17,7 @@ from tests.support import by_key, records, settings
 from wardflow.llm.chunks import Memo, cut_into_chunks
 from wardflow.llm.components import connected_components
 from wardflow.llm.groups import numbered, with_group_summary
-from wardflow.llm.tasks import per_text, text_slices
+from wardflow.llm.tasks import ARROW_BATCH_BYTES, ARROW_BATCH_SETTING, per_text, text_slices, use_small_batches
 from wardflow.llm.words import shingle_bags
 from wardflow.session import literal_frame
 
@@ -91,3 +91,12 @@ def test_components_of_chains_stars_and_loops(spark, links_per_task):
     rows = literal_frame(spark, ({"a": a, "b": b} for a, b in links), "a long, b long").repartition(4)
     wanted = {node: min(group) for group in (chain, star) for node in group if node != min(group)}
     assert by_key(connected_components(rows, links_per_task), "node", "parent") == wanted
+
+
+@pytest.mark.parametrize("chosen", [None, "1000000"])
+def test_batches_are_made_small_unless_the_session_has_its_own_size(spark, chosen):
+    with settings(spark, {ARROW_BATCH_SETTING: "1000000"}):
+        if chosen is None:
+            spark.conf.unset(ARROW_BATCH_SETTING)
+        use_small_batches(spark)
+        assert spark.conf.get(ARROW_BATCH_SETTING) == (chosen or str(ARROW_BATCH_BYTES))

@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 from wardflow.storage.lake import Lake
 
 SLICE_BYTES = 4 << 20
+ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+ARROW_BATCH_BYTES = 8 << 20
 
 _shipped_to: WeakSet[SparkContext] = WeakSet()
 
@@ -41,6 +43,16 @@ def ship_package(spark: SparkSession) -> None:
     _shipped_to.add(context)
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Unless the session has its own size, hand texts to Python 8 MiB at a time rather than Spark's 64.
+
+    Each batch exists several times outside the executor's heap, for which there is little room. The
+    setting stays in the session, so jobs call this where they start and operators never do.
+    """
+    if spark.conf.get(ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(ARROW_BATCH_SETTING, ARROW_BATCH_BYTES)
+
+
 def readable(text: Column | str) -> Column:
     """The text as tasks get it: null is empty, and bytes that are not UTF-8 become U+FFFD."""
     return F.coalesce(F.make_valid_utf8(text), F.lit(""))

@@ -18,26 +18,20 @@ from wardflow.llm.near_dedup import drop_near_duplicates
 from wardflow.llm.quality import fit_quality_model, keep_good_documents
 from wardflow.llm.queries import sequence_layout
 from wardflow.llm.tables import read_corpus_table
+from wardflow.llm.tasks import use_small_batches
 from wardflow.session import build_session
 from wardflow.storage.intermediates import short_lived
 from wardflow.storage.lake import Lake
 
-ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-ARROW_BATCH_BYTES = 8 << 20
-
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 
 def _in_small_batches(stage: Stage) -> Stage:
-    """Unless the session has its own size, hand texts to Python 8 MiB at a time rather than Spark's 64.
-
-    Each batch exists several times outside the executor's heap, for which there is little room.
-    """
+    """Any stage may be run alone, so each one that hands texts to Python bounds their batches itself."""
 
     @wraps(stage)
     def started(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-        if spark.conf.get(ARROW_BATCH_SETTING, None) is None:
-            spark.conf.set(ARROW_BATCH_SETTING, ARROW_BATCH_BYTES)
+        use_small_batches(spark)
         return stage(spark, docs, sf_dir)
 
     return started

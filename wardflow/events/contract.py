@@ -31,7 +31,7 @@ MAX_EPOCH_SECONDS = 20_000_000_000
 _PLAIN_UUID = r"^\p{XDigit}{32}\z"
 _HYPHENATED_UUID = r"^(?:urn:uuid:)?\p{XDigit}{8}(?:-\p{XDigit}{4}){3}-\p{XDigit}{12}\z"
 _SCALARS = tuple(name for name in FIELDS if name != "payload")
-# ``sent_<field>`` holds a field as it came, and is null only if the field is absent_
+# ``sent_<field>`` holds a field as it came, and is null only if the field is absent.
 _RULES = {
     "event_id": "sent_event_id IS NULL OR event_id IS NOT NULL",
     "correlation_id": "sent_correlation_id IS NULL OR correlation_id IS NOT NULL",
